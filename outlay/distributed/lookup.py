@@ -58,6 +58,11 @@ class Lookup:
     def is_small(self) -> bool:
         return self.measured["bytes"] <= max_broadcast_bytes(self.table.sparkSession)
 
+    @property
+    def join_side(self) -> DataFrame:
+        """The table for a join on keys that cannot be hot, marked for broadcast if it is small."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
     def attach(
         self,
         facts: DataFrame,

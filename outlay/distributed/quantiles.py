@@ -28,6 +28,18 @@ class Quantile(NamedTuple):
     fraction: float
 
 
+def group_size_bound(rows: DataFrame, keys: Sequence[str]) -> int:
+    """A number of rows that no group exceeds.
+
+    The row count, which Parquet knows without a scan, serves if even that is within the limit.
+    """
+    count = rows.count()
+    if count <= max_group_rows(rows.sparkSession):
+        return count
+    sizes = _with_key(rows, keys).groupBy(*keys).count()
+    return sizes.agg(*named(largest="coalesce(max(count), 0)")).first().largest
+
+
 def group_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -37,8 +49,8 @@ def group_quantiles(
 ) -> DataFrame:
     """One row per non-null key with the named `quantiles` and any ordinary `aggregates`.
 
-    `rows` needs a `row_no`. `largest_group`, an upper bound on any group's rows, saves the search
-    for hot groups where the caller knows that there are none.
+    `rows` needs a `row_no`. `largest_group`, such as from `group_size_bound`, saves the search for
+    hot groups if it shows that there are none.
     """
     marked, has_hot = _mark_hot_groups(rows, keys, largest_group)
     groups = marked.groupBy(*keys).agg(
@@ -74,11 +86,16 @@ def median_and_mad(
         .select(
             "*",
             *named(
-                median=_pick("ordered", 0.5),
-                distances="sort_array(transform(ordered, one -> abs(one - median)))",
+                middle=_pick("ordered", 0.5),
+                distances="sort_array(transform(ordered, one -> abs(one - middle)))",
             ),
         )
-        .select(*keys, *(aggregates or {}), "median", *named(mad=_pick("distances", 0.5)))
+        # A generator keeps later filters from being pushed down, where each would sort again.
+        .selectExpr(
+            *keys,
+            *(aggregates or {}),
+            f"inline(array(struct(middle, {_pick('distances', 0.5)}))) AS (median, mad)",
+        )
     )
     if not has_hot:
         return groups
@@ -93,13 +110,17 @@ def median_and_mad(
     return _fill(groups, hot, keys)
 
 
+def _with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
 def _mark_hot_groups(
     rows: DataFrame, keys: Sequence[str], largest_group: int | None
 ) -> tuple[DataFrame, bool]:
     """The rows that have a key, with `is_hot` set on oversized groups, and whether any is."""
     limit = max_group_rows(rows.sparkSession)
-    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    if (rows.count() if largest_group is None else largest_group) > limit:
+    keyed = _with_key(rows, keys)
+    if largest_group is None or largest_group > limit:
         sizes = keyed.groupBy(*keys).agg(*named(hot_rows="count(*)"))
         hot = Lookup.build(sizes.where(f"hot_rows > {limit}"), keys, "hot_rows")
         if not hot.is_empty:

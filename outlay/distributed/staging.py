@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -41,17 +43,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         owner = (spark.sparkContext.applicationId, root)
         if owner not in _work_folders:
             folder = f"{root.rstrip('/')}/outlay-{uuid4().hex}"
-            SharedPath(spark, folder).create_temporary_folder()
+            SharedPath(spark, folder).create_folder_until_exit()
             _work_folders[owner] = folder
     return f"{_work_folders[owner]}/{label}-{uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return them as a stored table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    return _stage_at(scratch_path(rows.sparkSession, "stage"), rows)
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Stage `rows` for the length of a block, so that a long-running stream piles up nothing."""
+    path = scratch_path(rows.sparkSession, "stage")
+    with SharedPath(rows.sparkSession, path).temporary_folder():
+        yield _stage_at(f"{path}/rows", rows)
+
+
+def _stage_at(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def stage_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:

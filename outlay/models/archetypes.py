@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from outlay.distributed.staging import stage_measured
+from outlay.distributed.staging import stage
 from outlay.functions.formulas import named
+from outlay.functions.literals import literal
+from outlay.models.logistic import LogisticModel
 from outlay.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 MODEL = "archetype_model"
 TEST_FROM = date(2026, 3, 1)
+MAX_ARCHETYPES = 100
 
+_KNOWN = ("supplier_id", "split", "archetype")
 _BEHAVIOUR = {
     "price_level": "least(greatest(coalesce(weighted_price_premium, 0D), -0.5D), 1D)",
     "punctuality": "otd_rate",
@@ -53,51 +54,69 @@ def supplier_examples(
         master.select("supplier_id", *named(split=split), "archetype")
         .join(profiles, "supplier_id")
         .join(positions, "supplier_id", "left")
-        .select("supplier_id", "split", "archetype", *named(**FEATURES))
+        .select(*_KNOWN, *named(**FEATURES))
     )
 
 
-def fit(training: DataFrame) -> PipelineModel:
-    """A multinomial logistic regression of `archetype` on the `FEATURES`."""
-    labels = StringIndexer(
-        inputCol="archetype", outputCol="label", stringOrderType="alphabetAsc"
-    ).fit(training)
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=0.003, maxIter=60, tol=1e-5),
-        IndexToString(inputCol="prediction", outputCol="predicted_archetype", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(training))
-
-
-def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-    """The likeliest verdict for each supplier and its probability; nulls without a model."""
-    known = ("supplier_id", "split", "archetype")
-    if model is None:
-        return examples.select(
-            *known, *named(predicted_archetype="string(NULL)", confidence="double(NULL)")
+@dataclass(frozen=True)
+class ArchetypeModel:
+    """A multinomial logistic regression of the verdicts in `archetypes` on the `FEATURES`."""
+
+    archetypes: Sequence[str]
+    regression: LogisticModel
+
+    @classmethod
+    def fit(cls, training: DataFrame) -> ArchetypeModel | None:
+        """Learn from `supplier_examples` that have a verdict; None if there are none."""
+        verdicts = training.select("archetype").distinct().take(MAX_ARCHETYPES + 1)
+        if len(verdicts) > MAX_ARCHETYPES:
+            raise ValueError(f"archetype has over {MAX_ARCHETYPES} values; it should be a short list")
+        archetypes = sorted(verdict.archetype for verdict in verdicts)
+        if len(archetypes) < 2:
+            return cls(archetypes, LogisticModel.constant(FEATURES, 0.0)) if archetypes else None
+        label = f"array_position({literal(archetypes)}, archetype) - 1"
+        return cls(archetypes, LogisticModel.fit(training, FEATURES, label, "multinomial", 0.003))
+
+    @classmethod
+    def load(cls, store: Store) -> ArchetypeModel:
+        saved = store.read_document(MODEL)
+        return cls(saved["archetypes"], LogisticModel(**saved["regression"]))
+
+    def save(self, store: Store) -> None:
+        store.write_document(MODEL, asdict(self))
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """The likeliest verdict for each supplier, and its probability."""
+        scores = f"array({', '.join(self.regression.scores())})"
+        winner = "int(array_position(scores, best))"
+        return examples.select("*", *named(scores=scores, best="array_max(scores)")).select(
+            *_KNOWN,
+            *named(
+                predicted_archetype=f"element_at({literal(self.archetypes)}, {winner})",
+                confidence="1 / aggregate(scores, 0D, (odds, one) -> odds + exp(one - best))",
+            ),
         )
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return model.transform(examples).select(*known, "predicted_archetype", confidence)
-
-
-def load(store: Store) -> PipelineModel:
-    return PipelineModel.load(store.location(MODEL))
 
 
 def train_and_predict(examples: DataFrame, store: Store) -> DataFrame:
     """Store a model of the train split, its predictions for everyone, and its test accuracy."""
-    examples, sizes = stage_measured(
-        examples,
+    examples = stage(examples)
+    model = ArchetypeModel.fit(examples.where("split = 'train'"))
+    if model:
+        model.save(store)
+        predictions = ArchetypeModel.load(store).predict(examples)
+    else:
+        log.warning("no supplier has a verdict to learn from")
+        unknown = named(predicted_archetype="string(NULL)", confidence="double(NULL)")
+        predictions = examples.select(*_KNOWN, *unknown)
+
+    stored = store.write("archetype_predictions", predictions)
+    figures = named(
         train_suppliers="count_if(split = 'train')",
         test_suppliers="count_if(split = 'test')",
+        test_accuracy="avg(int(predicted_archetype = archetype)) FILTER (WHERE split = 'test')",
     )
-    model = fit(examples.where("split = 'train'")) if sizes["train_suppliers"] else None
-    if model:
-        store.write_files(MODEL, model.save)
-    predictions = store.write("archetype_predictions", predict(model, examples))
-    hit_rate = named(test_accuracy="avg(int(predicted_archetype = archetype))")
-    report = sizes | predictions.where("split = 'test'").agg(*hit_rate).first().asDict()
+    report = stored.agg(*figures).first().asDict()
     store.write_document("archetype_report", report)
-    log.info("trained the archetype model: %s", report)
-    return predictions
+    log.info("predicted supplier archetypes: %s", report)
+    return stored

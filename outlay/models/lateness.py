@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+import math
+from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from outlay.distributed.concurrency import concurrently
 from outlay.distributed.lookup import Lookup
 from outlay.functions.formulas import named
 from outlay.functions.literals import literal
+from outlay.models.logistic import LogisticModel
 from outlay.sources.schema import IS_OFF_CONTRACT
 from outlay.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 MODEL = "lateness_model"
+RECORD = "lateness_supplier_record"
 SCORE_FROM = date(2025, 1, 1)
 
 # A supplier's late rate starts from the overall one, which counts as this many deliveries.
@@ -35,6 +34,7 @@ _ORDER_FEATURES = {
     "off_contract": f"double({IS_OFF_CONTRACT})",
     **{f"month_{month}": f"double(month(order_date) = {month})" for month in range(2, 13)},
 }
+FEATURES = ("supplier_odds", *_ORDER_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class LatenessModel:
     """Each supplier's delivery `record`, and a logistic regression on it and on the order."""
 
     record: Lookup
-    regression: PipelineModel
+    regression: LogisticModel
 
     @classmethod
     def fit(cls, delivered: DataFrame) -> LatenessModel | None:
@@ -51,33 +51,33 @@ class LatenessModel:
         record = _record(delivered.groupBy("supplier_id").agg(*counts))
         if record.is_empty:
             return None
+        if record.measured["late"] in (0, record.measured["deliveries"]):
+            rate = _overall_late_rate(record)
+            return cls(record, LogisticModel.constant(FEATURES, math.log(rate / (1 - rate))))
+
         # A line is left out of its own supplier's record, or the record would give its label away.
         others = record.attach(delivered).select(
             *delivered.columns,
             *named(deliveries="deliveries - 1", late_deliveries="late_deliveries - int(is_late)"),
         )
-        stages = [
-            VectorAssembler(inputCols=["supplier_odds", *_ORDER_FEATURES], outputCol="features"),
-            LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-5),
-        ]
-        examples = _with_features(others, record).select("*", *named(label="double(is_late)"))
-        return cls(record, Pipeline(stages=stages).fit(examples))
+        examples = _with_features(others, record)
+        return cls(record, LogisticModel.fit(examples, FEATURES, "is_late", "binomial", 1e-4))
 
     @classmethod
     def load(cls, store: Store) -> LatenessModel:
-        folder = store.location(MODEL)
-        record = _record(store.spark.read.parquet(f"{folder}/record"))
-        return cls(record, PipelineModel.load(f"{folder}/regression"))
+        return cls(_record(store.read(RECORD)), LogisticModel(**store.read_document(MODEL)))
 
-    def save(self, folder: str) -> None:
-        self.record.table.write.parquet(f"{folder}/record")
-        self.regression.save(f"{folder}/regression")
+    def save(self, store: Store) -> None:
+        store.write(RECORD, self.record.table)
+        store.write_document(MODEL, asdict(self.regression))
 
     def score(self, lines: DataFrame) -> DataFrame:
         """Lines that have an order and a promised date, with their `late_probability`."""
-        examples = _with_features(self.record.attach(lines, "left"), self.record)
-        chance = vector_to_array("probability")[1].alias("late_probability")
-        return self.regression.transform(examples).select(*lines.columns, chance)
+        (log_odds,) = self.regression.scores()
+        with_record = self.record.attach(lines, "left", spread_by="po_line_id")
+        return _with_features(with_record, self.record).select(
+            *lines.columns, *named(late_probability=f"1 / (1 + exp(-{log_odds}))")
+        )
 
 
 def _record(per_supplier: DataFrame) -> Lookup:
@@ -86,8 +86,13 @@ def _record(per_supplier: DataFrame) -> Lookup:
     )
 
 
+def _overall_late_rate(record: Lookup) -> float:
+    """The late share of all deliveries, kept off 0 and 1 by one imagined delivery of each kind."""
+    return (record.measured["late"] + 1) / (record.measured["deliveries"] + 2)
+
+
 def _with_features(lines: DataFrame, record: Lookup) -> DataFrame:
-    overall = (record.measured["late"] + 1) / (record.measured["deliveries"] + 2)
+    overall = _overall_late_rate(record)
     late = f"coalesce(late_deliveries, 0) + {literal(PRIOR_DELIVERIES * overall)}"
     punctual = (
         f"coalesce(deliveries - late_deliveries, 0) + {literal(PRIOR_DELIVERIES * (1 - overall))}"
@@ -113,7 +118,7 @@ def train_and_score(lines: DataFrame, store: Store, score_from: date = SCORE_FRO
     scores, _ = concurrently(
         store.spark,
         lambda: _store_scores(model.score(orders).select(*known, "late_probability"), store),
-        lambda: store.write_files(MODEL, model.save),
+        lambda: model.save(store),
     )
     return scores
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from outlay.distributed.lookup import Lookup
 from outlay.distributed.quantiles import Quantile, group_quantiles
+from outlay.distributed.staging import stage
 from outlay.functions.formulas import (
     first_match,
     money_total,
@@ -27,6 +28,26 @@ from outlay.sources.schema import IS_ON_CONTRACT
 
 PEER_GROUP = ("item", "region_tier")
 
+_BENCHMARKED_LINE = (
+    "po_line_id",
+    "supplier_id",
+    *PEER_GROUP,
+    "category",
+    "business_unit",
+    "contract_status",
+    "quantity",
+    "unit_price",
+    "line_spend",
+)
+_PEER_FIGURES = (
+    "reference_price",
+    "competitive_price",
+    "on_contract_ref_price",
+    "benchmarkable",
+    "n_suppliers",
+    "item_business_units",
+)
+
 
 def with_region_tier(lines: DataFrame, tiers: Mapping[str, str], default: str) -> DataFrame:
     """`lines` with the `region_tier` of their country; `default` if it is null or unlisted."""
@@ -71,7 +92,6 @@ def _item_bookings(itemised: DataFrame) -> DataFrame:
     return (
         itemised.groupBy("item", "business_unit", "category")
         .agg(*named(first_row_no="min(row_no)"))
-        .repartition("item")
         .groupBy("item")
         .agg(
             *named(
@@ -82,6 +102,16 @@ def _item_bookings(itemised: DataFrame) -> DataFrame:
     )
 
 
+def priced_lines(tiered: DataFrame, groups: Lookup) -> DataFrame:
+    """The lines that have an item, beside the prices and counts of their peer group.
+
+    Where the join takes a shuffle its outcome is staged, since every price analysis starts here.
+    """
+    lines = tiered.select("row_no", "supplier_name", *_BENCHMARKED_LINE)
+    priced = groups.attach(lines, columns=_PEER_FIGURES)
+    return priced if groups.is_small else stage(priced)
+
+
 def benchmark_reference(groups: Lookup) -> DataFrame:
     """The reference and best-in-class price of every peer group, with their supporting figures."""
     return groups.table.select(
@@ -101,20 +131,9 @@ def benchmark_reference(groups: Lookup) -> DataFrame:
 
 
 def benchmark_lines(priced: DataFrame) -> DataFrame:
-    """The lines of benchmarkable groups, from lines that have their `peer_groups` attached."""
-    return priced.where("benchmarkable").select(
-        "po_line_id",
-        "supplier_id",
-        *PEER_GROUP,
-        "category",
-        "business_unit",
-        "contract_status",
-        "quantity",
-        "unit_price",
-        "line_spend",
-        "reference_price",
-        "competitive_price",
-    )
+    """The `priced_lines` whose peer group is large and varied enough to judge them by."""
+    prices = ("reference_price", "competitive_price")
+    return priced.where("benchmarkable").select(*_BENCHMARKED_LINE, *prices)
 
 
 def item_premiums(benchmarked: DataFrame, rules: BenchmarkRules) -> DataFrame:

@@ -7,44 +7,51 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from outlay.distributed.lookup import Lookup
-from outlay.distributed.quantiles import median_and_mad
+from outlay.distributed.quantiles import group_size_bound, median_and_mad
 from outlay.distributed.staging import stage
 from outlay.functions.formulas import named
 from outlay.settings import QualityRules
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_Z = 0.6745
-ROBUST_Z = f"try_divide({MAD_TO_Z}D * abs(unit_price - item_median), item_mad)"
 
 _ROW = ("row_no", "po_line_id", "item", "unit_price")
 
 
-def is_outlier(rules: QualityRules) -> str:
+def robust_z(price: str = "unit_price") -> str:
+    """How many standard deviations, estimated robustly, `price` lies from its item's median."""
+    return f"try_divide({MAD_TO_Z}D * abs({price} - item_median), item_mad)"
+
+
+def is_outlier(rules: QualityRules, price: str = "unit_price") -> str:
     """Whether a positive price is a multiple of its item's median, or far from it either way."""
     return (
-        f"coalesce(unit_price > 0 AND (unit_price > {rules.max_median_multiple}D * item_median"
-        f" OR {ROBUST_Z} > {rules.max_robust_z}D), false)"
+        f"coalesce({price} > 0 AND ({price} > {rules.max_median_multiple}D * item_median"
+        f" OR {robust_z(price)} > {rules.max_robust_z}D), false)"
     )
 
 
-def item_price_norms(ledger: DataFrame, largest_item: int | None = None) -> Lookup:
-    """Each item's exact median price and median absolute deviation, faulty rows included."""
-    norms = median_and_mad(ledger, ["item"], "unit_price", {"item_rows": "count(*)"}, largest_item)
-    return Lookup.build(
-        norms.withColumnsRenamed({"median": "item_median", "mad": "item_mad"}),
-        ["item"],
-        "item_rows",
-        largest_item="coalesce(max(item_rows), 0)",
-    )
+def suspect_items(ledger: DataFrame, rules: QualityRules, largest_item: int) -> Lookup:
+    """Exact median price and median absolute deviation of each item that has an outlier.
+
+    All of an item's priced rows count, faulty or not. Outliers lie at the ends of its positive
+    prices, so the two ends tell whether it has any.
+    """
+    ends = {"dearest": "max(unit_price)", "cheapest": "min(IF(unit_price > 0, unit_price, NULL))"}
+    norms = median_and_mad(
+        ledger, ["item"], "unit_price", {"item_rows": "count(*)", **ends}, largest_item
+    ).withColumnsRenamed({"median": "item_median", "mad": "item_mad"})
+    suspects = norms.where(" OR ".join(is_outlier(rules, end) for end in ends)).drop(*ends)
+    return Lookup.build(suspects, ["item"], "item_rows", largest="coalesce(max(item_rows), 0)")
 
 
 def price_outliers(ledger: DataFrame, rules: QualityRules) -> DataFrame:
     """The rows of a typed raw ledger whose price is an outlier, with the figures that show it."""
     return (
-        item_price_norms(ledger)
+        suspect_items(ledger, rules, group_size_bound(ledger, ["item"]))
         .attach(ledger)
         .where(is_outlier(rules))
-        .select(*_ROW, "item_median", "item_mad", *named(robust_z=ROBUST_Z))
+        .select(*_ROW, "item_median", "item_mad", *named(robust_z=robust_z()))
     )
 
 
@@ -54,18 +61,17 @@ def iterated_price_outliers(ledger: DataFrame, rules: QualityRules) -> DataFrame
     An item in which a pass finds nothing cannot change again, so each pass carries on with only
     the items that just lost a row.
     """
-    remaining, largest_item, found = ledger.select(*_ROW), None, []
+    remaining, found = ledger.select(*_ROW), []
+    largest_item = group_size_bound(ledger, ["item"])
     while True:
-        norms = item_price_norms(remaining, largest_item)
-        judged = stage(norms.attach(remaining).select("*", *named(is_outlier=is_outlier(rules))))
+        suspects = suspect_items(remaining, rules, largest_item)
+        if found and suspects.is_empty:
+            return reduce(DataFrame.unionByName, found)
+        judged = stage(suspects.attach(remaining))
         found.append(
-            judged.where("is_outlier").select(
+            judged.where(is_outlier(rules)).select(
                 *_ROW, *named(round_no=str(len(found) + 1)), "item_median", "item_mad"
             )
         )
-        moved = judged.where("is_outlier").select("item", "item_rows").distinct()
-        active = Lookup.build(moved, ["item"], "item_rows")
-        if active.is_empty:
-            return reduce(DataFrame.unionByName, found)
-        remaining = active.attach(judged.where("NOT is_outlier").select(*_ROW), columns=[])
-        largest_item = norms.measured["largest_item"]
+        remaining = judged.where(f"NOT {is_outlier(rules)}").select(*_ROW)
+        largest_item = suspects.measured["largest"]

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from outlay.distributed.concurrency import concurrently, once
 from outlay.distributed.lookup import Lookup
+from outlay.distributed.quantiles import group_size_bound
 from outlay.functions.dates import month_label, quarter_label
 from outlay.functions.formulas import named, one_of, round_even, rounded_ratio
-from outlay.operators.outliers import is_outlier, item_price_norms
+from outlay.operators.outliers import is_outlier, suspect_items
 from outlay.settings import QualityRules
 from outlay.sources.schema import (
     CONTRACT_LABELS,
@@ -61,8 +63,6 @@ HAS_ROW_ERROR = f"({' OR '.join(ROW_ERRORS.values())})"
 LINE_SPEND = round_even("quantity * unit_price", 2)
 IS_DEFECT = one_of("quality_outcome", DEFECT_LABELS)
 
-_IS_LATER_COPY = "coalesce(row_no > first_row_no, false)"
-
 
 def row_warnings(rules: QualityRules) -> dict[str, str]:
     """Warnings that show in a typed row by itself. These formulas are never null."""
@@ -81,77 +81,70 @@ def row_warnings(rules: QualityRules) -> dict[str, str]:
 class Screening:
     """A raw ledger under the quality checks. Every check judges all raw rows independently.
 
-    Two checks need more than the row itself: the price norms of its item, and whether its line id
-    occurs again. Both are worked out when the screening is built.
+    Checks that compare rows with each other work on a few narrow columns and yield row numbers.
+    Whole rows are therefore joined just once, on a key that cannot be skewed.
     """
 
     def __init__(self, raw: DataFrame, rules: QualityRules):
         self.ledger = typed_ledger(raw)
         self.rules = rules
-        self._norms, self._repeats = concurrently(
+        suspects, repeats = concurrently(
             raw.sparkSession,
-            lambda: item_price_norms(self.ledger),
+            lambda: suspect_items(self.ledger, rules, self.largest_item),
             lambda: repeated_line_ids(self.ledger),
         )
+        self._outliers = suspects.attach(self.ledger).where(is_outlier(rules))
+        self._copies = repeats.attach(self.ledger)
+        self._later_copies = self._copies.where("row_no > first_row_no")
 
-    @property
+    @once
     def largest_item(self) -> int:
-        """The most rows that any one item has."""
-        return self._norms.measured["largest_item"]
+        """A number of rows that no item exceeds."""
+        return group_size_bound(self.ledger, ["item"])
 
     @property
     def needs_shuffle(self) -> bool:
         """Whether `clean` costs more than a scan, and so should be stored if it is used twice."""
-        return not (self._norms.is_small and self._repeats.is_small)
+        return not self._removed.is_small
+
+    @once
+    def clean(self) -> DataFrame:
+        """The rows without errors, with labels repaired and delivery and period columns added."""
+        return _finish(self.ledger.join(self._removed.join_side, "row_no", "left_anti"))
 
     @once
     def flags(self) -> DataFrame:
         """Every raw row with one column per check, and whether cleaning has `removed` it."""
-        own_faults = self.ledger.select(
+        verdicts = {
+            **ROW_ERRORS,
+            **row_warnings(self.rules),
+            "duplicate_po_line_id": "is_later_copy IS TRUE",
+            "exact_duplicate_rows": "(is_later_copy AND NOT is_original) IS TRUE",
+            "extreme_unit_price_outlier": "is_outlier IS TRUE",
+        }
+        removed = " OR ".join(check.name for check in CHECKS if check.severity == "error")
+        return self.ledger.join(self._findings().join_side, "row_no", "left").select(
             "row_no",
             "po_line_id",
-            "item",
-            "unit_price",
-            *named(**ROW_ERRORS, **row_warnings(self.rules)),
-        )
-        in_context = self._distinct_copies().attach(self._in_context(own_faults), "left")
-        judged = in_context.select(
-            "*",
-            *named(
-                duplicate_po_line_id=_IS_LATER_COPY,
-                exact_duplicate_rows=f"{_IS_LATER_COPY} AND is_distinct IS NULL",
-                extreme_unit_price_outlier=is_outlier(self.rules),
-            ),
-        )
-        removed = " OR ".join(check.name for check in CHECKS if check.severity == "error")
-        return judged.select(
-            "row_no", "po_line_id", *(check.name for check in CHECKS), *named(removed=removed)
+            *named(**{check.name: verdicts[check.name] for check in CHECKS}, removed=removed),
         )
 
     @once
-    def clean(self) -> DataFrame:
-        """The rows without errors, with labels repaired and delivery and period columns added."""
-        sound = self.ledger.where(f"NOT {HAS_ROW_ERROR}")
-        outlier = is_outlier(self.rules)
-        if not self.needs_shuffle:
-            return _finish(self._in_context(sound).where(f"NOT ({_IS_LATER_COPY} OR {outlier})"))
-
-        # Judge narrow rows, so that whole rows are shuffled once, on a key that cannot be skewed.
-        copies = self._repeats.attach(self.ledger).where(_IS_LATER_COPY).select("row_no")
-        outliers = self._norms.attach(self.ledger).where(outlier).select("row_no")
-        return _finish(sound.join(copies.union(outliers), "row_no", "left_anti"))
-
-    def _in_context(self, rows: DataFrame) -> DataFrame:
-        return self._repeats.attach(self._norms.attach(rows, "left"), "left")
-
-    def _distinct_copies(self) -> Lookup:
-        """Among rows of repeated line ids, those that equal no earlier row."""
-        firsts = (
-            self._repeats.attach(self.ledger)
-            .groupBy(*LEDGER_COLUMNS)
-            .agg(*named(row_no="min(row_no)"))
+    def _removed(self) -> Lookup:
+        faulty = (self.ledger.where(HAS_ROW_ERROR), self._later_copies, self._outliers)
+        numbers = reduce(DataFrame.union, (rows.select("row_no") for rows in faulty))
+        return Lookup.build(numbers, ["row_no"])
+
+    def _findings(self) -> Lookup:
+        """The rows that stand out from others. An original is a copy that equals no earlier one."""
+        originals = self._copies.groupBy(*LEDGER_COLUMNS).agg(*named(row_no="min(row_no)"))
+        found = {"later_copy": self._later_copies, "original": originals, "outlier": self._outliers}
+        findings = reduce(
+            DataFrame.union,
+            (rows.selectExpr("row_no", f"'{kind}' AS kind") for kind, rows in found.items()),
         )
-        return Lookup.build(firsts.selectExpr("row_no", "true AS is_distinct"), ["row_no"], "1")
+        marks = {f"is_{kind}": f"any(kind = '{kind}')" for kind in found}
+        return Lookup.build(findings.groupBy("row_no").agg(*named(**marks)), ["row_no"])
 
 
 def repeated_line_ids(ledger: DataFrame) -> Lookup:

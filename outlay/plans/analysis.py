@@ -111,7 +111,7 @@ class Analysis:
 
     @once
     def priced_lines(self) -> DataFrame:
-        return self.peer_groups.attach(self.tiered_lines)
+        return benchmarks.priced_lines(self.tiered_lines, self.peer_groups)
 
     @once
     def benchmark_reference(self) -> DataFrame:

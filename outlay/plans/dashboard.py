@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from outlay.distributed.ranking import with_rank
 from outlay.functions.formulas import money_total, named, one_of
 from outlay.functions.literals import literal, literal_table
+from outlay.operators import charts
 from outlay.operators.recommendations import ACTIONS
 from outlay.operators.risk import BANDS
 from outlay.operators.scorecard import TIERS
@@ -63,6 +64,14 @@ PANELS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "actions": ("supplier_recommendations", lambda plan: _totals(plan, "recommendation", ACTIONS)),
 }
 
+# Each chart's stored table, and how its data follows from that table.
+CHARTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "top_opportunities": ("savings_register", charts.top_opportunities),
+    "savings_heatmap": ("savings_register", charts.savings_heatmap),
+    "lever_waterfall": ("savings_by_lever", charts.lever_waterfall),
+    "spi_histogram": ("supplier_scorecard", charts.spi_histogram),
+}
+
 
 def dashboard_panels(store: Store) -> DataFrame:
     """One row per panel and position. A panel whose table the run did not store stays empty."""
@@ -78,3 +87,12 @@ def dashboard_panels(store: Store) -> DataFrame:
             log.warning("panel %s is empty: the run stored no %s", panel, table)
     ranked = with_rank(reduce(DataFrame.unionByName, panels), ["sort_key", "label"], ["panel"])
     return ranked.select("panel", *named(position="rank"), "label", "suppliers", "spend")
+
+
+def refresh_dashboard(store: Store) -> dict[str, DataFrame]:
+    """Store the panels, and each chart whose table the run has stored; return them by name."""
+    builders = {"dashboard_panels": partial(dashboard_panels, store)}
+    for name, (table, chart) in CHARTS.items():
+        if store.has(table):
+            builders[name] = partial(chart, store.read(table))
+    return store.write_all(**builders)

@@ -7,7 +7,7 @@ WITH dated AS (
             try_cast(delivery_date AS DATE), NULL) AS delivered
     FROM ledger_upsert
     WHERE supplier_id IS NOT NULL AND supplier_name IS NOT NULL AND category IS NOT NULL
-        AND quantity > 0 AND unit_price > 0 AND NOT isnan(quantity * unit_price)
+        AND quantity > 0 AND unit_price > 0 AND NOT isnan(quantity) AND NOT isnan(unit_price)
 )
 SELECT strftime(ordered, '%Y-%m') AS order_month, category, count(*) AS lines, sum(amount) AS spend,
     coalesce(sum(amount) FILTER (contract_status = 'On-Contract'), 0) AS on_contract_spend

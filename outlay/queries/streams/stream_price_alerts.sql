@@ -8,7 +8,7 @@ WITH offered AS (
             try_cast(delivery_date AS DATE), NULL) AS delivered
     FROM po_line_changes LEFT JOIN region_tiers USING (supplier_country)
     WHERE NOT cancelled AND supplier_id IS NOT NULL AND supplier_name IS NOT NULL
-        AND quantity > 0 AND unit_price > 0 AND NOT isnan(quantity * unit_price)
+        AND quantity > 0 AND unit_price > 0 AND NOT isnan(quantity) AND NOT isnan(unit_price)
 )
 SELECT change_no, po_line_id, supplier_id, item, region_tier, unit_price, reference_price,
     unit_price / reference_price - 1 AS price_premium,

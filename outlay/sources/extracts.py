@@ -11,6 +11,7 @@ from outlay.functions.formulas import named
 from outlay.sources.schema import LEDGER_COLUMNS
 from outlay.sources.store import Store
 
+RAW_LEDGER = "raw_ledger"
 HEADER = ",".join(LEDGER_COLUMNS)
 
 # A field is quoted, with inner quotes doubled, or it is plain text that no quote opens. The

@@ -96,7 +96,7 @@ class SqlLayer:
         """View of `pos_ext` with the prices and counts of each line's peer group."""
         rules, largest_item = self.analysis.settings.benchmark, self.analysis.largest_item
         groups = benchmarks.peer_groups(self._located, rules, largest_item)
-        return _publish("priced_lines", groups.attach(self._located))
+        return _publish("priced_lines", benchmarks.priced_lines(self._located, groups))
 
     @once
     def lever_gaps(self) -> DataFrame:

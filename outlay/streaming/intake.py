@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from outlay.distributed.staging import staged_briefly
 from outlay.functions.formulas import first_match, named
 from outlay.operators.changes import LINE_ID
 from outlay.operators.quality import HAS_ROW_ERROR, LINE_SPEND, ROW_ERRORS, row_warnings
@@ -48,15 +49,10 @@ class LedgerIntake(StreamJob):
 
     def _route(self, updated: DataFrame, batch_id: int) -> None:
         """Put each line in its table. Only a line seen before needs deleting from the other."""
-        updated.persist()
-        try:
-            for table, belongs in (
-                (self.accepted, f"status = '{ACCEPTED}'"),
-                (self.quarantined, f"status != '{ACCEPTED}'"),
-            ):
-                table.upsert(updated.where(f"{belongs} OR copies > 1"), f"NOT {belongs}", batch_id)
-        finally:
-            updated.unpersist()
+        tables = {self.accepted: f"status = '{ACCEPTED}'", self.quarantined: f"status != '{ACCEPTED}'"}
+        with staged_briefly(updated) as lines:
+            for table, belongs in tables.items():
+                table.upsert(lines.where(f"{belongs} OR copies > 1"), f"NOT {belongs}", batch_id)
 
     def result(self) -> DataFrame:
         return (

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from outlay.distributed.concurrency import concurrently
 from outlay.distributed.ranking import first_per_key
+from outlay.distributed.staging import staged_briefly
 from outlay.functions.dates import month_label
 from outlay.functions.formulas import cents, named
 from outlay.functions.literals import literal_table
@@ -59,34 +60,31 @@ class LineTotals(StreamJob):
         return versions.writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        offered = first_per_key(batch, LINE_ID, [F.desc("precedence")]).persist()
-        try:
-            # Once its size is known, Spark broadcasts a small batch and shuffles no stored lines.
-            offered.count()
-            standing = self.lines.read(as_of=batch_id, among=offered)
-            self._replace(offered, standing, batch_id)
-        finally:
-            offered.unpersist()
-
-    def _replace(self, offered: DataFrame, standing: DataFrame, batch_id: int) -> None:
-        moves = (
-            offered.join(standing.selectExpr(*LINE_ID, "struct(*) AS old"), list(LINE_ID), "left")
-            .where("old.precedence IS NULL OR precedence > old.precedence")
-            .persist()
-        )
-        try:
-            moves.count()
-            added = self.contributions(moves.drop("old"))
-            withdrawn = self.contributions(moves.where("old IS NOT NULL").select("old.*"))
-            change = self._summed(added.unionByName(self._negated(withdrawn)))
-            totals = self._summed(change.unionByName(self.totals.read(batch_id, among=change)))
+        # Knowing a staged batch's size, Spark broadcasts a small one and shuffles no stored lines.
+        with (
+            staged_briefly(first_per_key(batch, LINE_ID, [F.desc("precedence")])) as offered,
+            staged_briefly(self._winners(offered, batch_id)) as winners,
+        ):
             concurrently(
-                offered.sparkSession,
-                lambda: self.lines.upsert(moves.drop("old"), version=batch_id + 1),
-                lambda: self.totals.upsert(totals, delete="lines = 0", version=batch_id + 1),
+                batch.sparkSession,
+                lambda: self.lines.upsert(winners.drop("replaced"), version=batch_id + 1),
+                lambda: self._update_totals(winners, batch_id),
             )
-        finally:
-            moves.unpersist()
+
+    def _winners(self, offered: DataFrame, batch_id: int) -> DataFrame:
+        """The offered versions that beat the standing one, which comes along as `replaced`."""
+        standing = self.lines.read(as_of=batch_id, among=offered)
+        return offered.join(
+            standing.selectExpr(*LINE_ID, "struct(*) AS replaced"), list(LINE_ID), "left"
+        ).where("replaced.precedence IS NULL OR precedence > replaced.precedence")
+
+    def _update_totals(self, winners: DataFrame, batch_id: int) -> None:
+        added = self.contributions(winners)
+        withdrawn = self.contributions(winners.where("replaced IS NOT NULL").select("replaced.*"))
+        with staged_briefly(self._summed(added.unionByName(self._negated(withdrawn)))) as change:
+            before = self.totals.read(as_of=batch_id, among=change)
+            after = self._summed(before.unionByName(change))
+            self.totals.upsert(after, delete="lines = 0", version=batch_id + 1)
 
     def _summed(self, amounts: DataFrame) -> DataFrame:
         sums = {name: f"sum({name})" for name in amounts.columns if name not in self.keys}

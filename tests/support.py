@@ -36,11 +36,14 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table in `data_dir`."""
+    """An in-process DuckDB with the tables in `data_dir`.
+
+    They are loaded first: on Parquet itself DuckDB trusts statistics that know nothing of NaN.
+    """
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
-        connection.read_parquet(str(files)).create_view(table.stem)
+        connection.read_parquet(str(files)).create(table.stem)
     return connection
 
 
