@@ -37,8 +37,8 @@ class Lookup:
     ) -> Lookup:
         """Stage `table`, also taking the aggregates in `measures`.
 
-        `frequency` is a formula over `table` for the number of rows that will meet each key.
-        Without it, a shuffled join counts them first.
+        `frequency` is a formula over `table` for the number of rows that will meet each key. Give
+        it only if no hot key can be missing from `table`; without it, a shuffled join counts first.
         """
         texts = [name for name, kind in table.dtypes if kind == "string"]
         row_bytes = " + ".join(

@@ -204,8 +204,8 @@ def _narrow(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     return ranked.groupBy(*keys, "position").agg(
         *named(
-            low="max(IF(last_rank <= below, largest, smallest)) FILTER (WHERE first_rank <= below)",
-            high="min(IF(first_rank >= above, smallest, largest)) FILTER (WHERE last_rank >= above)",
+            low="max(IF(last_rank <= below, largest, IF(first_rank <= below, smallest, NULL)))",
+            high="min(IF(first_rank >= above, smallest, IF(last_rank >= above, largest, NULL)))",
             tally_rows="sum(tally_rows)",
             settled="every(last_rank <= below OR first_rank >= above OR smallest = largest)",
         )

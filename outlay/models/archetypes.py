@@ -70,7 +70,7 @@ class ArchetypeModel:
         """Learn from `supplier_examples` that have a verdict; None if there are none."""
         verdicts = training.select("archetype").distinct().take(MAX_ARCHETYPES + 1)
         if len(verdicts) > MAX_ARCHETYPES:
-            raise ValueError(f"archetype has over {MAX_ARCHETYPES} values; it should be a short list")
+            raise ValueError(f"archetype may have {MAX_ARCHETYPES} different values at most")
         archetypes = sorted(verdict.archetype for verdict in verdicts)
         if len(archetypes) < 2:
             return cls(archetypes, LogisticModel.constant(FEATURES, 0.0)) if archetypes else None

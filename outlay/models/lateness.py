@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from outlay.distributed.concurrency import concurrently
 from outlay.distributed.lookup import Lookup
-from outlay.functions.formulas import named
+from outlay.functions.formulas import named, round_even
 from outlay.functions.literals import literal
 from outlay.models.logistic import LogisticModel
 from outlay.sources.schema import IS_OFF_CONTRACT
@@ -27,9 +27,10 @@ SCORE_FROM = date(2025, 1, 1)
 # A supplier's late rate starts from the overall one, which counts as this many deliveries.
 PRIOR_DELIVERIES = 10
 
+# Features are rounded to a coarse grid, so any number of lines makes a bounded training set.
 _ORDER_FEATURES = {
-    "order_size": "log1p(quantity)",
-    "promised_lead": "log1p(greatest(promised_lead_days, 0))",
+    "order_size": "rint(least(log1p(quantity), 20))",
+    "promised_lead": "rint(log1p(greatest(promised_lead_days, 0)))",
     "promised_in_the_past": "double(promised_lead_days < 0)",
     "off_contract": f"double({IS_OFF_CONTRACT})",
     **{f"month_{month}": f"double(month(order_date) = {month})" for month in range(2, 13)},
@@ -97,7 +98,7 @@ def _with_features(lines: DataFrame, record: Lookup) -> DataFrame:
     punctual = (
         f"coalesce(deliveries - late_deliveries, 0) + {literal(PRIOR_DELIVERIES * (1 - overall))}"
     )
-    odds = f"ln(({late}) / ({punctual}))"
+    odds = round_even(f"ln(({late}) / ({punctual}))", 1)
     return lines.select("*", *named(supplier_odds=odds, **_ORDER_FEATURES))
 
 
@@ -106,7 +107,8 @@ def train_and_score(lines: DataFrame, store: Store, score_from: date = SCORE_FRO
 
     The model, the scores and the area under their ROC curve are stored.
     """
-    dated = lines.where("promised_lead_days IS NOT NULL").selectExpr("*", "delay_days > 0 AS is_late")
+    labelled = lines.select("*", *named(is_late="delay_days > 0"))
+    dated = labelled.where("promised_lead_days IS NOT NULL")
     model = LatenessModel.fit(dated.where(f"delivery_date < DATE '{score_from}'"))
     orders = dated.where(f"order_date >= DATE '{score_from}'")
     known = ("po_line_id", "supplier_id", "is_late")

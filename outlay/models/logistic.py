@@ -13,6 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
+from outlay.distributed.staging import stage
 from outlay.functions.formulas import named, weighted_sum
 
 
@@ -27,13 +28,18 @@ class LogisticModel:
     def fit(
         cls, examples: DataFrame, features: Collection[str], label: str, family: str, penalty: float
     ) -> LogisticModel:
-        """Fit the columns `features` to `label`, a formula for each example's class from 0."""
-        table = examples.select(*features, *named(label=f"double({label})"))
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
-        trainer = LogisticRegression(family=family, regParam=penalty, maxIter=60, tol=1e-4)
-        fitted = trainer.fit(vectors)
-        rows = fitted.coefficientMatrix.toArray().tolist()
-        return cls(fitted.interceptVector.toArray().tolist(), [dict(zip(features, r)) for r in rows])
+        """Fit the columns `features` to `label`, a formula for each example's class from 0.
+
+        Equal examples are merged into one with a weight, so the optimiser's many passes do not
+        grow with the data if the features take few values.
+        """
+        tally = stage(examples.groupBy(*features, *named(label=f"double({label})")).count())
+        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(tally)
+        fitted = LogisticRegression(
+            family=family, weightCol="count", regParam=penalty, maxIter=60, tol=1e-4
+        ).fit(vectors)
+        weights = [dict(zip(features, row)) for row in fitted.coefficientMatrix.toArray().tolist()]
+        return cls(fitted.interceptVector.toArray().tolist(), weights)
 
     @classmethod
     def constant(cls, features: Collection[str], score: float) -> LogisticModel:

@@ -52,9 +52,8 @@ def supplier_price_effects(premiums: DataFrame, tolerance: float = TOLERANCE) ->
         # The residual is orthogonal to the last direction, which spares a pass for this sum.
         diagonal_energy = norm + momentum**2 * diagonal_energy
         stride = literal(norm / (diagonal_energy - means.measured["energy"]))
-        pulls = (
-            _with_group_mean(means, observed).groupBy("supplier_id").agg(*named(pull="sum(group_mean)"))
-        )
+        pulled = _with_group_mean(means, observed)
+        pulls = pulled.groupBy("supplier_id").agg(*named(pull="sum(group_mean)"))
         state = _state(
             state.table.join(pulls, "supplier_id").select(
                 "supplier_id",

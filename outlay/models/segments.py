@@ -53,7 +53,7 @@ def _assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
 
 
 def _settle(points: DataFrame, centres: Sequence[Point], count: int) -> list[Point]:
-    """Refine `centres` until all are settled and none is empty or missing, as k-means may leave them.
+    """Refine `centres` until all are settled and none is empty or missing.
 
     A missing centre is placed on the point that lies furthest out in a segment that can be split.
     """

@@ -32,7 +32,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(raw: DataFrame, changes: DataFrame) -> DataFrame:
-    """The raw ledger after a feed. Known lines keep their `row_no`; new ones follow in feed order."""
+    """The raw ledger after a feed. Known lines keep their `row_no`; new ones follow them."""
     line = f"struct({', '.join(LEDGER_COLUMNS)})"
     old = first_versions(raw).select(*LINE_ID, "row_no", *named(old=line))
     new = latest_changes(changes).select(*LINE_ID, "change_no", "cancelled", *named(new=line))

@@ -1,14 +1,15 @@
-"""The data behind the dashboard's charts."""
+"""The data behind the dashboard's charts and detail lists."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.distributed.ranking import top
+from outlay.distributed.ranking import Order, top, with_rank
 from outlay.functions.formulas import named, total
 from outlay.functions.summaries import with_summary, with_totals
 from outlay.operators.savings import LEVERS
+from outlay.operators.scorecard import SCORES
 
 
 def top_opportunities(register: DataFrame, count: int = 20) -> DataFrame:
@@ -17,6 +18,37 @@ def top_opportunities(register: DataFrame, count: int = 20) -> DataFrame:
     return top(register.drop("lines", "savings_conservative", "savings_aggressive"), count, order)
 
 
+def supplier_detail(card: DataFrame) -> DataFrame:
+    """All suppliers of a scorecard, best index first, with the figures behind the index."""
+    shown = card.select(
+        "supplier_id",
+        "supplier_name",
+        "spend",
+        "spi",
+        "performance_tier",
+        *SCORES,
+        "otd_rate",
+        "defect_rate",
+    )
+    return _listed(shown, [F.desc("spi"), "supplier_id"])
+
+
+def top_risk_suppliers(risk: DataFrame, count: int = 12) -> DataFrame:
+    """The suppliers with the highest composite risk, with its main cause and the spend exposed."""
+    rating = ("composite_risk", "risk_band", "primary_risk_driver")
+    shown = risk.select("supplier_id", "supplier_name", *rating, "spend")
+    return top(shown, count, [F.desc("composite_risk"), "supplier_id"])
+
+
+def thin_sourced_items(items: DataFrame) -> DataFrame:
+    """All items with one or two suppliers, largest spend first."""
+    return _listed(items.where("n_suppliers <= 2"), [F.desc("spend"), "item"])
+
+
+def _listed(rows: DataFrame, order: Order) -> DataFrame:
+    return with_rank(rows, order).select(*named(position="rank"), *rows.columns)
+
+
 def savings_heatmap(register: DataFrame, count: int = 18) -> DataFrame:
     """A full grid of the `count` supplier names with most at stake against their categories."""
     stakes = register.groupBy("supplier_name").agg(*named(supplier_gap="sum(gross_gap)"))

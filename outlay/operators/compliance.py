@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from outlay.distributed.lookup import Lookup
 from outlay.functions.formulas import money_total, named, round_even, rounded_ratio, total
 from outlay.functions.summaries import side_by_side
 from outlay.operators.benchmarks import PEER_GROUP
@@ -15,6 +16,12 @@ IS_MAVERICK = f"({IS_OFF_CONTRACT} AND on_contract_ref_price IS NOT NULL)"
 MAVERICK_PREMIUM = "greatest((unit_price - on_contract_ref_price) * quantity, 0D)"
 
 
+def on_contract_reference(groups: Lookup) -> DataFrame:
+    """The median on-contract price of each peer group that has one, and its overall median."""
+    contracted = groups.table.where("on_contract_ref_price IS NOT NULL")
+    return contracted.select(*PEER_GROUP, "on_contract_ref_price", "reference_price")
+
+
 def maverick_lines(priced: DataFrame) -> DataFrame:
     """Off-contract lines whose peer group is also bought on contract, with the premium paid."""
     return priced.where(IS_MAVERICK).select(

@@ -14,11 +14,11 @@ from outlay.settings import NegotiationRules
 def _scaled(rows: DataFrame, **measures: str) -> dict[str, str]:
     """Formulas that stretch each measure over `rows` from 0 to 1; 0 for one that never varies."""
     ends = {name: f"array(double(min({of})), double(max({of})))" for name, of in measures.items()}
-    ranges = rows.agg(*named(**ends)).first().asDict()
-    return {
-        name: "0D" if low == high else f"({measures[name]} - {literal(low)}) / {literal(high - low)}"
-        for name, (low, high) in ranges.items()
-    }
+    formulas = {}
+    for name, (low, high) in rows.agg(*named(**ends)).first().asDict().items():
+        above_lowest = f"({measures[name]} - {literal(low)})"
+        formulas[name] = "0D" if low == high else f"{above_lowest} / {literal(high - low)}"
+    return formulas
 
 
 def priority_scores(suppliers: DataFrame, rules: NegotiationRules) -> DataFrame:

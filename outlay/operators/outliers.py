@@ -42,7 +42,7 @@ def suspect_items(ledger: DataFrame, rules: QualityRules, largest_item: int) ->
         ledger, ["item"], "unit_price", {"item_rows": "count(*)", **ends}, largest_item
     ).withColumnsRenamed({"median": "item_median", "mad": "item_mad"})
     suspects = norms.where(" OR ".join(is_outlier(rules, end) for end in ends)).drop(*ends)
-    return Lookup.build(suspects, ["item"], "item_rows", largest="coalesce(max(item_rows), 0)")
+    return Lookup.build(suspects, ["item"], largest="coalesce(max(item_rows), 0)")
 
 
 def price_outliers(ledger: DataFrame, rules: QualityRules) -> DataFrame:

@@ -86,7 +86,8 @@ class Screening:
     """
 
     def __init__(self, raw: DataFrame, rules: QualityRules):
-        self.ledger = typed_ledger(raw)
+        as_typed = named(may_be_reversed="string(delivery_date) < string(order_date)")
+        self.ledger = typed_ledger(raw, "row_no", *as_typed)
         self.rules = rules
         suspects, repeats = concurrently(
             raw.sparkSession,
@@ -131,7 +132,11 @@ class Screening:
 
     @once
     def _removed(self) -> Lookup:
-        faulty = (self.ledger.where(HAS_ROW_ERROR), self._later_copies, self._outliers)
+        # Valid dates sort like their texts, so only the few rows with reversed texts are parsed.
+        errors = dict(ROW_ERRORS)
+        errors["delivery_before_order"] = f"may_be_reversed AND {errors['delivery_before_order']}"
+        unsound = self.ledger.where(" OR ".join(errors.values()))
+        faulty = (unsound, self._later_copies, self._outliers)
         numbers = reduce(DataFrame.union, (rows.select("row_no") for rows in faulty))
         return Lookup.build(numbers, ["row_no"])
 

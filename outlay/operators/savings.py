@@ -29,6 +29,7 @@ LEVERS = {
     "consolidation": "supplier_consolidation",
     "demand": "demand_aggregation",
 }
+ALL_LEVERS = tuple(LEVERS)
 SAVINGS = ("savings_conservative", "savings_base", "savings_aggressive")
 
 
@@ -38,7 +39,7 @@ def is_challenged(threshold: float) -> str:
 
 
 def lever_gaps(
-    priced: DataFrame, rules: SavingsRules, threshold: float, levers: Collection[str] = tuple(LEVERS)
+    priced: DataFrame, rules: SavingsRules, threshold: float, levers: Collection[str] = ALL_LEVERS
 ) -> DataFrame:
     """Each line of `priced` once per lever that has something to gain on it, with that `gap`."""
     unknown = set(levers) - set(LEVERS)

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from outlay.distributed.concurrency import concurrently
 from outlay.distributed.ranking import with_rank
-from outlay.functions.formulas import first_match, named, round_even, rounded_ratio, score, weighted_sum
+from outlay.functions.formulas import (
+    first_match,
+    named,
+    round_even,
+    rounded_ratio,
+    score,
+    weighted_sum,
+)
 from outlay.functions.literals import literal_rows
 from outlay.functions.summaries import with_totals
 from outlay.operators.suppliers import OPERATIONS

@@ -168,7 +168,7 @@ class Analysis:
     # Savings
 
     def lever_gaps(
-        self, threshold: float | None = None, levers: Collection[str] = tuple(savings.LEVERS)
+        self, threshold: float | None = None, levers: Collection[str] = savings.ALL_LEVERS
     ) -> DataFrame:
         """The lines' gaps under `levers`; `threshold` defaults to the overpricing premium."""
         if threshold is None:
@@ -176,7 +176,7 @@ class Analysis:
         return savings.lever_gaps(self.priced_lines, self.settings.savings, threshold, levers)
 
     def register_for(
-        self, threshold: float | None = None, levers: Collection[str] = tuple(savings.LEVERS)
+        self, threshold: float | None = None, levers: Collection[str] = savings.ALL_LEVERS
     ) -> DataFrame:
         """The savings register for a premium threshold and a set of levers."""
         profiles, _ = self.prepare("profiles", "priced_lines")

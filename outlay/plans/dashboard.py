@@ -70,6 +70,9 @@ CHARTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "savings_heatmap": ("savings_register", charts.savings_heatmap),
     "lever_waterfall": ("savings_by_lever", charts.lever_waterfall),
     "spi_histogram": ("supplier_scorecard", charts.spi_histogram),
+    "supplier_detail": ("supplier_scorecard", charts.supplier_detail),
+    "top_risk_suppliers": ("supplier_risk", charts.top_risk_suppliers),
+    "thin_sourced_items": ("item_source_concentration", charts.thin_sourced_items),
 }
 
 

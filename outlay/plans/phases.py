@@ -91,11 +91,11 @@ def _benchmarking(analysis: Analysis, store: Store) -> DataFrame:
 
 
 def _compliance(analysis: Analysis, store: Store) -> DataFrame:
-    mavericks, profiles = analysis.prepare("maverick_lines", "profiles")
+    lines, mavericks, profiles = analysis.prepare("lines", "maverick_lines", "profiles")
     exposure = stage(compliance.maverick_exposure(mavericks))
     by_supplier, _ = store.write_all(
         supplier_compliance=lambda: compliance.supplier_compliance(profiles, exposure),
-        compliance_by_dimension=lambda: compliance.compliance_by_dimension(analysis.lines, exposure),
+        compliance_by_dimension=lambda: compliance.compliance_by_dimension(lines, exposure),
     ).values()
     return compliance.compliance_kpis(by_supplier, exposure, analysis.settings.compliance)
 

@@ -8,6 +8,11 @@ from outlay.operators import compliance
 from outlay.queries.common import analyse
 
 
+def on_contract_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price that off-contract purchases of each item and region tier are measured against."""
+    return compliance.on_contract_reference(analyse(spark, data_dir).peer_groups)
+
+
 def maverick_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Off-contract purchases that had an on-contract alternative, with the premium paid."""
     return analyse(spark, data_dir).maverick_lines

@@ -17,7 +17,8 @@ scaled AS (
         coalesce((spend - min(spend) OVER ())
             / nullif(max(spend) OVER () - min(spend) OVER (), 0), 0) AS c_spend,
         coalesce((performance_gap - min(performance_gap) OVER ())
-            / nullif(max(performance_gap) OVER () - min(performance_gap) OVER (), 0), 0) AS c_perfgap,
+            / nullif(max(performance_gap) OVER () - min(performance_gap) OVER (), 0), 0)
+                AS c_perfgap,
         coalesce((negotiability - min(negotiability) OVER ())
             / nullif(max(negotiability) OVER () - min(negotiability) OVER (), 0), 0)
             AS c_negotiability

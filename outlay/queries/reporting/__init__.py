@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.operators import benchmarks, charts, savings, star
+from outlay.operators import benchmarks, charts, savings, scorecard, sourcing, star
 from outlay.plans import dashboard, export
 from outlay.queries.common import analyse, stored_run
 
@@ -73,3 +73,18 @@ def lever_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def spi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the performance index is distributed over the ranked suppliers."""
     return charts.spi_histogram(analyse(spark, data_dir).scores)
+
+
+def supplier_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All suppliers, ranked or not, by performance index, with the scores and rates behind it."""
+    return charts.supplier_detail(scorecard.with_tier(analyse(spark, data_dir).scores))
+
+
+def top_risk_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve riskiest suppliers, with the main cause and the spend exposed."""
+    return charts.top_risk_suppliers(analyse(spark, data_dir).supplier_risk)
+
+
+def thin_sourced_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that rest on one or two suppliers, largest spend first."""
+    return charts.thin_sourced_items(sourcing.item_sources(analyse(spark, data_dir).lines))

@@ -25,4 +25,5 @@ WITH entries (panel, place, label, suppliers, spend) AS (
 SELECT panel, row_number() OVER (PARTITION BY panel ORDER BY place, label) AS position,
     label, suppliers, spend
 FROM entries
-QUALIFY position <= CASE panel WHEN 'top_categories' THEN 10 WHEN 'top_risk' THEN 12 ELSE position END
+QUALIFY position
+    <= CASE panel WHEN 'top_categories' THEN 10 WHEN 'top_risk' THEN 12 ELSE position END

@@ -4,7 +4,8 @@ WITH homes AS (
     FROM clean_ledger
     WHERE supplier_country IS NOT NULL
     GROUP BY supplier_id, supplier_country
-    QUALIFY row_number() OVER (PARTITION BY supplier_id ORDER BY count(*) DESC, supplier_country) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY supplier_id ORDER BY count(*) DESC, supplier_country) = 1
 )
 SELECT supplier_id, features.supplier_name, features.spend, features.spi, performance_tier,
     cost_score, delivery_score, quality_score, compliance_score, leadtime_score, otd_rate,

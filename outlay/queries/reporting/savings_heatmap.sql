@@ -12,6 +12,7 @@ grid AS (
     )) AS category
     FROM leaders
 )
-SELECT supplier_name, category, supplier_rank, supplier_gap, coalesce(sum(gross_gap), 0) AS gross_gap
+SELECT supplier_name, category, supplier_rank, supplier_gap,
+    coalesce(sum(gross_gap), 0) AS gross_gap
 FROM grid LEFT JOIN savings_register USING (supplier_name, category)
 GROUP BY ALL

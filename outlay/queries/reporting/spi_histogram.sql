@@ -7,7 +7,8 @@ bins AS (
     FROM ranked
     HAVING count(*) > 0
 )
-SELECT bin, (low + width * (bin - 1) / 24) / 100 AS spi_from, (low + width * bin / 24) / 100 AS spi_to,
+SELECT bin, (low + width * (bin - 1) / 24) / 100 AS spi_from,
+    (low + width * bin / 24) / 100 AS spi_to,
     (
         SELECT count(*) FROM ranked
         WHERE 24 * (points - low) >= width * (bin - 1)

@@ -23,7 +23,7 @@ def savings_register(
     spark: SparkSession,
     data_dir: str,
     threshold: float | None = None,
-    levers: Collection[str] = tuple(savings.LEVERS),
+    levers: Collection[str] = savings.ALL_LEVERS,
 ) -> DataFrame:
     """The opportunities worth pursuing per supplier, category and lever, at three capture rates."""
     return analyse(spark, data_dir).register_for(threshold, levers)

@@ -10,7 +10,8 @@ sized AS (
 split AS (
     SELECT lever, coalesce(sum(gap), 0) AS line_gap,
         coalesce(sum(gap) FILTER (category IS NULL), 0) AS uncategorized_gap,
-        coalesce(sum(gap) FILTER (category IS NOT NULL AND opportunity < 2000), 0) AS below_floor_gap,
+        coalesce(sum(gap) FILTER (category IS NOT NULL AND opportunity < 2000), 0)
+            AS below_floor_gap,
         coalesce(sum(gap) FILTER (category IS NOT NULL AND opportunity >= 2000), 0) AS register_gap
     FROM levers LEFT JOIN sized USING (lever)
     GROUP BY lever

@@ -13,7 +13,8 @@ scored AS (
         least(greatest(1500 * d_defect, 0) + greatest(4 * d_delay, 0), 100) AS trend_risk,
         round_even(100 * (0.25 * delivery_risk + 0.25 * quality_risk + 0.20 * price_volatility_risk
             + 0.15 * concentration_risk + 0.15 * trend_risk), 0) / 100 AS composite_risk,
-        [delivery_risk, quality_risk, price_volatility_risk, concentration_risk, trend_risk] AS risks
+        [delivery_risk, quality_risk, price_volatility_risk, concentration_risk, trend_risk]
+            AS risks
     FROM supplier_operations
     JOIN spend_by_supplier AS named USING (supplier_id)
     JOIN supplier_price_volatility USING (supplier_id)

@@ -46,21 +46,14 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are skipped wherever they stand. Spark's own CSV reader is not used
     because it repairs open quotes and accepts numbers such as `1e3`, which must be rejected.
     """
-    # Each match starts where the last one ended, so matching stops at a quote that is left open.
-    tokens = rf"regexp_extract_all(raw_line || ',', r'\G({_FIELD}),')"
-    quoted_part, rest = (
-        rf"""regexp_extract(token, r'(?s)^"({_QUOTED_TEXT})"(.*)', {group})""" for group in (1, 2)
-    )
-    text = f"""IF(startswith(token, '"'), replace({quoted_part}, '""', '"') || {rest}, token)"""
-    field = {name: f"get(fields, {index})" for index, name in enumerate(LEDGER_COLUMNS)}
+    field = {name: f"nullif(get(fields, {at}), '')" for at, name in enumerate(LEDGER_COLUMNS)}
     bad_number = " OR ".join(
         f"{field[name]} NOT RLIKE r'{_PLAIN_DECIMAL}'"
         for name, kind in LEDGER_COLUMNS.items()
         if kind == "double"
     )
     reason = f"""CASE
-        WHEN size(tokens) != {len(LEDGER_COLUMNS)} OR array_join(tokens, ',') != raw_line
-            THEN 'fields'
+        WHEN fields IS NULL OR size(fields) != {len(LEDGER_COLUMNS)} THEN 'fields'
         WHEN {bad_number} THEN 'number'
     END"""
     convert = {"string": str, "date": parse_day, "double": "try_cast({} AS DOUBLE)".format}
@@ -70,18 +63,25 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
     }
     return (
         lines.where(f"raw_line NOT IN ('', '{HEADER}')")
-        .select(
-            "*",
-            *named(
-                tokens=tokens,
-                fields=f"transform(tokens, token -> nullif({text}, ''))",
-                reject_reason=reason,
-            ),
-        )
+        .select("*", *named(fields=_split_fields("raw_line"), reject_reason=reason))
         .select("record_no", "file_name", "raw_line", "reject_reason", *named(**values))
     )
 
 
+def _split_fields(line: str) -> str:
+    """The unquoted fields of `line` as an array; null if it leaves a quote open."""
+    inside, after = (
+        rf"""regexp_extract(token, r'(?s)^"({_QUOTED_TEXT})"(.*)', {group})""" for group in (1, 2)
+    )
+    return rf"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} || ',' RLIKE r'^(?:(?:{_FIELD}),)++\z' THEN transform(
+            regexp_extract_all({line} || ',', r'({_FIELD}),'),
+            token -> IF(startswith(token, '"'), replace({inside}, '""', '"') || {after}, token)
+        )
+    END"""
+
+
 def load_extracts(lines: DataFrame, store: Store) -> DataFrame:
     """Store accepted records as `raw_ledger` and the others as `rejected_lines`; return both."""
     records = stage(

@@ -52,7 +52,7 @@ class KeyedTable:
         self.store.commit_rows(self.name, rows.select("*", *named(_gone=delete)), DELTA, version)
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows at version `as_of` (default: the latest), optionally of the keys `among` only."""
+        """The rows at version `as_of` or the latest: all, or those with a key `among` these."""
         versions = self._layers(as_of)
         layers = [self.store.read_folder(version.path) for version in versions]
         if among is not None:

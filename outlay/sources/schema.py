@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from outlay.functions.dates import parse_day
@@ -75,7 +75,7 @@ def check_columns(table: DataFrame, expected: Mapping[str, str]) -> None:
         raise SchemaError("; ".join(problems))
 
 
-def typed_ledger(raw: DataFrame, position: str = "row_no", *extra: str) -> DataFrame:
+def typed_ledger(raw: DataFrame, position: str = "row_no", *extra: Column | str) -> DataFrame:
     """Check `raw` and return its `position`, the ledger columns in their types, and `extra`.
 
     Dates that are no real day written yyyy-MM-dd become null, and so does NaN.

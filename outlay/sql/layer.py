@@ -8,7 +8,6 @@ are not benchmarked, and halves round up. `reconcile_savings` explains the effec
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
 from functools import partial
 from importlib.resources import files
 
@@ -77,7 +76,7 @@ class SqlLayer:
             getattr(self, REPORTS[name])
         return self._run_file(f"reports/{name}.sql")
 
-    def deliver(self, store: Store, names: Collection[str] = tuple(REPORTS)) -> dict[str, Exception]:
+    def deliver(self, store: Store) -> dict[str, Exception]:
         """Store each report as `sql_<name>`. Return those that failed; they stop no others."""
 
         def attempt(name: str) -> Exception | None:
@@ -88,8 +87,8 @@ class SqlLayer:
                 return error
             return None
 
-        outcomes = concurrently(store.spark, *(partial(attempt, name) for name in names))
-        return {name: error for name, error in zip(names, outcomes) if error}
+        outcomes = concurrently(store.spark, *(partial(attempt, name) for name in REPORTS))
+        return {name: error for name, error in zip(REPORTS, outcomes) if error}
 
     @once
     def priced_lines(self) -> DataFrame:

@@ -14,7 +14,8 @@ categories AS (
 SELECT
     category,
     round(cents / 100) AS spend,
-    round(try_divide(100 * cents, (SELECT sum(rint(line_spend * 100)) FROM pos)), 2) AS pct_of_spend,
+    round(try_divide(100 * cents, (SELECT sum(rint(line_spend * 100)) FROM pos)), 2)
+        AS pct_of_spend,
     suppliers,
     IF(category IS NULL, NULL, round(try_divide(squares, cents * cents), 4)) AS supplier_hhi
 FROM categories

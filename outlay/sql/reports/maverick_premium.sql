@@ -3,7 +3,8 @@ WITH avoidable AS (
     SELECT
         category,
         rint(line_spend * 100) AS cents,
-        CAST(greatest(unit_price - on_contract_ref_price, 0) * quantity AS DECIMAL(28, 6)) AS premium
+        CAST(greatest(unit_price - on_contract_ref_price, 0) * quantity AS DECIMAL(28, 6))
+            AS premium
     FROM priced_lines
     WHERE contract_status = 'Off-Contract' AND on_contract_ref_price IS NOT NULL
 )

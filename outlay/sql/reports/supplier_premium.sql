@@ -19,7 +19,8 @@ pairs AS (
         supplier_name,
         category,
         round(sum(cents) / 100) AS benchmarked_spend,
-        round(try_divide(sum(cents * (price / peer_price - 1)), sum(cents)), 4) AS wtd_price_premium,
+        round(try_divide(sum(cents * (price / peer_price - 1)), sum(cents)), 4)
+            AS wtd_price_premium,
         double(
             round(sum(CAST(greatest(price - peer_price, 0) * units AS DECIMAL(28, 6))))
         ) AS modeled_excess_vs_reference,

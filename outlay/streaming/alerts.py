@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from outlay.distributed.filesystem import escape_glob
 from outlay.functions.formulas import named
 from outlay.operators.benchmarks import PEER_GROUP
 from outlay.operators.quality import HAS_ROW_ERROR
@@ -14,6 +15,8 @@ from outlay.sources.schema import CHANGE_FEED, typed_ledger
 from outlay.sources.store import Store
 from outlay.streaming.base import StreamJob
 
+LANES = 256
+
 
 class PriceAlerts(StreamJob):
     """Appends each overpriced change once to the Parquet table `price_alerts`.
@@ -50,8 +53,14 @@ class PriceAlerts(StreamJob):
                 excess="(unit_price - reference_price) * quantity",
             ),
         )
-        first_seen = alerts.dropDuplicates(["change_no"])
+        # Streaming deduplication has no partial step, so copies are first thinned out in lanes.
+        first_seen = (
+            alerts.select("*", *named(lane=f"spark_partition_id() % {LANES}"))
+            .dropDuplicates(["change_no", "lane"])
+            .drop("lane")
+            .dropDuplicates(["change_no"])
+        )
         return first_seen.writeStream.format("parquet").option("path", self.path)
 
     def result(self) -> DataFrame:
-        return self.store.spark.read.parquet(self.path)
+        return self.store.spark.read.parquet(escape_glob(self.path))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,8 +19,11 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def read_feed(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -72,12 +76,13 @@ class StreamJob(ABC):
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply `STATE_DEFAULTS` while a query starts, which is when it copies the session's settings."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
+    """Apply `STATE_DEFAULTS` while a query starts and takes its copy of the settings."""
+    with _starting:
+        unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from outlay.distributed.concurrency import concurrently
 from outlay.distributed.staging import staged_briefly
 from outlay.functions.formulas import first_match, named
 from outlay.operators.changes import LINE_ID
@@ -19,7 +20,7 @@ ACCEPTED = "accepted"
 
 
 class LedgerIntake(StreamJob):
-    """Keeps the first version of each line in `accepted_lines`, or in `quarantined_lines` if faulty.
+    """Keeps the first version of each line in `accepted_lines` or, if faulty, `quarantined_lines`.
 
     "First" means the lowest `row_no`, which may arrive last and move its line to the other table.
     """
@@ -34,26 +35,34 @@ class LedgerIntake(StreamJob):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         kept = [name for name in LEDGER_COLUMNS if name not in (*LINE_ID, "line_spend")]
-        status = first_match(((test, f"'{name}'") for name, test in ROW_ERRORS.items()), f"'{ACCEPTED}'")
+        first_version = f"min_by(struct(row_no, {', '.join(kept)}), row_no)"
+        faults = [(test, f"'{name}'") for name, test in ROW_ERRORS.items()]
+        verdict = named(
+            status=first_match(faults, f"'{ACCEPTED}'"),
+            line_spend=f"IF(status = '{ACCEPTED}', {LINE_SPEND}, NULL)",
+        )
         lines = (
             typed_ledger(feed)
             .groupBy(*LINE_ID)
-            .agg(*named(copies="count(*)", line=f"min_by(struct(row_no, {', '.join(kept)}), row_no)"))
+            .agg(*named(copies="count(*)", line=first_version))
             .select(*LINE_ID, "copies", "line.*")
-            .select(
-                "*",
-                *named(status=status, line_spend=f"IF(status = '{ACCEPTED}', {LINE_SPEND}, NULL)"),
-            )
+            .select("*", *verdict)
         )
         return lines.writeStream.outputMode("update").foreachBatch(self._route)
 
     def _route(self, updated: DataFrame, batch_id: int) -> None:
         """Put each line in its table. Only a line seen before needs deleting from the other."""
-        tables = {self.accepted: f"status = '{ACCEPTED}'", self.quarantined: f"status != '{ACCEPTED}'"}
         with staged_briefly(updated) as lines:
-            for table, belongs in tables.items():
+
+            def keep(table: KeyedTable, belongs: str) -> None:
                 table.upsert(lines.where(f"{belongs} OR copies > 1"), f"NOT {belongs}", batch_id)
 
+            concurrently(
+                updated.sparkSession,
+                lambda: keep(self.accepted, f"status = '{ACCEPTED}'"),
+                lambda: keep(self.quarantined, f"status != '{ACCEPTED}'"),
+            )
+
     def result(self) -> DataFrame:
         return (
             self.accepted.read()

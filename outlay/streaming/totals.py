@@ -42,7 +42,7 @@ class LineTotals(StreamJob):
 
     @abstractmethod
     def versions(self, feed: DataFrame) -> DataFrame:
-        """The feed as `po_line_id`, a `precedence` of which the highest wins, and what is summed."""
+        """The feed as `po_line_id`, a `precedence` (the highest wins) and what is summed."""
 
     @abstractmethod
     def contributions(self, versions: DataFrame) -> DataFrame:
@@ -167,12 +167,12 @@ class SupplierOperations(LineTotals):
             "late_lines": "count_if(is_late)",
             "defect_lines": "count_if(is_defect)",
         }
+        periods = ", ".join(month_label(f"add_months(month, {n})") for n in range(self.months))
         return (
             versions.where("counts")
             .groupBy("supplier_id", *named(month="trunc(delivery_date, 'month')"))
             .agg(*named(**amounts))
-            .select("*", *named(ahead=f"explode(sequence(0, {self.months - 1}))"))
-            .select("supplier_id", *named(end_month=month_label("add_months(month, ahead)")), *amounts)
+            .select("supplier_id", *named(end_month=f"explode(array({periods}))"), *amounts)
         )
 
     def result(self) -> DataFrame:

@@ -34,7 +34,7 @@ _SETTINGS_ROWS = {
     "region_tiers": [("China", "LowCost"), ("Côte d'Ivoire", "LowCost"), ("Germany", "HighCost")],
     "payment_term_days": [("NET30", 30), ("NET60", 60), ("2_10_NET30", 30), ("CASH", 0)],
     "scenario_grid": [
-        ("everything", 0.6, 0.0, ["price", "compliance", "consolidation", "demand", "payment_terms"]),
+        ("all", 0.6, 0.0, ["price", "compliance", "consolidation", "demand", "payment_terms"]),
         ("strict", 0.3, 0.2, ["price"]),
         ("buyer's pick", 0.5, 0.05, ["demand", None, "price", "demand", "freight"]),
         ("nothing", 0.5, 0.05, []),
@@ -68,11 +68,11 @@ SOUND_LINE = {
 
 
 def ledger(*deviations: Mapping) -> list[dict]:
-    """Raw rows, numbered from 1 and each with its own line id, that are sound unless told otherwise."""
+    """Raw rows, numbered from 1, that are sound and distinct lines unless told otherwise."""
     loaded = datetime(2024, 3, 12, 8)
     return [
-        {**SOUND_LINE, "row_no": number, "po_line_id": f"L{number}", "loaded_at": loaded, **deviation}
-        for number, deviation in enumerate(deviations, start=1)
+        {**SOUND_LINE, "row_no": number, "po_line_id": f"L{number}", "loaded_at": loaded, **own}
+        for number, own in enumerate(deviations, start=1)
     ]
 
 
@@ -89,7 +89,9 @@ def arrow_table(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     return pa.Table.from_pylist(records, schema)
 
 
-def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], name: str = "po_lines") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[Mapping | tuple], name: str = "po_lines"
+) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
@@ -103,16 +105,17 @@ def write_folder(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
 
 
 def awkward_tables(seed: int = 1, lines: int = 2400) -> dict[str, list[dict]]:
-    """A ledger and a feed with every kind of dirt, in which single keys hold a third of the rows."""
+    """A ledger and a feed with every kind of dirt, where single keys hold a third of the rows."""
     draw = random.Random(seed)
     rows = [_awkward_line(draw, number) for number in range(lines)]
     rows += [{**rows[0], "quantity": float(draw.randint(1, 3))} for _ in range(lines // 2)]
     rows += [dict(draw.choice(rows[:lines])) for _ in range(lines // 50)]
     # Suppliers whose spends tie, whose ids sort differently in UTF-16, and whose spend is nothing.
     for number, supplier in enumerate(["\U0001f600", "Ａ", "a", "B"]):
-        own = {"po_line_id": f"T{number}", "supplier_id": supplier, "item": "tie", "category": "ties"}
-        rows.append({**rows[1], **SOUND_LINE, **own})
-    rows.append({**rows[-1], "po_line_id": "Z", "supplier_id": "Z", "category": "z", "quantity": 1e-6})
+        own = {"po_line_id": f"T{number}", "supplier_id": supplier}
+        rows.append({**rows[1], **SOUND_LINE, **own, "item": "tie", "category": "ties"})
+    rows.append(rows[-1] | {"po_line_id": "Z", "supplier_id": "Z", "category": "z"})
+    rows[-1]["quantity"] = 1e-6
     for row, number in zip(rows, draw.sample(range(3 * len(rows)), len(rows))):
         row["row_no"] = number
 

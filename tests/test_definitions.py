@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import import_module
 
 import pytest
 
 import outlay.queries
 from outlay.plans.analysis import Analysis
+from outlay.queries.common import analyse
 from outlay.queries.definitions import definition, has_definition
 from tests.support import AS_IF_HUGE, assert_matches_sql, configured, database, sample_dir
 
@@ -19,25 +22,19 @@ QUERIES = {
     for name, query in inspect.getmembers(import_module(area.name), inspect.isfunction)
     if query.__module__ == area.name and has_definition(name)
 }
-TABLES = [name for name in QUERIES if "output_dir" not in inspect.signature(QUERIES[name]).parameters]
-JOBS_COVERING_ALL_PHASES = ["full_analysis_run", "scorecard_weight_sweep"]
-
+TABLES = [
+    name for name in QUERIES if "output_dir" not in inspect.signature(QUERIES[name]).parameters
+]
 UNWANTED_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")
 
 
-@pytest.fixture(scope="class", autouse=True)
-def shared_analysis():
-    """Lets the queries of one test class share the analysis of their ledger, to save time."""
-    analyses, of_raw = [], Analysis.of_raw
-
-    def first_analysis(*args, **kwargs):
-        if not analyses:
-            analyses.append(of_raw(*args, **kwargs))
-        return analyses[0]
-
+@contextmanager
+def shared_analysis(spark, data_dir):
+    """Lets all queries build on one analysis of the ledger, to save time."""
+    analysis = analyse(spark, data_dir)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Analysis, "of_raw", first_analysis)
-        yield
+        patch.setattr(Analysis, "of_raw", lambda *_, **__: analysis)
+        yield data_dir
 
 
 def check(spark, name, data_dir):
@@ -46,28 +43,42 @@ def check(spark, name, data_dir):
     return result
 
 
+@pytest.fixture
+def check_all(spark, subtests):
+    """Checks many queries side by side, and reports on each by name."""
+
+    def run(names, data_dir):
+        with shared_analysis(spark, data_dir), ThreadPoolExecutor(4) as pool:
+            outcomes = {name: pool.submit(check, spark, name, data_dir) for name in names}
+        for name, outcome in outcomes.items():
+            with subtests.test(name):
+                outcome.result()
+
+    return run
+
+
 class TestSampleLedger:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, spark):
+        with shared_analysis(spark, sample_dir("sf0.01")) as folder:
+            yield folder
+
     @pytest.mark.parametrize("name", QUERIES)
-    def test_result_and_plan(self, spark, capsys, name):
-        check(spark, name, sample_dir("sf0.01")).explain()
+    def test_result_and_plan(self, spark, data_dir, capsys, name):
+        check(spark, name, data_dir).explain()
         plan = capsys.readouterr().out
         assert not [node for node in UNWANTED_NODES if node in plan]
 
 
-class TestAwkwardLedger:
-    @pytest.mark.parametrize("name", [*TABLES, *JOBS_COVERING_ALL_PHASES, "clean_ledger"])
-    def test_result(self, spark, awkward_dir, name):
-        check(spark, name, awkward_dir)
+def test_awkward_ledger(check_all, awkward_dir):
+    check_all(["full_analysis_run", "clean_ledger", "scorecard_weight_sweep", *TABLES], awkward_dir)
 
 
-class TestPlansForHugeLedgers:
-    @pytest.mark.parametrize("name", [*TABLES, "scorecard_weight_sweep", "stream_price_alerts"])
-    def test_result(self, spark, awkward_dir, name):
-        with configured(spark, AS_IF_HUGE):
-            check(spark, name, awkward_dir)
+def test_plans_for_huge_ledgers(spark, check_all, awkward_dir):
+    with configured(spark, AS_IF_HUGE):
+        check_all(["stream_price_alerts", "scorecard_weight_sweep", *TABLES], awkward_dir)
 
 
-class TestEmptyLedger:
-    @pytest.mark.parametrize("name", QUERIES)
-    def test_result(self, spark, empty_dir, name):
-        check(spark, name, empty_dir)
+def test_empty_ledger(check_all, empty_dir):
+    check_all(QUERIES, empty_dir)

@@ -39,7 +39,8 @@ def test_benchmark_estimates(spark, data_dir):
         assert near_in_rank(row.competitive_price, prices, 0.25)
         assert row.competitive_price <= row.reference_price
         assert near_in_count(row.n_suppliers, suppliers)
-        assert (row.n_txns, row.benchmarkable) == (len(prices), len(prices) >= 20 and suppliers >= 2)
+        assert row.n_txns == len(prices)
+        assert row.benchmarkable == (len(prices) >= 20 and suppliers >= 2)
 
 
 def test_outlier_estimates(spark, data_dir):

@@ -20,13 +20,14 @@ def record(**fields):
 
 def parse_day(text):
     try:
-        return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.ASCII) else None
+        day = date.fromisoformat(text)
     except ValueError:
         return None
+    return day if day.isoformat() == text else None
 
 
 def read_with_python(line):
-    """The reject reason and the values, by Python's CSV reader. An open quote swallows the `end`."""
+    """The reject reason and the values, by Python's reader. An open quote swallows the `end`."""
     *fields, end = next(csv.reader([f"{line},end"]))
     nothing = [None] * len(LEDGER_COLUMNS)
     if end != "end" or len(fields) != len(LEDGER_COLUMNS):
@@ -56,9 +57,10 @@ def test_sample_extracts_are_read_like_python_reads_them(spark):
 def test_odd_lines_are_read_like_python_reads_them(spark):
     draw = random.Random(11)
     texts = ["", " ", extracts.HEADER, "," * 16, "," * 17, record() + ',"', record()[:-3]]
-    texts += [record(quantity=text) for text in ("1e3", "+1", "1.", ".5", " 1", '"2"', '"1,5"', "٣", "")]
+    numbers = ("1e3", "+1", "1.", ".5", " 1", '"2"', '"1,5"', "٣", "")
+    texts += [record(quantity=text) for text in numbers]
     texts += [record(order_date=text) for text in ("2023-02-29", "2024-3-01", '"2024-02-29"')]
-    texts += [record(item='"' + 'a"",' * 5000 + '"'), record(item="back\\slash "), record(item='""')]
+    texts += [record(item=text) for text in ('"' + 'a"",' * 5000 + '"', "back\\slash ", '""')]
     for column in ("po_id", "item", "quality_outcome") * 150:
         texts.append(record(**{column: "".join(draw.choices('a"", é', k=draw.randint(1, 6)))}))
     lines = [(number, "odd.csv", text) for number, text in enumerate(texts)]
@@ -74,4 +76,5 @@ def test_files_become_a_ledger_in_file_order(spark, store, tmp_path):
 
     assert store.read("rejected_lines").collect() == [(6, "b.csv", "broken", "fields")]
     clean = run_cleaning(store.read(extracts.RAW_LEDGER), store).lines
-    assert clean.select("row_no", "quantity", "order_date").collect() == [(3, 1.0, date(2024, 3, 1))]
+    kept = clean.select("row_no", "quantity", "order_date")
+    assert kept.collect() == [(3, 1.0, date(2024, 3, 1))]

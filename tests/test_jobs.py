@@ -51,7 +51,8 @@ def test_key_figures_agree_with_each_other(finished):
     suppliers = kpis["spend"]["supplier_count"]
     assert len({kpis[part]["total_spend"] for part in ("spend", "compliance", "savings")}) == 1
     assert sum(n for name, n in kpis["risk"].items() if name.endswith("_suppliers")) == suppliers
-    assert sum(n for name, n in kpis["recommendations"].items() if name.startswith("n_")) == suppliers
+    actions = kpis["recommendations"]
+    assert sum(n for name, n in actions.items() if name.startswith("n_")) == suppliers
     assert len(kpis["data_quality"]["checks"]) == 12
     for section, metric, value in finished.read("consolidated_kpis").collect():
         assert kpis[section][metric] == value
@@ -105,7 +106,8 @@ def test_star_schema_keys_match_and_csv_round_trips(finished, store):
     for part in Path(store.read_document("star_schema")["dim_supplier"]["csv"]).glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as lines:
             names |= {row["supplier_id"]: row["supplier_name"] for row in csv.DictReader(lines)}
-    assert names == dict(store.read("dim_supplier").select("supplier_id", "supplier_name").collect())
+    stored = store.read("dim_supplier").select("supplier_id", "supplier_name")
+    assert names == dict(stored.collect())
 
 
 def test_dashboard_needs_a_run(store, capsys):
@@ -120,7 +122,7 @@ def test_a_missing_table_gives_an_empty_panel(finished, store):
     refreshed = dashboard.refresh_dashboard(store)
     panels = {row.panel for row in refreshed["dashboard_panels"].collect()}
     assert panels == set(dashboard.PANELS) - {"top_risk", "risk_bands"}
-    assert set(dashboard.CHARTS) - set(refreshed) == {"lever_waterfall"}
+    assert set(dashboard.CHARTS) - set(refreshed) == {"lever_waterfall", "top_risk_suppliers"}
 
 
 def test_audit_reports_tampered_results(finished, store):
@@ -146,4 +148,4 @@ def test_sql_users_see_the_three_views(finished, capsys):
 def test_a_failing_report_is_named_and_the_others_still_run(finished, store):
     layer = SqlLayer(Analysis(finished.read(phases.CLEAN_LEDGER).drop("delay_days")))
     assert list(layer.deliver(store)) == ["supplier_scorecard"]
-    assert store.names() == sorted(f"sql_{name}" for name in REPORTS if name != "supplier_scorecard")
+    assert set(store.names()) == {f"sql_{name}" for name in REPORTS} - {"sql_supplier_scorecard"}

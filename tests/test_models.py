@@ -46,7 +46,8 @@ def test_a_groups_price_level_does_not_affect_price_effects(spark):
     columns = {"supplier_id": "string", "item": "string", "supplier_price": "double"}
     premiums = literal_table(spark, offers, columns).withColumn("region_tier", F.lit("LowCost"))
     effects = price_effects.supplier_price_effects(premiums).select("supplier_id", "price_factor")
-    assert dict(effects.collect()) == pytest.approx({"a": 2 ** (-2 / 3), "b": 2 ** (2 / 3)}, rel=1e-3)
+    exact = {"a": 2 ** (-2 / 3), "b": 2 ** (2 / 3)}
+    assert dict(effects.collect()) == pytest.approx(exact, rel=1e-3)
 
 
 @pytest.mark.parametrize("source", ["sample", "awkward"])
@@ -96,7 +97,7 @@ def test_archetypes_with_one_or_no_training_supplier(spark, tmp_path, reviewed_o
     data_dir = write_folder(
         tmp_path,
         po_lines=ledger({}, {"supplier_id": "S2", "delivery_date": None}, {"supplier_id": "S3"}),
-        supplier_master=[("S1", "anchor", reviewed_on), ("S2", None, None), ("idle", "costly", None)],
+        supplier_master=[("S1", "anchor", reviewed_on), ("S2", None, None), ("S9", "costly", None)],
     )
     result = models.supplier_archetype_model(spark, data_dir)
     assert result.select("predicted_archetype", "confidence").collect() == [expected] * 2
@@ -109,11 +110,12 @@ def test_lateness_is_predicted_for_later_orders(store, large):
     area = (places[late].mean() - (late.sum() + 1) / 2) / (~late).sum()
     assert area >= 0.65
     assert abs(known.late_probability.mean() - late.mean()) <= 0.03
-    assert store.read_document("lateness_report")["area_under_roc"] == pytest.approx(area, abs=0.005)
+    report = store.read_document("lateness_report")
+    assert report["area_under_roc"] == pytest.approx(area, abs=0.005)
 
-    at_order_time = ("supplier_id", "order_date", "promised_lead_days", "quantity", "contract_status")
+    as_ordered = ("supplier_id", "order_date", "promised_lead_days", "quantity", "contract_status")
     orders = large.lines.join(scores, "po_line_id", "left_semi")
-    again = lateness.LatenessModel.load(store).score(orders.select("po_line_id", *at_order_time))
+    again = lateness.LatenessModel.load(store).score(orders.select("po_line_id", *as_ordered))
     outcome = ("po_line_id", "late_probability")
     assert_same_rows(again.select(*outcome).collect(), scores.select(*outcome).collect())
 
@@ -135,7 +137,8 @@ def check_segments(result, points, count):
     assert list(members) == list(range(1, count + 1))
     centres = np.array([rows[0].centre for rows in members.values()])
     for rows, centre in zip(members.values(), centres):
-        assert np.abs(np.mean([points[row.supplier_id] for row in rows], axis=0) - centre).max() <= 1
+        mean = np.mean([points[row.supplier_id] for row in rows], axis=0)
+        assert np.abs(mean - centre).max() <= 1
     for row in result:
         distances = np.linalg.norm(centres - points[row.supplier_id], axis=1)
         assert [distances[row.segment - 1], distances.min()] == pytest.approx([row.distance] * 2)

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from operator import itemgetter
 from statistics import median
 
 import pytest
@@ -53,11 +54,12 @@ def test_errors_remove_rows_and_warnings_do_not(screening):
     assert set(clean) == kept
     assert clean[17].contract_status == "Off-Contract"
     assert (clean[11].order_month, clean[11].lead_time_days) == (None, None)
-    assert (clean[13].on_time, clean[13].delay_days, clean[13].order_quarter) == (False, 121, "2024Q1")
+    assert (clean[13].on_time, clean[13].delay_days) == (False, 121)
+    assert (clean[1].order_month, clean[1].order_quarter) == ("2024-03", "2024Q1")
 
 
 def test_line_spend_is_recomputed_with_halves_to_even(spark):
-    rows = ledger(*({"quantity": 1.0, "unit_price": price, "item": None} for price in (0.125, 0.375)))
+    rows = ledger(*({"quantity": 1.0, "unit_price": price} for price in (0.125, 0.375)))
     clean = Screening(frame(spark, rows), QualityRules()).clean
     assert sorted(line.line_spend for line in clean.collect()) == [0.12, 0.38]
 
@@ -106,7 +108,7 @@ def test_gross_outliers_hide_lesser_ones(spark):
     }
     rows = ledger(*({"item": item, "unit_price": one} for item in prices for one in prices[item]))
     found = outliers.iterated_price_outliers(typed_ledger(frame(spark, rows)), QualityRules())
-    expected = peel((row["row_no"], row["po_line_id"], row["item"], row["unit_price"]) for row in rows)
+    expected = peel(map(itemgetter("row_no", "po_line_id", "item", "unit_price"), rows))
     assert max(row[4] for row in expected) >= 3
     assert_same_rows(found.collect(), expected)
 

@@ -164,7 +164,7 @@ def test_every_recommendation_rule_can_decide(spark):
 
 
 def test_invalid_weight_proposals_are_refused_by_name():
-    proposals = [("good", 0.2, 0.2, 0.2, 0.2, 0.2), ("gap", 1.0, None, 0, 0, 0), ("over", 1, 1, 0, 0, 0)]
+    proposals = [("good", 0.5, 0.5, 0, 0, 0), ("gap", 1, None, 0, 0, 0), ("over", 1, 1, 0, 0, 0)]
     valid, refused = scorecard.vet_proposals(proposals)
     assert list(valid) == ["good"]
     assert list(refused) == ["gap", "over"]
