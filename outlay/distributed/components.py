@@ -29,10 +29,7 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     edges, remaining = _distinct_links(edges, within)
     while remaining:
         steps.append(_contraction(edges, within, seed=len(steps) // STEPS_PER_ORDER))
-        for _ in ("node", "other"):
-            joined = steps[-1].attach(edges, columns=["component"], spread_by="link")
-            edges = joined.select(*within, "link", *named(node="other", other="component"))
-        edges, remaining = _distinct_links(edges, within)
+        edges, remaining = _distinct_links(_relabel(edges, steps[-1]), within)
 
     # Trace the labels back from the last and smallest graph to the first.
     labels = steps.pop() if steps else _contraction(edges, within, seed=0)
@@ -57,9 +54,24 @@ def _distinct_links(edges: DataFrame, within: Sequence[str]) -> tuple[DataFrame,
     return staged, measured["rows"]
 
 
+def _relabel(edges: DataFrame, step: Lookup) -> DataFrame:
+    """`edges` with both ends replaced by their component, by replacing one and swapping, twice."""
+    for _ in range(2):
+        joined = step.attach(edges, columns=["component"], spread_by="link").drop("node")
+        edges = joined.withColumnRenamed("other", "node").withColumnRenamed("component", "other")
+    return edges
+
+
 def _contraction(edges: DataFrame, within: Sequence[str], seed: int) -> Lookup:
-    """The `component` that each node joins in one step."""
-    place = f"named_struct('draw', xxhash64({seed}, {{0}}), 'name', {{0}})".format
+    """The `component` that each node joins in one step.
+
+    Seed 0 stands for the nodes' own order, which suits edges that point to a group's smallest node.
+    """
+
+    def place(node: str) -> str:
+        draw = f"xxhash64({seed}, {node})" if seed else "0"
+        return f"named_struct('draw', {draw}, 'name', {node})"
+
     first = f"least({place('node')}, min({place('other')})).name"
     choices = (
         edges.selectExpr(*within, "stack(2, node, other, other, node) AS (node, other)")

@@ -17,7 +17,7 @@ Point = Sequence[float]
 
 SEED = 7
 # A centre is final once it is within this many score points of its members' mean.
-SETTLED_WITHIN = 0.25
+SETTLED_WITHIN = 0.5
 
 
 def supplier_segments(scores: DataFrame, count: int = 5) -> DataFrame:
@@ -32,7 +32,7 @@ def supplier_segments(scores: DataFrame, count: int = 5) -> DataFrame:
     centres: list[Point] = []
     if not points.isEmpty():
         vectors = points.select(array_to_vector("point").alias("features"))
-        fitted = KMeans(k=count, seed=SEED, tol=SETTLED_WITHIN / 2, maxIter=100).fit(vectors)
+        fitted = KMeans(k=count, seed=SEED, tol=SETTLED_WITHIN, maxIter=100).fit(vectors)
         centres = _settle(points, [centre.tolist() for centre in fitted.clusterCenters()], count)
     return _assign(points, centres).select("supplier_id", "spi", "segment", "centre", "distance")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +27,12 @@ from outlay.settings import BenchmarkRules
 from outlay.sources.schema import IS_ON_CONTRACT
 
 PEER_GROUP = ("item", "region_tier")
+PRICE_VARIATION = "try_divide(stddev_pop(unit_price), avg(unit_price))"
+
+# The figures of a peer group that benchmarking, compliance and the savings levers set lines beside.
+BENCHMARK_FIGURES = ("reference_price", "competitive_price", "benchmarkable")
+CONTRACT_FIGURES = ("on_contract_ref_price",)
+LEVER_FIGURES = (*BENCHMARK_FIGURES, *CONTRACT_FIGURES, "n_suppliers", "item_business_units")
 
 _BENCHMARKED_LINE = (
     "po_line_id",
@@ -39,14 +45,6 @@ _BENCHMARKED_LINE = (
     "unit_price",
     "line_spend",
 )
-_PEER_FIGURES = (
-    "reference_price",
-    "competitive_price",
-    "on_contract_ref_price",
-    "benchmarkable",
-    "n_suppliers",
-    "item_business_units",
-)
 
 
 def with_region_tier(lines: DataFrame, tiers: Mapping[str, str], default: str) -> DataFrame:
@@ -59,9 +57,12 @@ def with_region_tier(lines: DataFrame, tiers: Mapping[str, str], default: str) -
 
 
 def peer_groups(
-    tiered: DataFrame, rules: BenchmarkRules, largest_item: int | None = None
+    tiered: DataFrame,
+    rules: BenchmarkRules,
+    largest_item: int | None = None,
+    figures: Sequence[str] | None = None,
 ) -> Lookup:
-    """Everything that later steps need to know about each peer group, worked out once."""
+    """Everything that later steps need to know about each peer group, or only some `figures`."""
     prices = group_quantiles(
         tiered,
         PEER_GROUP,
@@ -70,21 +71,30 @@ def peer_groups(
             "competitive_price": Quantile("unit_price", rules.competitive_quantile),
             "on_contract_ref_price": Quantile(f"IF({IS_ON_CONTRACT}, unit_price, NULL)", 0.5),
         },
-        aggregates={
-            "weighted_avg_price": weighted_mean("unit_price", "quantity"),
-            "min_price": "min(unit_price)",
-            "max_price": "max(unit_price)",
-            "price_cv": "try_divide(stddev_pop(unit_price), avg(unit_price))",
-            "n_txns": "count(*)",
-            "group_spend": SPEND,
-        },
+        aggregates={"n_txns": "count(*)"},
         largest_group=largest_item,
     )
     itemised = tiered.where("item IS NOT NULL")
-    sellers = itemised.groupBy(*PEER_GROUP).agg(*named(n_suppliers="count(DISTINCT supplier_id)"))
+    trade = itemised.groupBy(*PEER_GROUP).agg(
+        *named(
+            weighted_avg_price=weighted_mean("unit_price", "quantity"),
+            min_price="min(unit_price)",
+            max_price="max(unit_price)",
+            price_cv=PRICE_VARIATION,
+            n_suppliers="count(DISTINCT supplier_id)",
+            group_spend=SPEND,
+        )
+    )
     enough = f"n_txns >= {rules.min_lines} AND n_suppliers >= {rules.min_suppliers}"
-    groups = prices.join(sellers, list(PEER_GROUP)).join(_item_bookings(itemised), "item")
-    return Lookup.build(groups.select("*", *named(benchmarkable=enough)), PEER_GROUP, "n_txns")
+    # Spark leaves out a left join to an aggregate, and the scan behind it, if no figure needs it.
+    groups = (
+        prices.join(trade, list(PEER_GROUP), "left")
+        .join(_item_bookings(itemised), "item", "left")
+        .select("*", *named(benchmarkable=enough))
+    )
+    if figures is not None:
+        groups = groups.select(*PEER_GROUP, "n_txns", *figures)
+    return Lookup.build(groups, PEER_GROUP, "n_txns")
 
 
 def _item_bookings(itemised: DataFrame) -> DataFrame:
@@ -108,7 +118,8 @@ def priced_lines(tiered: DataFrame, groups: Lookup) -> DataFrame:
     Where the join takes a shuffle its outcome is staged, since every price analysis starts here.
     """
     lines = tiered.select("row_no", "supplier_name", *_BENCHMARKED_LINE)
-    priced = groups.attach(lines, columns=_PEER_FIGURES)
+    figures = [name for name in LEVER_FIGURES if name in groups.table.columns]
+    priced = groups.attach(lines, columns=figures)
     return priced if groups.is_small else stage(priced)
 
 

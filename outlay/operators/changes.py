@@ -12,7 +12,7 @@ from outlay.distributed.ranking import first_per_key
 from outlay.functions.formulas import named
 from outlay.functions.summaries import with_summary
 from outlay.operators.benchmarks import PEER_GROUP
-from outlay.sources.schema import LEDGER_COLUMNS, check_columns
+from outlay.sources.schema import LEDGER_COLUMNS, as_delivered
 
 LINE_ID = ("po_line_id",)
 PRICE_TOLERANCE = 1e-6
@@ -20,15 +20,13 @@ PRICE_TOLERANCE = 1e-6
 
 def first_versions(raw: DataFrame) -> DataFrame:
     """The first row of each line in a raw ledger, unparsed."""
-    check_columns(raw, {"row_no": "bigint", **LEDGER_COLUMNS})
-    return first_per_key(raw.select("row_no", *LEDGER_COLUMNS), LINE_ID, ["row_no"])
+    return first_per_key(as_delivered(raw, row_no="bigint"), LINE_ID, ["row_no"])
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The deciding change of each line in a feed, unparsed."""
-    columns = {"change_no": "bigint", "cancelled": "boolean", **LEDGER_COLUMNS}
-    check_columns(changes, columns)
-    return first_per_key(changes.select(*columns), LINE_ID, [F.desc("change_no")])
+    feed = as_delivered(changes, change_no="bigint", cancelled="boolean")
+    return first_per_key(feed, LINE_ID, [F.desc("change_no")])
 
 
 def apply_changes(raw: DataFrame, changes: DataFrame) -> DataFrame:

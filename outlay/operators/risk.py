@@ -17,6 +17,7 @@ from outlay.functions.formulas import (
 )
 from outlay.functions.literals import literal
 from outlay.functions.summaries import side_by_side
+from outlay.operators.benchmarks import PRICE_VARIATION
 from outlay.operators.spend import SPEND
 from outlay.settings import RiskRules
 
@@ -30,13 +31,7 @@ def price_volatility(lines: DataFrame, rules: RiskRules) -> DataFrame:
     mean_variation = weighted_mean("variation", f"IF({qualifies}, spend, NULL)")
     return (
         lines.groupBy("supplier_id", "item")
-        .agg(
-            *named(
-                lines="count(*)",
-                spend=SPEND,
-                variation="try_divide(stddev_pop(unit_price), avg(unit_price))",
-            )
-        )
+        .agg(*named(lines="count(*)", spend=SPEND, variation=PRICE_VARIATION))
         .groupBy("supplier_id")
         .agg(*named(n_items=f"count_if({qualifies})", price_cv=f"coalesce({mean_variation}, 0D)"))
     )

@@ -70,6 +70,11 @@ def supplier_profiles(activity: DataFrame) -> DataFrame:
     )
 
 
+def profiles_of(lines: DataFrame) -> DataFrame:
+    """`supplier_profiles` straight from the lines, so that Spark computes only the columns used."""
+    return supplier_profiles(supplier_activity(lines))
+
+
 def spend_by_supplier(profiles: DataFrame) -> DataFrame:
     """Spend, lines and number of categories per supplier."""
     return profiles.select("supplier_id", "supplier_name", "spend", "lines", "categories")

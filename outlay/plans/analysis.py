@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from outlay.distributed.concurrency import concurrently, once
 from outlay.distributed.lookup import Lookup
@@ -28,26 +29,22 @@ from outlay.settings import DEFAULTS, Settings
 from outlay.sources.inputs import InputFolder, settings_rows
 
 
+@dataclass(eq=False)
 class Analysis:
     """The graph of results over the clean `lines`.
 
     A result that several others build on is staged, so the ledger is not read for it again.
-    `region_tiers` and `payment_term_days` tables in `inputs` replace those of the settings.
-    `largest_item`, if known, is the most lines that any item can have.
+
+    `inputs`: a folder whose `region_tiers` and `payment_term_days` replace those of the settings.
+    `largest_item`: a number of lines that no item exceeds, which saves a search for hot items.
+    `peer_figures`: the only peer-group figures to work out, if the wanted results need no others.
     """
 
-    def __init__(
-        self,
-        lines: DataFrame,
-        settings: Settings = DEFAULTS,
-        inputs: InputFolder | None = None,
-        largest_item: int | None = None,
-    ):
-        self.spark = lines.sparkSession
-        self.lines = lines
-        self.settings = settings
-        self.inputs = inputs
-        self.largest_item = largest_item
+    lines: DataFrame
+    settings: Settings = DEFAULTS
+    inputs: InputFolder | None = None
+    largest_item: int | None = None
+    peer_figures: Sequence[str] | None = None
 
     @classmethod
     def of_raw(
@@ -58,6 +55,14 @@ class Analysis:
         lines = stage(screening.clean) if screening.needs_shuffle else screening.clean
         return cls(lines, settings, inputs, screening.largest_item)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.lines.sparkSession
+
+    def needing_only(self, *peer_figures: str) -> Analysis:
+        """A cheaper analysis of the same lines, for results that need only these peer figures."""
+        return replace(self, peer_figures=peer_figures)
+
     def prepare(self, *results: str) -> list:
         """The named results, with the Spark jobs behind them running side by side."""
         return concurrently(self.spark, *(partial(getattr, self, name) for name in results))
@@ -107,7 +112,9 @@ class Analysis:
 
     @once
     def peer_groups(self) -> Lookup:
-        return benchmarks.peer_groups(self.tiered_lines, self.settings.benchmark, self.largest_item)
+        return benchmarks.peer_groups(
+            self.tiered_lines, self.settings.benchmark, self.largest_item, self.peer_figures
+        )
 
     @once
     def priced_lines(self) -> DataFrame:

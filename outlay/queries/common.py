@@ -6,6 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outlay.operators.benchmarks import BENCHMARK_FIGURES, CONTRACT_FIGURES
 from outlay.plans.analysis import Analysis
 from outlay.plans.phases import run_cleaning, run_phases
 from outlay.sources.inputs import InputFolder
@@ -22,6 +23,16 @@ def analyse(spark: SparkSession, data_dir: str) -> Analysis:
     return Analysis.of_raw(raw_ledger(spark, data_dir), inputs=InputFolder(spark, data_dir))
 
 
+def analyse_prices(spark: SparkSession, data_dir: str) -> Analysis:
+    """`analyse`, for results that need reference prices but neither contract prices nor levers."""
+    return analyse(spark, data_dir).needing_only(*BENCHMARK_FIGURES)
+
+
+def analyse_contracts(spark: SparkSession, data_dir: str) -> Analysis:
+    """`analyse`, for results that need no peer prices but those paid on contract."""
+    return analyse(spark, data_dir).needing_only(*CONTRACT_FIGURES)
+
+
 def stored_run(
     spark: SparkSession, data_dir: str, output_dir: str | None, phases: Collection[str]
 ) -> Store:

@@ -4,28 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.operators import compliance
-from outlay.queries.common import analyse
+from outlay.operators import compliance, suppliers
+from outlay.queries.common import analyse, analyse_contracts
 
 
 def on_contract_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price that off-contract purchases of each item and region tier are measured against."""
-    return compliance.on_contract_reference(analyse(spark, data_dir).peer_groups)
+    analysis = analyse(spark, data_dir).needing_only("on_contract_ref_price", "reference_price")
+    return compliance.on_contract_reference(analysis.peer_groups)
 
 
 def maverick_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Off-contract purchases that had an on-contract alternative, with the premium paid."""
-    return analyse(spark, data_dir).maverick_lines
+    return analyse_contracts(spark, data_dir).maverick_lines
 
 
 def supplier_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each supplier's spend is under contract, and what the rest costs extra."""
-    profiles, mavericks = analyse(spark, data_dir).prepare("profiles", "maverick_lines")
-    return compliance.supplier_compliance(profiles, compliance.maverick_exposure(mavericks))
+    analysis = analyse_contracts(spark, data_dir)
+    exposure = compliance.maverick_exposure(analysis.maverick_lines)
+    return compliance.supplier_compliance(suppliers.profiles_of(analysis.lines), exposure)
 
 
 def compliance_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract compliance of each category and each business unit."""
-    analysis = analyse(spark, data_dir)
+    analysis = analyse_contracts(spark, data_dir)
     exposure = compliance.maverick_exposure(analysis.maverick_lines)
     return compliance.compliance_by_dimension(analysis.lines, exposure)

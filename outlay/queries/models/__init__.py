@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.models import archetypes, lateness, price_effects, segments
 from outlay.operators import markets
-from outlay.queries.common import analyse
+from outlay.queries.common import analyse, analyse_prices
 from outlay.sources.inputs import InputFolder
 from outlay.sources.store import Store
 
 
 def supplier_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's price level, separated from the mix of items it sells."""
-    return price_effects.supplier_price_effects(analyse(spark, data_dir).item_premiums)
+    return price_effects.supplier_price_effects(analyse_prices(spark, data_dir).item_premiums)
 
 
 def sourcing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def supplier_archetype_model(
 ) -> DataFrame:
     """Learn buyers' verdicts on suppliers, and predict them for all registered suppliers."""
     master = InputFolder(spark, data_dir).table("supplier_master")
-    profiles, positions = analyse(spark, data_dir).prepare("profiles", "price_positions")
+    profiles, positions = analyse_prices(spark, data_dir).prepare("profiles", "price_positions")
     examples = archetypes.supplier_examples(master, profiles, positions)
     return archetypes.train_and_predict(examples, Store(spark, output_dir))
 
@@ -40,4 +40,4 @@ def late_delivery_model(
 
 def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of ranked suppliers with similar strengths and weaknesses."""
-    return segments.supplier_segments(analyse(spark, data_dir).scores)
+    return segments.supplier_segments(analyse_prices(spark, data_dir).scores)

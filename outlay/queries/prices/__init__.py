@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import benchmarks, suppliers
-from outlay.queries.common import analyse
+from outlay.queries.common import analyse, analyse_prices
 
 
 def benchmark_reference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,19 +15,19 @@ def benchmark_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line that has enough peers, beside their reference prices."""
-    return analyse(spark, data_dir).benchmark_lines
+    return analyse_prices(spark, data_dir).benchmark_lines
 
 
 def supplier_item_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each supplier prices each item above or below its peers."""
-    premiums, profiles = analyse(spark, data_dir).prepare("item_premiums", "profiles")
+    premiums, profiles = analyse_prices(spark, data_dir).prepare("item_premiums", "profiles")
     return benchmarks.named_item_premiums(premiums, profiles)
 
 
 def supplier_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each benchmarked supplier's overall premium, and whether it is persistently dear."""
-    positions, profiles = analyse(spark, data_dir).prepare("price_positions", "profiles")
-    return suppliers.with_names(positions, profiles)
+    analysis = analyse_prices(spark, data_dir)
+    return suppliers.with_names(analysis.price_positions, suppliers.profiles_of(analysis.lines))
 
 
 def category_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +39,4 @@ def category_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bu_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each business unit pays above the reference prices."""
-    return benchmarks.business_unit_price_position(analyse(spark, data_dir).benchmark_lines)
+    return benchmarks.business_unit_price_position(analyse_prices(spark, data_dir).benchmark_lines)

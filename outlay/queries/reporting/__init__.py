@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import benchmarks, charts, savings, scorecard, sourcing, star
 from outlay.plans import dashboard, export
-from outlay.queries.common import analyse, stored_run
+from outlay.queries.common import analyse, analyse_prices, stored_run
 
 
 def star_schema_export(
@@ -72,12 +72,12 @@ def lever_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the performance index is distributed over the ranked suppliers."""
-    return charts.spi_histogram(analyse(spark, data_dir).scores)
+    return charts.spi_histogram(analyse_prices(spark, data_dir).scores)
 
 
 def supplier_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """All suppliers, ranked or not, by performance index, with the scores and rates behind it."""
-    return charts.supplier_detail(scorecard.with_tier(analyse(spark, data_dir).scores))
+    return charts.supplier_detail(scorecard.with_tier(analyse_prices(spark, data_dir).scores))
 
 
 def top_risk_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:

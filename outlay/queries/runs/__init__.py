@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.plans import audit
 from outlay.plans.phases import run_analysis, run_phase
-from outlay.queries.common import analyse, raw_ledger, stored_run
+from outlay.queries.common import analyse, analyse_contracts, analyse_prices, raw_ledger, stored_run
 from outlay.sources.inputs import InputFolder
 from outlay.sources.store import Store
 
@@ -39,14 +39,14 @@ def contract_compliance_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the compliance tables, and return the gap to the policy target."""
-    return run_phase("compliance", analyse(spark, data_dir), Store(spark, output_dir))
+    return run_phase("compliance", analyse_contracts(spark, data_dir), Store(spark, output_dir))
 
 
 def supplier_scorecard_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the scorecard and the weights it used, and return its summary."""
-    return run_phase("scorecard", analyse(spark, data_dir), Store(spark, output_dir))
+    return run_phase("scorecard", analyse_prices(spark, data_dir), Store(spark, output_dir))
 
 
 def supplier_risk_run(

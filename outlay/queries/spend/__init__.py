@@ -10,7 +10,7 @@ from outlay.queries.common import analyse
 
 def spend_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, lines and categories per supplier id, under the name on its first line."""
-    return suppliers.spend_by_supplier(analyse(spark, data_dir).profiles)
+    return suppliers.spend_by_supplier(suppliers.profiles_of(analyse(spark, data_dir).lines))
 
 
 def spend_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

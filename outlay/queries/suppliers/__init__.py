@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import risk, scorecard, sourcing, suppliers
-from outlay.queries.common import analyse
+from outlay.queries.common import analyse, analyse_prices
 from outlay.sources.inputs import InputFolder, settings_rows
 from outlay.sources.store import Store
 
 
 def supplier_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's delivery, quality and contract record."""
-    return suppliers.supplier_operations(analyse(spark, data_dir).profiles)
+    return suppliers.supplier_operations(suppliers.profiles_of(analyse(spark, data_dir).lines))
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's five scores, performance index, rank and quartile tier."""
-    return scorecard.scorecard(analyse(spark, data_dir).scores).select(
+    return scorecard.scorecard(analyse_prices(spark, data_dir).scores).select(
         "supplier_id",
         "supplier_name",
         "spend",
@@ -38,7 +38,7 @@ def scorecard_weight_sweep(
     proposed = InputFolder(spark, data_dir).table("weight_sets")
     valid, refused = scorecard.vet_proposals(settings_rows(proposed, "weight_set", *weights))
     Store(spark, output_dir).write_document("refused_weight_sets", refused)
-    return scorecard.weight_sweep(analyse(spark, data_dir).scores, valid)
+    return scorecard.weight_sweep(analyse_prices(spark, data_dir).scores, valid)
 
 
 def supplier_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,9 @@ def supplier_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_concentration_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each category's spend rests on few suppliers."""
-    return analyse(spark, data_dir).category_concentration
+    analysis = analyse(spark, data_dir)
+    markets = sourcing.category_markets(suppliers.supplier_activity(analysis.lines))
+    return sourcing.category_concentration(markets, analysis.settings.risk)
 
 
 def item_source_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

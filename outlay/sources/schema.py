@@ -92,3 +92,20 @@ def typed_ledger(raw: DataFrame, position: str = "row_no", *extra: Column | str)
 
     conversions = {name: conversion(name, kind) for name, kind in LEDGER_COLUMNS.items()}
     return raw.select(*named(**{position: f"bigint({position})"}, **conversions), *extra)
+
+
+def as_delivered(rows: DataFrame, **envelope: str) -> DataFrame:
+    """Check `rows` and return the `envelope` columns and the ledger's, with dates as text.
+
+    No value is parsed or judged. This lets a typed ledger and a feed be merged.
+    """
+    check_columns(rows, {**envelope, **LEDGER_COLUMNS})
+    stored_as = dict(rows.dtypes)
+
+    def conversion(name: str, kind: str) -> str:
+        if kind == "date":
+            return name if stored_as[name] == "string" else f"string(date({name}))"
+        return f"{kind}({name})"
+
+    kinds = {**envelope, **LEDGER_COLUMNS}
+    return rows.select(*named(**{name: conversion(name, kind) for name, kind in kinds.items()}))

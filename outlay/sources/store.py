@@ -74,20 +74,19 @@ class Store:
         table.write.options(**_WRITE_MARKER, **_CSV).csv(folder)
         return folder
 
-    def write_files(self, name: str, save: Callable[[str], None]) -> str:
-        """Replace `name` with whatever `save` puts into the folder it is given."""
-        folder = self._new_folder(name)
-        save(folder)
-        SharedPath(self.spark, f"{folder}/{MARKER}").create()
-        return folder
-
     def write_document(self, name: str, content: Mapping[str, Any]) -> None:
         """Replace the JSON document `name`."""
+        folder = self._new_folder(name)
         text = json.dumps(content, indent=2, ensure_ascii=False)
-        self.write_files(name, lambda to: SharedPath(self.spark, f"{to}/{name}.json").create(text))
+        SharedPath(self.spark, f"{folder}/{name}.json").create(text)
+        SharedPath(self.spark, f"{folder}/{MARKER}").create()
 
     def read(self, name: str) -> DataFrame:
-        return self.read_folder(self.location(name))
+        """The latest version of a table that is replaced as a whole."""
+        latest = self._existing(name)[-1]
+        if latest.kind == DELTA:
+            raise MissingResultError(f"{name} has row-level changes; read it as a KeyedTable")
+        return self.read_folder(latest.path)
 
     def read_document(self, name: str) -> dict[str, Any]:
         return json.loads(SharedPath(self.spark, f"{self.location(name)}/{name}.json").read_text())
@@ -101,10 +100,7 @@ class Store:
 
     def location(self, name: str) -> str:
         """The folder of the latest full version of `name`."""
-        complete = [version for version in self.versions(name) if version.kind == FULL]
-        if not complete:
-            raise MissingResultError(f"{self.root} holds no {name}; run the job that writes it")
-        return complete[-1].path
+        return [version.path for version in self._existing(name) if version.kind == FULL][-1]
 
     def superseded(self, name: str) -> list[str]:
         """Folders of `name` that a later full version has replaced."""
@@ -132,6 +128,12 @@ class Store:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(escape_glob(folder))
 
+    def _existing(self, name: str) -> list[Version]:
+        versions = self.versions(name)
+        if not versions:
+            raise MissingResultError(f"{self.root} holds no {name}; run the job that writes it")
+        return versions
+
     def _new_folder(self, name: str, kind: str = FULL, number: int | None = None) -> str:
         if number is None:
             number = max((version.number + 1 for version in self.versions(name)), default=0)

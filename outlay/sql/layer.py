@@ -94,7 +94,8 @@ class SqlLayer:
     def priced_lines(self) -> DataFrame:
         """View of `pos_ext` with the prices and counts of each line's peer group."""
         rules, largest_item = self.analysis.settings.benchmark, self.analysis.largest_item
-        groups = benchmarks.peer_groups(self._located, rules, largest_item)
+        figures = (*benchmarks.BENCHMARK_FIGURES, *benchmarks.CONTRACT_FIGURES, "n_suppliers")
+        groups = benchmarks.peer_groups(self._located, rules, largest_item, figures)
         return _publish("priced_lines", benchmarks.priced_lines(self._located, groups))
 
     @once

@@ -1,10 +1,12 @@
 import pyarrow.parquet as pq
 import pytest
 
+from outlay.operators.changes import apply_changes
 from outlay.plans.maintenance import StoredBenchmarks, StoredLedger
 from outlay.queries.changes import benchmark_refresh, recommendation_changes
 from outlay.queries.definitions import definition
 from outlay.sources.inputs import InputFolder
+from outlay.sources.schema import typed_ledger
 from tests.ledgers import change, frame, ledger, write_folder
 from tests.support import assert_matches_sql, assert_same_rows, database
 
@@ -57,6 +59,17 @@ def test_an_older_change_never_revives_a_cancelled_line(spark, store):
     assert origins == {"L1": "updated", "L2": "ledger", "new": "inserted"}
 
 
+def test_a_typed_ledger_takes_a_feed_with_bad_dates(spark):
+    typed = typed_ledger(frame(spark, ledger({}, {})))
+    feed = frame(spark, [change(9, "L2", order_date="TBD"), change(7, "new")], "po_line_changes")
+    merged = apply_changes(typed, feed).select("row_no", "po_line_id", "order_date")
+    assert sorted(merged.collect()) == [
+        (1, "L1", "2024-03-01"),
+        (2, "L2", "TBD"),
+        (3, "new", "2024-03-01"),
+    ]
+
+
 def test_refreshed_benchmarks_equal_a_rebuild(spark, store, awkward_dir, changed_dir):
     figures = f"""
         SELECT item, region_tier, round(reference_price, 7), round(competitive_price, 7), n_txns,

@@ -72,3 +72,5 @@ def test_a_replayed_version_is_ignored(spark, store):
     table.upsert(pairs(spark, ("a", 2)), version=1)
     table.upsert(pairs(spark, ("a", 99)), version=1)
     assert table.read().collect() == [("a", 2)]
+    with pytest.raises(MissingResultError, match="row-level changes"):
+        store.read("pairs")
