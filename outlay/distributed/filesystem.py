@@ -24,6 +24,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """Bytes in all files at or below this location."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """Locations below this folder that match `pattern`."""
         below = SharedPath(self._spark, f"{escape_glob(self._location)}/{pattern}")

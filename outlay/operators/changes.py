@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from outlay.distributed.lookup import Lookup
 from outlay.distributed.ranking import first_per_key
 from outlay.functions.formulas import named
-from outlay.functions.summaries import with_summary
+from outlay.functions.summaries import side_by_side, with_summary
 from outlay.operators.benchmarks import PEER_GROUP
+from outlay.operators.quality import repeated_line_ids
 from outlay.sources.schema import LEDGER_COLUMNS, as_delivered
 
 LINE_ID = ("po_line_id",)
@@ -20,7 +21,9 @@ PRICE_TOLERANCE = 1e-6
 
 def first_versions(raw: DataFrame) -> DataFrame:
     """The first row of each line in a raw ledger, unparsed."""
-    return first_per_key(as_delivered(raw, row_no="bigint"), LINE_ID, ["row_no"])
+    rows = as_delivered(raw, row_no="bigint")
+    marked = repeated_line_ids(rows).attach(rows, "left")
+    return marked.where("first_row_no IS NULL OR row_no = first_row_no").select(*rows.columns)
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -29,28 +32,43 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return first_per_key(feed, LINE_ID, [F.desc("change_no")])
 
 
-def apply_changes(raw: DataFrame, changes: DataFrame) -> DataFrame:
-    """The raw ledger after a feed. Known lines keep their `row_no`; new ones follow them."""
-    line = f"struct({', '.join(LEDGER_COLUMNS)})"
-    old = first_versions(raw).select(*LINE_ID, "row_no", *named(old=line))
-    new = latest_changes(changes).select(*LINE_ID, "change_no", "cancelled", *named(new=line))
-    merged = old.join(new, list(LINE_ID), "full").where("cancelled IS NOT TRUE")
-    merged = with_summary(merged, raw.agg(*named(next_row_no="coalesce(max(row_no), 0) + 1")))
-    merged = with_summary(merged, changes.agg(*named(first_change_no="min(change_no)")))
-    return merged.select(
-        *named(
-            row_no="coalesce(row_no, next_row_no + (change_no - first_change_no))",
-            line="coalesce(new, old)",
+class Restatement:
+    """A raw ledger after a feed, with one version left of each line that is not cancelled."""
+
+    def __init__(self, raw: DataFrame, changes: DataFrame):
+        self._raw = as_delivered(raw, row_no="bigint")
+        self._changes = changes
+        self._latest = latest_changes(changes)
+        versions = self._raw.select(*LINE_ID, "row_no").unionByName(
+            changes.select(*LINE_ID), allowMissingColumns=True
+        )
+        lines = versions.groupBy(*LINE_ID).agg(
+            *named(versions="count(*)", first_row_no="min(row_no)", changed="any(row_no IS NULL)")
         )
-    ).select("row_no", "line.*")
+        self._contested = Lookup.build(lines.where("versions > 1"), LINE_ID, "versions")
 
+    @property
+    def ledger(self) -> DataFrame:
+        """The new raw ledger. Known lines keep their `row_no`; new ones follow in feed order."""
+        unchanged = self._contested.attach(self._raw, "left").where(
+            "versions IS NULL OR (row_no = first_row_no AND NOT changed)"
+        )
+        numbering = side_by_side(
+            self._raw.agg(*named(next_row_no="coalesce(max(row_no), 0) + 1")),
+            self._changes.agg(*named(first_change_no="min(change_no)")),
+        )
+        in_force = self._latest.where("NOT cancelled")
+        changed = with_summary(in_force.join(self._contested.table, *LINE_ID, "left"), numbering)
+        position = named(row_no="coalesce(first_row_no, next_row_no + change_no - first_change_no)")
+        return unchanged.select("row_no", *LEDGER_COLUMNS).unionByName(
+            changed.select(*position, *LEDGER_COLUMNS)
+        )
 
-def touched_items(raw: DataFrame, changes: DataFrame) -> DataFrame:
-    """The items that may gain or lose a row in `apply_changes`, which also drops repeated lines."""
-    mentions = raw.select(*LINE_ID).union(changes.select(*LINE_ID)).groupBy(*LINE_ID).count()
-    replaced = Lookup.build(mentions.where("count > 1"), LINE_ID, "count").attach(raw)
-    items = replaced.select("item").union(changes.select("item"))
-    return items.where("item IS NOT NULL").distinct()
+    @property
+    def touched_items(self) -> DataFrame:
+        """The items that may have gained or lost a row."""
+        before = self._contested.attach(self._raw).select("item")
+        return before.union(self._changes.select("item")).where("item IS NOT NULL").distinct()
 
 
 def _old_and_new(

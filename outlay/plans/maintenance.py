@@ -72,8 +72,9 @@ class StoredBenchmarks:
         Once every line has a single version, cleaning and benchmarking treat each item by itself.
         So only the touched items are redone, each in full, and the outcome equals a rebuild.
         """
-        items = Lookup.build(feed.touched_items(raw, changes), ["item"])
-        new = self._benchmarks_of(stage(items.attach(feed.apply_changes(raw, changes))))
+        restated = feed.Restatement(raw, changes)
+        items = Lookup.build(restated.touched_items, ["item"])
+        new = self._benchmarks_of(stage(items.attach(restated.ledger)))
         old = items.attach(self.table.read(), spread_by="region_tier")
         groups = new.join(old.select(*PEER_GROUP), list(PEER_GROUP), "full")
         self.table.upsert(groups, delete="n_txns IS NULL")

@@ -36,11 +36,14 @@ def benchmark_refresh(
 def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppliers whose action, tier or risk band is different after the feed."""
     inputs = InputFolder(spark, data_dir)
-    raw = inputs.table("po_lines")
-    changed = changes.apply_changes(raw, inputs.table("po_line_changes"))
+    raw, feed = inputs.table("po_lines"), inputs.table("po_line_changes")
+
+    def recommended(ledger: DataFrame) -> DataFrame:
+        return Analysis.of_raw(ledger, inputs=inputs).recommended
+
     old, new = concurrently(
         spark,
-        lambda: Analysis.of_raw(raw, inputs=inputs).recommended,
-        lambda: Analysis.of_raw(stage(changed), inputs=inputs).recommended,
+        lambda: recommended(raw),
+        lambda: recommended(stage(changes.Restatement(raw, feed).ledger)),
     )
     return changes.moved_suppliers(old, new)

@@ -9,19 +9,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outlay.distributed.filesystem import SharedPath
 from outlay.distributed.ranking import first_per_key
 from outlay.functions.formulas import named
-from outlay.sources.store import DELTA, FULL, MissingResultError, Store, Version
+from outlay.sources.store import DELTA, FOLDED, FULL, Store
 
 MAX_DELTAS = 32
+# A table is rewritten once its updates have grown to this share of its size.
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, kept as a full version and the changes made since.
 
-    An update writes only its own rows. Reading lays the changes over the full version, and after
-    `MAX_DELTAS` updates they are folded into a new one.
+    An update writes only its own rows, and reading lays the updates over the full version. They
+    are compacted whenever there are `MAX_DELTAS` of them.
     """
 
     store: Store
@@ -47,40 +50,39 @@ class KeyedTable:
         if not self.exists():
             self.store.commit_rows(self.name, rows.where(f"NOT ({delete})"), FULL, version)
             return
-        if len(self._layers()) > MAX_DELTAS:
+        if len(self.store.layers(self.name)) > MAX_DELTAS:
             self.compact()
         self.store.commit_rows(self.name, rows.select("*", *named(_gone=delete)), DELTA, version)
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows at version `as_of` or the latest: all, or those with a key `among` these."""
-        versions = self._layers(as_of)
-        layers = [self.store.read_folder(version.path) for version in versions]
+        layers = [self.store.read_folder(one.path) for one in self.store.layers(self.name, as_of)]
         if among is not None:
             layers = [self._match(layer, among, "left_semi") for layer in layers]
-        full, *deltas = layers
-        if not deltas:
+        full, *updates = layers
+        if not updates:
             return full
-        changes = reduce(
-            DataFrame.unionByName,
-            (delta.selectExpr("*", f"{age} AS _age") for age, delta in enumerate(reversed(deltas))),
-        )
-        latest = first_per_key(changes, self.keys, ["_age"]) if len(deltas) > 1 else changes
-        untouched = self._match(full, changes, "left_anti")
-        return untouched.unionByName(latest.where("NOT _gone").drop("_gone", "_age"))
+        untouched = self._match(full, reduce(DataFrame.unionByName, updates), "left_anti")
+        return untouched.unionByName(self._newest(updates).where("NOT _gone").drop("_gone"))
 
     def compact(self) -> None:
-        """Fold all changes into a new full version with the same content."""
-        latest = self._layers()[-1]
-        if latest.kind == DELTA:
-            self.store.commit_rows(self.name, self.read(), FULL, latest.number)
-
-    def _layers(self, as_of: int | None = None) -> list[Version]:
-        """The last full version up to `as_of`, and the deltas after it."""
-        versions = [v for v in self.store.versions(self.name) if as_of is None or v.number <= as_of]
-        starts = [index for index, version in enumerate(versions) if version.kind == FULL]
-        if not starts:
-            raise MissingResultError(f"{self.store.root} holds no {self.name}")
-        return versions[starts[-1] :]
+        """Fold the updates into one or, if they have grown large, into a new full version."""
+        full, *updates = self.store.layers(self.name)
+        if not updates:
+            return
+        sizes = [SharedPath(self.store.spark, layer.path).size() for layer in (full, *updates)]
+        if sum(sizes[1:]) >= REWRITE_SHARE * sizes[0]:
+            self.store.commit_rows(self.name, self.read(), FULL, updates[-1].number)
+        elif len(updates) > 1:
+            folded = self._newest([self.store.read_folder(update.path) for update in updates])
+            self.store.commit_rows(self.name, folded, FOLDED, updates[-1].number)
+
+    def _newest(self, updates: Sequence[DataFrame]) -> DataFrame:
+        """Each key's row in the last of `updates` that has one."""
+        if len(updates) == 1:
+            return updates[0]
+        aged = (rows.selectExpr("*", f"{age} AS _age") for age, rows in enumerate(updates[::-1]))
+        return first_per_key(reduce(DataFrame.unionByName, aged), self.keys, ["_age"]).drop("_age")
 
     def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         """A semi or anti join on the keys, in which null equals null."""

@@ -22,10 +22,12 @@ from outlay.distributed.concurrency import concurrently
 from outlay.distributed.filesystem import SharedPath, escape_glob
 from outlay.distributed.staging import scratch_path
 
-FULL, DELTA = "full", "delta"
+# A version holds the rows of one update, those of all updates since the last full version, or the
+# whole table. Of versions with the same number, the later kind replaces the earlier.
+DELTA, FOLDED, FULL = "delta", "folded", "full"
 MARKER = "_SUCCESS"
 
-_COMMITTED = re.compile(rf"(.*/(\d+)-({FULL}|{DELTA})-\w+)/{MARKER}")
+_COMMITTED = re.compile(rf"(.*/(\d+)-({DELTA}|{FOLDED}|{FULL})-\w+)/{MARKER}")
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _CSV = {
     "header": True,
@@ -40,7 +42,7 @@ class MissingResultError(LookupError):
 
 
 class Version(NamedTuple):
-    """A committed folder: all of a table (`FULL`) or the rows that changed (`DELTA`)."""
+    """A committed folder."""
 
     number: int
     kind: str
@@ -83,10 +85,10 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The latest version of a table that is replaced as a whole."""
-        latest = self._existing(name)[-1]
-        if latest.kind == DELTA:
+        full, *updates = self.layers(name)
+        if updates:
             raise MissingResultError(f"{name} has row-level changes; read it as a KeyedTable")
-        return self.read_folder(latest.path)
+        return self.read_folder(full.path)
 
     def read_document(self, name: str) -> dict[str, Any]:
         return json.loads(SharedPath(self.spark, f"{self.location(name)}/{name}.json").read_text())
@@ -100,15 +102,26 @@ class Store:
 
     def location(self, name: str) -> str:
         """The folder of the latest full version of `name`."""
-        return [version.path for version in self._existing(name) if version.kind == FULL][-1]
+        return self.layers(name)[0].path
 
     def superseded(self, name: str) -> list[str]:
-        """Folders of `name` that a later full version has replaced."""
-        paths = [version.path for version in self.versions(name)]
-        return paths[: paths.index(self.location(name))]
+        """Folders of `name` that are no longer needed to read it."""
+        in_use = self.layers(name)
+        return [old.path for old in self.versions(name) if old < in_use[-1] and old not in in_use]
+
+    def layers(self, name: str, as_of: int | None = None) -> list[Version]:
+        """What makes up `name` at version `as_of` or now: a full version, then its updates."""
+        layers: list[Version] = []
+        for version in self.versions(name):
+            if as_of is None or version.number <= as_of:
+                kept = {FULL: [], FOLDED: layers[:1], DELTA: layers}[version.kind]
+                layers = [*kept, version]
+        if not layers:
+            raise MissingResultError(f"{self.root} holds no {name}; run the job that writes it")
+        return layers
 
     def versions(self, name: str) -> list[Version]:
-        """Committed versions, oldest first; a full one follows the delta of the same number."""
+        """All committed versions, oldest first."""
         markers = SharedPath(self.spark, self.root).glob(f"{name}/*/{MARKER}")
         matches = filter(None, map(_COMMITTED.fullmatch, markers))
         return sorted(Version(int(match[2]), match[3], match[1]) for match in matches)
@@ -128,12 +141,6 @@ class Store:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(escape_glob(folder))
 
-    def _existing(self, name: str) -> list[Version]:
-        versions = self.versions(name)
-        if not versions:
-            raise MissingResultError(f"{self.root} holds no {name}; run the job that writes it")
-        return versions
-
     def _new_folder(self, name: str, kind: str = FULL, number: int | None = None) -> str:
         if number is None:
             number = max((version.number + 1 for version in self.versions(name)), default=0)

@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from outlay.operators.changes import apply_changes
+from outlay.operators.changes import Restatement
 from outlay.plans.maintenance import StoredBenchmarks, StoredLedger
 from outlay.queries.changes import benchmark_refresh, recommendation_changes
 from outlay.queries.definitions import definition
@@ -62,7 +62,7 @@ def test_an_older_change_never_revives_a_cancelled_line(spark, store):
 def test_a_typed_ledger_takes_a_feed_with_bad_dates(spark):
     typed = typed_ledger(frame(spark, ledger({}, {})))
     feed = frame(spark, [change(9, "L2", order_date="TBD"), change(7, "new")], "po_line_changes")
-    merged = apply_changes(typed, feed).select("row_no", "po_line_id", "order_date")
+    merged = Restatement(typed, feed).ledger.select("row_no", "po_line_id", "order_date")
     assert sorted(merged.collect()) == [
         (1, "L1", "2024-03-01"),
         (2, "L2", "TBD"),

@@ -51,7 +51,9 @@ def test_literals_keep_awkward_text(spark):
     assert pairs(spark, (text, None)).collect() == [(text, None)]
 
 
-def test_keyed_table_upserts_deletes_and_compacts(spark, store, monkeypatch):
+@pytest.mark.parametrize(("rewrite_share", "superseded"), [(0, 3), (100, 2)])
+def test_keyed_table_updates_and_compacts(spark, store, monkeypatch, rewrite_share, superseded):
+    monkeypatch.setattr(keyed, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(keyed, "MAX_DELTAS", 2)
     table = KeyedTable(store, "pairs", ["key"])
     table.replace(pairs(spark, ("a", 1), ("b", 1), (None, 1)))
@@ -61,7 +63,7 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, store, monkeypatch):
 
     table.upsert(pairs(spark, ("b", 4)))
     assert dict(table.read().collect()) == {"b": 4, "c": 2, None: 2}
-    assert len(store.superseded("pairs")) == 3
+    assert len(store.superseded("pairs")) == superseded
     assert dict(table.read(as_of=1).collect()) == {"a": 2, "b": 1, "c": 2, None: 2}
     assert table.read(among=pairs(spark, (None, 0))).collect() == [(None, 2)]
 
