@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outlay.plans import audit, dashboard, export, phases
 from outlay.plans.analysis import Analysis
 from outlay.plans.maintenance import StoredBenchmarks, StoredLedger
+from outlay.queries.catalog import all_queries, stores_results
 from outlay.session import build_session
 from outlay.settings import DEFAULTS, Settings, SettingsError, load_settings
 from outlay.sources import extracts
@@ -136,6 +137,16 @@ def stream(job: Context) -> None:
     streaming.start(feed, job.options.every).awaitTermination()
 
 
+def query(job: Context) -> None:
+    """Run any one query under the default settings and store its result as `<name>_result`."""
+    if job.options.settings or job.options.from_extracts:
+        raise SettingsError("a query takes its ledger from --data and uses the default settings")
+    function = all_queries()[job.options.name]
+    destination = {"output_dir": job.store.root} if stores_results(function) else {}
+    result = function(job.store.spark, job.inputs.root, **destination)
+    _show(job.store.write(f"{job.options.name}_result", result))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
@@ -151,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="outlay", description="Procurement spend analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(action) -> argparse.ArgumentParser:
+    def add(action: Callable[[Context], int | None]) -> argparse.ArgumentParser:
         name = action.__name__.replace("_", "-")
         command = commands.add_parser(name, parents=[shared], help=action.__doc__)
         command.set_defaults(action=action)
@@ -163,6 +174,10 @@ def _parser() -> argparse.ArgumentParser:
     add(export_csv).add_argument("tables", nargs="+")
     add(phase).add_argument("names", nargs="+", choices=list(phases.PHASES))
     add(sql).add_argument("statement", nargs="?", help="SQL over pos, pos_ext and region_tier")
+    single = add(query)
+    single.add_argument("name", choices=sorted(all_queries()), metavar="name")
+    single.formatter_class = argparse.RawDescriptionHelpFormatter
+    single.epilog = "\n".join(f"{name}: {one.__doc__}" for name, one in all_queries().items())
     streaming = add(stream)
     streaming.add_argument("name", choices=list(STREAMS))
     streaming.add_argument("--every", help='keep running, with a batch every "5 minutes" or so')

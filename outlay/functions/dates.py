@@ -9,8 +9,8 @@ def parse_day(text: str) -> str:
 
 
 def month_label(day: str) -> str:
-    """The month of `day`, like 2024-05."""
-    return f"left(CAST({day} AS STRING), 7)"
+    """The month of `day`, like 2024-05; also for the months after a placeholder of 9999-12-31."""
+    return f"substring_index(replace(string({day}), '+'), '-', 2)"
 
 
 def quarter_label(day: str) -> str:

@@ -82,7 +82,8 @@ class Screening:
     """A raw ledger under the quality checks. Every check judges all raw rows independently.
 
     Checks that compare rows with each other work on a few narrow columns and yield row numbers.
-    Whole rows are therefore joined just once, on a key that cannot be skewed.
+    Whole rows are therefore joined just once, on a key that cannot be skewed. Building a screening
+    already runs the two Spark jobs that those checks rest on.
     """
 
     def __init__(self, raw: DataFrame, rules: QualityRules):

@@ -8,6 +8,8 @@ are not benchmarked, and halves round up. `reconcile_savings` explains the effec
 from __future__ import annotations
 
 import logging
+import threading
+from collections.abc import Mapping
 from functools import partial
 from importlib.resources import files
 
@@ -28,18 +30,21 @@ from outlay.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Each report in the `reports` folder, with the derived view it needs besides the ledger's.
+# Each report in the `reports` folder, with the derived views it needs besides the ledger's.
 REPORTS = {
-    "headline": None,
-    "category_profile": None,
-    "supplier_pareto": "supplier_curve",
-    "supplier_premium": "priced_lines",
-    "compliance_rollup": None,
-    "maverick_premium": "priced_lines",
-    "supplier_scorecard": None,
-    "savings_levers": "lever_gaps",
+    "headline": [],
+    "category_profile": [],
+    "supplier_pareto": ["supplier_curve"],
+    "supplier_premium": ["priced_lines"],
+    "compliance_rollup": [],
+    "maverick_premium": ["priced_lines"],
+    "supplier_scorecard": [],
+    "savings_levers": ["lever_gaps"],
 }
 
+# View names are shared by the session, so no other ledger's may be registered during a lookup.
+_catalog_lock = threading.Lock()
+
 
 class SqlLayer:
     """Opens an analysis to SQL text as temporary views.
@@ -51,13 +56,14 @@ class SqlLayer:
 
     def __init__(self, analysis: Analysis):
         self.analysis = analysis
-        self._located = analysis.tiered_lines.where("supplier_country IS NOT NULL")
-        _publish("pos", analysis.lines)
-        _publish("pos_ext", self._located)
-        _publish("region_tier", self._located.select("supplier_country", "region_tier").distinct())
-
-    def sql(self, text: str) -> DataFrame:
-        """Run SQL text, which may use the settings as parameters such as `:overpriced_premium`."""
+        self.pos = analysis.lines
+        self.pos_ext = analysis.tiered_lines.where("supplier_country IS NOT NULL")
+        self.region_tier = self.pos_ext.select("supplier_country", "region_tier").distinct()
+        with _catalog_lock:
+            _register(self._views())
+
+    def sql(self, text: str, *derived: str) -> DataFrame:
+        """Run SQL text on this ledger. It may use settings such as `:overpriced_premium`."""
         settings = self.analysis.settings
         parameters = {
             "pareto_share": PARETO_SHARE,
@@ -68,13 +74,14 @@ class SqlLayer:
             "shiftable_share": settings.savings.shiftable_share,
             "base_capture": settings.savings.capture.base,
         }
-        return self.analysis.spark.sql(text, args=parameters)
+        views = self._views(*derived)
+        with _catalog_lock:
+            _register(views)
+            return self.analysis.spark.sql(text, args=parameters)
 
     def report(self, name: str) -> DataFrame:
         """One of the standard `REPORTS`."""
-        if REPORTS[name]:
-            getattr(self, REPORTS[name])
-        return self._run_file(f"reports/{name}.sql")
+        return self.sql(_statement(f"reports/{name}.sql"), *REPORTS[name])
 
     def deliver(self, store: Store) -> dict[str, Exception]:
         """Store each report as `sql_<name>`. Return those that failed; they stop no others."""
@@ -95,14 +102,13 @@ class SqlLayer:
         """View of `pos_ext` with the prices and counts of each line's peer group."""
         rules, largest_item = self.analysis.settings.benchmark, self.analysis.largest_item
         figures = (*benchmarks.BENCHMARK_FIGURES, *benchmarks.CONTRACT_FIGURES, "n_suppliers")
-        groups = benchmarks.peer_groups(self._located, rules, largest_item, figures)
-        return _publish("priced_lines", benchmarks.priced_lines(self._located, groups))
+        groups = benchmarks.peer_groups(self.pos_ext, rules, largest_item, figures)
+        return benchmarks.priced_lines(self.pos_ext, groups)
 
     @once
     def lever_gaps(self) -> DataFrame:
         """View of the unrounded gap of each of the three main levers."""
-        _publish("priced_lines", self.priced_lines)
-        return _publish("lever_gaps", self._run_file("views/lever_gaps.sql"))
+        return self.sql(_statement("views/lever_gaps.sql"), "priced_lines")
 
     @once
     def supplier_curve(self) -> DataFrame:
@@ -115,15 +121,19 @@ class SqlLayer:
             *named(cents_at_or_above="max(running_total)", tied="count(*)")
         )
         curve = Lookup.build(ties, ["cents"], "tied").attach(ranked, spread_by="rank")
-        return _publish("supplier_curve", curve.withColumnRenamed("grand_total", "all_cents"))
+        return curve.withColumnRenamed("grand_total", "all_cents")
+
+    def _views(self, *derived: str) -> dict[str, DataFrame]:
+        return {view: getattr(self, view) for view in ("pos", "pos_ext", "region_tier", *derived)}
+
 
-    def _run_file(self, name: str) -> DataFrame:
-        return self.sql(files(__package__).joinpath(name).read_text(encoding="utf-8"))
+def _register(views: Mapping[str, DataFrame]) -> None:
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
 
 
-def _publish(view: str, rows: DataFrame) -> DataFrame:
-    rows.createOrReplaceTempView(view)
-    return rows
+def _statement(file: str) -> str:
+    return files(__package__).joinpath(file).read_text(encoding="utf-8")
 
 
 def reconcile_savings(analysis: Analysis) -> DataFrame:

@@ -149,12 +149,13 @@ class SupplierOperations(LineTotals):
         self.months = months
 
     def versions(self, feed: DataFrame) -> DataFrame:
+        # Inverting the bits reverses the order, so the lowest row number wins.
         return typed_ledger(feed).select(
             *LINE_ID,
             "supplier_id",
             "delivery_date",
             *named(
-                precedence="-row_no",
+                precedence="~row_no",
                 is_late="delivery_date > promised_date",
                 is_defect=IS_DEFECT,
                 counts=f"NOT {HAS_ROW_ERROR} AND is_late IS NOT NULL",

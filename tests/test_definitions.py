@@ -2,29 +2,20 @@
 
 from __future__ import annotations
 
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from importlib import import_module
+from functools import cache
 
 import pytest
 
-import outlay.queries
 from outlay.plans.analysis import Analysis
+from outlay.queries.catalog import all_queries, stores_results
 from outlay.queries.common import analyse
 from outlay.queries.definitions import definition, has_definition
 from tests.support import AS_IF_HUGE, assert_matches_sql, configured, database, sample_dir
 
-QUERIES = {
-    name: query
-    for area in pkgutil.iter_modules(outlay.queries.__path__, "outlay.queries.")
-    for name, query in inspect.getmembers(import_module(area.name), inspect.isfunction)
-    if query.__module__ == area.name and has_definition(name)
-}
-TABLES = [
-    name for name in QUERIES if "output_dir" not in inspect.signature(QUERIES[name]).parameters
-]
+QUERIES = {name: query for name, query in all_queries().items() if has_definition(name)}
+TABLES = [name for name, query in QUERIES.items() if not stores_results(query)]
 UNWANTED_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")
 
 
@@ -34,6 +25,7 @@ def shared_analysis(spark, data_dir):
     analysis = analyse(spark, data_dir)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Analysis, "of_raw", lambda *_, **__: analysis)
+        patch.setattr(Analysis, "needing_only", cache(Analysis.needing_only))
         yield data_dir
 
 

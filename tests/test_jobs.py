@@ -135,6 +135,20 @@ def test_audit_reports_tampered_results(finished, store):
     assert violations(store) == violations(finished) | {"dq_score": 1, "supplier_total": 1}
 
 
+def test_a_single_query_stores_its_result_and_its_report(store):
+    assert command(store, "query", "scorecard_weight_sweep") == 0
+    swept = {row.weight_set for row in store.read("scorecard_weight_sweep_result").collect()}
+    refused = set(store.read_document("refused_weight_sets"))
+    assert swept and refused and not swept & refused
+
+
+def test_two_ledgers_in_one_session_keep_their_own_reports(finished):
+    lines = finished.read(phases.CLEAN_LEDGER)
+    whole, nothing = SqlLayer(Analysis(lines)), SqlLayer(Analysis(lines.limit(0)))
+    assert whole.report("headline").first().po_lines == lines.count()
+    assert nothing.report("headline").first().po_lines == 0
+
+
 def test_sql_users_see_the_three_views(finished, capsys):
     statement = """
         SELECT 'tiers agree' AS verdict
