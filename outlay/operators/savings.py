@@ -106,34 +106,34 @@ def per_year(amount: str, span: LedgerSpan) -> str:
     return f"try_divide({amount}, double({literal(span.years)}))"
 
 
+def spend_by_terms(lines: DataFrame) -> DataFrame:
+    """Spend per payment-term code."""
+    return lines.groupBy("payment_terms").agg(*named(spend=SPEND))
+
+
 def payment_terms_opportunity(
-    lines: DataFrame, term_days: Mapping[str, int], span: LedgerSpan, rules: PaymentRules
+    by_terms: DataFrame, term_days: Mapping[str, int], span: LedgerSpan, rules: PaymentRules
 ) -> DataFrame:
     """Yearly value of stretching each short term to the target, and of early-payment discounts."""
     stretch = first_match(
         (f"payment_terms = {quoted(code)}", str(rules.target_days - days))
         for code, days in term_days.items()
-        if days < rules.target_days
     )
-    paying_later = (
-        lines.groupBy("payment_terms")
-        .agg(*named(annual_spend=per_year(SPEND, span)))
-        .select(
-            *named(lever="'dpo_extension'"),
-            "*",
-            *named(
-                extra_days=f"int({stretch})",
-                working_capital_released="annual_spend * extra_days / 365",
-                annual_value=f"working_capital_released * {rules.cost_of_capital}D",
-            ),
+    paying_later = by_terms.select(
+        *named(
+            lever="'dpo_extension'",
+            payment_terms="payment_terms",
+            annual_spend=per_year("spend", span),
+            extra_days=f"int({stretch})",
+            working_capital_released="annual_spend * extra_days / 365",
+            annual_value=f"working_capital_released * {rules.cost_of_capital}D",
         )
-        .where("extra_days IS NOT NULL")
-    )
-    paying_early = lines.where(f"payment_terms = {quoted(rules.early_pay_terms)}").agg(
+    ).where("extra_days > 0")
+    paying_early = by_terms.where(f"payment_terms = {quoted(rules.early_pay_terms)}").agg(
         *named(
             lever="'early_pay_discount'",
             payment_terms=quoted(rules.early_pay_terms),
-            annual_spend=per_year(SPEND, span),
+            annual_spend=per_year(money_total("spend"), span),
             extra_days="0",
             working_capital_released="0D",
             annual_value=f"annual_spend * {rules.early_pay_discount}D * {rules.early_pay_capture}D",

@@ -140,7 +140,8 @@ def weight_sweep(scores: DataFrame, proposals: Mapping[str, ScoreWeights]) -> Da
     )
     quartiles = reweighted.groupBy("weight_set").agg(*named(quartiles=_QUARTILES))
     return (
-        proposed.join(quartiles, "weight_set")
+        # There is one row of quartiles per proposal, however many suppliers there are.
+        proposed.join(F.broadcast(quartiles), "weight_set")
         .join(standing.select("supplier_id", *named(standing_rank="spi_rank")), "supplier_id")
         .select(
             "weight_set",

@@ -194,10 +194,14 @@ class Analysis:
     def register(self) -> DataFrame:
         return stage(self.register_for())
 
+    @once
+    def spend_by_terms(self) -> DataFrame:
+        return stage(savings.spend_by_terms(self.lines))
+
     @once
     def payment_terms(self) -> DataFrame:
-        term_days, span = self.prepare("term_days", "span")
-        return savings.payment_terms_opportunity(self.lines, term_days, span, self.settings.payment)
+        basis = self.prepare("spend_by_terms", "term_days", "span")
+        return savings.payment_terms_opportunity(*basis, self.settings.payment)
 
     def what_if(self, asked: Sequence[scenarios.Scenario]) -> DataFrame:
         """What each of the `asked` scenarios would save."""

@@ -14,6 +14,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A full run compiles several hundred stages, more than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Staged tables report their size through the listener queue, which must not overflow.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -281,19 +281,29 @@ DEFAULTS = Settings()
 
 def load_settings(path: str) -> Settings:
     """The defaults, overridden by a TOML or JSON file."""
-    text = Path(path).read_text(encoding="utf-8")
-    return DEFAULTS.override(json.loads(text) if path.endswith(".json") else tomllib.loads(text))
+    parse = json.loads if path.endswith(".json") else tomllib.loads
+    try:
+        changes = parse(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as problem:
+        raise SettingsError(f"cannot read the settings in {path}: {problem}") from problem
+    return DEFAULTS.override(changes)
 
 
 def _override(section: Any, changes: Mapping[str, Any]) -> Any:
     unknown = set(changes) - {entry.name for entry in fields(section)}
     if unknown:
         raise SettingsError(f"{type(section).__name__} has no setting {sorted(unknown)}")
-    updates = {}
-    for name, value in changes.items():
-        current = getattr(section, name)
-        if is_dataclass(current):
-            updates[name] = _override(current, value)
-        else:
-            updates[name] = tuple(value) if isinstance(current, tuple) else value
+    updates = {name: _changed(name, getattr(section, name), new) for name, new in changes.items()}
     return replace(section, **updates)
+
+
+def _changed(name: str, old: Any, new: Any) -> Any:
+    """The value that replaces `old`, provided that `new` is of the same kind."""
+    match old, new:
+        case _, Mapping() if is_dataclass(old):
+            return _override(old, new)
+        case tuple(), list() | tuple():
+            return tuple(new)
+        case (int() | float(), int() | float()) | (str(), str()) | (Mapping(), Mapping()):
+            return new
+    raise SettingsError(f"{name} cannot be {new!r}; its default is {old!r}")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import cache
 
 import pytest
@@ -19,58 +18,65 @@ TABLES = [name for name, query in QUERIES.items() if not stores_results(query)]
 UNWANTED_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")
 
 
-@contextmanager
-def shared_analysis(spark, data_dir):
-    """Lets all queries build on one analysis of the ledger, to save time."""
-    analysis = analyse(spark, data_dir)
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Analysis, "of_raw", lambda *_, **__: analysis)
-        patch.setattr(Analysis, "needing_only", cache(Analysis.needing_only))
-        yield data_dir
-
-
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, database(data_dir).sql(definition(name)))
     return result
 
 
-@pytest.fixture
-def check_all(spark, subtests):
-    """Checks many queries side by side, and reports on each by name."""
+@pytest.fixture(scope="session")
+def ordinary_dir():
+    return sample_dir("sf0.01")
 
-    def run(names, data_dir):
-        with shared_analysis(spark, data_dir), ThreadPoolExecutor(4) as pool:
-            outcomes = {name: pool.submit(check, spark, name, data_dir) for name in names}
-        for name, outcome in outcomes.items():
-            with subtests.test(name):
-                outcome.result()
 
-    return run
+@pytest.fixture(scope="class")
+def checked(request, spark):
+    """The outcome of each selected test of a class.
 
+    To save time the queries run side by side, and all build on one analysis of the class's ledger.
+    """
+    data_dir = request.getfixturevalue(request.cls.ledger)
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+    with configured(spark, request.cls.limits), pytest.MonkeyPatch.context() as patch:
+        analysis = analyse(spark, data_dir)
+        patch.setattr(Analysis, "of_raw", lambda *_, **__: analysis)
+        patch.setattr(Analysis, "needing_only", cache(Analysis.needing_only))
+        with ThreadPoolExecutor(5) as pool:
+            return {name: pool.submit(check, spark, name, data_dir) for name in names}
 
-class TestSampleLedger:
-    @pytest.fixture(scope="class")
-    @classmethod
-    def data_dir(cls, spark):
-        with shared_analysis(spark, sample_dir("sf0.01")) as folder:
-            yield folder
+
+class TestOrdinaryLedger:
+    ledger, limits = "ordinary_dir", {}
 
     @pytest.mark.parametrize("name", QUERIES)
-    def test_result_and_plan(self, spark, data_dir, capsys, name):
-        check(spark, name, data_dir).explain()
+    def test_result_and_plan(self, checked, capsys, name):
+        checked[name].result().explain()
         plan = capsys.readouterr().out
         assert not [node for node in UNWANTED_NODES if node in plan]
 
 
-def test_awkward_ledger(check_all, awkward_dir):
-    check_all(["full_analysis_run", "clean_ledger", "scorecard_weight_sweep", *TABLES], awkward_dir)
+class TestAwkwardLedger:
+    ledger, limits = "awkward_dir", {}
+
+    @pytest.mark.parametrize(
+        "name", ["full_analysis_run", "clean_ledger", "scorecard_weight_sweep", *TABLES]
+    )
+    def test_result(self, checked, name):
+        checked[name].result()
+
 
+class TestPlansForHugeLedgers:
+    ledger, limits = "awkward_dir", AS_IF_HUGE
 
-def test_plans_for_huge_ledgers(spark, check_all, awkward_dir):
-    with configured(spark, AS_IF_HUGE):
-        check_all(["stream_price_alerts", "scorecard_weight_sweep", *TABLES], awkward_dir)
+    @pytest.mark.parametrize("name", ["stream_price_alerts", "scorecard_weight_sweep", *TABLES])
+    def test_result(self, checked, name):
+        checked[name].result()
 
 
-def test_empty_ledger(check_all, empty_dir):
-    check_all(QUERIES, empty_dir)
+class TestEmptyLedger:
+    ledger, limits = "empty_dir", {}
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, checked, name):
+        checked[name].result()

@@ -14,6 +14,8 @@ from outlay.settings import DEFAULTS, SettingsError, load_settings
         {"benchmark": {"competitive_quantile": 0.8}},
         {"programmes": {"base": {"capture": "heroic"}}},
         {"savings": {"minimum": 1}},
+        {"savings": {"min_opportunity": "2k"}},
+        {"savings": 1},
     ],
 )
 def test_inconsistent_settings_are_refused(changes):
@@ -34,3 +36,8 @@ def test_a_file_overrides_only_what_it_names(tmp_path, name, text):
     assert settings.scorecard.weights.cost == 0.4
     assert settings.scorecard.weights.quality == DEFAULTS.scorecard.weights.quality
     assert settings.risk == DEFAULTS.risk
+
+
+def test_an_unreadable_file_is_named(tmp_path):
+    with pytest.raises(SettingsError, match="absent.toml"):
+        load_settings(str(tmp_path / "absent.toml"))
