@@ -11,8 +11,10 @@ from outlay import cli
 from outlay.plans import audit, dashboard, phases
 from outlay.plans.analysis import Analysis
 from outlay.settings import DEFAULTS, SettingsError
+from outlay.sources.schema import LEDGER_COLUMNS
 from outlay.sources.store import MissingResultError, Store
 from outlay.sql.layer import REPORTS, SqlLayer
+from outlay.streaming.intake import QualityMonitor
 from tests.support import assert_same_rows, sample_dir
 
 RESULT_TABLES = """
@@ -142,6 +144,21 @@ def test_a_single_query_stores_its_result_and_its_report(store):
     assert swept and refused and not swept & refused
 
 
+def test_an_exported_table_loads_back_as_extracts(finished, store):
+    store.write("extract", finished.read(phases.CLEAN_LEDGER).select(*LEDGER_COLUMNS))
+    assert command(store, "export-csv", "extract") == 0
+    assert command(store, "load-csv", store.location("extract_csv")) == 0
+    assert store.read("rejected_lines").isEmpty()
+    loaded = store.read("raw_ledger").select(*LEDGER_COLUMNS)
+    assert_same_rows(loaded.collect(), store.read("extract").collect())
+
+
+def test_a_stream_that_has_caught_up_repeats_nothing(finished, store):
+    assert command(store, "stream", "quality") == command(store, "stream", "quality") == 0
+    counted = sum(day.raw_rows for day in QualityMonitor(store).result().collect())
+    assert counted == finished.read_document(phases.QUALITY_REPORT)["raw_rows"]
+
+
 def test_two_ledgers_in_one_session_keep_their_own_reports(finished):
     lines = finished.read(phases.CLEAN_LEDGER)
     whole, nothing = SqlLayer(Analysis(lines)), SqlLayer(Analysis(lines.limit(0)))

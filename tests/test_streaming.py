@@ -91,3 +91,9 @@ def test_a_total_goes_with_its_last_line(spark, store, tmp_path):
     land(tmp_path / "inbox", "po_line_changes", feed)
     totals = job.catch_up(str(tmp_path / "inbox"))
     assert totals.collect() == [("2021-07", "fasteners", 1, 1000.0, 1000.0)]
+
+
+def test_a_delivery_counts_in_three_periods_even_at_the_end_of_the_calendar(store, tmp_path):
+    land(tmp_path / "inbox", "po_lines", ledger({"delivery_date": "9999-12-31"}))
+    periods = SupplierOperations(store).catch_up(str(tmp_path / "inbox")).collect()
+    assert {period.end_month for period in periods} == {"9999-12", "10000-01", "10000-02"}
