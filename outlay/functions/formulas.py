@@ -53,11 +53,6 @@ def money_total(amount: str, where: str | None = None) -> str:
     return f"({total(cents(amount), where)} / 100)"
 
 
-def share_of_rows(condition: str) -> str:
-    """Share of a group's rows that meet `condition`; null over no rows."""
-    return f"try_divide(count_if({condition}), count(*))"
-
-
 def weighted_mean(value: str, weight: str) -> str:
     """Mean of `value` weighted by `weight`; null if the weights add up to 0."""
     return f"try_divide(sum(({value}) * {weight}), sum({weight}))"

@@ -34,4 +34,5 @@ def definition(name: str) -> str:
 
 
 def has_definition(name: str) -> bool:
+    """Whether there is a statement for the query `name`."""
     return name in _statements()

@@ -56,9 +56,8 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
         WHEN fields IS NULL OR size(fields) != {len(LEDGER_COLUMNS)} THEN 'fields'
         WHEN {bad_number} THEN 'number'
     END"""
-    convert = {"string": str, "date": parse_day, "double": "try_cast({} AS DOUBLE)".format}
     values = {
-        name: f"IF(reject_reason IS NULL, {convert[kind](field[name])}, NULL)"
+        name: f"IF(reject_reason IS NULL, {_typed(field[name], kind)}, NULL)"
         for name, kind in LEDGER_COLUMNS.items()
     }
     return (
@@ -68,6 +67,10 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _typed(text: str, kind: str) -> str:
+    return parse_day(text) if kind == "date" else f"try_cast({text} AS {kind})"
+
+
 def _split_fields(line: str) -> str:
     """The unquoted fields of `line` as an array; null if it leaves a quote open."""
     inside, after = (

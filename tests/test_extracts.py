@@ -10,7 +10,7 @@ from outlay.queries.quality import ledger_csv_load
 from outlay.sources import extracts
 from outlay.sources.schema import LEDGER_COLUMNS
 from tests.ledgers import SOUND_LINE, frame
-from tests.support import assert_same_rows, database, sample_dir
+from tests.support import assert_same_rows, configured, database, sample_dir
 
 
 def record(**fields):
@@ -78,3 +78,11 @@ def test_files_become_a_ledger_in_file_order(spark, store, tmp_path):
     clean = run_cleaning(store.read(extracts.RAW_LEDGER), store).lines
     kept = clean.select("row_no", "quantity", "order_date")
     assert kept.collect() == [(3, 1.0, date(2024, 3, 1))]
+
+
+def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
+    texts = [record(po_line_id=f"L{number}") for number in range(400)]
+    (tmp_path / "large.csv").write_text("\n".join(texts))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        lines = extracts.read_extract_lines(spark, str(tmp_path))
+    assert dict(lines.select("record_no", "raw_line").collect()) == dict(enumerate(texts, start=1))
