@@ -19,6 +19,7 @@ from outlay.functions.formulas import named
 
 # Each histogram narrows the range by this factor; two tell apart the cents of prices up to 160,000.
 HISTOGRAM_BINS = 4096
+SIZE_BUCKETS = 4096
 
 
 class Quantile(NamedTuple):
@@ -31,12 +32,15 @@ class Quantile(NamedTuple):
 def group_size_bound(rows: DataFrame, keys: Sequence[str]) -> int:
     """A number of rows that no group exceeds.
 
-    The row count, which Parquet knows without a scan, serves if even that is within the limit.
+    Keys are counted in hash buckets, so each task shuffles a few thousand counts however many keys
+    it meets. The row count, which Parquet knows without a scan, serves if even that is within the
+    limit, or if the average bucket is beyond it.
     """
-    count = rows.count()
-    if count <= max_group_rows(rows.sparkSession):
+    count, limit = rows.count(), max_group_rows(rows.sparkSession)
+    if not limit < count <= limit * SIZE_BUCKETS:
         return count
-    sizes = _with_key(rows, keys).groupBy(*keys).count()
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {SIZE_BUCKETS})"
+    sizes = _with_key(rows, keys).groupBy(*named(bucket=bucket)).count()
     return sizes.agg(*named(largest="coalesce(max(count), 0)")).first().largest
 
 
@@ -46,29 +50,32 @@ def group_quantiles(
     quantiles: Mapping[str, Quantile],
     aggregates: Mapping[str, str] | None = None,
     largest_group: int | None = None,
+    distinct_counts: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per non-null key with the named `quantiles` and any ordinary `aggregates`.
 
+    `distinct_counts` names formulas whose distinct values are counted exactly in the same shuffle.
     `rows` needs a `row_no`. `largest_group`, such as from `group_size_bound`, saves the search for
     hot groups if it shows that there are none.
     """
+    aggregates, counted = aggregates or {}, (distinct_counts or {}).items()
     marked, has_hot = _mark_hot_groups(rows, keys, largest_group)
-    groups = marked.groupBy(*keys).agg(
-        *named(**(aggregates or {})),
-        *named(**{name: _sorted_unless_hot(wanted.value) for name, wanted in quantiles.items()}),
-    )
+    ordered = {name: _sorted_unless_hot(wanted.value) for name, wanted in quantiles.items()}
+    counts = {name: f"bigint(size(collect_set({_unless_hot(value)})))" for name, value in counted}
     picks = {name: _pick(name, wanted.fraction) for name, wanted in quantiles.items()}
-    groups = groups.select(*keys, *(aggregates or {}), *named(**picks))
+    groups = (
+        marked.groupBy(*keys)
+        .agg(*named(**aggregates, **counts, **ordered))
+        .select(*keys, *aggregates, *counts, *named(**picks))
+    )
     if not has_hot:
         return groups
 
-    series = ", ".join(f"'{name}', {q.fraction}D, {q.value}" for name, q in quantiles.items())
-    values = marked.where("is_hot").selectExpr(
-        *keys, f"stack({len(quantiles)}, {series}) AS (series, fraction, value)"
-    )
-    found = _close_in(_tally(values), [*keys, "series"], "first(fraction)").table
-    by_name = {name: f"max(quantile) FILTER (WHERE series = '{name}')" for name in quantiles}
-    return _fill(groups, found.groupBy(*keys).agg(*named(**by_name)), keys)
+    hot = marked.where("is_hot")
+    if counted:
+        spread_counts = {name: f"count(DISTINCT {value})" for name, value in counted}
+        groups = _fill(groups, hot.groupBy(*keys).agg(*named(**spread_counts)), keys)
+    return _fill(groups, _hot_quantiles(hot, keys, quantiles), keys)
 
 
 def median_and_mad(
@@ -128,8 +135,12 @@ def _mark_hot_groups(
     return keyed.selectExpr("*", "false AS is_hot"), False
 
 
+def _unless_hot(value: str) -> str:
+    return f"IF(is_hot, NULL, {value})"
+
+
 def _sorted_unless_hot(value: str) -> str:
-    return f"sort_array(collect_list(IF(is_hot, NULL, {value})))"
+    return f"sort_array(collect_list({_unless_hot(value)}))"
 
 
 def _between(low: str, high: str, position: str) -> str:
@@ -145,6 +156,19 @@ def _pick(ordered: str, fraction: float) -> str:
     return _between(low, high, position)
 
 
+def _hot_quantiles(
+    hot: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]
+) -> DataFrame:
+    """The `quantiles` of oversized groups, all from one tally."""
+    series = ", ".join(f"'{name}', {q.fraction}D, {q.value}" for name, q in quantiles.items())
+    values = hot.selectExpr(
+        *keys, f"stack({len(quantiles)}, {series}) AS (series, fraction, value)"
+    )
+    found = _close_in(_tally(values), [*keys, "series"], "first(fraction)").table
+    by_name = {name: f"max(quantile) FILTER (WHERE series = '{name}')" for name in quantiles}
+    return found.groupBy(*keys).agg(*named(**by_name))
+
+
 def _tally(values: DataFrame) -> DataFrame:
     """How often each value occurs; it is spread by value, so a hot key spans all tasks."""
     return stage(values.where("value IS NOT NULL").groupBy(*values.columns).count())
@@ -216,7 +240,6 @@ def _fill(groups: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`groups` with the figures of the hot ones filled in."""
     figures = [name for name in hot.columns if name not in keys]
     hot = hot.withColumnsRenamed({name: f"hot_{name}" for name in figures})
-    return groups.join(hot, list(keys), "left").select(
-        *(name for name in groups.columns if name not in figures),
-        *named(**{name: f"coalesce({name}, hot_{name})" for name in figures}),
-    )
+    columns = {name: name for name in groups.columns}
+    columns |= {name: f"coalesce(hot_{name}, {name})" for name in figures}
+    return groups.join(hot, list(keys), "left").select(*named(**columns))

@@ -15,7 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from outlay.distributed.filesystem import SharedPath
+from outlay.distributed.filesystem import SharedPath, escape_glob
 from outlay.functions.formulas import named
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -63,7 +63,7 @@ def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _stage_at(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def stage_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:

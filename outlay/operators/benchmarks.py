@@ -62,8 +62,12 @@ def peer_groups(
     largest_item: int | None = None,
     figures: Sequence[str] | None = None,
 ) -> Lookup:
-    """Everything that later steps need to know about each peer group, or only some `figures`."""
-    prices = group_quantiles(
+    """Everything that later steps need to know about each peer group, or only some `figures`.
+
+    One shuffle of the lines yields all figures, and Spark drops those that are not asked for. The
+    set of units is bounded by the company's organisation, and an item's groups by the tiers.
+    """
+    groups = group_quantiles(
         tiered,
         PEER_GROUP,
         quantiles={
@@ -71,47 +75,32 @@ def peer_groups(
             "competitive_price": Quantile("unit_price", rules.competitive_quantile),
             "on_contract_ref_price": Quantile(f"IF({IS_ON_CONTRACT}, unit_price, NULL)", 0.5),
         },
-        aggregates={"n_txns": "count(*)"},
+        aggregates={
+            "n_txns": "count(*)",
+            "weighted_avg_price": weighted_mean("unit_price", "quantity"),
+            "min_price": "min(unit_price)",
+            "max_price": "max(unit_price)",
+            "price_cv": PRICE_VARIATION,
+            "group_spend": SPEND,
+            "first_row_no": "min(row_no)",
+            "first_category": "min_by(category, row_no)",
+            "units": "collect_set(business_unit)",
+        },
+        distinct_counts={"n_suppliers": "supplier_id"},
         largest_group=largest_item,
     )
-    itemised = tiered.where("item IS NOT NULL")
-    trade = itemised.groupBy(*PEER_GROUP).agg(
-        *named(
-            weighted_avg_price=weighted_mean("unit_price", "quantity"),
-            min_price="min(unit_price)",
-            max_price="max(unit_price)",
-            price_cv=PRICE_VARIATION,
-            n_suppliers="count(DISTINCT supplier_id)",
-            group_spend=SPEND,
-        )
-    )
-    enough = f"n_txns >= {rules.min_lines} AND n_suppliers >= {rules.min_suppliers}"
-    # Spark leaves out a left join to an aggregate, and the scan behind it, if no figure needs it.
-    groups = (
-        prices.join(trade, list(PEER_GROUP), "left")
-        .join(_item_bookings(itemised), "item", "left")
-        .select("*", *named(benchmarkable=enough))
+    across_tiers = "OVER (PARTITION BY item)"
+    derived = named(
+        benchmarkable=f"n_txns >= {rules.min_lines} AND n_suppliers >= {rules.min_suppliers}",
+        item_category=f"min_by(first_category, first_row_no) {across_tiers}",
+        item_business_units=f"size(array_distinct(flatten(collect_list(units) {across_tiers})))",
     )
+    groups = groups.select("*", *derived).drop("first_row_no", "first_category", "units")
     if figures is not None:
         groups = groups.select(*PEER_GROUP, "n_txns", *figures)
     return Lookup.build(groups, PEER_GROUP, "n_txns")
 
 
-def _item_bookings(itemised: DataFrame) -> DataFrame:
-    """Per item, across tiers: the category on its first line and how many units buy it."""
-    return (
-        itemised.groupBy("item", "business_unit", "category")
-        .agg(*named(first_row_no="min(row_no)"))
-        .groupBy("item")
-        .agg(
-            *named(
-                item_category="min_by(category, first_row_no)",
-                item_business_units="count(DISTINCT business_unit)",
-            )
-        )
-    )
-
-
 def priced_lines(tiered: DataFrame, groups: Lookup) -> DataFrame:
     """The lines that have an item, beside the prices and counts of their peer group.
 

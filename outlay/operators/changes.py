@@ -59,7 +59,8 @@ class Restatement:
         )
         in_force = self._latest.where("NOT cancelled")
         changed = with_summary(in_force.join(self._contested.table, *LINE_ID, "left"), numbering)
-        position = named(row_no="coalesce(first_row_no, next_row_no + change_no - first_change_no)")
+        appended = "next_row_no + (change_no - first_change_no)"
+        position = named(row_no=f"coalesce(first_row_no, {appended})")
         return unchanged.select("row_no", *LEDGER_COLUMNS).unionByName(
             changed.select(*position, *LEDGER_COLUMNS)
         )

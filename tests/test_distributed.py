@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from outlay.distributed.components import connected_components
 from outlay.distributed.concurrency import concurrently, once
+from outlay.distributed.limits import GROUP_ROWS
 from outlay.distributed.lookup import Lookup
-from outlay.distributed.quantiles import Quantile, group_quantiles, median_and_mad
+from outlay.distributed.quantiles import Quantile, group_quantiles, group_size_bound, median_and_mad
 from outlay.distributed.ranking import first_per_key, top, with_rank
 from outlay.distributed.staging import checkpoint_root, stage, staged_briefly
 from tests.support import AS_IF_HUGE, assert_same_rows, configured
@@ -64,6 +65,26 @@ def test_group_quantiles_are_exact(samples, sample_rows):
         assert found == exact, key
 
 
+@pytest.mark.usefixtures("any_size")
+def test_distinct_counts_are_exact(samples, sample_rows):
+    middle = {"middle": Quantile("x", 0.5)}
+    result = group_quantiles(sample_rows, ["key"], middle, distinct_counts={"values": "x"})
+    expected = {key: len(set(values) - {None}) for key, values in samples.items()}
+    assert dict(result.select("key", "values").collect()) == expected
+
+
+@pytest.mark.parametrize("limit", [1, 1000, 50_000])
+def test_no_group_exceeds_the_size_bound(spark, limit):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+    with configured(spark, {GROUP_ROWS: str(limit)}):
+        assert 10_000 <= group_size_bound(rows, ["key"]) <= 30_000
+
+
+def test_the_size_bound_shows_that_even_groups_are_not_hot(spark):
+    with configured(spark, {GROUP_ROWS: "1000"}):
+        assert group_size_bound(spark.range(30_000), ["id"]) < 100
+
+
 @pytest.mark.usefixtures("any_size")
 def test_median_and_mad_are_exact(samples, sample_rows):
     result = median_and_mad(sample_rows, ["key"], "x").collect()

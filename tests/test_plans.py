@@ -5,6 +5,7 @@ import re
 import pytest
 
 from outlay.distributed import staging
+from outlay.operators.benchmarks import CONTRACT_FIGURES, LEVER_FIGURES
 from outlay.operators.scenarios import Scenario
 from outlay.queries.common import analyse
 from outlay.queries.spend import spend_by_item
@@ -41,11 +42,13 @@ def test_any_number_of_scenarios_share_one_scan(analysis, plan_of):
     assert len(ledger_scans(plan_of(analysis.what_if(asked)))) == 1
 
 
-def test_unneeded_peer_figures_cost_no_scan(analysis, plan_of, monkeypatch):
+@pytest.mark.parametrize("figures", [CONTRACT_FIGURES, (*LEVER_FIGURES, "item_category")])
+def test_any_peer_figures_cost_one_scan(analysis, plan_of, monkeypatch, figures):
     plans, stage = [], staging.stage
     monkeypatch.setattr(staging, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
-    assert not analysis.needing_only("on_contract_ref_price").peer_groups.is_empty
+    assert not analysis.needing_only(*figures).peer_groups.is_empty
     assert [len(ledger_scans(plan)) for plan in plans] == [1]
+    assert ("supplier_id" in ledger_scans(plans[0])[0]) == ("n_suppliers" in figures)
 
 
 def test_a_large_lookup_broadcasts_only_its_bounded_list_of_hot_keys(spark, analysis, plan_of):
