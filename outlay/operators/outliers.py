@@ -16,6 +16,7 @@ from outlay.settings import QualityRules
 MAD_TO_Z = 0.6745
 
 _ROW = ("row_no", "po_line_id", "item", "unit_price")
+_NORMS = {"median": "item_median", "mad": "item_mad"}
 
 
 def robust_z(price: str = "unit_price") -> str:
@@ -31,6 +32,12 @@ def is_outlier(rules: QualityRules, price: str = "unit_price") -> str:
     )
 
 
+def item_norms(ledger: DataFrame) -> Lookup:
+    """Exact median price and median absolute deviation of every item, to judge other rows by."""
+    norms = median_and_mad(ledger, ["item"], "unit_price").withColumnsRenamed(_NORMS)
+    return Lookup.build(norms, ["item"])
+
+
 def suspect_items(ledger: DataFrame, rules: QualityRules, largest_item: int) -> Lookup:
     """Exact median price and median absolute deviation of each item that has an outlier.
 
@@ -40,7 +47,7 @@ def suspect_items(ledger: DataFrame, rules: QualityRules, largest_item: int) ->
     ends = {"dearest": "max(unit_price)", "cheapest": "min(IF(unit_price > 0, unit_price, NULL))"}
     norms = median_and_mad(
         ledger, ["item"], "unit_price", {"item_rows": "count(*)", **ends}, largest_item
-    ).withColumnsRenamed({"median": "item_median", "mad": "item_mad"})
+    ).withColumnsRenamed(_NORMS)
     suspects = norms.where(" OR ".join(is_outlier(rules, end) for end in ends)).drop(*ends)
     return Lookup.build(suspects, ["item"], largest="coalesce(max(item_rows), 0)")
 

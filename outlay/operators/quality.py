@@ -112,7 +112,7 @@ class Screening:
     @once
     def clean(self) -> DataFrame:
         """The rows without errors, with labels repaired and delivery and period columns added."""
-        return _finish(self.ledger.join(self._removed.join_side, "row_no", "left_anti"))
+        return as_clean_lines(self.ledger.join(self._removed.join_side, "row_no", "left_anti"))
 
     @once
     def flags(self) -> DataFrame:
@@ -159,7 +159,8 @@ def repeated_line_ids(ledger: DataFrame) -> Lookup:
     return Lookup.build(ids.where("copies > 1"), ["po_line_id"], "copies")
 
 
-def _finish(survivors: DataFrame) -> DataFrame:
+def as_clean_lines(survivors: DataFrame) -> DataFrame:
+    """Typed rows that passed the checks, with repaired labels and the derived columns."""
     columns = {name: name for name in ("row_no", *LEDGER_COLUMNS)} | {
         "line_spend": LINE_SPEND,
         "contract_status": f"IF({IS_ON_CONTRACT}, '{ON_CONTRACT}', '{OFF_CONTRACT}')",

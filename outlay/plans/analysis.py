@@ -116,6 +116,11 @@ class Analysis:
             self.tiered_lines, self.settings.benchmark, self.largest_item, self.peer_figures
         )
 
+    @once
+    def peer_prices(self) -> Lookup:
+        """`peer_groups` for lines from outside the ledger, among which other items may be hot."""
+        return replace(self.peer_groups, frequency=None)
+
     @once
     def priced_lines(self) -> DataFrame:
         return benchmarks.priced_lines(self.tiered_lines, self.peer_groups)

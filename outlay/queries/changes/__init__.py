@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.distributed.concurrency import concurrently
 from outlay.distributed.staging import stage
-from outlay.operators import changes
+from outlay.operators import benchmarks, changes, realization
 from outlay.plans.analysis import Analysis
 from outlay.plans.maintenance import StoredBenchmarks, StoredLedger
 from outlay.sources.inputs import InputFolder
@@ -47,3 +47,17 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: recommended(stage(changes.Restatement(raw, feed).ledger)),
     )
     return changes.moved_suppliers(old, new)
+
+
+def realized_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's savings gaps the feed's new purchases have closed."""
+    inputs = InputFolder(spark, data_dir)
+    raw, feed = inputs.table("po_lines"), inputs.table("po_line_changes")
+    analysis = Analysis.of_raw(raw, inputs=inputs)
+    baseline, purchases = concurrently(
+        spark,
+        lambda: analysis.priced_lines,
+        lambda: realization.new_purchases(raw, feed, analysis.settings.quality),
+    )
+    since = benchmarks.priced_lines(analysis.with_region_tier(purchases), analysis.peer_prices)
+    return realization.realized_savings(baseline, since, analysis.settings)

@@ -6,7 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.operators import negotiation, recommendations
+from outlay.operators import negotiation, recommendations, replacement
 from outlay.queries.common import analyse
 
 
@@ -53,3 +53,9 @@ def top_negotiation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten suppliers to negotiate with first, with the facts a buyer needs."""
     analysis = analyse(spark, data_dir)
     return negotiation.top_targets(analysis.priority_scores, analysis.settings.negotiation)
+
+
+def replacement_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who could take over each item of the suppliers to be replaced, and what it would cost."""
+    analysis = analyse(spark, data_dir)
+    return replacement.replacement_options(analysis.tiered_lines, analysis.recommended)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.operators import spend, suppliers
+from outlay.operators import bridge, spend, suppliers
 from outlay.queries.common import analyse
 
 
@@ -36,3 +36,8 @@ def spend_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_concentration_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated spend is across suppliers and categories, in one row."""
     return spend.concentration_kpis(analyse(spark, data_dir).pareto)
+
+
+def spend_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in spend from year to year, split into price, volume and items."""
+    return bridge.spend_bridge(analyse(spark, data_dir).lines)
