@@ -9,8 +9,12 @@ def parse_day(text: str) -> str:
 
 
 def month_label(day: str) -> str:
-    """The month of `day`, like 2024-05; also for the months after a placeholder of 9999-12-31."""
-    return f"substring_index(replace(string({day}), '+'), '-', 2)"
+    """The month of `day`, like 2024-05; also for the months after a placeholder of 9999-12-31.
+
+    Building it from numbers is cheaper than running a date formatter on every line.
+    """
+    year = f"IF(year({day}) < 1000, lpad(year({day}), 4, '0'), string(year({day})))"
+    return f"concat({year}, IF(month({day}) < 10, '-0', '-'), month({day}))"
 
 
 def quarter_label(day: str) -> str:
