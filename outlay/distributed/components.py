@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from outlay.distributed.lookup import Lookup
-from outlay.distributed.staging import stage_measured
+from outlay.distributed.staging import release, stage_measured
 from outlay.functions.formulas import named
 
 # Keeping an order for a few steps lets a hub's whole neighbourhood collapse into its first node.
@@ -29,16 +29,20 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     edges, remaining = _distinct_links(edges, within)
     while remaining:
         steps.append(_contraction(edges, within, seed=len(steps) // STEPS_PER_ORDER))
+        uncontracted = edges
         edges, remaining = _distinct_links(_relabel(edges, steps[-1]), within)
+        release(uncontracted)
 
     # Trace the labels back from the last and smallest graph to the first.
     labels = steps.pop() if steps else _contraction(edges, within, seed=0)
+    release(edges)
     for step in reversed(steps):
         moved = step.table.select(*within, *named(origin="node", node="component"))
         traced = labels.attach(moved, "left", columns=["component"], spread_by="origin").select(
             *within, *named(node="origin", component="coalesce(component, node)")
         )
-        labels = Lookup.build(traced, keys)
+        coarser, labels = labels, Lookup.build(traced, keys)
+        release(coarser.table, step.table)
     return labels.table.select(*keys, "component")
 
 

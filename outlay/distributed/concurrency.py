@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cached_property
 from typing import Any
 
@@ -13,9 +14,12 @@ from pyspark.sql import SparkSession
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
-    """Results of `tasks`, run in threads that keep the caller's job group, tags and pool."""
+    """Results of `tasks`, run in threads that keep the caller's job group and scratch scope."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
     return [future.result() for future in futures]
 
 

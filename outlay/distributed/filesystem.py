@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,22 +48,14 @@ class SharedPath:
 
     def create_folder_until_exit(self) -> None:
         """Make a new folder that is removed when the application ends."""
-        self._create_folder()
-        self._files.deleteOnExit(self._path)
-
-    @contextmanager
-    def temporary_folder(self) -> Iterator[None]:
-        """Make a new folder that is removed when the block ends."""
-        self._create_folder()
-        try:
-            yield
-        finally:
-            self._files.delete(self._path, True)
-
-    def _create_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self._location)
         self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove a scratch folder that this application has written."""
+        self._files.delete(self._path, True)
 
 
 def escape_glob(location: str) -> str:

@@ -8,15 +8,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from outlay.distributed.limits import max_broadcast_bytes, max_group_rows
 from outlay.distributed.staging import stage_measured
 from outlay.functions.formulas import named
 
-# The heaviest keys get salts, at two numbers each. Any other key holds less than one part in this
-# many of the rows, and is joined unsalted.
-MAX_SALTED_KEYS = 100_000
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -40,13 +37,13 @@ class Lookup:
         `frequency` is a formula over `table` for the number of rows that will meet each key. Give
         it only if no hot key can be missing from `table`; without it, a shuffled join counts first.
         """
-        texts = [name for name, kind in table.dtypes if kind == "string"]
-        row_bytes = " + ".join(
-            [f"{16 + 8 * len(table.columns)}L"]
-            + [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
-        )
+        sizes = [_bytes(f"`{field.name}`", field.dataType) for field in table.schema]
         staged, measured = stage_measured(
-            table, rows="count(*)", bytes=f"coalesce(sum({row_bytes}), 0)", **measures
+            table,
+            rows="count(*)",
+            bytes=f"coalesce(sum(16L + {' + '.join(sizes)}), 0)",
+            hottest=f"coalesce(max({frequency or 0}), 0)",
+            **measures,
         )
         return cls(staged, keys, frequency, measured)
 
@@ -71,7 +68,7 @@ class Lookup:
         columns: Sequence[str] | None = None,
         spread_by: str = "row_no",
     ) -> DataFrame:
-        """Join `facts` to their key's `columns` (default: all) with an inner or a left join.
+        """Join `facts` to their key's `columns` (default: all): inner, left, semi or anti.
 
         `spread_by` is a formula that varies among the rows of one key. Salts derive from it, not
         from chance, so a task that runs again sends its rows to the same places.
@@ -80,15 +77,16 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(table), list(self.keys), how)
 
-        hot = F.broadcast(self._salts(facts))
+        hot = self._stated_hot_keys() if self.frequency else self._counted_hot_keys(facts)
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
-            marked = side.join(hot, F.expr(f"{self._key_hash} = _key_hash"), "left")
+            same_key = F.expr(f"{self._key_hash} = _key_hash")
+            marked = side.join(hot.join_side, same_key, "left") if hot else side
             return marked.select(*side.columns, *named(_salt=salt))
 
         # Rows without a key match nothing, so they may go to any task.
         keyless = " OR ".join(f"{key} IS NULL" for key in self.keys)
-        draw, salts = f"xxhash64({spread_by})", "coalesce(_salts, 1)"
+        draw, salts = f"xxhash64({spread_by})", "coalesce(_salts, 1)" if hot else "1"
         dealt = salted(facts, f"IF({keyless}, {draw}, pmod({draw}, {salts}))")
         copies = salted(table, f"explode(sequence(0L, {salts} - 1))")
         return dealt.join(copies, [*self.keys, "_salt"], how).drop("_salt")
@@ -97,17 +95,39 @@ class Lookup:
     def _key_hash(self) -> str:
         return f"xxhash64({', '.join(self.keys)})"
 
-    def _salts(self, facts: DataFrame) -> DataFrame:
-        """Number of salts per hot key, by its hash; a collision merely salts one key more."""
-        limit = max_group_rows(facts.sparkSession)
-        if self.frequency:
-            sizes = self.table.select(*named(_key_hash=self._key_hash, count=self.frequency))
-        else:
-            sizes = facts.groupBy(*named(_key_hash=self._key_hash)).count()
-        return (
-            sizes.where(f"count > {limit}")
-            .groupBy("_key_hash")
-            .agg(*named(_salts=f"ceil(max(count) / {limit})"))
-            .orderBy(F.desc("_salts"), "_key_hash")
-            .limit(MAX_SALTED_KEYS)
-        )
+    def _stated_hot_keys(self) -> Lookup | None:
+        if self.measured["hottest"] <= max_group_rows(self.table.sparkSession):
+            return None
+        return _hot_keys(self.table.select(*named(_key_hash=self._key_hash, count=self.frequency)))
+
+    def _counted_hot_keys(self, facts: DataFrame) -> Lookup | None:
+        return _hot_keys(facts.groupBy(*named(_key_hash=self._key_hash)).count())
+
+
+def _hot_keys(sizes: DataFrame) -> Lookup | None:
+    """Number of salts per hot key, by its hash; a collision merely salts one key more."""
+    limit = max_group_rows(sizes.sparkSession)
+    salts = (
+        sizes.where(f"count > {limit}")
+        .groupBy("_key_hash")
+        .agg(*named(_salts=f"ceil(max(count) / {limit})"))
+    )
+    hot = Lookup.build(salts, ["_key_hash"])
+    return None if hot.is_empty else hot
+
+
+def _bytes(value: str, kind: T.DataType, depth: int = 0) -> str:
+    """A formula for the room that `value` takes in a row in memory."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.StructType):
+        fields = [_bytes(f"{value}.`{field.name}`", field.dataType, depth) for field in kind]
+        return " + ".join(["16", *fields])
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes(f"map_entries({value})", T.ArrayType(entry), depth)
+    if isinstance(kind, T.ArrayType):
+        so_far, element = f"_bytes{depth}", f"_element{depth}"
+        step = f"({so_far}, {element}) -> {so_far} + {_bytes(element, kind.elementType, depth + 1)}"
+        return f"coalesce(aggregate({value}, 24L, {step}), 8)"
+    return "8"

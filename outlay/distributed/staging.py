@@ -8,10 +8,14 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -19,9 +23,13 @@ from outlay.distributed.filesystem import SharedPath, escape_glob
 from outlay.functions.formulas import named
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Observed figures arrive through a listener queue that drops events when it is full.
+OBSERVATION_SECONDS = 10.0
 
 _lock = threading.Lock()
 _work_folders: dict[tuple[str, str], str] = {}
+_locations: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("scope", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,24 +58,79 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return them as a stored table."""
-    return _stage_at(scratch_path(rows.sparkSession, "stage"), rows)
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(escape_glob(path))
+    _locations[staged] = SharedPath(spark, path)
+    _enlist(staged)
+    return staged
+
+
+def stage_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage `rows` and take the aggregates in `measures` in the same pass.
+
+    Should their report get lost, they are taken from the staged table instead.
+    """
+    observation = Observation()
+    staged = stage(rows.observe(observation, *named(**measures)))
+    if _arrives(observation):
+        return staged, observation.get
+    return staged, staged.agg(*named(**measures)).first().asDict()
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of staged `tables`. Any other DataFrame is left as it is."""
+    for table in tables:
+        if location := _locations.pop(table, None):
+            location.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """A block whose staged tables are released when it ends."""
+    tables: list[DataFrame] = []
+    token = _scope.set(tables)
+    try:
+        yield tables
+    finally:
+        _scope.reset(token)
+        release(*tables)
 
 
 @contextmanager
 def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Stage `rows` for the length of a block, so that a long-running stream piles up nothing."""
-    path = scratch_path(rows.sparkSession, "stage")
-    with SharedPath(rows.sparkSession, path).temporary_folder():
-        yield _stage_at(f"{path}/rows", rows)
+    with scratch_scope():
+        yield stage(rows)
 
 
-def _stage_at(path: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+def self_contained[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make `job` stage its result and release every other table that it has staged."""
 
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with scratch_scope() as tables:
+            result = job(*args, **kwargs)
+            if result not in tables:
+                result = stage(result)
+            tables.remove(result)
+        _enlist(result)
+        return result
 
-def stage_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Stage `rows` and take the aggregates in `measures` in the same pass."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, *named(**measures)))
-    return staged, observation.get
+    return run
+
+
+def _enlist(table: DataFrame) -> None:
+    if (tables := _scope.get()) is not None:
+        tables.append(table)
+
+
+def _arrives(observation: Observation) -> bool:
+    report = observation._jo.future()
+    deadline = time.monotonic() + OBSERVATION_SECONDS
+    while time.monotonic() < deadline:
+        if report.isCompleted():
+            return True
+        time.sleep(0.002)
+    return False
