@@ -86,7 +86,7 @@ def _tokens(text: str) -> str:
 
 
 def _canonical(texts: DataFrame) -> DataFrame:
-    """`texts` with `text` replaced by its lowered `values`, their `kinds` and the `template`."""
+    """`texts` with `text` replaced by lowered `values`, their `hashes`, `kinds` and `template`."""
     units = [*UNIT_SIGNS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]
     kind = first_match(
         [
@@ -96,23 +96,41 @@ def _canonical(texts: DataFrame) -> DataFrame:
         ],
         str(WORD),
     )
-    symbol = f"IF(kind = {WORD}, xxhash64(value), kind)"
+    symbol = f"IF(kind = {WORD}, hash, kind)"
     return (
         texts.select("*", *named(tokens=_tokens("text")))
         .select("*", *named(values="transform(tokens, token -> lower(token))"))
-        .select("*", *named(kinds=f"zip_with(tokens, values, (token, value) -> {kind})"))
-        .select("*", *named(template=f"zip_with(values, kinds, (value, kind) -> {symbol})"))
+        .select(
+            "*",
+            *named(
+                hashes="transform(values, value -> xxhash64(value))",
+                kinds=f"zip_with(tokens, values, (token, value) -> {kind})",
+            ),
+        )
+        .select("*", *named(template=f"zip_with(hashes, kinds, (hash, kind) -> {symbol})"))
         .drop("text", "tokens")
     )
 
 
-def _windows(width: str, matching: Matching) -> str:
-    """The hash of the window of `width` tokens at each position."""
-    slots = f"size(array_remove(slice(kinds, at, {width}), {WORD}))"
-    by_template, by_value = (f"xxhash64(slice({of}, at, {width}))" for of in ("template", "values"))
-    window = f"IF({width} - {slots} >= {matching.min_words}, {by_template}, {by_value})"
-    starts = f"IF(size(template) < {width}, array(), sequence(1, size(template) - {width} + 1))"
-    return f"transform({starts}, at -> {window})"
+def _windows(texts: DataFrame, owner: str, widths: Iterable[str], matching: Matching) -> DataFrame:
+    """Per `owner` and `place`, the hash of each `window` as written and, with slots, as a template.
+
+    What looks like a name depends on case. The first hash finds a copy whatever its case.
+    """
+    series = []
+    for width in widths:
+        starts = f"IF(size(template) < {width}, array(), sequence(1, size(template) - {width} + 1))"
+        slots = f"size(array_remove(slice(kinds, at, {width}), {WORD}))"
+        is_template = f"{slots} BETWEEN 1 AND {width} - {matching.min_words}"
+        written, canonical = (f"xxhash64(slice({of}, at, {width}))" for of in ("hashes", "template"))
+        series.append(f"transform({starts}, at -> {written})")
+        series.append(f"transform({starts}, at -> IF({is_template}, {canonical}, NULL))")
+    return (
+        _canonical(texts)
+        .selectExpr(owner, f"explode(array({', '.join(series)})) AS windows")
+        .selectExpr(owner, "posexplode(windows) AS (place, window)")
+        .where("window IS NOT NULL")
+    )
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> Lookup:
@@ -136,26 +154,15 @@ def _items(benchmark: DataFrame, matching: Matching) -> Lookup:
 def _item_windows(items: DataFrame, matching: Matching) -> Lookup:
     """The windows of each item as written, and as it looks where case does not mark names."""
     forms = items.selectExpr("item_no", "width", "explode(array(wording, lower(wording))) AS text")
-    windows = _canonical(forms).selectExpr(
-        "item_no", f"posexplode({_windows('width', matching)}) AS (item_place, window)"
-    )
-    return Lookup.build(windows.distinct(), ["window"])
-
-
-def _document_windows(documents: DataFrame, widths: Iterable[int], matching: Matching) -> DataFrame:
-    each_width = ", ".join(_windows(str(width), matching) for width in widths)
-    return (
-        _canonical(documents)
-        .selectExpr("row_key", f"explode(array({each_width})) AS windows")
-        .selectExpr("row_key", "posexplode(windows) AS (place, window)")
-    )
+    windows = _windows(forms, "item_no", ["width"], matching).distinct()
+    return Lookup.build(windows.withColumnRenamed("place", "item_place"), ["window"])
 
 
 def _passages(documents: DataFrame, items: Lookup, matching: Matching) -> DataFrame:
     """Per `row_key`, the long enough `passages`, each with the item's token at each place."""
-    widths = sorted(items.measured["widths"]) or [matching.window]
+    widths = map(str, sorted(items.measured["widths"]) or [matching.window])
     hits = _item_windows(items.table, matching).attach(
-        _document_windows(documents, widths, matching), spread_by="row_key, place"
+        _windows(documents, "row_key", widths, matching), spread_by="row_key, place"
     )
     aligned = hits.groupBy("row_key", "item_no", *named(shift="place - item_place")).agg(
         *named(starts="sort_array(collect_set(item_place))")
