@@ -75,7 +75,7 @@ def fit(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosting()) -
 
 
 def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Upper edges of bins of about equal count, each midway between two values; the last is open."""
+    """Upper edges of about equally full bins, each midway between two values; the last is open."""
     distinct = np.append(np.unique(values).astype(float), np.inf)
     quantiles = np.quantile(values, np.arange(1, bins + 1) / bins, method="lower")
     below = np.searchsorted(distinct, quantiles)

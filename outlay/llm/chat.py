@@ -71,8 +71,8 @@ def prefix_examples(
     long = Lookup.build(sizes.where(f"chars > {part_chars}"), ["conversation"], "turns")
     parts = _whole(long.attach(turns, "anti", spread_by=BY_TASK), keep_unanswered)
     if not long.is_empty:
-        pieces = _in_parts(long.attach(turns, "semi", spread_by=BY_TASK), keep_unanswered, part_chars)
-        parts = parts.unionByName(pieces)
+        long_turns = long.attach(turns, "semi", spread_by=BY_TASK)
+        parts = parts.unionByName(_in_parts(long_turns, keep_unanswered, part_chars))
     return _expanded(parts)
 
 
@@ -159,7 +159,8 @@ def _in_parts(turns: DataFrame, keep_unanswered: bool, part_chars: int) -> DataF
         f"{keep_unanswered} AND bool_or(running_total = grand_total)",
     )
     counted = with_rank(stage(parts), ["offset"], ["conversation"], "size(targets)").select(
-        *parts.columns, *named(first_example="running_total - size(targets)", n_examples="grand_total")
+        *parts.columns,
+        *named(first_example="running_total - size(targets)", n_examples="grand_total"),
     )
     return counted.repartition("conversation", "offset")
 
@@ -167,15 +168,13 @@ def _in_parts(turns: DataFrame, keep_unanswered: bool, part_chars: int) -> DataF
 def _expanded(parts: DataFrame) -> DataFrame:
     """A part is cut short for the examples that end in it, and is context for all later ones."""
     shown = "slice(turns, 1, coalesce(target + 1, size(turns)))"
+    text = f"array_join(transform({shown}, t -> {_rendered('t.role', 't.text')}), '')"
     reply = f"IF(turns[target].role = 'assistant', length({_escaped('turns[target].text')}), 0)"
     return (
         parts.where("first_example < n_examples")
         .selectExpr("*", "explode(sequence(first_example, n_examples - 1)) AS example")
         .select("*", *named(target="get(targets, int(example - first_example))"))
-        .select(
-            "*",
-            *named(text=f"array_join(transform({shown}, t -> {_rendered('t.role', 't.text')}), '')"),
-        )
+        .select("*", *named(text=text))
         .select("*", *named(loss_end=f"IF(target IS NULL, NULL, length(text) - {len(CLOSE)})"))
         .select(
             *named(conv_id="conversation.id"),

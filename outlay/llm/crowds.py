@@ -194,7 +194,8 @@ def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
         shingles = side.flatten().to_numpy()
         rows = np.repeat(np.arange(len(side)), side.value_lengths().to_numpy())
         counts = np.isin(shingles, shared)
-        cells.append((rows[counts], *np.divmod(shared.searchsorted(shingles[counts]), COLUMNS_AT_ONCE)))
+        columns = shared.searchsorted(shingles[counts])
+        cells.append((rows[counts], *np.divmod(columns, COLUMNS_AT_ONCE)))
 
     overlaps = np.zeros((len(left), len(right)), np.int64)
     for strip in range(-(-len(shared) // COLUMNS_AT_ONCE)):

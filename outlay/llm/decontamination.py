@@ -122,8 +122,8 @@ def _windows(texts: DataFrame, owner: str, widths: Iterable[str], matching: Matc
         starts = f"IF(size(template) < {width}, array(), sequence(1, size(template) - {width} + 1))"
         slots = f"size(array_remove(slice(kinds, at, {width}), {WORD}))"
         is_template = f"{slots} BETWEEN 1 AND {width} - {matching.min_words}"
-        written, canonical = (f"xxhash64(slice({of}, at, {width}))" for of in ("hashes", "template"))
-        series.append(f"transform({starts}, at -> {written})")
+        canonical = f"xxhash64(slice(template, at, {width}))"
+        series.append(f"transform({starts}, at -> xxhash64(slice(hashes, at, {width})))")
         series.append(f"transform({starts}, at -> IF({is_template}, {canonical}, NULL))")
     return (
         _canonical(texts)
@@ -185,7 +185,8 @@ def _judged(suspects: DataFrame) -> DataFrame:
     filled = f"struct(p.item_id, p.needed, transform(p.cells, c -> {cell}) AS cells)"
 
     def variety(kinds: tuple[int, ...], value: str) -> str:
-        return f"size(array_distinct(transform(filter(p.cells, c -> c.kind IN {kinds}), c -> {value})))"
+        slots = f"filter(p.cells, c -> c.kind IN {kinds})"
+        return f"size(array_distinct(transform({slots}, c -> {value})))"
 
     def decides(kinds: tuple[int, ...], side: str) -> str:
         """Whether, in slots of these `kinds`, each value of `side` faces only one other value."""

@@ -52,7 +52,8 @@ class Forest:
 
     def max_distance(self, similarity: Similarity) -> int:
         """Most sketch bits in which linked documents can be expected ever to differ."""
-        bits, differs = min(SKETCH_BITS, self.trees * self.min_depth), (100 - similarity.percent) / 200
+        bits = min(SKETCH_BITS, self.trees * self.min_depth)
+        differs = (100 - similarity.percent) / 200
         spread = math.sqrt(bits * differs * (1 - differs))
         return math.ceil(bits * differs + SKETCH_DEVIATIONS * spread)
 

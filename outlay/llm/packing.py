@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -134,7 +135,7 @@ def fullest_combination(available: Mapping[int, int], room: int) -> list[int]:
 
 
 def _runs(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
-    """Rows of `_RUN_COLUMNS`: consecutive pieces of a length fill one offset of consecutive bins."""
+    """Rows of `_RUN_COLUMNS`: the next pieces of a length fill one offset of consecutive bins."""
     dealt: Counter[int] = Counter()
     sequence = 0
     for pattern, bins in minimum_slack_patterns(histogram, capacity):
@@ -155,12 +156,11 @@ def _pieces(
         encode = encoder(shared.value)
 
         def cut(text: bytes) -> Iterator[tuple]:
-            ids = np.append(encode(text.decode(errors="replace")), end_id).astype("<u4")
-            start = 0
-            for piece, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
+            ids = np.append(encode(text.decode(errors="replace")), end_id).astype("<i4")
+            ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
+            for piece, (start, end) in enumerate(pairwise([0, *ends])):
                 part = ids[start:end]
-                yield piece, start, len(part), zlib.crc32(part), part.view("<i4") if with_ids else None
-                start = end
+                yield piece, start, len(part), zlib.crc32(part), part if with_ids else None
 
         return cut
 

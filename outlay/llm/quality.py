@@ -121,7 +121,8 @@ def fit_classifier(
     examples, measured = stage_measured(examples.distinct(), rows="count(*)")
     # The filter spares tasks from offering rows that have no chance to be among the first.
     share = 2 * max_training_rows / max(measured["rows"], 1)
-    sample = examples.where(examples.draw < share).orderBy("draw").limit(max_training_rows).toArrow()
+    likely = examples.where(examples.draw < share)
+    sample = likely.orderBy("draw").limit(max_training_rows).toArrow()
     rows = _matrix(sample["statistics"].combine_chunks())
     return fit(rows, sample["label"].to_numpy(), boosting)
 

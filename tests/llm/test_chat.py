@@ -30,7 +30,8 @@ def odd_turns():
         )
         for _ in range(200)
     ]
-    return [*rows, *rows[:10], (20, 0, "user", "unanswered"), (21, 0, "assistant", "long " * 50_000)]
+    single_turns = [(20, 0, "user", "unanswered"), (21, 0, "assistant", "long " * 50_000)]
+    return rows + rows[:10] + single_turns
 
 
 def in_order(rows):
@@ -41,7 +42,7 @@ def in_order(rows):
 
 
 def test_each_reply_gets_an_example_of_its_own(spark):
-    said = [("user", "a<b"), ("assistant", "R&D"), ("user", "c"), ("assistant", "ok"), ("user", "d")]
+    said = zip(["user", "assistant"] * 3, ["a<b", "R&D", "c", "ok", "d"])
     examples = prefix_examples(conversations(spark, [(5, n, *turn) for n, turn in enumerate(said)]))
     first = "<turn>user<text>a&lt;b</turn>\n<turn>assistant<text>R&amp;D</turn>\n"
     second = f"{first}<turn>user<text>c</turn>\n<turn>assistant<text>ok</turn>\n"

@@ -71,7 +71,8 @@ def test_plain_passages_equal_brute_force(spark):
     for _ in range(200):
         start = chance.randint(0, 20)
         passage = chance.choice(items)[start : start + chance.randint(8, 18)]
-        texts.append(words(chance, chance.randint(0, 9)) + passage + words(chance, chance.randint(0, 9)))
+        before, after = (words(chance, chance.randint(0, 9)) for _ in range(2))
+        texts.append(before + passage + after)
 
     def runs(tokens):
         return set(zip(*(tokens[skip:] for skip in range(13))))
@@ -81,7 +82,8 @@ def test_plain_passages_equal_brute_force(spark):
         for doc_id, text in enumerate(texts)
     ]
     found = leaks(spark, enumerate(map(" ".join, texts)), enumerate(map(" ".join, items)))
-    assert_same_rows([(row.doc_id, [leak.item_id for leak in row.leaks]) for row in found], expected)
+    summary = [(row.doc_id, [leak.item_id for leak in row.leaks]) for row in found]
+    assert_same_rows(summary, expected)
 
 
 def test_empty_tables(spark):

@@ -41,8 +41,9 @@ def brute_force(rows):
         groups[re.sub("[ \t-\r]", "", text or "")].append((doc_id, text or ""))
     for content, members in groups.items():
         members.sort(key=lambda member: (-len(member[1]), by_id(member[0])))
+        digest = sha256(content.encode()).hexdigest()
         for place, (doc_id, _) in enumerate(members):
-            yield doc_id, members[0][0], len(members), not place, sha256(content.encode()).hexdigest()
+            yield doc_id, members[0][0], len(members), not place, digest
 
 
 def test_groups_equal_brute_force(spark, any_size):

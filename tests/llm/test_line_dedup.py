@@ -90,7 +90,7 @@ def test_no_documents_give_no_rows(spark):
 
 
 @settings(deadline=None, database=None, max_examples=1500)
-@given(st.text("ab😀", min_size=1, max_size=12), st.text("ab😀", min_size=1, max_size=12), st.integers(0, 5))
+@given(*[st.text("ab😀", min_size=1, max_size=12)] * 2, st.integers(0, 5))
 def test_the_band_and_the_sketch_agree_with_plain_search(left, right, limit):
     assert within_edits(left, right, limit) == close(left, right, limit)
     if close(left, right, limit):

@@ -29,7 +29,7 @@ def test_unlabelled_texts_are_told_apart_from_a_bounded_sample(spark, monkeypatc
     rows = [*enumerate(texts), (5000, texts[800]), *odd_documents()]
 
     fitted_on = []
-    monkeypatch.setattr(quality, "fit", lambda *given: fitted_on.append(len(given[0])) or fit(*given))
+    monkeypatch.setattr(quality, "fit", lambda *on: fitted_on.append(len(on[0])) or fit(*on))
     found = scores(spark, rows, labels, max_training_rows=250)
     assert fitted_on == [250]
     assert len(found) == len(rows) and all(0 < row.score < 1 for row in found)
@@ -66,7 +66,7 @@ def test_flat_trees_learn_an_interaction_and_equal_a_plain_descent():
         return leaves[node - len(features)]
 
     trees = list(zip(model.features, model.thresholds, model.leaves))
-    margins = np.array([model.prior + sum(descend(row, *tree) for tree in trees) for row in rows[:50]])
+    margins = model.prior + np.sum([[descend(row, *one) for one in trees] for row in rows[:50]], 1)
     assert model.probability(rows[:50]) == pytest.approx(1 / (1 + np.exp(-margins)))
 
 

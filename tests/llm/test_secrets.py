@@ -13,8 +13,9 @@ ACCESS = "AKIA" + "MADEUP00" * 2
 HEX = "0123abcd" * 4
 OPAQUE = "Made0up1Made2up3Made4up5"
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 STRONG = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -53,11 +54,13 @@ def brute_force(text, reach):
 
 def test_spans_equal_brute_force(spark):
     chance = random.Random(7)
-    pieces = [ACCESS, ACCESS[:19], HEX, HEX[:23], OPAQUE, "token", "ApiKey", "ſecret", "user", "pwd"]
+    pieces = [ACCESS, ACCESS[:19], HEX, HEX[:23], OPAQUE]
+    pieces += ["token", "ApiKey", "ſecret", "user", "pwd"]
     pieces += ["=", " : ", '="', "abc12", "abc123", "https://db.test/x", "10.0.0.1:80", "😀é"]
     pieces += [" "] * 8 + ["=", "=", "\n", "\n\n", "\n[prod]"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 60))) for _ in range(400)]
-    rows = [*enumerate([*texts, "token=token: abcdefg"]), *[(None, f"😀 {HEX}")] * 2, *odd_documents()]
+    texts.append("token=token: abcdefg")
+    rows = [*enumerate(texts), *[(None, f"😀 {HEX}")] * 2, *odd_documents()]
     found = [
         (row.doc_id, [(span.start, span.end, span.kind, span.linked) for span in row.spans])
         for row in find_secrets(corpus(spark, rows), reach=60).collect()

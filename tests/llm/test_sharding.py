@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import batched, combinations
 
 from outlay.llm.sharding import assign_shards
 from tests.llm.corpora import by_id, corpus, odd_documents, prose, table
@@ -49,7 +49,7 @@ def test_a_group_larger_than_a_shard_is_split(spark):
 
 def test_full_shards_cut_fewer_links_by_exchanging_documents(spark):
     rows = [(number, f"page {number}") for number in range(240)]
-    links = [pair for start in range(0, 240, 6) for pair in combinations(range(start, start + 6), 2)]
+    links = [pair for clique in batched(range(240), 6) for pair in combinations(clique, 2)]
     odd_links = [(0, 0), (0, 1), (None, 3), (4, 777)]
     given = table(spark, links + odd_links, "doc_id bigint, other_id bigint")
     placed = assign_shards(corpus(spark, rows), 4, given, max_rounds=4).collect()

@@ -32,7 +32,7 @@ def brute_force(pages, rules):
 
 def test_hosts_paths_and_odd_urls(spark):
     cases = {
-        "https://A.Example.NET/en/1?x=/de#y": ("a.example.net", "/en/1", "example.net/en/", "allow"),
+        "https://A.Example.NET/en/1?/de#y": ("a.example.net", "/en/1", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net": ("example.net", "", None, "allow"),
@@ -58,7 +58,7 @@ def test_nested_rules_equal_brute_force_across_ranges(spark):
     def path():
         return "/" + "".join(chance.choices("xy/😀", k=chance.randint(0, 4)))
 
-    rules = [(host(), chance.choice(["", path()]), chance.choice(["allow", "block"])) for _ in range(150)]
+    rules = [(host(), chance.choice(["", path()]), verdict) for verdict in ["allow", "block"] * 75]
     rules += [("a", path(), "block") for _ in range(50)] + rules[:10]
     urls = [f"http://{host()}{path()}" for _ in range(1500)] + ["http://b.a/x"] * 800
     pages = list(enumerate(urls))
