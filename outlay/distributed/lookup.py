@@ -14,6 +14,10 @@ from outlay.distributed.limits import max_broadcast_bytes, max_group_rows
 from outlay.distributed.staging import stage_measured
 from outlay.functions.formulas import named
 
+# Salts go to the hash buckets of hot keys. So every hot key is split, however many there are, and
+# the table of salts never has more rows than this.
+SALT_BUCKETS = 2**20
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -27,6 +31,7 @@ class Lookup:
     keys: Sequence[str]
     frequency: str | None
     measured: Mapping[str, Any]
+    may_broadcast: bool = True
 
     @classmethod
     def build(
@@ -53,7 +58,8 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        return self.measured["bytes"] <= max_broadcast_bytes(self.table.sparkSession)
+        fits = self.measured["bytes"] <= max_broadcast_bytes(self.table.sparkSession)
+        return self.may_broadcast and fits
 
     @property
     def join_side(self) -> DataFrame:
@@ -81,7 +87,7 @@ class Lookup:
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
             same_key = F.expr(f"{self._key_hash} = _key_hash")
-            marked = side.join(hot.join_side, same_key, "left") if hot else side
+            marked = side.join(F.broadcast(hot.table), same_key, "left") if hot else side
             return marked.select(*side.columns, *named(_salt=salt))
 
         # Rows without a key match nothing, so they may go to any task.
@@ -93,7 +99,7 @@ class Lookup:
 
     @property
     def _key_hash(self) -> str:
-        return f"xxhash64({', '.join(self.keys)})"
+        return f"pmod(xxhash64({', '.join(self.keys)}), {SALT_BUCKETS})"
 
     def _stated_hot_keys(self) -> Lookup | None:
         if self.measured["hottest"] <= max_group_rows(self.table.sparkSession):
@@ -105,7 +111,7 @@ class Lookup:
 
 
 def _hot_keys(sizes: DataFrame) -> Lookup | None:
-    """Number of salts per hot key, by its hash; a collision merely salts one key more."""
+    """Number of salts per bucket with a hot key; a collision merely salts one key more."""
     limit = max_group_rows(sizes.sparkSession)
     salts = (
         sizes.where(f"count > {limit}")

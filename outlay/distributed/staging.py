@@ -68,15 +68,27 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def stage_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Stage `rows` and take the aggregates in `measures` in the same pass.
-
-    Should their report get lost, they are taken from the staged table instead.
-    """
-    observation = Observation()
-    staged = stage(rows.observe(observation, *named(**measures)))
-    if _arrives(observation):
-        return staged, observation.get
-    return staged, staged.agg(*named(**measures)).first().asDict()
+    """Stage `rows` and take the aggregates in `measures` in the same pass."""
+    meter = Meter(**measures)
+    staged = stage(meter.attach(rows))
+    return staged, meter.read(otherwise_from=staged)
+
+
+class Meter:
+    """Aggregates over the rows that pass through the last stage of one write."""
+
+    def __init__(self, /, **measures: str):
+        self._measures = named(**measures)
+        self._observation = Observation()
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._observation, *self._measures)
+
+    def read(self, otherwise_from: DataFrame) -> dict[str, Any]:
+        """The figures of the finished write. Should their report be lost, they are taken afresh."""
+        if _arrives(self._observation):
+            return self._observation.get
+        return otherwise_from.agg(*self._measures).first().asDict()
 
 
 def release(*tables: DataFrame) -> None:
