@@ -38,9 +38,9 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._files.create(self._path, False)
+    def create(self, text: str = "", overwrite: bool = False) -> None:
+        """Write a file; without `overwrite`, an existing one is an error."""
+        stream = self._files.create(self._path, overwrite)
         try:
             stream.write(text.encode("utf-8"))
         finally:

@@ -1,8 +1,8 @@
 """Exact, linearly interpolated quantiles for groups of any size.
 
 Spark's `percentile` gathers all distinct values of a group in one task, which a hot item would
-overwhelm. Here only groups within `max_group_rows` are sorted in a task. Larger ones are never
-gathered: repeated histograms close in on the two values on either side of the quantile.
+overwhelm. Here only groups within `max_group_rows` are sorted in a task. Larger ones are first
+reduced to a tally of their values, which histograms shrink further until it fits in a task.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 
 from outlay.distributed.limits import max_group_rows
 from outlay.distributed.lookup import Lookup
-from outlay.distributed.staging import stage
+from outlay.distributed.staging import release, stage_measured
 from outlay.functions.formulas import named
 
 # Each histogram narrows the range by this factor; two tell apart the cents of prices up to 160,000.
 HISTOGRAM_BINS = 4096
 SIZE_BUCKETS = 4096
 
+_CLAMPED = "least(greatest(value, low), high)"
+
 
 class Quantile(NamedTuple):
     """The quantile `fraction` of the non-null results of the formula `value`."""
@@ -29,6 +31,13 @@ class Quantile(NamedTuple):
     fraction: float
 
 
+class _Tally(NamedTuple):
+    """`size` rows of keys, a `value` and its `count`. A hot key's rows span all tasks."""
+
+    rows: DataFrame
+    size: int
+
+
 def group_size_bound(rows: DataFrame, keys: Sequence[str]) -> int:
     """A number of rows that no group exceeds.
 
@@ -107,14 +116,13 @@ def median_and_mad(
     if not has_hot:
         return groups
 
-    tally = _tally(marked.where("is_hot").select(*keys, *named(value=value)))
-    medians = _close_in(tally, keys, "0.5D")
-    distances = medians.attach(tally, columns=["quantile"], spread_by="value").select(
-        *keys, "count", *named(value="abs(value - quantile)")
+    tally = _tally(marked.where("is_hot").select(*keys, *named(value=value, count="1L")))
+    medians = Lookup.build(_close_in(tally, keys, "0.5D"), keys)
+    distances = medians.attach(tally.rows, spread_by="value").select(
+        *keys, "count", *named(median="quantile", value="abs(value - quantile)")
     )
-    mads = _close_in(distances, keys, "0.5D").table.select(*keys, *named(mad="quantile"))
-    hot = medians.table.select(*keys, *named(median="quantile")).join(mads, list(keys))
-    return _fill(groups, hot, keys)
+    hot = _close_in(_Tally(distances, tally.size), [*keys, "median"], "0.5D")
+    return _fill(groups, hot.withColumnRenamed("quantile", "mad"), keys)
 
 
 def _with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -162,59 +170,76 @@ def _hot_quantiles(
     """The `quantiles` of oversized groups, all from one tally."""
     series = ", ".join(f"'{name}', {q.fraction}D, {q.value}" for name, q in quantiles.items())
     values = hot.selectExpr(
-        *keys, f"stack({len(quantiles)}, {series}) AS (series, fraction, value)"
+        *keys, f"stack({len(quantiles)}, {series}) AS (series, fraction, value)", "1L AS count"
     )
-    found = _close_in(_tally(values), [*keys, "series"], "first(fraction)").table
+    found = _close_in(_tally(values), [*keys, "series", "fraction"], "fraction")
     by_name = {name: f"max(quantile) FILTER (WHERE series = '{name}')" for name in quantiles}
     return found.groupBy(*keys).agg(*named(**by_name))
 
 
-def _tally(values: DataFrame) -> DataFrame:
-    """How often each value occurs; it is spread by value, so a hot key spans all tasks."""
-    return stage(values.where("value IS NOT NULL").groupBy(*values.columns).count())
+def _tally(counts: DataFrame) -> _Tally:
+    distinct = counts.where("value IS NOT NULL").groupBy(*counts.drop("count").columns)
+    rows, measured = stage_measured(distinct.agg(*named(count="sum(count)")), size="count(*)")
+    return _Tally(rows, measured["size"])
 
 
-def _close_in(tally: DataFrame, keys: Sequence[str], fraction: str) -> Lookup:
-    """The `quantile` of each key in a tally of `value` and `count`.
+def _close_in(tally: _Tally, keys: Sequence[str], fraction: str) -> DataFrame:
+    """The `quantile` of each key in `tally`.
 
-    `low` and `high` always enclose the two values around the quantile's position, and a key is
-    `settled` once they are those two values.
+    While a key has too many values for one task, those outside a bracket around its quantile are
+    merged into the bracket's ends. That keeps every rank and leaves little for the next round.
     """
-    brackets = tally.groupBy(*keys).agg(
-        *named(
-            position=f"{fraction} * (sum(count) - 1)",
-            low="min(value)",
-            high="max(value)",
-            tally_rows="count(*)",
-            settled="min(value) = max(value)",
+    limit, remaining = max(max_group_rows(tally.rows.sparkSession), 2), tally
+    while remaining.size > limit:
+        ranges = remaining.rows.groupBy(*keys).agg(
+            *named(
+                position=f"{fraction} * (sum(count) - 1)",
+                low="min(value)",
+                high="max(value)",
+                tally_rows="count(*)",
+            )
         )
+        ranges = Lookup.build(ranges.where(f"tally_rows > {limit}"), keys, "tally_rows")
+        if ranges.is_empty:
+            break
+        narrowed = _narrow(ranges.attach(remaining.rows, spread_by="value"), keys)
+        brackets = Lookup.build(narrowed, keys, "tally_rows")
+        merged = brackets.attach(remaining.rows, "left", spread_by="value")
+        previous = remaining
+        remaining = _tally(merged.select(*keys, "count", *named(value=_CLAMPED)))
+        release(ranges.table, brackets.table, *([] if previous is tally else [previous.rows]))
+    return _sorted_pick(remaining.rows, keys, fraction)
+
+
+def _sorted_pick(tally: DataFrame, keys: Sequence[str], fraction: str) -> DataFrame:
+    group = f"PARTITION BY {', '.join(keys)}"
+    low, high = (f"min(IF(up_to > {side}(position), value, NULL))" for side in ("floor", "ceil"))
+    return (
+        tally.select(
+            "*",
+            *named(
+                up_to=f"sum(count) OVER ({group} ORDER BY value)",
+                position=f"{fraction} * (sum(count) OVER ({group}) - 1)",
+            ),
+        )
+        .groupBy(*keys)
+        .agg(*named(quantile=_between(low, high, "first(position)")))
     )
-    while True:
-        brackets = brackets.select("*", *named(quantile=_between("low", "high", "position")))
-        known = Lookup.build(brackets, keys, "tally_rows", unsettled="count_if(NOT settled)")
-        if not known.measured["unsettled"]:
-            return known
-        brackets = _narrow(known.attach(tally, spread_by="value"), keys)
 
 
 def _narrow(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shrink each bracket to the histogram bin that holds its position.
 
-    Values outside the bracket count as its ends, in two bins of their own, which keeps all ranks.
+    The bracket's ends have bins of their own, so every round makes progress.
     """
     inside = f"floor((value - low) / (high - low) * {HISTOGRAM_BINS})"
     bin_no = (
         f"CASE WHEN value <= low THEN -1 WHEN value >= high THEN {HISTOGRAM_BINS + 1} "
         f"ELSE {inside} END"
     )
-    clamped = "least(greatest(value, low), high)"
     bins = bracketed.groupBy(*keys, "position", *named(bin_no=bin_no)).agg(
-        *named(
-            size="sum(count)",
-            smallest=f"min({clamped})",
-            largest=f"max({clamped})",
-            tally_rows="count(*)",
-        )
+        *named(size="sum(count)", tally_rows="count(*)"),
+        *named(smallest="min(value)", largest="max(value)"),
     )
     running = f"sum(size) OVER (PARTITION BY {', '.join(keys)} ORDER BY bin_no)"
     ranked = bins.select(
@@ -231,7 +256,6 @@ def _narrow(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
             low="max(IF(last_rank <= below, largest, IF(first_rank <= below, smallest, NULL)))",
             high="min(IF(first_rank >= above, smallest, IF(last_rank >= above, largest, NULL)))",
             tally_rows="sum(tally_rows)",
-            settled="every(last_rank <= below OR first_rank >= above OR smallest = largest)",
         )
     )
 

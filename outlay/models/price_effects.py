@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from outlay.distributed.lookup import Lookup
-from outlay.distributed.staging import stage
+from outlay.distributed.staging import release, stage
 from outlay.functions.formulas import named, total
 from outlay.functions.literals import literal
 from outlay.operators.benchmarks import PEER_GROUP
@@ -54,6 +54,7 @@ def supplier_price_effects(premiums: DataFrame, tolerance: float = TOLERANCE) ->
         stride = literal(norm / (diagonal_energy - means.measured["energy"]))
         pulled = _with_group_mean(means, observed)
         pulls = pulled.groupBy("supplier_id").agg(*named(pull="sum(group_mean)"))
+        previous = state
         state = _state(
             state.table.join(pulls, "supplier_id").select(
                 "supplier_id",
@@ -65,7 +66,9 @@ def supplier_price_effects(premiums: DataFrame, tolerance: float = TOLERANCE) ->
                 ),
             )
         )
+        release(previous.table, means.table)
         momentum = state.measured["residual_norm"] / norm
+    release(observed)
     return state.table.select("supplier_id", "observations", *named(price_factor="exp(effect)"))
 
 

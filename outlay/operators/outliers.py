@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from outlay.distributed.lookup import Lookup
 from outlay.distributed.quantiles import group_size_bound, median_and_mad
-from outlay.distributed.staging import stage
+from outlay.distributed.staging import release, self_contained, stage
 from outlay.functions.formulas import named
 from outlay.settings import QualityRules
 
@@ -62,23 +62,24 @@ def price_outliers(ledger: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+@self_contained
 def iterated_price_outliers(ledger: DataFrame, rules: QualityRules) -> DataFrame:
     """Remove outliers and judge the rest afresh, until a pass finds none.
 
     An item in which a pass finds nothing cannot change again, so each pass carries on with only
     the items that just lost a row.
     """
-    remaining, found = ledger.select(*_ROW), []
-    largest_item = group_size_bound(ledger, ["item"])
+    remaining = judged = ledger.select(*_ROW)
+    largest_item, found = group_size_bound(ledger, ["item"]), []
     while True:
         suspects = suspect_items(remaining, rules, largest_item)
         if found and suspects.is_empty:
             return reduce(DataFrame.unionByName, found)
-        judged = stage(suspects.attach(remaining))
-        found.append(
-            judged.where(is_outlier(rules)).select(
-                *_ROW, *named(round_no=str(len(found) + 1)), "item_median", "item_mad"
-            )
+        previous, judged = judged, stage(suspects.attach(remaining))
+        outliers = judged.where(is_outlier(rules)).select(
+            *_ROW, *named(round_no=str(len(found) + 1)), "item_median", "item_mad"
         )
+        found.append(stage(outliers))
+        release(previous, suspects.table)
         remaining = judged.where(f"NOT {is_outlier(rules)}").select(*_ROW)
         largest_item = suspects.measured["largest"]

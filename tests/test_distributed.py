@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from outlay.distributed import staging
 from outlay.distributed.components import connected_components
 from outlay.distributed.concurrency import concurrently, once
 from outlay.distributed.limits import GROUP_ROWS
@@ -177,6 +178,34 @@ def test_briefly_staged_tables_are_gone_afterwards(spark):
     assert files and not any(file.exists() for file in files)
 
 
+def test_a_job_releases_all_but_its_result_and_what_it_was_given(spark, tmp_path):
+    def files(table):
+        return [Path(urlparse(file).path) for file in table.inputFiles()]
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, earlier, steps = spark.read.parquet(str(tmp_path / "given")), stage(spark.range(2)), []
+
+    @staging.self_contained
+    def job():
+        steps.extend(concurrently(spark, lambda: stage(given), lambda: stage(earlier)))
+        staging.release(given)
+        return steps[0].union(steps[1])
+
+    assert job().count() == 5
+    assert not any(file.exists() for step in steps for file in files(step))
+    assert all(file.exists() for file in files(given) + files(earlier))
+
+
+def test_lost_measures_are_taken_from_the_staged_table(spark, monkeypatch):
+    monkeypatch.setattr(staging, "OBSERVATION_SECONDS", 0)
+    assert staging.stage_measured(spark.range(5), total="sum(id)")[1] == {"total": 10}
+
+
+def test_a_lookup_measures_nested_columns(spark):
+    nested = "array_repeat(struct(map(1, repeat('x', 1000))), 50) AS nested"
+    assert Lookup.build(spark.range(2).selectExpr("id", nested), ["id"]).measured["bytes"] > 100_000
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
