@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.distributed.filesystem import SharedPath
+from outlay.distributed.limits import max_broadcast_bytes
 from outlay.distributed.ranking import first_per_key
 from outlay.functions.formulas import named
 from outlay.sources.store import DELTA, FOLDED, FULL, Store
@@ -17,6 +19,8 @@ from outlay.sources.store import DELTA, FOLDED, FULL, Store
 MAX_DELTAS = 32
 # A table is rewritten once its updates have grown to this share of its size.
 REWRITE_SHARE = 0.25
+# Sought keys are described to Parquet by this many ranges.
+KEY_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -24,21 +28,23 @@ class KeyedTable:
     """A table with one row per key, kept as a full version and the changes made since.
 
     An update writes only its own rows, and reading lays the updates over the full version. They
-    are compacted whenever there are `MAX_DELTAS` of them.
+    are compacted whenever there are `MAX_DELTAS` of them. The full version of a `clustered` table
+    is sorted by key, so that a search for a few keys skips nearly all of it.
     """
 
     store: Store
     name: str
     keys: Sequence[str]
+    clustered: bool = False
 
     def exists(self) -> bool:
         return self.store.has(self.name)
 
     def has_version(self, number: int) -> bool:
-        return any(version.number >= number for version in self.store.versions(self.name))
+        return self.exists() and self.store.layers(self.name)[-1].number >= number
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        return self.store.write(self.name, rows)
+        return self.store.write(self.name, self._laid_out(rows))
 
     def upsert(self, rows: DataFrame, delete: str = "false", version: int | None = None) -> None:
         """Insert or replace `rows`, and delete the keys of those for which `delete` holds.
@@ -48,7 +54,8 @@ class KeyedTable:
         if version is not None and self.has_version(version):
             return
         if not self.exists():
-            self.store.commit_rows(self.name, rows.where(f"NOT ({delete})"), FULL, version)
+            opening = self._laid_out(rows.where(f"NOT ({delete})"))
+            self.store.commit_rows(self.name, opening, FULL, version)
             return
         if len(self.store.layers(self.name)) > MAX_DELTAS:
             self.compact()
@@ -56,8 +63,12 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows at version `as_of` or the latest: all, or those with a key `among` these."""
-        layers = [self.store.read_folder(one.path) for one in self.store.layers(self.name, as_of)]
+        folders = [version.path for version in self.store.layers(self.name, as_of)]
+        layers = [self.store.read_folder(folder) for folder in folders]
         if among is not None:
+            if self.clustered and self._is_large(folders[0]):
+                near_a_key = self._key_ranges(among)
+                layers = [layer.where(near_a_key) for layer in layers]
             layers = [self._match(layer, among, "left_semi") for layer in layers]
         full, *updates = layers
         if not updates:
@@ -72,10 +83,29 @@ class KeyedTable:
             return
         sizes = [SharedPath(self.store.spark, layer.path).size() for layer in (full, *updates)]
         if sum(sizes[1:]) >= REWRITE_SHARE * sizes[0]:
-            self.store.commit_rows(self.name, self.read(), FULL, updates[-1].number)
+            self.store.commit_rows(self.name, self._laid_out(self.read()), FULL, updates[-1].number)
         elif len(updates) > 1:
             folded = self._newest([self.store.read_folder(update.path) for update in updates])
-            self.store.commit_rows(self.name, folded, FOLDED, updates[-1].number)
+            self.store.commit_rows(self.name, self._laid_out(folded), FOLDED, updates[-1].number)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.keys) if self.clustered else rows
+
+    def _is_large(self, folder: str) -> bool:
+        return SharedPath(self.store.spark, folder).size() > max_broadcast_bytes(self.store.spark)
+
+    def _key_ranges(self, among: DataFrame) -> Column:
+        """A condition that Parquet can test on its statistics, and that all sought keys meet."""
+        key = F.col(self.keys[0])
+        ranges = (
+            among.select(key)
+            .distinct()
+            .repartitionByRange(KEY_RANGES, key)
+            .groupBy(F.spark_partition_id())
+            .agg(F.min(key), F.max(key))
+        )
+        within = (key.between(low, high) for _, low, high in ranges.collect())
+        return reduce(or_, within, key.isNull())
 
     def _newest(self, updates: Sequence[DataFrame]) -> DataFrame:
         """Each key's row in the last of `updates` that has one."""

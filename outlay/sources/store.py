@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,8 +28,13 @@ from outlay.distributed.staging import scratch_path
 # whole table. Of versions with the same number, the later kind replaces the earlier.
 DELTA, FOLDED, FULL = "delta", "folded", "full"
 MARKER = "_SUCCESS"
+# The folders of a partitioned table say nothing of its columns' types, and an empty one has none.
+SCHEMA = "_schema.json"
+# Names the current layers of a table that is updated often, so that nobody lists its history. It
+# is blank during a write; the markers alone decide what is committed.
+POINTER = "_layers.json"
 
-_COMMITTED = re.compile(rf"(.*/(\d+)-({DELTA}|{FOLDED}|{FULL})-\w+)/{MARKER}")
+_COMMITTED = re.compile(rf".*/([^/]+/(\d+)-({DELTA}|{FOLDED}|{FULL})-\w+)/{MARKER}")
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _CSV = {
     "header": True,
@@ -55,11 +62,12 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "results")
+        self.written: dict[str, str] = {}
         self._schemas: dict[str, StructType] = {}
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
+    def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table `name` and return it as stored."""
-        return self.read_folder(self.commit_rows(name, table))
+        return self.read_folder(self.commit_rows(name, table, partition_by=partition_by))
 
     def write_all(self, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and replace several tables side by side, and return them as stored."""
@@ -82,6 +90,7 @@ class Store:
         text = json.dumps(content, indent=2, ensure_ascii=False)
         SharedPath(self.spark, f"{folder}/{name}.json").create(text)
         SharedPath(self.spark, f"{folder}/{MARKER}").create()
+        self.written[name] = _last_part(folder)
 
     def read(self, name: str) -> DataFrame:
         """The latest version of a table that is replaced as a whole."""
@@ -93,8 +102,12 @@ class Store:
     def read_document(self, name: str) -> dict[str, Any]:
         return json.loads(SharedPath(self.spark, f"{self.location(name)}/{name}.json").read_text())
 
+    def snapshot(self, manifest: str) -> Snapshot:
+        """The results that the document `manifest` names, in the versions that it names."""
+        return Snapshot(self, self.read_document(manifest))
+
     def has(self, name: str) -> bool:
-        return bool(self.versions(name))
+        return bool(self._current(name))
 
     def names(self) -> list[str]:
         """Everything that has been stored."""
@@ -111,11 +124,11 @@ class Store:
 
     def layers(self, name: str, as_of: int | None = None) -> list[Version]:
         """What makes up `name` at version `as_of` or now: a full version, then its updates."""
-        layers: list[Version] = []
-        for version in self.versions(name):
-            if as_of is None or version.number <= as_of:
-                kept = {FULL: [], FOLDED: layers[:1], DELTA: layers}[version.kind]
-                layers = [*kept, version]
+        layers = self._current(name)
+        if as_of is not None:
+            if any(layer.number > as_of and layer.kind != DELTA for layer in layers):
+                layers = self.versions(name)
+            layers = _stacked(layer for layer in layers if layer.number <= as_of)
         if not layers:
             raise MissingResultError(f"{self.root} holds no {name}; run the job that writes it")
         return layers
@@ -124,24 +137,102 @@ class Store:
         """All committed versions, oldest first."""
         markers = SharedPath(self.spark, self.root).glob(f"{name}/*/{MARKER}")
         matches = filter(None, map(_COMMITTED.fullmatch, markers))
-        return sorted(Version(int(match[2]), match[3], match[1]) for match in matches)
+        return sorted(Version(int(one[2]), one[3], f"{self.root}/{one[1]}") for one in matches)
 
     def commit_rows(
-        self, name: str, rows: DataFrame, kind: str = FULL, number: int | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        kind: str = FULL,
+        number: int | None = None,
+        partition_by: Sequence[str] = (),
     ) -> str:
         """Write one version of a table, by default the next, and return its folder."""
+        layers, pointer = self._current(name), self._pointer(name)
+        number = _next_number(layers) if number is None else number
         folder = self._new_folder(name, kind, number)
-        rows.write.options(**_WRITE_MARKER).parquet(folder)
-        self._schemas[folder.rpartition("/")[2]] = rows.schema
+        if has_pointer := kind != FULL or (bool(layers) and pointer.exists()):
+            pointer.create(overwrite=True)
+        writer = rows.write.options(**_WRITE_MARKER)
+        if partition_by:
+            SharedPath(self.spark, f"{folder}/{SCHEMA}").create(rows.schema.json())
+            writer = writer.mode("append").partitionBy(*partition_by)
+        writer.parquet(folder)
+        if has_pointer:
+            layers = _stacked([*layers, Version(number, kind, folder)])
+            relative = [layer._replace(path=_last_part(layer.path)) for layer in layers]
+            pointer.create(json.dumps(relative), overwrite=True)
+        self.written[name] = _last_part(folder)
+        self._schemas[_last_part(folder)] = rows.schema
         return folder
 
     def read_folder(self, folder: str) -> DataFrame:
         """The rows of one version. Knowing the schema of its own writes saves the store a job."""
-        schema = self._schemas.get(folder.rpartition("/")[2])
+        schema = self._schemas.get(_last_part(folder))
+        if not schema and (stated := SharedPath(self.spark, f"{folder}/{SCHEMA}")).exists():
+            schema = StructType.fromJson(json.loads(stated.read_text()))
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(escape_glob(folder))
 
+    def _pointer(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/{name}/{POINTER}")
+
+    def _current(self, name: str) -> list[Version]:
+        pointer = self._pointer(name)
+        try:
+            listed = json.loads(pointer.read_text() if pointer.exists() else "")
+        except (ValueError, Py4JJavaError):
+            return _stacked(self.versions(name))
+        return [Version(*label, f"{self.root}/{name}/{folder}") for *label, folder in listed]
+
     def _new_folder(self, name: str, kind: str = FULL, number: int | None = None) -> str:
         if number is None:
-            number = max((version.number + 1 for version in self.versions(name)), default=0)
+            number = _next_number(self._current(name))
         return f"{self.root}/{name}/{number:06d}-{kind}-{uuid4().hex[:12]}"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Results that belong together, whatever has been written to their store since."""
+
+    store: Store
+    folders: Mapping[str, str]
+
+    def has(self, name: str) -> bool:
+        return name in self.folders and self._file(name, MARKER).exists()
+
+    def read(self, name: str) -> DataFrame:
+        self._require(name)
+        return self.store.read_folder(self._folder(name))
+
+    def read_document(self, name: str) -> dict[str, Any]:
+        self._require(name)
+        return json.loads(self._file(name, f"{name}.json").read_text())
+
+    def _require(self, name: str) -> None:
+        if not self.has(name):
+            raise MissingResultError(
+                f"the run in {self.store.root} has no {name}; run the phase that writes it"
+            )
+
+    def _folder(self, name: str) -> str:
+        return f"{self.store.root}/{name}/{self.folders[name]}"
+
+    def _file(self, name: str, file: str) -> SharedPath:
+        return SharedPath(self.store.spark, f"{self._folder(name)}/{file}")
+
+
+def _stacked(versions: Iterable[Version]) -> list[Version]:
+    """Those of `versions`, oldest first, that no later one replaces."""
+    layers: list[Version] = []
+    for version in versions:
+        layers = [*{FULL: [], FOLDED: layers[:1], DELTA: layers}[version.kind], version]
+    return layers
+
+
+def _next_number(layers: Sequence[Version]) -> int:
+    return layers[-1].number + 1 if layers else 0
+
+
+def _last_part(folder: str) -> str:
+    return folder.rpartition("/")[2]

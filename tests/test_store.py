@@ -6,6 +6,7 @@ from outlay.functions.literals import literal_table
 from outlay.sources import keyed
 from outlay.sources.keyed import KeyedTable
 from outlay.sources.store import MissingResultError, Store
+from tests.support import AS_IF_HUGE, configured
 
 
 def pairs(spark, *rows):
@@ -76,3 +77,36 @@ def test_a_replayed_version_is_ignored(spark, store):
     assert table.read().collect() == [("a", 2)]
     with pytest.raises(MissingResultError, match="row-level changes"):
         store.read("pairs")
+
+
+def test_an_empty_partitioned_table_keeps_its_columns(spark, store):
+    store.write("pairs", pairs(spark), partition_by=["value"])
+    assert Store(spark, store.root).read("pairs").dtypes == [("key", "string"), ("value", "int")]
+
+
+def test_updates_do_not_list_the_history_unless_a_write_was_stopped(spark, store, monkeypatch):
+    table = KeyedTable(store, "pairs", ["key"])
+    table.upsert(pairs(spark, ("a", 1)))
+    table.upsert(pairs(spark, ("b", 2)))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        table.upsert(pairs(spark, ("x", 0)).selectExpr("key", "int(1 / value) AS value"))
+    table.upsert(pairs(spark, ("c", 3)))
+
+    monkeypatch.delattr(Store, "versions")
+    restarted = KeyedTable(Store(spark, store.root), "pairs", ["key"])
+    restarted.upsert(pairs(spark, ("a", 4)), version=3)
+    assert dict(table.read().collect()) == {"a": 4, "b": 2, "c": 3}
+    assert dict(table.read(as_of=2).collect()) == {"a": 1, "b": 2, "c": 3}
+
+
+def test_a_few_keys_read_a_small_part_of_a_clustered_table(spark, store):
+    table = KeyedTable(store, "pairs", ["key"], clustered=True)
+    rows = spark.range(100_000).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+    sought = pairs(spark, *rows.where("value % 10000 = 0").collect())
+    small_pages = {"parquet.page.row.count.limit": "500", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, AS_IF_HUGE | small_pages):
+        table.replace(rows)
+        found = table.read(among=sought)
+        assert sorted(found.collect()) == sorted(sought.collect())
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 10 <= scan.metrics().apply("numOutputRows").value() <= 10_000
