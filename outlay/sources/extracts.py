@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outlay.distributed.lookup import Lookup
 from outlay.distributed.ranking import with_rank
 from outlay.distributed.staging import stage
 from outlay.functions.dates import parse_day
@@ -25,7 +26,8 @@ def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files under `path` as `record_no, file_name, raw_line`.
 
     Records are numbered through the files in the order of their paths, which fixes what "the
-    first copy" of an order line means.
+    first copy" of an order line means. Only the line counts of file blocks are ranked; the text is
+    staged as it was read and never shuffled while those counts fit a broadcast.
     """
     lines = spark.read.text(path).select(
         *named(
@@ -36,8 +38,12 @@ def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
             raw_line="value",
         )
     )
-    numbered = with_rank(lines, ["file_path", "block", "position"])
-    return numbered.select(*named(record_no="rank"), "file_name", "raw_line")
+    lines, block = stage(lines), ["file_path", "block"]
+    sizes = lines.groupBy(*block).agg(*named(size="count(*)", last="max(position)"))
+    ends = with_rank(sizes, block, amount="size").select(*block, "size", "last", "running_total")
+    numbered = Lookup.build(ends, block, "size").attach(lines, spread_by="position")
+    record_no = "running_total - (last - position)"
+    return numbered.select(*named(record_no=record_no), "file_name", "raw_line")
 
 
 def parse_extract_lines(lines: DataFrame) -> DataFrame:
