@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 
 from outlay.distributed.staging import stage
@@ -19,7 +20,6 @@ log = logging.getLogger(__name__)
 
 MODEL = "archetype_model"
 TEST_FROM = date(2026, 3, 1)
-MAX_ARCHETYPES = 100
 
 _KNOWN = ("supplier_id", "split", "archetype")
 _BEHAVIOUR = {
@@ -68,14 +68,16 @@ class ArchetypeModel:
     @classmethod
     def fit(cls, training: DataFrame) -> ArchetypeModel | None:
         """Learn from `supplier_examples` that have a verdict; None if there are none."""
-        verdicts = training.select("archetype").distinct().take(MAX_ARCHETYPES + 1)
-        if len(verdicts) > MAX_ARCHETYPES:
-            raise ValueError(f"archetype may have {MAX_ARCHETYPES} different values at most")
-        archetypes = sorted(verdict.archetype for verdict in verdicts)
-        if len(archetypes) < 2:
-            return cls(archetypes, LogisticModel.constant(FEATURES, 0.0)) if archetypes else None
-        label = f"array_position({literal(archetypes)}, archetype) - 1"
-        return cls(archetypes, LogisticModel.fit(training, FEATURES, label, "multinomial", 0.003))
+        if training.isEmpty():
+            return None
+        numbering = StringIndexer(
+            inputCol="archetype", outputCol="number", stringOrderType="alphabetAsc"
+        ).fit(training)
+        archetypes = list(numbering.labels)
+        if len(archetypes) == 1:
+            return cls(archetypes, LogisticModel.constant(FEATURES, 0.0))
+        coded = numbering.transform(training)
+        return cls(archetypes, LogisticModel.fit(coded, FEATURES, "number", "multinomial", 0.003))
 
     @classmethod
     def load(cls, store: Store) -> ArchetypeModel:
