@@ -28,6 +28,14 @@ from outlay.streaming.totals import MonthlySpend, SupplierOperations
 
 SHOWN_ROWS = 100
 
+# Where a command may take its raw ledger from.
+LEDGERS = {
+    "input": lambda job: job.inputs.table("po_lines"),
+    "extracts": lambda job: job.store.read(extracts.RAW_LEDGER),
+    "merged": lambda job: StoredLedger(job.store).as_raw(),
+    "accepted": lambda job: LedgerIntake(job.store).accepted.read(),
+}
+
 
 @dataclass(frozen=True)
 class Context:
@@ -39,12 +47,13 @@ class Context:
     store: Store
 
     def raw_ledger(self) -> DataFrame:
-        if self.options.from_extracts:
-            return self.store.read(extracts.RAW_LEDGER)
-        return self.inputs.table("po_lines")
+        return LEDGERS[self.options.ledger or self._current_ledger()](self)
 
     def stored_analysis(self) -> Analysis:
-        return Analysis(self.store.read(phases.CLEAN_LEDGER), self.settings, self.inputs)
+        return phases.stored_analysis(self.store, self.settings, self.inputs)
+
+    def _current_ledger(self) -> str:
+        return "merged" if StoredLedger(self.store).table.exists() else "input"
 
 
 def run(job: Context) -> None:
@@ -53,7 +62,7 @@ def run(job: Context) -> None:
 
 
 def load_csv(job: Context) -> None:
-    """Load CSV extracts into a stored raw ledger, for use with --from-extracts."""
+    """Load CSV extracts into a stored raw ledger, for use with --ledger extracts."""
     lines = extracts.read_extract_lines(job.store.spark, job.options.path)
     _show(extracts.load_extracts(lines, job.store).groupBy("reject_reason").count())
 
@@ -61,12 +70,14 @@ def load_csv(job: Context) -> None:
 def clean(job: Context) -> None:
     """Store the clean ledger and its quality report."""
     phases.run_cleaning(job.raw_ledger(), job.store, job.settings)
-    _show(job.store.read("data_quality_kpis"))
+    _show(job.store.read(phases.QUALITY_KPIS))
 
 
 def phase(job: Context) -> None:
     """Run single phases on the stored clean ledger."""
-    for kpis in phases.run_phases(job.options.names, job.stored_analysis(), job.store).values():
+    figures = phases.run_phases(job.options.names, job.stored_analysis(), job.store)
+    phases.record_run(job.store)
+    for kpis in figures.values():
         kpis.show(vertical=True)
 
 
@@ -85,9 +96,9 @@ def star(job: Context) -> None:
 
 
 def export_csv(job: Context) -> None:
-    """Copy stored tables to CSV files with headers."""
+    """Copy stored tables to CSV files with headers, sorted for reading."""
     for name in job.options.tables:
-        print(job.store.write_csv(f"{name}_csv", job.store.read(name)))
+        print(export.export_csv(job.store, name))
 
 
 def refresh_dashboard(job: Context) -> None:
@@ -109,11 +120,12 @@ def merge(job: Context) -> None:
 
 
 def refresh_benchmarks(job: Context) -> None:
-    """Update the standing benchmarks for the change feed and store what moved."""
+    """Merge the change feed, update the standing benchmarks for it and store what moved."""
     benchmarks = StoredBenchmarks(job.store, job.settings, job.inputs)
     if not benchmarks.table.exists():
         benchmarks.rebuild(job.raw_ledger())
-    moved = benchmarks.refresh(job.raw_ledger(), job.inputs.table("po_line_changes"))
+    merge(job)
+    moved = benchmarks.refresh(StoredLedger(job.store).as_raw())
     _show(job.store.write("moved_benchmarks", moved).groupBy("status").count())
 
 
@@ -123,7 +135,7 @@ STREAMS = {
     "quality": ("po_lines", lambda job: QualityMonitor(job.store, job.settings.quality)),
     "suppliers": ("po_lines", lambda job: SupplierOperations(job.store, job.settings.risk)),
     "spend": ("po_line_changes", lambda job: MonthlySpend(job.store, job.raw_ledger())),
-    "alerts": ("po_line_changes", lambda job: PriceAlerts(job.store, job.stored_analysis())),
+    "alerts": ("po_line_changes", lambda job: PriceAlerts(job.store, job.stored_analysis)),
 }
 
 
@@ -139,7 +151,7 @@ def stream(job: Context) -> None:
 
 def query(job: Context) -> None:
     """Run any one query under the default settings and store its result as `<name>_result`."""
-    if job.options.settings or job.options.from_extracts:
+    if job.options.settings or job.options.ledger:
         raise SettingsError("a query takes its ledger from --data and uses the default settings")
     function = all_queries()[job.options.name]
     destination = {"output_dir": job.store.root} if stores_results(function) else {}
@@ -157,7 +169,17 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--output", required=True, help="folder of the stored results")
     shared.add_argument("--settings", help="TOML or JSON file that overrides default settings")
     shared.add_argument(
-        "--from-extracts", action="store_true", help="take the raw ledger that load-csv stored"
+        "--ledger",
+        choices=list(LEDGERS),
+        help="the raw ledger: po_lines, or what load-csv, merge or the intake stream has stored"
+        " (default: the merged one if there is one, else po_lines)",
+    )
+    shared.add_argument(
+        "--from-extracts",
+        dest="ledger",
+        action="store_const",
+        const="extracts",
+        help="the same as --ledger extracts",
     )
     parser = argparse.ArgumentParser(prog="outlay", description="Procurement spend analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")

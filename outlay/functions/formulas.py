@@ -11,6 +11,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A trillion amounts of this size still add up within the 38 digits of a decimal.
+EXACT_BELOW = "1e24"
+
 
 def named(**formulas: str) -> list[Column]:
     """One column per formula. A formula may use new names defined before it in the same call."""
@@ -40,17 +43,50 @@ def total(amount: str, where: str | None = None) -> str:
 
 
 def cents(amount: str) -> str:
-    """`amount` in whole cents, halves going to the even cent."""
-    return f"rint(({amount}) * 100)"
+    """`amount` in whole cents as a decimal, halves going to the even cent.
+
+    Null from `EXACT_BELOW` on. The way through a bigint spares nearly all amounts a slow cast.
+    """
+    whole = f"rint(({amount}) * 100)"
+    return first_match(
+        [
+            (f"abs({amount}) < 9e16", f"CAST(bigint({whole}) AS DECIMAL(28, 0))"),
+            (f"abs({amount}) < {EXACT_BELOW}", f"CAST({whole} AS DECIMAL(28, 0))"),
+        ]
+    )
 
 
-def money_total(amount: str, where: str | None = None) -> str:
-    """Sum of amounts that are whole cents, 0 over no rows.
+def excess(amount: str) -> str:
+    """`amount` if it is too large for `cents`, else null."""
+    return f"IF(abs({amount}) < {EXACT_BELOW}, NULL, {amount})"
 
-    Whole numbers add up exactly in a double until 2**53 (90 trillion in currency), so the sum is
-    the same in any row order and equal spends compare equal, at a fraction of a decimal's cost.
+
+def exact_total(amount: str, where: str | None = None) -> str:
+    """Sum of amounts that are whole cents, as a subtotal that loses nothing in any row order.
+
+    Its `cents` are a decimal. Absurd amounts that would overflow it are summed in `excess`.
     """
-    return f"({total(cents(amount), where)} / 100)"
+    return _subtotal(cents(amount), excess(amount), where)
+
+
+def rolled_up(subtotal: str, where: str | None = None) -> str:
+    """Sum of subtotals such as those of `exact_total`, as another."""
+    return _subtotal(f"{subtotal}.cents", f"{subtotal}.excess", where)
+
+
+def in_currency(subtotal: str) -> str:
+    """A subtotal as the nearest double, for output."""
+    return f"(double({subtotal}.cents * 0.01) + {subtotal}.excess)"
+
+
+def money_total(amount: str, where: str | None = None) -> str:
+    """The exact sum of amounts that are whole cents, as a double; 0 over no rows."""
+    return in_currency(exact_total(amount, where))
+
+
+def _subtotal(in_cents: str, beyond: str, where: str | None) -> str:
+    summand = f"IF({where}, {in_cents}, NULL)" if where else in_cents
+    return f"named_struct('cents', coalesce(sum({summand}), 0), 'excess', {total(beyond, where)})"
 
 
 def weighted_mean(value: str, weight: str) -> str:

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.distributed.lookup import Lookup
-from outlay.distributed.ranking import first_per_key
+from outlay.distributed.ranking import first_per_key, with_rank
 from outlay.functions.formulas import named
-from outlay.functions.summaries import side_by_side, with_summary
 from outlay.operators.benchmarks import PEER_GROUP
 from outlay.operators.quality import repeated_line_ids
 from outlay.sources.schema import LEDGER_COLUMNS, as_delivered
 
 LINE_ID = ("po_line_id",)
 PRICE_TOLERANCE = 1e-6
+LARGEST_ROW_NO = 2**63 - 1
 
 
 def first_versions(raw: DataFrame) -> DataFrame:
@@ -32,44 +32,48 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return first_per_key(feed, LINE_ID, [F.desc("change_no")])
 
 
-class Restatement:
+def restated(raw: DataFrame, changes: DataFrame) -> DataFrame:
     """A raw ledger after a feed, with one version left of each line that is not cancelled."""
-
-    def __init__(self, raw: DataFrame, changes: DataFrame):
-        self._raw = as_delivered(raw, row_no="bigint")
-        self._changes = changes
-        self._latest = latest_changes(changes)
-        versions = self._raw.select(*LINE_ID, "row_no").unionByName(
-            changes.select(*LINE_ID), allowMissingColumns=True
-        )
-        lines = versions.groupBy(*LINE_ID).agg(
-            *named(versions="count(*)", first_row_no="min(row_no)", changed="any(row_no IS NULL)")
+    raw = as_delivered(raw, row_no="bigint")
+    versions = raw.select(*LINE_ID, "row_no").unionByName(
+        changes.select(*LINE_ID), allowMissingColumns=True
+    )
+    lines = versions.groupBy(*LINE_ID).agg(
+        *named(versions="count(*)", first_row_no="min(row_no)", changed="any(row_no IS NULL)")
+    )
+    contested = Lookup.build(lines.where("versions > 1"), LINE_ID, "versions")
+    unchanged = contested.attach(raw, "left").where(
+        "versions IS NULL OR (row_no = first_row_no AND NOT changed)"
+    )
+    changed = latest_changes(changes).where("NOT cancelled").join(contested.table, *LINE_ID, "left")
+    return numbered(
+        unchanged.select("row_no", *LEDGER_COLUMNS).unionByName(
+            changed.select(*named(row_no="first_row_no"), "change_no", *LEDGER_COLUMNS),
+            allowMissingColumns=True,
         )
-        self._contested = Lookup.build(lines.where("versions > 1"), LINE_ID, "versions")
+    )
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """`lines` as a raw ledger. Those without a `row_no` follow the others, by `change_no`.
+
+    Row numbers are kept, unless they leave no room for that; then all lines are counted afresh.
+    """
+    new = "IF(row_no IS NULL, change_no, 0)"
+    bounds = named(last="coalesce(max(row_no), 0)", low=f"min({new})", high=f"max({new})")
+    last, low, high = (bound or 0 for bound in lines.agg(*bounds).first())
+    if max(last, 0) + 1 + high - low <= LARGEST_ROW_NO:
+        position = f"coalesce(row_no, change_no - ({low}L) + 1 + ({last}L))"
+        return lines.select(*named(row_no=position), *LEDGER_COLUMNS)
+    ranked = with_rank(lines, [F.asc_nulls_last("row_no"), "change_no"])
+    return ranked.select(*named(row_no="rank"), *LEDGER_COLUMNS)
 
-    @property
-    def ledger(self) -> DataFrame:
-        """The new raw ledger. Known lines keep their `row_no`; new ones follow in feed order."""
-        unchanged = self._contested.attach(self._raw, "left").where(
-            "versions IS NULL OR (row_no = first_row_no AND NOT changed)"
-        )
-        numbering = side_by_side(
-            self._raw.agg(*named(next_row_no="coalesce(max(row_no), 0) + 1")),
-            self._changes.agg(*named(first_change_no="min(change_no)")),
-        )
-        in_force = self._latest.where("NOT cancelled")
-        changed = with_summary(in_force.join(self._contested.table, *LINE_ID, "left"), numbering)
-        appended = "next_row_no + (change_no - first_change_no)"
-        position = named(row_no=f"coalesce(first_row_no, {appended})")
-        return unchanged.select("row_no", *LEDGER_COLUMNS).unionByName(
-            changed.select(*position, *LEDGER_COLUMNS)
-        )
 
-    @property
-    def touched_items(self) -> DataFrame:
-        """The items that may have gained or lost a row."""
-        before = self._contested.attach(self._raw).select("item")
-        return before.union(self._changes.select("item")).where("item IS NOT NULL").distinct()
+def item_digests(raw: DataFrame) -> DataFrame:
+    """Per item of a raw ledger, a `digest` that changes whenever any of its rows does."""
+    rows = as_delivered(raw, row_no="bigint").where("item IS NOT NULL")
+    values = ", ".join(f"{name} IS NULL, {name}" for name in rows.columns)
+    return rows.groupBy("item").agg(*named(digest=f"bit_xor(xxhash64({values}))"))
 
 
 def _old_and_new(

@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from outlay.distributed.lookup import Lookup
-from outlay.functions.formulas import money_total, named, round_even, rounded_ratio, total
+from outlay.functions.formulas import (
+    in_currency,
+    money_total,
+    named,
+    rolled_up,
+    round_even,
+    rounded_ratio,
+    total,
+)
 from outlay.functions.summaries import side_by_side
 from outlay.operators.benchmarks import PEER_GROUP
-from outlay.operators.spend import SPEND, by_member
+from outlay.operators.spend import CELL_SPEND, SPEND, by_member
 from outlay.settings import ComplianceRules
 from outlay.sources.schema import IS_OFF_CONTRACT, IS_ON_CONTRACT
 
+DIMENSION_KEYS = ("category", "business_unit", "contract_status")
 IS_MAVERICK = f"({IS_OFF_CONTRACT} AND on_contract_ref_price IS NOT NULL)"
 MAVERICK_PREMIUM = "greatest((unit_price - on_contract_ref_price) * quantity, 0D)"
 
@@ -56,17 +65,20 @@ def supplier_compliance(profiles: DataFrame, exposure: DataFrame) -> DataFrame:
     )
 
 
-def compliance_by_dimension(lines: DataFrame, exposure: DataFrame) -> DataFrame:
-    """Spend on and off contract per category and business unit; premiums for categories only."""
+def compliance_by_dimension(cells: DataFrame, exposure: DataFrame) -> DataFrame:
+    """Spend on and off contract per category and business unit; premiums for categories only.
+
+    `cells` is a rollup of the lines by the `DIMENSION_KEYS` at least.
+    """
     totals = (
-        by_member(lines, ["category", "business_unit"], "line_spend", "contract_status")
+        by_member(cells, ["category", "business_unit"], "amount", "lines", "contract_status")
         .groupBy("dimension", "member")
         .agg(
             *named(
-                total_spend=SPEND,
-                on_contract_spend=money_total("line_spend", IS_ON_CONTRACT),
-                lines="count(*)",
-                off_contract_lines=f"count_if({IS_OFF_CONTRACT})",
+                total_spend=CELL_SPEND,
+                on_contract_spend=in_currency(rolled_up("amount", IS_ON_CONTRACT)),
+                lines="sum(lines)",
+                off_contract_lines=f"sum(IF({IS_OFF_CONTRACT}, lines, 0))",
             )
         )
     )
@@ -93,18 +105,23 @@ def _compliance_table(totals: DataFrame, keys: list[str], premium: str) -> DataF
     )
 
 
-def compliance_kpis(suppliers: DataFrame, exposure: DataFrame, rules: ComplianceRules) -> DataFrame:
-    """One row on contract coverage and its gap to the target, from `supplier_compliance`."""
-    spend, covered = money_total("total_spend"), money_total("on_contract_spend")
+def compliance_kpis(
+    cells: DataFrame, suppliers: DataFrame, exposure: DataFrame, rules: ComplianceRules
+) -> DataFrame:
+    """One row on contract coverage and its gap to the target.
+
+    `cells` is a rollup by contract status, and `suppliers` the table of `supplier_compliance`.
+    """
+    spend, covered = CELL_SPEND, in_currency(rolled_up("amount", IS_ON_CONTRACT))
     return side_by_side(
-        suppliers.agg(
+        cells.agg(
             *named(
                 total_spend=spend,
                 on_contract_spend=covered,
-                off_contract_spend=money_total("off_contract_spend"),
+                off_contract_spend=in_currency(rolled_up("amount", IS_OFF_CONTRACT)),
                 compliance_rate_spend=rounded_ratio(covered, spend, 4),
                 compliance_rate_count=rounded_ratio(
-                    "sum(lines - off_contract_lines)", "sum(lines)", 4
+                    f"sum(IF({IS_ON_CONTRACT}, lines, 0))", "sum(lines)", 4
                 ),
                 compliance_target=f"{rules.target_rate}D",
                 gap_to_target_spend=f"greatest({rules.target_rate}D * {spend} - {covered}, 0D)",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from outlay.distributed.concurrency import concurrently, once
 from outlay.distributed.lookup import Lookup
 from outlay.distributed.quantiles import group_size_bound
+from outlay.distributed.staging import stage
 from outlay.functions.dates import month_label, quarter_label
 from outlay.functions.formulas import named, one_of, round_even, rounded_ratio
+from outlay.functions.summaries import with_summary
 from outlay.operators.outliers import is_outlier, suspect_items
 from outlay.settings import QualityRules
 from outlay.sources.schema import (
@@ -60,6 +62,16 @@ ROW_ERRORS = {
 }
 HAS_ROW_ERROR = f"({' OR '.join(ROW_ERRORS.values())})"
 
+IS_REMOVED = " OR ".join(check.name for check in CHECKS if check.severity == "error")
+EXACT_COPY = "exact_duplicate_rows"
+# What the quality report needs to know of the judged rows.
+FLAG_COUNTS = {
+    "raw_rows": "count(*)",
+    "rows_removed": "count_if(removed)",
+    "rows_repaired": "count_if(invalid_contract_status AND NOT removed)",
+    **{check.name: f"count_if({check.name})" for check in CHECKS if check.name != EXACT_COPY},
+}
+
 LINE_SPEND = round_even("quantity * unit_price", 2)
 IS_DEFECT = one_of("quality_outcome", DEFECT_LABELS)
 
@@ -81,76 +93,93 @@ def row_warnings(rules: QualityRules) -> dict[str, str]:
 class Screening:
     """A raw ledger under the quality checks. Every check judges all raw rows independently.
 
-    Checks that compare rows with each other work on a few narrow columns and yield row numbers.
-    Whole rows are therefore joined just once, on a key that cannot be skewed. Building a screening
-    already runs the two Spark jobs that those checks rest on.
+    Building a screening finds the repeated line ids and the items with price outliers, each from a
+    few narrow columns. One more pass then attaches both and flags every row.
     """
 
     def __init__(self, raw: DataFrame, rules: QualityRules):
         as_typed = named(may_be_reversed="string(delivery_date) < string(order_date)")
         self.ledger = typed_ledger(raw, "row_no", *as_typed)
         self.rules = rules
-        suspects, repeats = concurrently(
+        self._suspects, self._repeats = concurrently(
             raw.sparkSession,
             lambda: suspect_items(self.ledger, rules, self.largest_item),
             lambda: repeated_line_ids(self.ledger),
         )
-        self._outliers = suspects.attach(self.ledger).where(is_outlier(rules))
-        self._copies = repeats.attach(self.ledger)
-        self._later_copies = self._copies.where("row_no > first_row_no")
 
     @once
     def largest_item(self) -> int:
         """A number of rows that no item exceeds."""
         return group_size_bound(self.ledger, ["item"])
 
-    @property
-    def needs_shuffle(self) -> bool:
-        """Whether `clean` costs more than a scan, and so should be stored if it is used twice."""
-        return not self._removed.is_small
-
     @once
+    def judged(self) -> DataFrame:
+        """The typed rows with a column per check but `EXACT_COPY`, and whether they are `removed`.
+
+        If a lookup is too large to broadcast, only narrow columns are shuffled to it. Whole rows
+        are then joined just once, on their number, which cannot be skewed.
+        """
+        if self._suspects.is_small and self._repeats.is_small:
+            return self._flagged(self._compared())
+        marks = self._compared().select("row_no", "is_outlier", "is_later_copy")
+        findings = Lookup.build(marks.where("is_outlier OR is_later_copy"), ["row_no"])
+        return self._flagged(self.ledger.join(findings.join_side, "row_no", "left"))
+
+    @property
     def clean(self) -> DataFrame:
         """The rows without errors, with labels repaired and delivery and period columns added."""
-        return as_clean_lines(self.ledger.join(self._removed.join_side, "row_no", "left_anti"))
+        return as_clean_lines(self.judged.where("NOT removed"))
+
+    def clean_for_reuse(self, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """`columns` of `clean`, prepared so that each use costs no more than a scan of its own."""
+        removed = self._flagged(self._compared()).where("removed").select("row_no")
+        removed = Lookup.build(removed, ["row_no"])
+        lines = as_clean_lines(self.ledger.join(removed.join_side, "row_no", "left_anti"))
+        return lines.select(*columns) if removed.is_small else stage(lines.select(*columns))
 
     @once
     def flags(self) -> DataFrame:
         """Every raw row with one column per check, and whether cleaning has `removed` it."""
+        amended = Lookup.build(self.amendments.select("*", *named(amends="true")), ["row_no"])
+        verdicts = {check.name: check.name for check in CHECKS}
+        verdicts[EXACT_COPY] = "duplicate_po_line_id AND amends IS NULL"
+        return self.judged.join(amended.join_side, "row_no", "left").select(
+            "row_no", "po_line_id", *named(**verdicts), "removed"
+        )
+
+    @property
+    def amendments(self) -> DataFrame:
+        """The `row_no` of each later copy of a line that equals no earlier one."""
+        versions = self._repeats.attach(self.ledger).groupBy(*LEDGER_COLUMNS, "first_row_no")
+        firsts = versions.agg(*named(row_no="min(row_no)"))
+        return firsts.where("row_no > first_row_no").select("row_no")
+
+    @property
+    def counts(self) -> DataFrame:
+        """One row with the `FLAG_COUNTS` and the number of exact copies."""
+        amended = self.amendments.agg(*named(amended="count(*)"))
+        both = with_summary(self.judged.agg(*named(**FLAG_COUNTS)), amended)
+        return both.selectExpr("*", f"duplicate_po_line_id - amended AS {EXACT_COPY}")
+
+    def _compared(self) -> DataFrame:
+        priced = self._suspects.attach(self.ledger, "left").select(
+            *self.ledger.columns, *named(is_outlier=is_outlier(self.rules))
+        )
+        return self._repeats.attach(priced, "left").select(
+            *priced.columns, *named(is_later_copy="row_no > first_row_no")
+        )
+
+    def _flagged(self, compared: DataFrame) -> DataFrame:
+        # Valid dates sort like their texts, so only the few rows with reversed texts are parsed.
+        is_reversed = f"may_be_reversed IS TRUE AND {ROW_ERRORS['delivery_before_order']}"
         verdicts = {
             **ROW_ERRORS,
             **row_warnings(self.rules),
+            "delivery_before_order": is_reversed,
             "duplicate_po_line_id": "is_later_copy IS TRUE",
-            "exact_duplicate_rows": "(is_later_copy AND NOT is_original) IS TRUE",
             "extreme_unit_price_outlier": "is_outlier IS TRUE",
         }
-        removed = " OR ".join(check.name for check in CHECKS if check.severity == "error")
-        return self.ledger.join(self._findings().join_side, "row_no", "left").select(
-            "row_no",
-            "po_line_id",
-            *named(**{check.name: verdicts[check.name] for check in CHECKS}, removed=removed),
-        )
-
-    @once
-    def _removed(self) -> Lookup:
-        # Valid dates sort like their texts, so only the few rows with reversed texts are parsed.
-        errors = dict(ROW_ERRORS)
-        errors["delivery_before_order"] = f"may_be_reversed AND {errors['delivery_before_order']}"
-        unsound = self.ledger.where(" OR ".join(errors.values()))
-        faulty = (unsound, self._later_copies, self._outliers)
-        numbers = reduce(DataFrame.union, (rows.select("row_no") for rows in faulty))
-        return Lookup.build(numbers, ["row_no"])
-
-    def _findings(self) -> Lookup:
-        """The rows that stand out from others. An original is a copy that equals no earlier one."""
-        originals = self._copies.groupBy(*LEDGER_COLUMNS).agg(*named(row_no="min(row_no)"))
-        found = {"later_copy": self._later_copies, "original": originals, "outlier": self._outliers}
-        findings = reduce(
-            DataFrame.union,
-            (rows.selectExpr("row_no", f"'{kind}' AS kind") for kind, rows in found.items()),
-        )
-        marks = {f"is_{kind}": f"any(kind = '{kind}')" for kind in found}
-        return Lookup.build(findings.groupBy("row_no").agg(*named(**marks)), ["row_no"])
+        return compared.select("*", *named(**verdicts, removed=IS_REMOVED))
 
 
 def repeated_line_ids(ledger: DataFrame) -> Lookup:
@@ -176,18 +205,6 @@ def as_clean_lines(survivors: DataFrame) -> DataFrame:
     return survivors.select(*named(**columns))
 
 
-def count_flags(flags: DataFrame) -> DataFrame:
-    """One row with the number of raw, removed and repaired rows, and of rows under each check."""
-    return flags.agg(
-        *named(
-            raw_rows="count(*)",
-            rows_removed="count_if(removed)",
-            rows_repaired="count_if(invalid_contract_status AND NOT removed)",
-            **{check.name: f"count_if({check.name})" for check in CHECKS},
-        )
-    )
-
-
 def quality_report(counts: DataFrame) -> DataFrame:
     """One row per check: how many rows it flags and what cleaning does about them."""
     rows = ", ".join(f"'{c.name}', {c.name}, '{c.action}', '{c.severity}'" for c in CHECKS)

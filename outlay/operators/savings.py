@@ -17,18 +17,11 @@ from outlay.functions.formulas import first_match, money_total, named, quoted, r
 from outlay.functions.literals import literal
 from outlay.functions.summaries import side_by_side
 from outlay.operators.compliance import IS_MAVERICK, MAVERICK_PREMIUM
-from outlay.operators.spend import SPEND, LedgerSpan
+from outlay.operators.spend import CELL_SPEND, SPEND, LedgerSpan
 from outlay.operators.suppliers import with_names
-from outlay.settings import PaymentRules, SavingsRules, SettingsError
+from outlay.settings import LEVERS, PaymentRules, SavingsRules, SettingsError
 from outlay.sources.schema import IS_ON_CONTRACT
 
-# The cost levers: the short name that selects each, and its name in results.
-LEVERS = {
-    "price": "price_negotiation",
-    "compliance": "contract_compliance",
-    "consolidation": "supplier_consolidation",
-    "demand": "demand_aggregation",
-}
 ALL_LEVERS = tuple(LEVERS)
 SAVINGS = ("savings_conservative", "savings_base", "savings_aggressive")
 
@@ -106,9 +99,9 @@ def per_year(amount: str, span: LedgerSpan) -> str:
     return f"try_divide({amount}, double({literal(span.years)}))"
 
 
-def spend_by_terms(lines: DataFrame) -> DataFrame:
-    """Spend per payment-term code."""
-    return lines.groupBy("payment_terms").agg(*named(spend=SPEND))
+def spend_by_terms(cells: DataFrame) -> DataFrame:
+    """Spend per payment-term code, from a rollup that has that column."""
+    return cells.groupBy("payment_terms").agg(*named(spend=CELL_SPEND))
 
 
 def payment_terms_opportunity(

@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from outlay.functions.formulas import first_match, money_total, named, round_even
-from outlay.functions.literals import literal, literal_rows, literal_table
+from outlay.distributed.lookup import Lookup
+from outlay.functions.formulas import first_match, money_total, named, one_of, round_even
+from outlay.functions.literals import literal, literal_table
 from outlay.functions.summaries import with_summary
 from outlay.operators import savings
 from outlay.operators.spend import LedgerSpan
-from outlay.settings import Programme, Programmes, SavingsRules, Settings
-
-PAYMENT_LEVER = "payment_terms"
+from outlay.settings import LEVERS, PAYMENT_LEVER, Programme, Programmes, SavingsRules, Settings
 
 
 class Scenario(NamedTuple):
@@ -26,8 +25,14 @@ class Scenario(NamedTuple):
     levers: Sequence[str | None]
 
 
+def scenario_table(spark: SparkSession, scenarios: Sequence[Scenario]) -> DataFrame:
+    """A few `scenarios` as the table that `evaluate` takes."""
+    kinds = "string", "double", "double", "array<string>"
+    return literal_table(spark, scenarios, dict(zip(Scenario._fields, kinds)))
+
+
 def evaluate(
-    scenarios: Sequence[Scenario],
+    scenarios: DataFrame,
     priced: DataFrame,
     payment_terms: DataFrame,
     span: LedgerSpan,
@@ -46,10 +51,9 @@ def evaluate(
             )
         )
     )
-    asked = literal_table(
-        priced.sparkSession,
-        [(one.scenario, one.capture_rate, PAYMENT_LEVER in one.levers) for one in scenarios],
-        {"scenario": "string", "capture_rate": "double", "with_payment_terms": "boolean"},
+    asked = scenarios.select(
+        *("scenario", "capture_rate"),
+        *named(with_payment_terms=f"array_contains(levers, '{PAYMENT_LEVER}')"),
     )
     payment_value = payment_terms.agg(*named(payment_value="sum(annual_value)"))
     share = f"try_divide(100 * cost_savings_period, {literal(span.spend)})"
@@ -68,39 +72,41 @@ def evaluate(
     )
 
 
-def _registers(scenarios: Sequence[Scenario], priced: DataFrame, rules: SavingsRules) -> DataFrame:
+def _registers(scenarios: DataFrame, priced: DataFrame, rules: SavingsRules) -> DataFrame:
     """Every scenario's own savings register.
 
     Only the price lever depends on the threshold, and a price above one threshold is above all
     lower ones. Gaps are therefore summed by the highest threshold they clear, and it is these
     sums, not the lines, that are handed to each scenario.
     """
-    thresholds = sorted({one.premium_threshold for one in scenarios})
-    steps = {threshold: step for step, threshold in enumerate(thresholds)}
-    cleared = first_match(
-        [(f"lever != '{savings.LEVERS['price']}'", str(len(thresholds)))]
-        + [(savings.is_challenged(high), str(steps[high])) for high in reversed(thresholds)]
-    )
-    claims = literal_rows(
-        [
-            (one.scenario, lever, steps[one.premium_threshold])
-            for one in scenarios
-            for short_name, lever in savings.LEVERS.items()
-            if short_name in one.levers
-        ],
-        {"scenario": "string", "lever": "string", "step": "int"},
+    lever = first_match((f"chosen = '{short}'", f"'{name}'") for short, name in LEVERS.items())
+    claims = Lookup.build(
+        scenarios.select("*", *named(chosen="explode(array_distinct(levers))"))
+        .where(one_of("chosen", LEVERS))
+        .select("scenario", "premium_threshold", *named(lever=lever)),
+        ["lever"],
+        thresholds="collect_set(premium_threshold)",
     )
-    claimants = f"filter({claims}, c -> c.lever = lever AND c.step <= cleared).scenario"
-    gaps = savings.lever_gaps(priced, rules, min(thresholds, default=0.0))
+    thresholds = sorted(claims.measured["thresholds"]) or [0.0]
+    cleared = f"IF(lever = '{LEVERS['price']}', {_highest_cleared(thresholds)}, double('inf'))"
+    gaps = savings.lever_gaps(priced, rules, thresholds[0]).select("*", *named(cleared=cleared))
     return (
-        savings.opportunities(gaps.select("*", *named(cleared=cleared)), "cleared")
-        .select("*", *named(scenario=f"explode({claimants})"))
+        claims.attach(savings.opportunities(gaps, "cleared"), spread_by="supplier_id")
+        .where("premium_threshold <= cleared")
         .groupBy("scenario", "supplier_id", "category", "lever")
         .agg(*named(current_spend=money_total("current_spend"), gross_gap="sum(gross_gap)"))
         .where(savings.is_worth_pursuing(rules))
     )
 
 
+def _highest_cleared(thresholds: Sequence[float]) -> str:
+    """A binary search for the last of the ascending `thresholds` that a line's price is above."""
+    steps = literal([2**power for power in reversed(range(len(thresholds).bit_length()))])
+    clears = f"unit_price > reference_price * (1 + get({literal(thresholds)}, at + step))"
+    found = f"aggregate({steps}, 0, (at, step) -> IF({clears}, at + step, at))"
+    return f"get({literal(thresholds)}, {found})"
+
+
 def _by_name(programmes: Programmes) -> dict[str, Programme]:
     return {name.upper(): programme for name, programme in vars(programmes).items()}
 

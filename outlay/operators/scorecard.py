@@ -6,14 +6,14 @@ it, however many suppliers there are.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.distributed.concurrency import concurrently
+from outlay.distributed.lookup import Lookup
 from outlay.distributed.ranking import with_rank
 from outlay.functions.formulas import (
     first_match,
@@ -23,16 +23,22 @@ from outlay.functions.formulas import (
     score,
     weighted_sum,
 )
-from outlay.functions.literals import literal_rows
 from outlay.functions.summaries import with_totals
 from outlay.operators.suppliers import OPERATIONS
-from outlay.settings import ScorecardRules, ScoreWeights, SettingsError
-
-log = logging.getLogger(__name__)
+from outlay.settings import WEIGHT_TOLERANCE, ScorecardRules, ScoreWeights
 
 ASPECTS = tuple(aspect.name for aspect in fields(ScoreWeights))
 SCORES = tuple(f"{aspect}_score" for aspect in ASPECTS)
 TIERS = ("A", "B", "C", "D")
+SWEEP_LANES = 16
+
+_WEIGHTS = tuple(f"w_{aspect}" for aspect in ASPECTS)
+_REFUSAL = first_match(
+    [
+        (f"{' + '.join(_WEIGHTS)} IS NULL", "'a weight is missing'"),
+        (f"abs({' + '.join(_WEIGHTS)} - 1) > {WEIGHT_TOLERANCE}", "'weights must sum to 1'"),
+    ]
+)
 
 _RANKED_SPI = "IF(rank_confident, spi, NULL)"
 _QUARTILES = f"percentile({_RANKED_SPI}, array(0.75D, 0.5D, 0.25D))"
@@ -108,40 +114,37 @@ def scorecard_kpis(card: DataFrame) -> DataFrame:
     )
 
 
-def vet_proposals(
-    proposals: Iterable[Sequence],
-) -> tuple[dict[str, ScoreWeights], dict[str, str]]:
-    """Sort rows of a name and five weights into the valid ones and the refused, with reasons."""
-    valid, refused = {}, {}
-    for name, *weights in proposals:
-        try:
-            valid[name] = ScoreWeights(*weights)
-        except SettingsError as reason:
-            refused[name] = str(reason)
-            log.warning("refused weight set %s: %s", name, reason)
-    return valid, refused
+def refused_proposals(proposals: DataFrame) -> DataFrame:
+    """Each `weight_set` that a sweep leaves out, with the `reason`."""
+    return proposals.select("weight_set", *named(reason=_REFUSAL)).where("reason IS NOT NULL")
+
 
+def weight_sweep(scores: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Index, rank and tier of the ranked suppliers under each proposal, and the places gained.
 
-def weight_sweep(scores: DataFrame, proposals: Mapping[str, ScoreWeights]) -> DataFrame:
-    """Index, rank and tier of the ranked suppliers under each proposal, and the places gained."""
+    `proposals` has a `weight_set` and a `w_` column per aspect. Every supplier meets every valid
+    one, so suppliers are dealt into lanes and each lane gets the proposals.
+    """
     ranked = scores.where("rank_confident")
-    weight_rows = literal_rows(
-        [(name, *asdict(weights).values()) for name, weights in proposals.items()],
-        {"weight_set": "string"} | dict.fromkeys(ASPECTS, "double"),
+    valid = proposals.where(f"{_REFUSAL} IS NULL").select(
+        "weight_set", *_WEIGHTS, *named(lane=f"explode(sequence(0L, {SWEEP_LANES - 1}))")
     )
-    index = round_even(" + ".join(f"{aspect} * {aspect}_score" for aspect in ASPECTS), 2)
-    reweighted = ranked.selectExpr("*", f"inline({weight_rows})").select(
-        "weight_set", "supplier_id", "rank_confident", *named(spi=index)
+    dealt = ranked.select("*", *named(lane=f"pmod(xxhash64(supplier_id), {SWEEP_LANES})"))
+    index = round_even(" + ".join(map("{} * {}".format, _WEIGHTS, SCORES)), 2)
+    reweighted = (
+        Lookup.build(valid, ["lane"])
+        .attach(dealt, spread_by="lane, supplier_id")
+        .select("weight_set", "supplier_id", "rank_confident", *named(spi=index))
     )
     proposed, standing = concurrently(
         scores.sparkSession,
         lambda: _ranks(reweighted, ["weight_set"]),
         lambda: _ranks(ranked.select("supplier_id", "spi")),
     )
-    quartiles = reweighted.groupBy("weight_set").agg(*named(quartiles=_QUARTILES))
+    quartiles = reweighted.groupBy("weight_set").agg(*named(quartiles=_QUARTILES, size="count(*)"))
     return (
-        # There is one row of quartiles per proposal, however many suppliers there are.
-        proposed.join(F.broadcast(quartiles), "weight_set")
+        Lookup.build(quartiles, ["weight_set"], "size")
+        .attach(proposed, spread_by="supplier_id")
         .join(standing.select("supplier_id", *named(standing_rank="spi_rank")), "supplier_id")
         .select(
             "weight_set",

@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from outlay.distributed.lookup import Lookup
-from outlay.functions.formulas import cents, money_total, named
-from outlay.operators.spend import SPEND
+from outlay.functions.formulas import in_currency, named, rolled_up
+from outlay.operators.spend import CELL_SPEND
 from outlay.settings import RiskRules
 
 
+def _in_cents(subtotal: str) -> str:
+    """Ratios of whole numbers keep a share that is exactly at a limit from slipping below it."""
+    return f"(double({subtotal}.cents) + 100 * {subtotal}.excess)"
+
+
 def category_markets(activity: DataFrame) -> Lookup:
     """Per category: its spend in cents, its suppliers and how unevenly they share it."""
-    held = cents("spend")
+    held = _in_cents("amount")
     markets = (
         activity.where("category IS NOT NULL")
         .groupBy("category")
         .agg(
             *named(
-                category_cents=f"sum({held})",
+                category_cents=_in_cents(rolled_up("amount")),
                 supplier_hhi=f"try_divide(sum({held} * {held}), category_cents * category_cents)",
                 n_suppliers="count(*)",
                 top_supplier_share=f"try_divide(max({held}), category_cents)",
@@ -41,15 +46,14 @@ def category_concentration(markets: Lookup, rules: RiskRules) -> DataFrame:
 
 def category_shares(activity: DataFrame, markets: Lookup) -> DataFrame:
     """Each supplier's largest share of any category, and the category where it sells most."""
-    most_spend = "IF(category IS NOT NULL, struct(-spend, category), NULL)"
+    held = _in_cents("amount")
+    most_spend = f"IF(category IS NOT NULL, struct(-{held}, category), NULL)"
     return (
         markets.attach(activity, "left", spread_by="supplier_id")
         .groupBy("supplier_id")
         .agg(
             *named(
-                max_category_share=(
-                    f"coalesce(max(try_divide({cents('spend')}, category_cents)), 0D)"
-                ),
+                max_category_share=f"coalesce(max(try_divide({held}, category_cents)), 0D)",
                 primary_category=f"min_by(category, {most_spend})",
                 primary_cat_n_suppliers=f"min_by(n_suppliers, {most_spend})",
             )
@@ -57,37 +61,29 @@ def category_shares(activity: DataFrame, markets: Lookup) -> DataFrame:
     )
 
 
-def item_sources(lines: DataFrame) -> DataFrame:
-    """Per item: how many suppliers it has, and the supplier name with most of its spend."""
-    itemised = lines.where("item IS NOT NULL")
-    sellers = itemised.groupBy("item").agg(*named(n_suppliers="count(DISTINCT supplier_id)"))
-    leaders = (
-        itemised.groupBy("item", "supplier_name")
-        .agg(*named(spend=SPEND))
+def item_sources(offers: DataFrame) -> DataFrame:
+    """Per item: how many suppliers it has, and the supplier name with most of its spend.
+
+    `offers` are the suppliers' track records by item. Each is summed once under its id and once
+    under its name, so both figures come from one pass without a join on the items' long texts.
+    """
+    seller = "stack(2, false, supplier_id, true, supplier_name) AS (is_name, seller)"
+    booking = "IF(category IS NOT NULL, struct(first_row_no, category), NULL)"
+    leading = f"IF(is_name, struct(-{in_currency('amount')}, seller), NULL)"
+    return (
+        offers.where("item IS NOT NULL")
+        .selectExpr("item", "category", "first_row_no", "amount", seller)
+        .groupBy("item", "is_name", "seller")
+        .agg(*named(amount=rolled_up("amount", "is_name"), booking=f"min({booking})"))
         .groupBy("item")
         .agg(
             *named(
-                spend=money_total("spend"),
-                top_supplier="min_by(supplier_name, struct(-spend, supplier_name))",
+                n_suppliers="count_if(NOT is_name)",
+                spend=CELL_SPEND,
+                category="min(booking).category",
+                single_source_flag="n_suppliers = 1",
+                dual_source_flag="n_suppliers = 2",
+                top_supplier=f"min_by(seller, {leading})",
             )
         )
     )
-    categories = (
-        itemised.where("category IS NOT NULL")
-        .groupBy("item", "category")
-        .agg(*named(first_row_no="min(row_no)"))
-        .groupBy("item")
-        .agg(*named(category="min_by(category, first_row_no)"))
-    )
-    return (
-        sellers.join(leaders, "item")
-        .join(categories, "item", "left")
-        .select(
-            "item",
-            "n_suppliers",
-            "spend",
-            "category",
-            *named(single_source_flag="n_suppliers = 1", dual_source_flag="n_suppliers = 2"),
-            "top_supplier",
-        )
-    )

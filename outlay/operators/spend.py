@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from outlay.distributed.ranking import with_rank
 from outlay.functions.formulas import (
+    EXACT_BELOW,
     cents,
+    exact_total,
+    in_currency,
     money_total,
     named,
+    rolled_up,
     round_even,
     rounded_ratio,
     total,
-    weighted_mean,
 )
+from outlay.functions.summaries import side_by_side
 
+# Spend over lines, and over the exact `amount` of cells that lines have been summed into.
 SPEND = money_total("line_spend")
+CELL_SPEND = in_currency(rolled_up("amount"))
 DAYS_PER_YEAR = 365.25
 PARETO_SHARE = 0.80
 
@@ -31,9 +37,14 @@ DIMENSIONS = {
     "country": "supplier_country",
     "month": "order_month",
     "quarter": "order_quarter",
+    "year": "order_year",
 }
 REPORTED_DIMENSIONS = ("category", "business_unit", "country", "month", "quarter")
+REPORTED_KEYS = tuple(DIMENSIONS[name] for name in REPORTED_DIMENSIONS)
 PARETO_DIMENSIONS = ("supplier", "category", "business_unit")
+SLICES = ("year", "category", "business_unit")
+# These columns have few values each, so their rollup stays small however long the ledger is.
+CUBE_KEYS = (*REPORTED_KEYS, "contract_status", "payment_terms")
 
 
 class LedgerSpan(NamedTuple):
@@ -44,85 +55,116 @@ class LedgerSpan(NamedTuple):
     median_day: float | None
 
 
+def rollup(lines: DataFrame, *keys: str) -> DataFrame:
+    """The lines summed into one cell per value of `keys`, which coarser breakdowns start from."""
+    return lines.groupBy(*keys).agg(
+        *named(
+            amount=exact_total("line_spend"),
+            lines="count(*)",
+            units="sum(quantity)",
+            priced_units="sum(unit_price * quantity)",
+        )
+    )
+
+
 def ledger_span(lines: DataFrame) -> LedgerSpan:
     """Measure the ledger. The median is taken over daily counts, which the calendar bounds."""
-    days = lines.groupBy(*named(day="unix_date(order_date)")).agg(
-        *named(spend=SPEND, lines="count(*)")
-    )
+    days = rollup(lines.select("*", *named(day="unix_date(order_date)")), "day")
     figures = named(
-        spend=money_total("spend"),
+        spend=CELL_SPEND,
         years=f"(max(day) - min(day)) / {DAYS_PER_YEAR}D",
         median_day="percentile(day, 0.5D, lines)",
     )
     return LedgerSpan(*days.agg(*figures).first())
 
 
-def by_member(lines: DataFrame, dimensions: Sequence[str], *columns: str) -> DataFrame:
-    """`columns` of each line once per dimension, so that one pass serves several breakdowns.
+def by_member(cells: DataFrame, dimensions: Sequence[str], *columns: str) -> DataFrame:
+    """`columns` of each cell once per dimension, so that one pass serves several breakdowns.
 
-    A line without a member is left out, except that undated lines stay in the periods, which
-    therefore add up to the whole ledger.
+    A cell without a member is left out, except that undated ones stay in the months and quarters,
+    which therefore add up to the whole ledger.
     """
-    members = ", ".join(f"'{name}', {DIMENSIONS[name]}" for name in dimensions)
-    return lines.selectExpr(
+    members = ", ".join(f"'{name}', string({DIMENSIONS[name]})" for name in dimensions)
+    return cells.selectExpr(
         f"stack({len(dimensions)}, {members}) AS (dimension, member)", *columns
     ).where("member IS NOT NULL OR dimension IN ('month', 'quarter')")
 
 
 def spend_by_dimension(
-    lines: DataFrame, dimensions: Sequence[str] = REPORTED_DIMENSIONS
+    cells: DataFrame, dimensions: Sequence[str] = REPORTED_DIMENSIONS, *also_by: str
 ) -> DataFrame:
-    """Spend per member of each of `dimensions`."""
-    members = by_member(lines, dimensions, "line_spend")
-    return members.groupBy("dimension", "member").agg(*named(spend=SPEND))
+    """Spend per member of each of `dimensions`, from a `rollup` that has their columns."""
+    members = by_member(cells, dimensions, "amount", *also_by)
+    return members.groupBy("dimension", "member", *also_by).agg(*named(spend=CELL_SPEND))
 
 
-def spend_by_item(lines: DataFrame) -> DataFrame:
+def spend_by_item(cells: DataFrame) -> DataFrame:
     """Spend per item, under each category that it was booked in."""
-    booked = lines.where("category IS NOT NULL AND item IS NOT NULL")
-    return booked.groupBy("category", "item").agg(*named(spend=SPEND))
+    booked = cells.where("category IS NOT NULL AND item IS NOT NULL")
+    return booked.groupBy("category", "item").agg(*named(spend=CELL_SPEND))
 
 
-def spend_monthly_by_category(lines: DataFrame) -> DataFrame:
+def spend_monthly_by_category(cells: DataFrame) -> DataFrame:
     """Spend per category and month of order; undated lines have a null month."""
-    booked = lines.where("category IS NOT NULL")
-    return booked.groupBy("order_month", "category").agg(*named(spend=SPEND))
+    booked = cells.where("category IS NOT NULL")
+    return booked.groupBy("order_month", "category").agg(*named(spend=CELL_SPEND))
+
 
+def pareto(
+    spend: DataFrame, within: Sequence[str] = ("dimension",), entity: str = "member"
+) -> DataFrame:
+    """Rank each group's entities by `spend` and mark those needed to reach 80 percent."""
+    held = f"coalesce({cents('spend')}, {EXACT_BELOW}BD * 100)"
+    ranked = with_rank(spend, [F.desc("spend"), entity], within, amount=held)
 
-def pareto(spend: DataFrame) -> DataFrame:
-    """Rank each dimension's members by `spend` and mark those needed to reach 80 percent."""
-    ranked = with_rank(spend, [F.desc("spend"), "member"], ["dimension"], amount=cents("spend"))
-    share_before = f"try_divide(running_total - {cents('spend')}, grand_total)"
+    def share(amount: str) -> str:
+        return f"try_divide(double({amount}), double(grand_total))"
+
+    share_before = share(f"running_total - {held}")
     return ranked.select(
-        "dimension",
-        "member",
+        *within,
+        entity,
         "spend",
-        *named(
-            share=f"try_divide({cents('spend')}, grand_total)",
-            cum_share="try_divide(running_total, grand_total)",
-        ),
+        *named(share=share(held), cum_share=share("running_total")),
         "rank",
         *named(within_80pct=f"coalesce({share_before} < {PARETO_SHARE}D, false)"),
     )
 
 
-def spend_kpis(lines: DataFrame) -> DataFrame:
-    """One row of headline totals, exact distinct counts and averages."""
-    return lines.agg(
+def supplier_curves(lines: DataFrame) -> DataFrame:
+    """The suppliers' `pareto` curve within each year, each category and each business unit."""
+    cells = rollup(lines, *(DIMENSIONS[name] for name in SLICES), "supplier_id")
+    holdings = spend_by_dimension(cells, SLICES, "supplier_id")
+    return pareto(holdings, ["dimension", "member"], "supplier_id")
+
+
+def spend_kpis(lines: DataFrame, cube: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row of headline totals, exact distinct counts and averages.
+
+    Only orders are counted on the lines. The rest comes from the `cube` and from the `offers`,
+    which are rollups by the `CUBE_KEYS` and by supplier and item.
+    """
+    totals = cube.agg(
         *named(
-            total_spend=SPEND,
-            po_count="count(DISTINCT po_id)",
-            po_line_count="count(*)",
-            supplier_count="count(DISTINCT supplier_id)",
+            total_spend=CELL_SPEND,
+            po_line_count="coalesce(sum(lines), 0)",
             category_count="count(DISTINCT category)",
             business_unit_count="count(DISTINCT business_unit)",
             country_count="count(DISTINCT supplier_country)",
-            item_count="count(DISTINCT item)",
-            total_quantity=total("quantity"),
+            total_quantity=total("units"),
+            spend_weighted_avg_unit_price="try_divide(sum(priced_units), sum(units))",
+        )
+    )
+    traded = named(supplier_count="count(DISTINCT supplier_id)", item_count="count(DISTINCT item)")
+    orders = lines.agg(*named(po_count="count(DISTINCT po_id)"))
+    return side_by_side(totals, offers.agg(*traded), orders).select(
+        *("total_spend", "po_count", "po_line_count", "supplier_count", "category_count"),
+        *("business_unit_count", "country_count", "item_count", "total_quantity"),
+        *named(
             avg_po_value="try_divide(total_spend, po_count)",
             avg_line_value="try_divide(total_spend, po_line_count)",
-            spend_weighted_avg_unit_price=weighted_mean("unit_price", "quantity"),
-        )
+        ),
+        "spend_weighted_avg_unit_price",
     )
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from outlay.functions.dates import date_key, month_label, quarter_label
-from outlay.functions.formulas import money_total, named
+from outlay.functions.formulas import exact_total, in_currency, named, rolled_up
 from outlay.operators.risk import IS_RISKY
 from outlay.operators.scorecard import SCORES
-from outlay.operators.spend import SPEND
+from outlay.operators.spend import CELL_SPEND, SPEND
 from outlay.sources.schema import IS_ON_CONTRACT
 
 
@@ -110,21 +110,22 @@ def star_measures(lines: DataFrame, risk: DataFrame) -> DataFrame:
     slices = ("order_year", "category", "business_unit")
     cells = lines.groupBy(*slices, "supplier_id").agg(
         *named(
-            spend=SPEND,
-            covered_spend=money_total("line_spend", IS_ON_CONTRACT),
+            amount=exact_total("line_spend"),
+            covered_amount=exact_total("line_spend", IS_ON_CONTRACT),
             lines="count(*)",
             on_time_lines="count_if(on_time)",
             defect_lines="count_if(is_defect)",
         )
     )
+    covered = in_currency(rolled_up("covered_amount"))
     measures = {
-        "total_spend": money_total("spend"),
-        "on_contract_spend": money_total("covered_spend"),
-        "compliance_rate": f"try_divide({money_total('covered_spend')}, {money_total('spend')})",
+        "total_spend": CELL_SPEND,
+        "on_contract_spend": covered,
+        "compliance_rate": f"try_divide({covered}, {CELL_SPEND})",
         "otd_rate": "sum(on_time_lines) / sum(lines)",
         "defect_rate": "sum(defect_lines) / sum(lines)",
         "supplier_count": "count(DISTINCT supplier_id)",
-        "spend_at_risk": money_total("spend", IS_RISKY),
+        "spend_at_risk": in_currency(rolled_up("amount", IS_RISKY)),
     }
     return (
         cells.join(risk.select("supplier_id", "risk_band"), "supplier_id")

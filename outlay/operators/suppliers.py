@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from outlay.functions.formulas import money_total, named, total
-from outlay.operators.spend import SPEND
+from outlay.functions.formulas import exact_total, in_currency, named, rolled_up, total
 from outlay.sources.schema import IS_ON_CONTRACT
 
-_AMOUNTS = {"spend": SPEND, "on_contract_spend": money_total("line_spend", IS_ON_CONTRACT)}
+_AMOUNTS = {
+    "amount": exact_total("line_spend"),
+    "on_contract_amount": exact_total("line_spend", IS_ON_CONTRACT),
+}
 _TALLIES = {
     "lines": "count(*)",
     "on_time_lines": "count_if(on_time)",
@@ -29,18 +31,24 @@ _TALLIES = {
 _ROLLED_UP = {
     "supplier_name": "min_by(supplier_name, first_row_no)",
     "first_row_no": "min(first_row_no)",
-    **{name: money_total(name) for name in _AMOUNTS},
+    **{name: rolled_up(name) for name in _AMOUNTS},
     **{name: f"sum({name})" for name in _TALLIES},
 }
 
 
-def supplier_activity(lines: DataFrame) -> DataFrame:
-    """Sums and counts per supplier and category, a null category included."""
-    # Picking a name needs a sort-based aggregate, so the lines are first reduced by a hash one.
-    per_spelling = lines.groupBy("supplier_id", "category", "supplier_name").agg(
+def track_records(lines: DataFrame, *also_by: str) -> DataFrame:
+    """Sums and counts per supplier, spelling of its name and category, a null category included."""
+    return lines.groupBy("supplier_id", "category", "supplier_name", *also_by).agg(
         *named(first_row_no="min(row_no)", **_AMOUNTS, **_TALLIES)
     )
-    return per_spelling.groupBy("supplier_id", "category").agg(*named(**_ROLLED_UP))
+
+
+def supplier_activity(records: DataFrame) -> DataFrame:
+    """`track_records` per supplier and category.
+
+    Picking a name needs a sort-based aggregate, which is why the lines first pass a hash one.
+    """
+    return records.groupBy("supplier_id", "category").agg(*named(**_ROLLED_UP))
 
 
 def supplier_profiles(activity: DataFrame) -> DataFrame:
@@ -52,8 +60,8 @@ def supplier_profiles(activity: DataFrame) -> DataFrame:
         .select(
             "supplier_id",
             "supplier_name",
-            "spend",
-            "on_contract_spend",
+            *named(spend=in_currency("amount")),
+            *named(on_contract_spend=in_currency("on_contract_amount")),
             "lines",
             "categories",
             *named(
@@ -72,7 +80,7 @@ def supplier_profiles(activity: DataFrame) -> DataFrame:
 
 def profiles_of(lines: DataFrame) -> DataFrame:
     """`supplier_profiles` straight from the lines, so that Spark computes only the columns used."""
-    return supplier_profiles(supplier_activity(lines))
+    return supplier_profiles(supplier_activity(track_records(lines)))
 
 
 def spend_by_supplier(profiles: DataFrame) -> DataFrame:

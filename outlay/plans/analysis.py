@@ -26,7 +26,7 @@ from outlay.operators import (
 )
 from outlay.operators.quality import Screening
 from outlay.settings import DEFAULTS, Settings
-from outlay.sources.inputs import InputFolder, settings_rows
+from outlay.sources.inputs import InputFolder
 
 
 @dataclass(eq=False)
@@ -38,6 +38,7 @@ class Analysis:
     `inputs`: a folder whose `region_tiers` and `payment_term_days` replace those of the settings.
     `largest_item`: a number of lines that no item exceeds, which saves a search for hot items.
     `peer_figures`: the only peer-group figures to work out, if the wanted results need no others.
+    `shared`: whether many results will be asked for, which then start from common rollups.
     """
 
     lines: DataFrame
@@ -45,15 +46,19 @@ class Analysis:
     inputs: InputFolder | None = None
     largest_item: int | None = None
     peer_figures: Sequence[str] | None = None
+    shared: bool = False
 
     @classmethod
     def of_raw(
-        cls, raw: DataFrame, settings: Settings = DEFAULTS, inputs: InputFolder | None = None
+        cls,
+        raw: DataFrame,
+        settings: Settings = DEFAULTS,
+        inputs: InputFolder | None = None,
+        columns: Sequence[str] = ("*",),
     ) -> Analysis:
-        """Clean a raw ledger and analyse it."""
+        """Clean a raw ledger and analyse it, or only the `columns` that the wanted results need."""
         screening = Screening(raw, settings.quality)
-        lines = stage(screening.clean) if screening.needs_shuffle else screening.clean
-        return cls(lines, settings, inputs, screening.largest_item)
+        return cls(screening.clean_for_reuse(columns), settings, inputs, screening.largest_item)
 
     @property
     def spark(self) -> SparkSession:
@@ -69,7 +74,7 @@ class Analysis:
 
     def _mapping(self, table: str, key: str, value: str, default: Mapping) -> Mapping:
         rows = self.inputs.optional_table(table) if self.inputs else None
-        return default if rows is None else dict(settings_rows(rows, key, value))
+        return default if rows is None else dict(sorted(rows.select(key, value).collect()))
 
     @once
     def region_tiers(self) -> Mapping[str, str]:
@@ -87,9 +92,22 @@ class Analysis:
     def span(self) -> spend.LedgerSpan:
         return spend.ledger_span(self.lines)
 
+    def cells(self, *keys: str) -> DataFrame:
+        """A rollup of the lines by `keys` at least, which are among the cube's."""
+        return self.cube if self.shared else spend.rollup(self.lines, *keys)
+
+    @once
+    def cube(self) -> DataFrame:
+        return stage(spend.rollup(self.lines, *spend.CUBE_KEYS))
+
+    @once
+    def offers(self) -> DataFrame:
+        return stage(suppliers.track_records(self.lines, "item"))
+
     @once
     def activity(self) -> DataFrame:
-        return stage(suppliers.supplier_activity(self.lines))
+        records = self.offers if self.shared else suppliers.track_records(self.lines)
+        return stage(suppliers.supplier_activity(records))
 
     @once
     def profiles(self) -> DataFrame:
@@ -97,7 +115,10 @@ class Analysis:
 
     @once
     def pareto(self) -> DataFrame:
-        return spend.pareto(spend.spend_by_dimension(self.lines, spend.PARETO_DIMENSIONS))
+        activity, cube = self.prepare("activity", "cube")
+        by_supplier = spend.spend_by_dimension(activity, spend.PARETO_DIMENSIONS[:1])
+        by_others = spend.spend_by_dimension(cube, spend.PARETO_DIMENSIONS[1:])
+        return spend.pareto(by_supplier.union(by_others))
 
     # Prices
 
@@ -135,7 +156,8 @@ class Analysis:
 
     @once
     def item_premiums(self) -> DataFrame:
-        return benchmarks.item_premiums(self.benchmark_lines, self.settings.benchmark)
+        premiums = benchmarks.item_premiums(self.benchmark_lines, self.settings.benchmark)
+        return stage(premiums) if self.shared else premiums
 
     @once
     def price_positions(self) -> DataFrame:
@@ -201,22 +223,22 @@ class Analysis:
 
     @once
     def spend_by_terms(self) -> DataFrame:
-        return stage(savings.spend_by_terms(self.lines))
+        return stage(savings.spend_by_terms(self.cells("payment_terms")))
 
     @once
     def payment_terms(self) -> DataFrame:
         basis = self.prepare("spend_by_terms", "term_days", "span")
         return savings.payment_terms_opportunity(*basis, self.settings.payment)
 
-    def what_if(self, asked: Sequence[scenarios.Scenario]) -> DataFrame:
-        """What each of the `asked` scenarios would save."""
+    def what_if(self, asked: DataFrame) -> DataFrame:
+        """What each scenario would save; `asked` has the columns of `scenarios.Scenario`."""
         priced, payment_terms = self.prepare("priced_lines", "payment_terms")
         return scenarios.evaluate(asked, priced, payment_terms, self.span, self.settings.savings)
 
     @once
     def programmes(self) -> DataFrame:
-        results = self.what_if(scenarios.standard_scenarios(self.settings))
-        return scenarios.describe_programmes(results, self.settings)
+        standard = scenarios.scenario_table(self.spark, scenarios.standard_scenarios(self.settings))
+        return scenarios.describe_programmes(self.what_if(standard), self.settings)
 
     # Decisions
 

@@ -12,10 +12,10 @@ from outlay.functions.literals import literal, literal_table
 from outlay.operators.quality import ROW_ERRORS
 from outlay.operators.recommendations import traits
 from outlay.operators.spend import SPEND
-from outlay.plans.phases import CLEAN_LEDGER, QUALITY_REPORT
+from outlay.plans.phases import CLEAN_LEDGER, QUALITY_REPORT, latest_run
 from outlay.settings import DEFAULTS, Settings
 from outlay.sources.schema import CONTRACT_LABELS
-from outlay.sources.store import Store
+from outlay.sources.store import Snapshot, Store
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,8 @@ MAX_SAVINGS_PERCENT = 25
 
 def audit_results(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per check with the rows `checked` and its `violations`, which never stop the job."""
-    lines = store.read(CLEAN_LEDGER)
+    run = latest_run(store)
+    lines = run.read(CLEAN_LEDGER)
     all_spend = literal(lines.agg(*named(spend=SPEND)).first().spend)
     adds_up = f"abs(spend - {all_spend}) <= {TOTAL_TOLERANCE}D * {all_spend}"
 
@@ -43,26 +44,26 @@ def audit_results(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
             f"{one_of('contract_status', CONTRACT_LABELS)}"
             f" AND NOT ({' OR '.join(ROW_ERRORS.values())})",
         ),
-        "dq_score": (_reported_score(store), f"dq_score >= {MIN_QUALITY_SCORE}"),
-        "supplier_total": (summed(store.read("spend_by_supplier")), adds_up),
+        "dq_score": (_reported_score(run), f"dq_score >= {MIN_QUALITY_SCORE}"),
+        "supplier_total": (summed(run.read("spend_by_supplier")), adds_up),
         "category_total": (
-            summed(store.read("spend_by_dimension").where("dimension = 'category'")),
+            summed(run.read("spend_by_dimension").where("dimension = 'category'")),
             adds_up,
         ),
         "coverage": (
-            store.read("benchmarking_kpis"),
+            run.read("benchmarking_kpis"),
             f"benchmarkable_spend_share >= {MIN_BENCHMARK_COVERAGE}D",
         ),
         "register": (
-            store.read("savings_register"),
+            run.read("savings_register"),
             "savings_aggressive BETWEEN 0 AND current_spend",
         ),
         "scenarios": (
-            store.read("scenario_optimization"),
+            run.read("scenario_optimization"),
             f"savings_pct_of_spend > 0 AND savings_pct_of_spend < {MAX_SAVINGS_PERCENT}",
         ),
         "replace": (
-            store.read("supplier_recommendations")
+            run.read("supplier_recommendations")
             .where("recommendation = 'REPLACE'")
             .select(*named(**_replacement_traits(settings))),
             "risky OR (poor_quality AND poor_delivery AND dear)",
@@ -86,11 +87,11 @@ def _replacement_traits(settings: Settings) -> dict[str, str]:
     return {name: known[name] for name in ("risky", "poor_quality", "poor_delivery", "dear")}
 
 
-def _reported_score(store: Store) -> DataFrame:
+def _reported_score(run: Snapshot) -> DataFrame:
     """The score in the quality report; null, which fails its check, if none was written."""
-    if store.has(QUALITY_REPORT):
-        score = store.read_document(QUALITY_REPORT)["dq_score"]
+    if run.has(QUALITY_REPORT):
+        score = run.read_document(QUALITY_REPORT)["dq_score"]
     else:
         score = None
-        log.warning("%s holds no quality report", store.root)
-    return literal_table(store.spark, [(score,)], {"dq_score": "double"})
+        log.warning("%s holds no quality report", run.store.root)
+    return literal_table(run.store.spark, [(score,)], {"dq_score": "double"})

@@ -15,7 +15,8 @@ from outlay.operators import charts
 from outlay.operators.recommendations import ACTIONS
 from outlay.operators.risk import BANDS
 from outlay.operators.scorecard import TIERS
-from outlay.sources.store import MissingResultError, Store
+from outlay.plans.phases import latest_run
+from outlay.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -78,14 +79,11 @@ CHARTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 
 def dashboard_panels(store: Store) -> DataFrame:
     """One row per panel and position. A panel whose table the run did not store stays empty."""
-    stored = set(store.names())
-    if not stored:
-        raise MissingResultError(f"{store.root} holds no results; run the analysis first")
-
+    run = latest_run(store)
     panels = [literal_table(store.spark, [], {"panel": "string", **_ENTRY})]
     for panel, (table, entries) in PANELS.items():
-        if table in stored:
-            panels.append(entries(store.read(table)).selectExpr(f"'{panel}' AS panel", "*"))
+        if run.has(table):
+            panels.append(entries(run.read(table)).selectExpr(f"'{panel}' AS panel", "*"))
         else:
             log.warning("panel %s is empty: the run stored no %s", panel, table)
     ranked = with_rank(reduce(DataFrame.unionByName, panels), ["sort_key", "label"], ["panel"])
@@ -94,8 +92,9 @@ def dashboard_panels(store: Store) -> DataFrame:
 
 def refresh_dashboard(store: Store) -> dict[str, DataFrame]:
     """Store the panels, and each chart whose table the run has stored; return them by name."""
+    run = latest_run(store)
     builders = {"dashboard_panels": partial(dashboard_panels, store)}
     for name, (table, chart) in CHARTS.items():
-        if store.has(table):
-            builders[name] = partial(chart, store.read(table))
+        if run.has(table):
+            builders[name] = partial(chart, run.read(table))
     return store.write_all(**builders)

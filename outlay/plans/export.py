@@ -1,4 +1,4 @@
-"""Export of a run's stored results as a star schema."""
+"""Export of a run's stored results as a star schema and as CSV files."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outlay.distributed.concurrency import concurrently
 from outlay.operators import star
-from outlay.plans.phases import CLEAN_LEDGER
+from outlay.plans.phases import CLEAN_LEDGER, latest_run
 from outlay.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -17,17 +18,56 @@ log = logging.getLogger(__name__)
 NEEDED_PHASES = ("benchmarking", "recommendations")
 MANIFEST = "star_schema"
 
+# The order in which people read each table; a minus puts the largest first.
+READING_ORDER = {
+    "clean_ledger": "row_no",
+    "spend_by_supplier": "-spend supplier_id",
+    "spend_by_dimension": "dimension -spend member",
+    "spend_by_item": "-spend category item",
+    "spend_monthly_by_category": "order_month category",
+    "spend_pareto": "dimension rank",
+    "category_supplier_concentration": "-supplier_hhi category",
+    "benchmark_reference": "item region_tier",
+    "supplier_item_premium": "-excess_spend_vs_reference supplier_id category item region_tier",
+    "supplier_price_position": "-excess_spend_vs_reference supplier_id",
+    "category_price_dispersion": "category",
+    "bu_price_position": "-excess_spend_vs_reference business_unit",
+    "supplier_compliance": "-off_contract_spend supplier_id",
+    "compliance_by_dimension": "dimension -off_contract_spend member",
+    "supplier_scorecard": "spi_rank -spi supplier_id",
+    "supplier_risk": "-composite_risk supplier_id",
+    "category_concentration_risk": "-supplier_hhi category",
+    "item_source_concentration": "n_suppliers -spend item",
+    "savings_register": "-savings_base supplier_id category lever",
+    "savings_by_lever": "-savings_base lever",
+    "payment_terms_opportunity": "lever payment_terms",
+    "supplier_recommendations": "recommendation -spend supplier_id",
+    "recommendation_summary": "-spend recommendation",
+    "negotiation_priority": "priority_rank",
+    "top_negotiation_targets": "priority_rank",
+    "scenario_optimization": "cost_savings_period capture_rate scenario",
+}
+
+
+def export_csv(store: Store, name: str) -> str:
+    """Copy a stored table to CSV files, which follow each other in its `READING_ORDER`."""
+    table = store.read(name)
+    if order := [F.expr(key).asc_nulls_last() for key in READING_ORDER.get(name, "").split()]:
+        table = table.orderBy(*order)
+    return store.write_csv(f"{name}_csv", table)
+
 
 def export_star_schema(store: Store) -> dict[str, DataFrame]:
     """Write the fact table and four dimensions as Parquet and as CSV, and return them.
 
     The `star_schema` document, written last, tells a BI tool which folders belong together.
     """
-    lines = store.read(CLEAN_LEDGER)
+    run = latest_run(store)
+    lines = run.read(CLEAN_LEDGER)
     tables = store.write_all(
         fact_po_lines=lambda: star.fact_po_lines(lines),
-        dim_supplier=lambda: star.dim_supplier(lines, store.read("supplier_recommendations")),
-        dim_category=lambda: star.dim_category(lines, store.read("category_price_dispersion")),
+        dim_supplier=lambda: star.dim_supplier(lines, run.read("supplier_recommendations")),
+        dim_category=lambda: star.dim_category(lines, run.read("category_price_dispersion")),
         dim_business_unit=lambda: star.dim_business_unit(lines),
         dim_date=lambda: star.dim_date(lines),
     )

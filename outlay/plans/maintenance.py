@@ -25,7 +25,7 @@ class StoredLedger:
     """
 
     def __init__(self, store: Store):
-        self.table = KeyedTable(store, "ledger", feed.LINE_ID)
+        self.table = KeyedTable(store, "ledger", feed.LINE_ID, clustered=True)
 
     def load(self, raw: DataFrame) -> None:
         """Start afresh from the first row of each line in `raw`."""
@@ -51,9 +51,17 @@ class StoredLedger:
         in_force = self.table.read().where("NOT cancelled")
         return in_force.select(*LEDGER_COLUMNS, *named(origin=origin), "change_no")
 
+    def as_raw(self) -> DataFrame:
+        """The lines in force as a raw ledger, to be cleaned and analysed."""
+        return feed.numbered(self.table.read().where("NOT cancelled"))
+
 
 class StoredBenchmarks:
-    """The standing reference prices of all peer groups."""
+    """The standing reference prices of all peer groups.
+
+    Each item also has a row without a region tier, which holds the digest of the ledger rows that
+    its prices came from. Being in the same table, the two always change together.
+    """
 
     def __init__(
         self, store: Store, settings: Settings = DEFAULTS, inputs: InputFolder | None = None
@@ -62,22 +70,37 @@ class StoredBenchmarks:
         self._settings = settings
         self._inputs = inputs
 
+    def read(self) -> DataFrame:
+        """The stored benchmarks, one row per peer group."""
+        return self.table.read().where("region_tier IS NOT NULL").drop("digest")
+
     def rebuild(self, raw: DataFrame) -> None:
         """Start afresh from a whole raw ledger."""
-        self.table.replace(self._benchmarks_of(raw))
+        groups, digests = self._benchmarks_of(raw), feed.item_digests(raw)
+        self.table.replace(groups.unionByName(digests, allowMissingColumns=True))
+
+    def touched_items(self, ledger: DataFrame) -> DataFrame:
+        """Each `item` whose rows are not those last seen, with its new `digest` if it has any."""
+        seen = self.table.read().where("region_tier IS NULL").selectExpr("item", "digest AS seen")
+        compared = feed.item_digests(ledger).join(seen, "item", "full")
+        return compared.where("digest IS DISTINCT FROM seen").select("item", "digest")
 
-    def refresh(self, raw: DataFrame, changes: DataFrame) -> DataFrame:
-        """Bring the benchmarks of `raw` up to date with all its `changes`; return what moved.
+    def refresh(self, ledger: DataFrame) -> DataFrame:
+        """Follow a merged `ledger`, which has one version of each line; return what moved.
 
-        Once every line has a single version, cleaning and benchmarking treat each item by itself.
-        So only the touched items are redone, each in full, and the outcome equals a rebuild.
+        In such a ledger, cleaning and benchmarking treat each item by itself. So only the items
+        touched since the last refresh are redone, each in full, and the outcome equals a rebuild.
         """
-        restated = feed.Restatement(raw, changes)
-        items = Lookup.build(restated.touched_items, ["item"])
-        new = self._benchmarks_of(stage(items.attach(restated.ledger)))
-        old = items.attach(self.table.read(), spread_by="region_tier")
+        items = Lookup.build(self.touched_items(ledger), ["item"])
+        old = items.attach(self.read(), columns=[], spread_by="region_tier")
+        if items.is_empty:
+            return feed.moved_benchmarks(old, old)
+        new = self._benchmarks_of(stage(items.attach(ledger, columns=[])))
         groups = new.join(old.select(*PEER_GROUP), list(PEER_GROUP), "full")
-        self.table.upsert(groups, delete="n_txns IS NULL")
+        self.table.upsert(
+            groups.unionByName(items.table, allowMissingColumns=True),
+            delete="n_txns IS NULL AND digest IS NULL",
+        )
         return feed.moved_benchmarks(old, new)
 
     def _benchmarks_of(self, raw: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from outlay.distributed.concurrency import concurrently
-from outlay.distributed.staging import stage
+from outlay.distributed.staging import Meter, stage
+from outlay.functions.literals import literal_table
 from outlay.functions.summaries import side_by_side
 from outlay.operators import (
     benchmarks,
@@ -29,13 +30,19 @@ from outlay.operators import (
 from outlay.plans.analysis import Analysis
 from outlay.settings import DEFAULTS, Settings, SettingsError
 from outlay.sources.inputs import InputFolder
-from outlay.sources.store import Store
+from outlay.sources.store import MissingResultError, Snapshot, Store
 
 log = logging.getLogger(__name__)
 
 CLEAN_LEDGER = "clean_ledger"
 QUALITY_REPORT = "quality_report"
+QUALITY_KPIS = "data_quality_kpis"
 KPI_DOCUMENT = "kpis"
+# Written last, these name the versions that one cleaning and one run have stored.
+CLEANING_MANIFEST = "cleaning_manifest"
+RUN_MANIFEST = "run_manifest"
+
+CAVEAT = "Savings are modelled opportunities, not money that has been saved."
 
 
 def run_cleaning(
@@ -43,30 +50,68 @@ def run_cleaning(
 ) -> Analysis:
     """Store the clean ledger and its quality report, and open the stored ledger for analysis."""
     screening = quality.Screening(raw, settings.quality)
-    lines, _ = concurrently(
+    meter = Meter(**quality.FLAG_COUNTS)
+    survivors = quality.as_clean_lines(meter.attach(screening.judged).where("NOT removed"))
+    lines, amended = concurrently(
         store.spark,
-        lambda: store.write(CLEAN_LEDGER, screening.clean),
-        lambda: _report_quality(screening, store),
+        lambda: store.write(CLEAN_LEDGER, survivors, partition_by=["order_year"]),
+        screening.amendments.count,
     )
+    counts = meter.read(otherwise_from=screening.judged)
+    counts[quality.EXACT_COPY] = counts["duplicate_po_line_id"] - amended
+    as_table = literal_table(store.spark, [counts.values()], dict.fromkeys(counts, "bigint"))
+    _report_quality(as_table, store)
+    cleaned = (CLEAN_LEDGER, QUALITY_KPIS, QUALITY_REPORT)
+    store.write_document(CLEANING_MANIFEST, {name: store.written[name] for name in cleaned})
     return Analysis(lines, settings, inputs, screening.largest_item)
 
 
-def _report_quality(screening: quality.Screening, store: Store) -> None:
-    counts = stage(quality.count_flags(screening.flags))
-    summary = store.write("data_quality_kpis", quality.quality_summary(counts)).first().asDict()
-    checks = [check.asDict() for check in quality.quality_report(counts).collect()]
+def _report_quality(counts: DataFrame, store: Store) -> None:
+    summary, checks = concurrently(
+        store.spark,
+        lambda: store.write(QUALITY_KPIS, quality.quality_summary(counts)).first().asDict(),
+        lambda: [check.asDict() for check in quality.quality_report(counts).collect()],
+    )
     store.write_document(QUALITY_REPORT, {**summary, "checks": checks})
     log.info("cleaned the ledger: %s", summary)
 
 
+def stored_analysis(
+    store: Store, settings: Settings = DEFAULTS, inputs: InputFolder | None = None
+) -> Analysis:
+    """The analysis of the ledger that was last cleaned into `store`."""
+    if not store.has(CLEANING_MANIFEST):
+        raise MissingResultError(f"{store.root} holds no {CLEAN_LEDGER}; clean a ledger first")
+    return Analysis(store.snapshot(CLEANING_MANIFEST).read(CLEAN_LEDGER), settings, inputs)
+
+
+def latest_run(store: Store) -> Snapshot:
+    """The last finished run: a clean ledger and the results that were derived from that one."""
+    if not store.has(RUN_MANIFEST):
+        raise MissingResultError(f"{store.root} holds no finished run; run the analysis first")
+    return store.snapshot(RUN_MANIFEST)
+
+
+def record_run(store: Store) -> None:
+    """Make what `store` has written the latest run, with earlier results on the same ledger."""
+    cleaning = store.read_document(CLEANING_MANIFEST)
+    earlier = store.read_document(RUN_MANIFEST) if store.has(RUN_MANIFEST) else {}
+    folders = (earlier if cleaning.items() <= earlier.items() else {}) | store.written | cleaning
+    manifests = (CLEANING_MANIFEST, RUN_MANIFEST)
+    store.write_document(
+        RUN_MANIFEST, {name: folders[name] for name in sorted(folders) if name not in manifests}
+    )
+
+
 def _spend(analysis: Analysis, store: Store) -> DataFrame:
+    cube, offers = analysis.prepare("cube", "offers")
     stored = store.write_all(
         spend_by_supplier=lambda: suppliers.spend_by_supplier(analysis.profiles),
-        spend_by_dimension=lambda: spend.spend_by_dimension(analysis.lines),
-        spend_by_item=lambda: spend.spend_by_item(analysis.lines),
-        spend_monthly_by_category=lambda: spend.spend_monthly_by_category(analysis.lines),
+        spend_by_dimension=lambda: spend.spend_by_dimension(cube),
+        spend_by_item=lambda: spend.spend_by_item(offers),
+        spend_monthly_by_category=lambda: spend.spend_monthly_by_category(cube),
         spend_pareto=lambda: analysis.pareto,
-        spend_totals=lambda: spend.spend_kpis(analysis.lines),
+        spend_totals=lambda: spend.spend_kpis(analysis.lines, cube, offers),
         category_supplier_concentration=lambda: analysis.category_concentration.select(
             "category", "supplier_hhi", "n_suppliers"
         ),
@@ -91,13 +136,14 @@ def _benchmarking(analysis: Analysis, store: Store) -> DataFrame:
 
 
 def _compliance(analysis: Analysis, store: Store) -> DataFrame:
-    lines, mavericks, profiles = analysis.prepare("lines", "maverick_lines", "profiles")
+    mavericks, profiles = analysis.prepare("maverick_lines", "profiles")
+    cells = analysis.cells(*compliance.DIMENSION_KEYS)
     exposure = stage(compliance.maverick_exposure(mavericks))
     by_supplier, _ = store.write_all(
         supplier_compliance=lambda: compliance.supplier_compliance(profiles, exposure),
-        compliance_by_dimension=lambda: compliance.compliance_by_dimension(lines, exposure),
+        compliance_by_dimension=lambda: compliance.compliance_by_dimension(cells, exposure),
     ).values()
-    return compliance.compliance_kpis(by_supplier, exposure, analysis.settings.compliance)
+    return compliance.compliance_kpis(cells, by_supplier, exposure, analysis.settings.compliance)
 
 
 def _scorecard(analysis: Analysis, store: Store) -> DataFrame:
@@ -112,7 +158,7 @@ def _risk(analysis: Analysis, store: Store) -> DataFrame:
     ratings, categories, items = store.write_all(
         supplier_risk=lambda: analysis.supplier_risk,
         category_concentration_risk=lambda: analysis.category_concentration,
-        item_source_concentration=lambda: sourcing.item_sources(analysis.lines),
+        item_source_concentration=lambda: sourcing.item_sources(analysis.offers),
     ).values()
     return risk.risk_kpis(ratings, categories, items, analysis.settings.risk)
 
@@ -173,6 +219,7 @@ def run_phase(phase: str, analysis: Analysis, store: Store) -> DataFrame:
 
 def run_phases(phases: Collection[str], analysis: Analysis, store: Store) -> dict[str, DataFrame]:
     """Run several phases side by side; what they have in common is computed once."""
+    analysis = replace(analysis, shared=len(phases) > 1)
     runs = [partial(run_phase, phase, analysis, store) for phase in phases]
     return dict(zip(phases, concurrently(store.spark, *runs)))
 
@@ -185,12 +232,12 @@ def run_analysis(
 ) -> DataFrame:
     """Run every phase on a raw ledger and return all key figures as `section, metric, value`.
 
-    The JSON document of key figures is written last, so it marks a run as complete. Running again
-    replaces every result, whether the earlier run finished or not.
+    The manifest is written last. Until then, readers of the `latest_run` get the earlier run whole.
+    Running again replaces every result, whether the earlier run finished or not.
     """
     store = Store(raw.sparkSession, output_dir)
     analysis = run_cleaning(raw, store, settings, inputs)
-    sections = {"data_quality": store.read("data_quality_kpis")}
+    sections = {"data_quality": store.read(QUALITY_KPIS)}
     sections |= run_phases(PHASES, analysis, store)
 
     metrics = reduce(DataFrame.unionByName, map(_as_metrics, sections, sections.values()))
@@ -201,7 +248,8 @@ def run_analysis(
     )
     document = {section: row.asDict() for section, row in zip(sections, rows)}
     document["data_quality"] = store.read_document(QUALITY_REPORT)
-    store.write_document(KPI_DOCUMENT, {"settings": asdict(settings), **document})
+    store.write_document(KPI_DOCUMENT, {"note": CAVEAT, "settings": asdict(settings), **document})
+    record_run(store)
     return stored
 
 

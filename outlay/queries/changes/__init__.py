@@ -30,7 +30,7 @@ def benchmark_refresh(
     raw = inputs.table("po_lines")
     benchmarks = StoredBenchmarks(Store(spark, output_dir), inputs=inputs)
     benchmarks.rebuild(raw)
-    return benchmarks.refresh(raw, inputs.table("po_line_changes"))
+    return benchmarks.refresh(changes.restated(raw, inputs.table("po_line_changes")))
 
 
 def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = concurrently(
         spark,
         lambda: recommended(raw),
-        lambda: recommended(stage(changes.Restatement(raw, feed).ledger)),
+        lambda: recommended(stage(changes.restated(raw, feed))),
     )
     return changes.moved_suppliers(old, new)
 

@@ -2,42 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators.benchmarks import BENCHMARK_FIGURES, CONTRACT_FIGURES
+from outlay.operators.quality import Screening
+from outlay.plans import phases
 from outlay.plans.analysis import Analysis
-from outlay.plans.phases import run_cleaning, run_phases
+from outlay.settings import DEFAULTS
 from outlay.sources.inputs import InputFolder
 from outlay.sources.store import Store
 
+# The columns of the clean ledger that peer prices and suppliers' track records are made of.
+_PRICES_AND_RECORDS = (
+    *("row_no", "po_line_id", "supplier_id", "supplier_name", "supplier_country", "item"),
+    *("category", "business_unit", "contract_status", "quantity", "unit_price", "line_spend"),
+    *("on_time", "is_defect", "delay_days", "lead_time_days"),
+)
+
 
 def raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger as it was loaded."""
     return InputFolder(spark, data_dir).table("po_lines")
 
 
-def analyse(spark: SparkSession, data_dir: str) -> Analysis:
-    """The analysis of the folder's ledger under the default settings."""
-    return Analysis.of_raw(raw_ledger(spark, data_dir), inputs=InputFolder(spark, data_dir))
+def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ledger, for results that take a single pass over it; nothing of it is staged."""
+    return Screening(raw_ledger(spark, data_dir), DEFAULTS.quality).clean
+
+
+def analyse(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> Analysis:
+    """The analysis of the folder's ledger, or of some `columns`, under the default settings."""
+    inputs = InputFolder(spark, data_dir)
+    return Analysis.of_raw(raw_ledger(spark, data_dir), inputs=inputs, columns=columns)
 
 
 def analyse_prices(spark: SparkSession, data_dir: str) -> Analysis:
     """`analyse`, for results that need reference prices but neither contract prices nor levers."""
-    return analyse(spark, data_dir).needing_only(*BENCHMARK_FIGURES)
+    return analyse(spark, data_dir, _PRICES_AND_RECORDS).needing_only(*BENCHMARK_FIGURES)
 
 
 def analyse_contracts(spark: SparkSession, data_dir: str) -> Analysis:
     """`analyse`, for results that need no peer prices but those paid on contract."""
-    return analyse(spark, data_dir).needing_only(*CONTRACT_FIGURES)
+    return analyse(spark, data_dir, _PRICES_AND_RECORDS).needing_only(*CONTRACT_FIGURES)
+
+
+def stored_ledger(store: Store, data_dir: str) -> Analysis:
+    """The analysis of the clean ledger in `store`; only if it has none is the folder's cleaned."""
+    inputs = InputFolder(store.spark, data_dir)
+    if store.has(phases.CLEANING_MANIFEST):
+        return phases.stored_analysis(store, inputs=inputs)
+    return phases.run_cleaning(raw_ledger(store.spark, data_dir), store, inputs=inputs)
 
 
 def stored_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None, phases: Collection[str]
+    spark: SparkSession, data_dir: str, output_dir: str | None, needed: Collection[str]
 ) -> Store:
-    """A store with the folder's clean ledger and the results of `phases`."""
+    """A store with a finished run. One that `output_dir` already holds is left as it is.
+
+    A run that is made for a lasting folder has all phases, any other just the `needed` ones.
+    """
     store = Store(spark, output_dir)
-    analysis = run_cleaning(raw_ledger(spark, data_dir), store, inputs=InputFolder(spark, data_dir))
-    run_phases(phases, analysis, store)
+    if not store.has(phases.RUN_MANIFEST):
+        wanted = phases.PHASES if output_dir else needed
+        phases.run_phases(wanted, stored_ledger(store, data_dir), store)
+        phases.record_run(store)
     return store

@@ -30,4 +30,4 @@ def compliance_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract compliance of each category and each business unit."""
     analysis = analyse_contracts(spark, data_dir)
     exposure = compliance.maverick_exposure(analysis.maverick_lines)
-    return compliance.compliance_by_dimension(analysis.lines, exposure)
+    return compliance.compliance_by_dimension(analysis.cells(*compliance.DIMENSION_KEYS), exposure)

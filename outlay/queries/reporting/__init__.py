@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.operators import benchmarks, charts, savings, scorecard, sourcing, star
+from outlay.operators import benchmarks, charts, savings, scorecard, sourcing, star, suppliers
 from outlay.plans import dashboard, export
-from outlay.queries.common import analyse, analyse_prices, stored_run
+from outlay.queries.common import analyse, analyse_prices, clean_lines, stored_run
 
 
 def star_schema_export(
@@ -33,12 +33,12 @@ def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_business_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business unit dimension: spend and number of suppliers."""
-    return star.dim_business_unit(analyse(spark, data_dir).lines)
+    return star.dim_business_unit(clean_lines(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension, without gaps, over the ledger's order dates."""
-    return star.dim_date(analyse(spark, data_dir).lines)
+    return star.dim_date(clean_lines(spark, data_dir))
 
 
 def star_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +87,5 @@ def top_risk_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thin_sourced_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that rest on one or two suppliers, largest spend first."""
-    return charts.thin_sourced_items(sourcing.item_sources(analyse(spark, data_dir).lines))
+    offers = suppliers.track_records(clean_lines(spark, data_dir), "item")
+    return charts.thin_sourced_items(sourcing.item_sources(offers))

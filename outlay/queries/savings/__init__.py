@@ -7,9 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import savings
-from outlay.operators.scenarios import Scenario
 from outlay.queries.common import analyse
-from outlay.sources.inputs import InputFolder, settings_rows
+from outlay.sources.inputs import InputFolder
 from outlay.sql.layer import reconcile_savings
 
 
@@ -46,8 +45,7 @@ def scenario_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each what-if in `scenario_grid` would save."""
-    grid = settings_rows(InputFolder(spark, data_dir).table("scenario_grid"), *Scenario._fields)
-    return analyse(spark, data_dir).what_if([Scenario(*row) for row in grid])
+    return analyse(spark, data_dir).what_if(InputFolder(spark, data_dir).table("scenario_grid"))
 
 
 def savings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,37 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import bridge, spend, suppliers
-from outlay.queries.common import analyse
+from outlay.queries.common import analyse, clean_lines
 
 
 def spend_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, lines and categories per supplier id, under the name on its first line."""
-    return suppliers.spend_by_supplier(suppliers.profiles_of(analyse(spark, data_dir).lines))
+    return suppliers.spend_by_supplier(suppliers.profiles_of(clean_lines(spark, data_dir)))
 
 
 def spend_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per category, business unit, country, month and quarter."""
-    return spend.spend_by_dimension(analyse(spark, data_dir).lines)
+    cells = spend.rollup(clean_lines(spark, data_dir), *spend.REPORTED_KEYS)
+    return spend.spend_by_dimension(cells)
 
 
 def spend_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per item within its category."""
-    return spend.spend_by_item(analyse(spark, data_dir).lines)
+    return spend.spend_by_item(spend.rollup(clean_lines(spark, data_dir), "category", "item"))
 
 
 def spend_monthly_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's spend per month of order."""
-    return spend.spend_monthly_by_category(analyse(spark, data_dir).lines)
+    cells = spend.rollup(clean_lines(spark, data_dir), "order_month", "category")
+    return spend.spend_monthly_by_category(cells)
 
 
 def spend_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers, categories and units ranked by spend, marking those that carry 80 percent."""
-    return analyse(spark, data_dir).pareto
+    cells = spend.rollup(clean_lines(spark, data_dir), "supplier_id", "category", "business_unit")
+    return spend.pareto(spend.spend_by_dimension(cells, spend.PARETO_DIMENSIONS))
+
+
+def supplier_spend_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each year, category and unit, suppliers by spend and those that carry 80 percent."""
+    return spend.supplier_curves(clean_lines(spark, data_dir))
 
 
 def spend_concentration_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated spend is across suppliers and categories, in one row."""
-    return spend.concentration_kpis(analyse(spark, data_dir).pareto)
+    return spend.concentration_kpis(spend_pareto(spark, data_dir))
 
 
 def spend_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

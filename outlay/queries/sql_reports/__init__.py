@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.plans.phases import run_cleaning
-from outlay.queries.common import analyse, raw_ledger
-from outlay.sources.inputs import InputFolder
+from outlay.queries.common import analyse, stored_ledger
 from outlay.sources.store import Store
 from outlay.sql.layer import SqlLayer
 
 
 def sql_layer_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the clean ledger, deliver all SQL reports on it, and return the headline report."""
+    """Deliver all SQL reports on the stored clean ledger, and return the headline report."""
     store = Store(spark, output_dir)
-    stored = run_cleaning(raw_ledger(spark, data_dir), store, inputs=InputFolder(spark, data_dir))
-    failures = SqlLayer(stored).deliver(store)
+    failures = SqlLayer(stored_ledger(store, data_dir)).deliver(store)
     if "headline" in failures:
         raise failures["headline"]
     return store.read("sql_headline")

@@ -40,7 +40,7 @@ def stream_price_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Incoming changes that are priced more than ten percent above the standing benchmark."""
-    job = PriceAlerts(Store(spark, output_dir), analyse(spark, data_dir))
+    job = PriceAlerts(Store(spark, output_dir), lambda: analyse(spark, data_dir))
     return job.catch_up(InputFolder(spark, data_dir).path("po_line_changes"))
 
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import risk, scorecard, sourcing, suppliers
-from outlay.queries.common import analyse, analyse_prices
-from outlay.sources.inputs import InputFolder, settings_rows
+from outlay.queries.common import analyse, analyse_prices, clean_lines
+from outlay.settings import DEFAULTS
+from outlay.sources.inputs import InputFolder
 from outlay.sources.store import Store
 
 
 def supplier_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's delivery, quality and contract record."""
-    return suppliers.supplier_operations(suppliers.profiles_of(analyse(spark, data_dir).lines))
+    return suppliers.supplier_operations(suppliers.profiles_of(clean_lines(spark, data_dir)))
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +35,9 @@ def scorecard_weight_sweep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ranks and tiers under each valid row of `weight_sets`; refusals go to a stored report."""
-    weights = [f"w_{aspect}" for aspect in scorecard.ASPECTS]
     proposed = InputFolder(spark, data_dir).table("weight_sets")
-    valid, refused = scorecard.vet_proposals(settings_rows(proposed, "weight_set", *weights))
-    Store(spark, output_dir).write_document("refused_weight_sets", refused)
-    return scorecard.weight_sweep(analyse_prices(spark, data_dir).scores, valid)
+    Store(spark, output_dir).write("refused_weight_sets", scorecard.refused_proposals(proposed))
+    return scorecard.weight_sweep(analyse_prices(spark, data_dir).scores, proposed)
 
 
 def supplier_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +62,10 @@ def supplier_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_concentration_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each category's spend rests on few suppliers."""
-    analysis = analyse(spark, data_dir)
-    markets = sourcing.category_markets(suppliers.supplier_activity(analysis.lines))
-    return sourcing.category_concentration(markets, analysis.settings.risk)
+    activity = suppliers.supplier_activity(suppliers.track_records(clean_lines(spark, data_dir)))
+    return sourcing.category_concentration(sourcing.category_markets(activity), DEFAULTS.risk)
 
 
 def item_source_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's number of suppliers and its main source."""
-    return sourcing.item_sources(analyse(spark, data_dir).lines)
+    return sourcing.item_sources(suppliers.track_records(clean_lines(spark, data_dir), "item"))

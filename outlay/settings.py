@@ -31,6 +31,15 @@ REGION_TIERS = {
 # Days until payment is due; used when no payment_term_days table is supplied.
 TERM_DAYS = {"NET15": 15, "NET30": 30, "NET45": 45, "NET60": 60, "NET90": 90, "2_10_NET30": 30}
 
+# The cost levers: the short name that selects each, and its name in results.
+LEVERS = {
+    "price": "price_negotiation",
+    "compliance": "contract_compliance",
+    "consolidation": "supplier_consolidation",
+    "demand": "demand_aggregation",
+}
+PAYMENT_LEVER = "payment_terms"
+
 
 class SettingsError(ValueError):
     """The settings contradict themselves or name something unknown."""
@@ -226,6 +235,9 @@ class Programme:
     def __post_init__(self) -> None:
         if self.capture not in {level.name for level in fields(CaptureRates)}:
             raise SettingsError(f"unknown capture level {self.capture!r}")
+        known = [*LEVERS, PAYMENT_LEVER]
+        if unknown := [lever for lever in self.levers if lever not in known]:
+            raise SettingsError(f"unknown levers {unknown}; choose from {known}")
 
 
 @dataclass(frozen=True)

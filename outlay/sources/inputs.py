@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from outlay.distributed.filesystem import SharedPath
-from outlay.settings import SettingsError
 
-# Settings tables are kept by hand and become literals in the plans that use them.
+# Knowing the columns of these small tables saves a job each time one is read.
 SETTINGS_TABLES = {
     "region_tiers": "supplier_country string, region_tier string",
     "payment_term_days": "payment_terms string, term_days bigint",
@@ -21,7 +20,6 @@ SETTINGS_TABLES = {
         "w_compliance double, w_leadtime double"
     ),
 }
-MAX_SETTINGS_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -42,11 +40,3 @@ class InputFolder:
 
     def optional_table(self, name: str) -> DataFrame | None:
         return self.table(name) if SharedPath(self.spark, self.path(name)).exists() else None
-
-
-def settings_rows(table: DataFrame, *columns: str) -> list[Row]:
-    """All rows of a settings table, ordered by the first of `columns`, which is their key."""
-    rows = table.select(*columns).take(MAX_SETTINGS_ROWS + 1)
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise SettingsError(f"a settings table may have {MAX_SETTINGS_ROWS} rows at most")
-    return sorted(rows, key=lambda row: row[0])

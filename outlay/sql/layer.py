@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from outlay.distributed.concurrency import concurrently, once
 from outlay.distributed.lookup import Lookup
 from outlay.distributed.ranking import with_rank
-from outlay.functions.formulas import cents, named, total
+from outlay.functions.formulas import named, total
 from outlay.functions.literals import literal_table
 from outlay.operators import benchmarks, savings
 from outlay.operators.spend import PARETO_SHARE
@@ -114,7 +114,7 @@ class SqlLayer:
     def supplier_curve(self) -> DataFrame:
         """View of suppliers ranked by spend, with the spend of all that are at least as large."""
         spend = self.analysis.lines.groupBy("supplier_id", "supplier_name").agg(
-            *named(cents=total(cents("line_spend")))
+            *named(cents="sum(CAST(rint(line_spend * 100) AS DECIMAL(38, 0)))")
         )
         ranked = with_rank(spend, [F.desc("cents"), "supplier_id", "supplier_name"], amount="cents")
         ties = ranked.groupBy("cents").agg(

@@ -1,10 +1,15 @@
 -- Contract coverage per category and overall. Unlike ROLLUP, this gives a total without lines too.
-WITH categories AS (
+WITH lines AS (
+    SELECT category, contract_status, CAST(rint(line_spend * 100) AS DECIMAL(38, 0)) AS cents
+    FROM pos
+),
+
+categories AS (
     SELECT
         category,
-        sum(rint(line_spend * 100)) AS cents,
-        sum(rint(line_spend * 100)) FILTER (WHERE contract_status = 'On-Contract') AS covered
-    FROM pos
+        sum(cents) AS cents,
+        sum(cents) FILTER (WHERE contract_status = 'On-Contract') AS covered
+    FROM lines
     GROUP BY category
 ),
 
@@ -17,7 +22,7 @@ levels AS (
 SELECT
     is_total,
     category,
-    round(cents / 100) AS total_spend,
-    round(covered / 100) AS on_contract_spend,
-    round(try_divide(100 * coalesce(covered, 0), cents), 2) AS compliance_pct
+    double(round(cents * 0.01)) AS total_spend,
+    double(round(covered * 0.01)) AS on_contract_spend,
+    round(try_divide(100 * coalesce(double(covered), 0), double(cents)), 2) AS compliance_pct
 FROM levels

@@ -2,7 +2,7 @@
 WITH avoidable AS (
     SELECT
         category,
-        rint(line_spend * 100) AS cents,
+        CAST(rint(line_spend * 100) AS DECIMAL(38, 0)) AS cents,
         CAST(greatest(unit_price - on_contract_ref_price, 0) * quantity AS DECIMAL(28, 6))
             AS premium
     FROM priced_lines
@@ -11,7 +11,7 @@ WITH avoidable AS (
 
 SELECT
     category,
-    round(sum(cents) / 100) AS off_contract_spend,
+    double(round(sum(cents) * 0.01)) AS off_contract_spend,
     double(round(sum(premium))) AS addressable_maverick_premium
 FROM avoidable
 GROUP BY category

@@ -3,7 +3,8 @@ SELECT
     rank AS rnk,
     supplier_id,
     supplier_name,
-    round(cents / 100) AS spend,
-    round(try_divide(100 * cents_at_or_above, all_cents), 2) AS cumulative_pct,
-    IF(try_divide(cents_at_or_above, all_cents) <= :pareto_share, 1, 0) AS within_top_80pct
+    double(round(cents * 0.01)) AS spend,
+    round(try_divide(100 * double(cents_at_or_above), double(all_cents)), 2) AS cumulative_pct,
+    IF(try_divide(double(cents_at_or_above), double(all_cents)) <= :pareto_share, 1, 0)
+        AS within_top_80pct
 FROM supplier_curve

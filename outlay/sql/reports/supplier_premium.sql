@@ -4,7 +4,7 @@ WITH offers AS (
         supplier_id,
         supplier_name,
         category,
-        sum(rint(line_spend * 100)) AS cents,
+        sum(CAST(rint(line_spend * 100) AS DECIMAL(38, 0))) AS cents,
         sum(quantity) AS units,
         sum(unit_price * quantity) / units AS price,
         max(reference_price) AS peer_price
@@ -18,7 +18,7 @@ pairs AS (
         supplier_id,
         supplier_name,
         category,
-        round(sum(cents) / 100) AS benchmarked_spend,
+        double(round(sum(cents) * 0.01)) AS benchmarked_spend,
         round(try_divide(sum(cents * (price / peer_price - 1)), sum(cents)), 4)
             AS wtd_price_premium,
         double(

@@ -3,7 +3,7 @@ WITH largest AS (
     SELECT
         supplier_id,
         supplier_name,
-        sum(rint(line_spend * 100)) / 100 AS exact_spend,
+        sum(CAST(rint(line_spend * 100) AS DECIMAL(38, 0))) * 0.01 AS exact_spend,
         count(*) AS lines,
         count_if(on_time) AS punctual,
         count_if(is_defect) AS defective,
@@ -19,7 +19,7 @@ WITH largest AS (
 SELECT
     supplier_id,
     supplier_name,
-    round(exact_spend) AS spend,
+    double(round(exact_spend)) AS spend,
     lines,
     round(punctual / lines, 4) AS otd_rate,
     round(defective / lines, 4) AS defect_rate,

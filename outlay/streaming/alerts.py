@@ -2,65 +2,81 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from outlay.distributed.filesystem import escape_glob
+from outlay.distributed.lookup import Lookup
+from outlay.distributed.staging import stage, staged_briefly
 from outlay.functions.formulas import named
-from outlay.operators.benchmarks import PEER_GROUP
+from outlay.operators.benchmarks import PEER_GROUP, with_region_tier
 from outlay.operators.quality import HAS_ROW_ERROR
 from outlay.operators.savings import is_challenged
 from outlay.plans.analysis import Analysis
+from outlay.sources.keyed import KeyedTable
 from outlay.sources.schema import CHANGE_FEED, typed_ledger
 from outlay.sources.store import Store
 from outlay.streaming.base import StreamJob
 
-LANES = 256
+BENCHMARKS = "price_alert_benchmarks"
+RULES = "price_alert_rules"
+
+_CHANGE = ("change_no", "po_line_id", "supplier_id", *PEER_GROUP, "unit_price")
 
 
 class PriceAlerts(StreamJob):
-    """Appends each overpriced change once to the Parquet table `price_alerts`.
+    """Adds each overpriced change once to the table `price_alerts`.
 
-    Every version of a line is judged by itself, against the fixed benchmarks of `analysis`. Only
-    changes that raise an alert are remembered in order to recognise their repeats.
+    Every version of a line is judged by itself. The benchmarks and rules come from `analyse` when
+    the job first starts and are stored with it, so a restart judges by the same ones.
     """
 
     name = "price_alerts"
     feed_schema = CHANGE_FEED
 
-    def __init__(self, store: Store, analysis: Analysis):
+    def __init__(self, store: Store, analyse: Callable[[], Analysis]):
         super().__init__(store)
-        self.analysis = analysis
-        self.path = f"{store.root}/{self.name}"
+        self.analyse = analyse
+        self.alerts = KeyedTable(store, self.name, ["change_no"], clustered=True)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        threshold = self.analysis.settings.benchmark.overpriced_premium
+        if not self.store.has(RULES):
+            self._fix_benchmarks(self.analyse())
+        rules = self.store.read_document(RULES)
+        # Without stated frequencies, a shuffled join salts the items that are hot in its batch.
+        prices = Lookup.build(self.store.read(BENCHMARKS), PEER_GROUP)
         sound = typed_ledger(feed, "change_no", "cancelled").where(
             f"NOT (cancelled OR {HAS_ROW_ERROR})"
         )
-        priced = self.analysis.peer_groups.attach(
-            self.analysis.with_region_tier(sound), spread_by="change_no"
-        )
-        alerts = priced.where(f"benchmarkable AND {is_challenged(threshold)}").select(
-            "change_no",
-            "po_line_id",
-            "supplier_id",
-            *PEER_GROUP,
-            "unit_price",
-            "reference_price",
-            *named(
-                price_premium="unit_price / reference_price - 1",
-                excess="(unit_price - reference_price) * quantity",
-            ),
-        )
-        # Streaming deduplication has no partial step, so copies are first thinned out in lanes.
-        first_seen = (
-            alerts.select("*", *named(lane=f"spark_partition_id() % {LANES}"))
-            .dropDuplicates(["change_no", "lane"])
-            .drop("lane")
-            .dropDuplicates(["change_no"])
-        )
-        return first_seen.writeStream.format("parquet").option("path", self.path)
+        changes = with_region_tier(sound, rules["region_tiers"], rules["default_tier"])
+        judge = partial(self._judge, prices, rules["threshold"])
+        return changes.select(*_CHANGE, "quantity").writeStream.foreachBatch(judge)
 
     def result(self) -> DataFrame:
-        return self.store.spark.read.parquet(escape_glob(self.path))
+        return self.alerts.read()
+
+    def _fix_benchmarks(self, analysis: Analysis) -> None:
+        groups = analysis.needing_only("reference_price", "benchmarkable").peer_groups.table
+        self.store.write(BENCHMARKS, groups.where("benchmarkable").drop("benchmarkable", "n_txns"))
+        rules = {
+            "threshold": analysis.settings.benchmark.overpriced_premium,
+            "default_tier": analysis.settings.benchmark.default_tier,
+            "region_tiers": dict(analysis.region_tiers),
+        }
+        self.store.write_document(RULES, rules)
+
+    def _judge(self, prices: Lookup, threshold: float, batch: DataFrame, batch_id: int) -> None:
+        with staged_briefly(batch.distinct()) as changes:
+            priced = prices.attach(changes, spread_by="change_no")
+            overpriced = priced.where(is_challenged(threshold))
+            figures = named(
+                price_premium="unit_price / reference_price - 1",
+                excess="(unit_price - reference_price) * quantity",
+            )
+            alerts = stage(overpriced.select(*_CHANGE, "reference_price", *figures))
+            if batch_id:
+                raised = self.alerts.read(as_of=batch_id - 1, among=alerts)
+                alerts = alerts.join(raised.select("change_no"), "change_no", "anti")
+            self.alerts.upsert(alerts, version=batch_id)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from outlay.distributed.concurrency import concurrently
-from outlay.distributed.staging import staged_briefly
+from outlay.distributed.staging import stage, staged_briefly
 from outlay.functions.formulas import first_match, named
 from outlay.operators.changes import LINE_ID
 from outlay.operators.quality import HAS_ROW_ERROR, LINE_SPEND, ROW_ERRORS, row_warnings
 from outlay.settings import QualityRules
 from outlay.sources.keyed import KeyedTable
-from outlay.sources.schema import LEDGER_COLUMNS, LEDGER_FEED, typed_ledger
+from outlay.sources.schema import LEDGER_FEED, typed_ledger
 from outlay.sources.store import Store
 from outlay.streaming.base import StreamJob
 
@@ -23,6 +25,8 @@ class LedgerIntake(StreamJob):
     """Keeps the first version of each line in `accepted_lines` or, if faulty, `quarantined_lines`.
 
     "First" means the lowest `row_no`, which may arrive last and move its line to the other table.
+    The two tables are the job's only state. Batch n looks its lines up in version n - 1 of both and
+    writes version n, so a replay after a stop gives the same outcome.
     """
 
     name = "ledger_intake"
@@ -30,38 +34,43 @@ class LedgerIntake(StreamJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.accepted = KeyedTable(store, "accepted_lines", LINE_ID)
-        self.quarantined = KeyedTable(store, "quarantined_lines", LINE_ID)
+        self.accepted = KeyedTable(store, "accepted_lines", LINE_ID, clustered=True)
+        self.quarantined = KeyedTable(store, "quarantined_lines", LINE_ID, clustered=True)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        kept = [name for name in LEDGER_COLUMNS if name not in (*LINE_ID, "line_spend")]
-        first_version = f"min_by(struct(row_no, {', '.join(kept)}), row_no)"
         faults = [(test, f"'{name}'") for name, test in ROW_ERRORS.items()]
         verdict = named(
             status=first_match(faults, f"'{ACCEPTED}'"),
             line_spend=f"IF(status = '{ACCEPTED}', {LINE_SPEND}, NULL)",
         )
-        lines = (
-            typed_ledger(feed)
-            .groupBy(*LINE_ID)
-            .agg(*named(copies="count(*)", line=first_version))
-            .select(*LINE_ID, "copies", "line.*")
-            .select("*", *verdict)
-        )
-        return lines.writeStream.outputMode("update").foreachBatch(self._route)
-
-    def _route(self, updated: DataFrame, batch_id: int) -> None:
+        rows = typed_ledger(feed).drop("line_spend").select("*", *verdict, *named(copies="1L"))
+        return rows.writeStream.foreachBatch(self._take_in)
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        with staged_briefly(self._first_versions(batch)) as offered:
+            if batch_id:
+                tables = self.accepted, self.quarantined
+                known = [table.read(as_of=batch_id - 1, among=offered) for table in tables]
+                offered = stage(self._first_versions(reduce(DataFrame.unionByName, known, offered)))
+            self._route(offered, batch_id)
+
+    @staticmethod
+    def _first_versions(rows: DataFrame) -> DataFrame:
+        details = ", ".join(rows.drop(*LINE_ID, "copies").columns)
+        first = named(copies="sum(copies)", line=f"min_by(struct({details}), row_no)")
+        return rows.groupBy(*LINE_ID).agg(*first).select(*LINE_ID, "copies", "line.*")
+
+    def _route(self, lines: DataFrame, batch_id: int) -> None:
         """Put each line in its table. Only a line seen before needs deleting from the other."""
-        with staged_briefly(updated) as lines:
 
-            def keep(table: KeyedTable, belongs: str) -> None:
-                table.upsert(lines.where(f"{belongs} OR copies > 1"), f"NOT {belongs}", batch_id)
+        def keep(table: KeyedTable, belongs: str) -> None:
+            table.upsert(lines.where(f"{belongs} OR copies > 1"), f"NOT {belongs}", batch_id)
 
-            concurrently(
-                updated.sparkSession,
-                lambda: keep(self.accepted, f"status = '{ACCEPTED}'"),
-                lambda: keep(self.quarantined, f"status != '{ACCEPTED}'"),
-            )
+        concurrently(
+            lines.sparkSession,
+            lambda: keep(self.accepted, f"status = '{ACCEPTED}'"),
+            lambda: keep(self.quarantined, f"status != '{ACCEPTED}'"),
+        )
 
     def result(self) -> DataFrame:
         return (

@@ -13,7 +13,7 @@ from outlay.distributed.concurrency import concurrently
 from outlay.distributed.ranking import first_per_key
 from outlay.distributed.staging import staged_briefly
 from outlay.functions.dates import month_label
-from outlay.functions.formulas import cents, named
+from outlay.functions.formulas import cents, excess, named
 from outlay.functions.literals import literal_table
 from outlay.operators.changes import LINE_ID, first_versions
 from outlay.operators.quality import HAS_ROW_ERROR, IS_DEFECT
@@ -37,7 +37,7 @@ class LineTotals(StreamJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.lines = KeyedTable(store, f"{self.name}_lines", LINE_ID)
+        self.lines = KeyedTable(store, f"{self.name}_lines", LINE_ID, clustered=True)
         self.totals = KeyedTable(store, self.name, self.keys)
 
     @abstractmethod
@@ -101,6 +101,7 @@ class MonthlySpend(LineTotals):
     name = "monthly_spend"
     feed_schema = CHANGE_FEED
     keys = ("order_month", "category")
+    amounts = {"spend": "amount", "on_contract_spend": "IF(on_contract, amount, 0D)"}
 
     def __init__(self, store: Store, ledger: DataFrame):
         super().__init__(store)
@@ -121,19 +122,26 @@ class MonthlySpend(LineTotals):
                 precedence=precedence,
                 counts=f"NOT ({cancelled} OR {HAS_ROW_ERROR}) AND category IS NOT NULL",
                 order_month=month_label("order_date"),
-                cents=cents("quantity * unit_price"),
-                on_contract_cents=f"IF({IS_ON_CONTRACT}, cents, 0D)",
+                amount="quantity * unit_price",
+                on_contract=IS_ON_CONTRACT,
             ),
         )
 
     def contributions(self, versions: DataFrame) -> DataFrame:
-        return versions.where("counts").select(
-            *self.keys, *named(lines="1L"), "cents", "on_contract_cents"
-        )
+        """Decimal cents are taken back exactly. Larger amounts are summed and counted apart."""
+        parts = {}
+        for name, amount in self.amounts.items():
+            parts[f"{name}_cents"] = f"CAST(coalesce({cents(amount)}, 0) AS DECIMAL(38, 0))"
+            parts[f"{name}_excess"] = f"coalesce({excess(amount)}, 0D)"
+            parts[f"{name}_excess_lines"] = f"bigint({excess(amount)} IS NOT NULL)"
+        return versions.where("counts").select(*self.keys, *named(lines="1L", **parts))
 
     def result(self) -> DataFrame:
-        amounts = named(spend="cents / 100", on_contract_spend="on_contract_cents / 100")
-        return self.totals.read().select(*self.keys, "lines", *amounts)
+        amounts = {
+            name: f"double({name}_cents * 0.01) + IF({name}_excess_lines = 0, 0D, {name}_excess)"
+            for name in self.amounts
+        }
+        return self.totals.read().select(*self.keys, "lines", *named(**amounts))
 
 
 class SupplierOperations(LineTotals):

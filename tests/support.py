@@ -21,6 +21,8 @@ _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at `scale`, such as sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from outlay.operators.changes import Restatement
+from outlay.operators.changes import restated
 from outlay.plans.maintenance import StoredBenchmarks, StoredLedger
 from outlay.queries.changes import benchmark_refresh, recommendation_changes
 from outlay.queries.definitions import definition
@@ -62,11 +62,11 @@ def test_an_older_change_never_revives_a_cancelled_line(spark, store):
 def test_a_typed_ledger_takes_a_feed_with_bad_dates(spark):
     typed = typed_ledger(frame(spark, ledger({}, {})))
     feed = frame(spark, [change(9, "L2", order_date="TBD"), change(7, "new")], "po_line_changes")
-    merged = Restatement(typed, feed).ledger.select("row_no", "po_line_id", "order_date")
+    merged = restated(typed, feed).select("row_no", "po_line_id", "order_date")
     assert sorted(merged.collect()) == [
         (1, "L1", "2024-03-01"),
         (2, "L2", "TBD"),
-        (3, "new", "2024-03-01"),
+        (10, "new", "2024-03-01"),
     ]
 
 
@@ -91,10 +91,11 @@ def test_refreshed_benchmarks_equal_a_rebuild(spark, store, awkward_dir, changed
 
     inputs = InputFolder(spark, awkward_dir)
     stored = StoredBenchmarks(store, inputs=inputs)
-    assert stored.refresh(inputs.table("po_lines"), inputs.table("po_line_changes")).isEmpty()
+    merged = restated(inputs.table("po_lines"), inputs.table("po_line_changes"))
+    assert stored.touched_items(merged).isEmpty() and stored.refresh(merged).isEmpty()
     # An item's category follows the order of rows, which the SQL merge does not keep.
     rebuilt = f"SELECT * EXCLUDE (category) FROM ({definition('benchmark_reference')})"
-    assert_matches_sql(stored.table.read().drop("category"), database(changed_dir).sql(rebuilt))
+    assert_matches_sql(stored.read().drop("category"), database(changed_dir).sql(rebuilt))
 
 
 def test_an_empty_feed_moves_no_benchmark(spark, tmp_path):

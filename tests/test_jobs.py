@@ -8,13 +8,15 @@ from urllib.parse import urlparse
 import pytest
 
 from outlay import cli
-from outlay.plans import audit, dashboard, phases
+from outlay.plans import audit, dashboard, export, phases
 from outlay.plans.analysis import Analysis
+from outlay.queries import reporting, runs, sql_reports
 from outlay.settings import DEFAULTS, SettingsError
 from outlay.sources.schema import LEDGER_COLUMNS
 from outlay.sources.store import MissingResultError, Store
 from outlay.sql.layer import REPORTS, SqlLayer
 from outlay.streaming.intake import QualityMonitor
+from tests.ledgers import change, frame, ledger, write_folder
 from tests.support import assert_same_rows, sample_dir
 
 RESULT_TABLES = """
@@ -56,6 +58,7 @@ def test_key_figures_agree_with_each_other(finished):
     actions = kpis["recommendations"]
     assert sum(n for name, n in actions.items() if name.startswith("n_")) == suppliers
     assert len(kpis["data_quality"]["checks"]) == 12
+    assert "modelled" in kpis["note"]
     for section, metric, value in finished.read("consolidated_kpis").collect():
         assert kpis[section][metric] == value
 
@@ -112,7 +115,8 @@ def test_star_schema_keys_match_and_csv_round_trips(finished, store):
     assert names == dict(stored.collect())
 
 
-def test_dashboard_needs_a_run(store, capsys):
+def test_dashboard_needs_a_run(spark, store, capsys):
+    store.write("raw_ledger", frame(spark, ledger({})))
     with pytest.raises(MissingResultError, match="run the analysis first"):
         dashboard.dashboard_panels(store)
     assert command(store, "refresh-dashboard") == 2
@@ -127,20 +131,62 @@ def test_a_missing_table_gives_an_empty_panel(finished, store):
     assert set(dashboard.CHARTS) - set(refreshed) == {"lever_waterfall", "top_risk_suppliers"}
 
 
-def test_audit_reports_tampered_results(finished, store):
-    def violations(audited):
-        return {row.check_name: row.violations for row in audit.audit_results(audited).collect()}
+def test_audit_reports_tampered_results_and_changes_nothing(spark, finished, store):
+    def violations(outcome):
+        return {row.check_name: row.violations for row in outcome.collect()}
 
     copy_of(finished, store, without=["quality_report"])
-    store.write("spend_by_supplier", finished.read("spend_by_supplier").limit(3))
-    assert violations(finished)["dq_score"] == violations(finished)["supplier_total"] == 0
-    assert violations(store) == violations(finished) | {"dq_score": 1, "supplier_total": 1}
+    cut_short = finished.read("spend_by_supplier").limit(3)
+    cut_short.write.mode("overwrite").parquet(store.location("spend_by_supplier"))
+    before, sound = store.versions("*"), violations(audit.audit_results(finished))
+    found = violations(runs.result_audit(spark, sample_dir("sf0.001"), store.root))
+    assert sound["dq_score"] == sound["supplier_total"] == 0
+    assert found == sound | {"dq_score": 1, "supplier_total": 1}
+    assert store.versions("*") == before
+
+
+def test_a_stopped_rerun_leaves_the_earlier_run_whole(spark, finished, store):
+    copy_of(finished, store)
+    phases.run_cleaning(frame(spark, ledger({"supplier_id": "newcomer"})), store)
+    facts = reporting.star_schema_export(spark, "unused", store.root)
+    assert facts.count() == finished.read(phases.CLEAN_LEDGER).count()
+    assert facts.join(store.read("dim_supplier"), "supplier_id", "anti").isEmpty()
+
+    assert sql_reports.sql_layer_run(spark, "unused", store.root).first().po_lines == 1
+    assert command(store, "phase", "spend") == 0
+    run = phases.latest_run(store)
+    assert run.read("spend_by_supplier").count() == 1 and not run.has("supplier_risk")
+
+
+def test_the_merged_and_the_accepted_lines_can_be_analysed(store, tmp_path):
+    feed = [change(1, "L1", cancelled=True), change(2, "new")]
+    rows = ledger({}, {}, {"quantity": 0.0})
+    places = ["--data", write_folder(tmp_path, po_lines=rows, po_line_changes=feed)]
+    places += ["--output", store.root]
+
+    def cleaned(*options):
+        assert cli.main(["clean", *options, *places]) == 0
+        return sorted(line.po_line_id for line in store.read(phases.CLEAN_LEDGER).collect())
+
+    assert cli.main(["merge", *places]) == cli.main(["stream", "intake", *places]) == 0
+    assert cleaned() == ["L2", "new"]
+    assert cleaned("--ledger", "accepted") == ["L1", "L2"]
+
+
+def test_exported_tables_are_in_reading_order(finished, store):
+    copy_of(finished, store)
+    assert command(store, "export-csv", *export.READING_ORDER) == 0
+    ranks = []
+    for part in sorted(Path(store.location("negotiation_priority_csv")).glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            ranks += [int(row["priority_rank"]) for row in csv.DictReader(lines)]
+    assert ranks == list(range(1, store.read("negotiation_priority").count() + 1))
 
 
 def test_a_single_query_stores_its_result_and_its_report(store):
     assert command(store, "query", "scorecard_weight_sweep") == 0
     swept = {row.weight_set for row in store.read("scorecard_weight_sweep_result").collect()}
-    refused = set(store.read_document("refused_weight_sets"))
+    refused = {row.weight_set for row in store.read("refused_weight_sets").collect()}
     assert swept and refused and not swept & refused
 
 

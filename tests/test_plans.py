@@ -6,9 +6,12 @@ import pytest
 
 from outlay.distributed import staging
 from outlay.operators.benchmarks import CONTRACT_FIGURES, LEVER_FIGURES
-from outlay.operators.scenarios import Scenario
+from outlay.operators.scenarios import Scenario, scenario_table
 from outlay.queries.common import analyse
+from outlay.queries.quality import clean_ledger, dq_report
+from outlay.queries.runs import full_analysis_run
 from outlay.queries.spend import spend_by_item
+from outlay.sources.extracts import read_extract_lines
 from tests.support import AS_IF_HUGE, configured, sample_dir
 
 
@@ -26,20 +29,69 @@ def analysis(spark):
     return analyse(spark, sample_dir("sf0.001"))
 
 
+@pytest.fixture
+def executed(spark, monkeypatch):
+    """The plan of every write, fetch and count that the test goes on to run."""
+    plans, frame = [], spark.range(0)
+
+    def recording(action, rows_of):
+        def run(self, *arguments):
+            execution = rows_of(self)._jdf.queryExecution()
+            plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+            return action(self, *arguments)
+
+        return run
+
+    for owner, action, rows_of in (
+        (type(frame.write), "parquet", lambda writer: writer._df),
+        (type(frame), "collect", lambda rows: rows),
+        (type(frame), "count", lambda rows: rows.groupBy().count()),
+    ):
+        monkeypatch.setattr(owner, action, recording(getattr(owner, action), rows_of))
+    return plans
+
+
 def ledger_scans(plan):
     """The columns that each scan of the raw ledger reads."""
     schemas = re.findall(r"po_lines\.parquet\]\n(?:.+\n)*?ReadSchema: struct<(.*)>", plan)
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
-def test_a_breakdown_reads_only_its_own_columns(spark, plan_of):
-    plan = plan_of(spend_by_item(spark, sample_dir("sf0.001")))
-    assert ledger_scans(plan) == [{"row_no", "item", "category", "quantity", "unit_price"}]
+@pytest.mark.parametrize("query", [clean_ledger, dq_report])
+def test_cleaning_scans_the_raw_ledger_five_times_at_most(spark, executed, query):
+    query(spark, sample_dir("sf0.001")).collect()
+    assert 3 <= len(ledger_scans("".join(executed))) <= 5
+
+
+def test_a_breakdown_of_a_huge_ledger_touches_only_the_columns_it_needs(spark, executed):
+    with configured(spark, AS_IF_HUGE):
+        spend_by_item(spark, sample_dir("sf0.001")).collect()
+    own = {"row_no", "item", "category", "quantity", "unit_price"}
+    checked = {"po_line_id", "supplier_id", "supplier_name", "order_date", "delivery_date"}
+    assert set().union(*ledger_scans("".join(executed))) == own | checked
+    assert "category" not in set().union(*ledger_scans("".join(executed[:-1])))
+
+
+def test_a_full_run_shares_its_passes_over_the_clean_ledger(spark, executed):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        full_analysis_run(spark, sample_dir("sf0.001"))
+    assert 1 <= len(re.findall(r"Location: .*/clean_ledger/", "".join(executed))) <= 12
+
+
+def test_a_year_filter_prunes_the_stored_ledger(spark, plan_of):
+    plan = plan_of(clean_ledger(spark, sample_dir("sf0.001")).where("order_year = 2024"))
+    assert re.search(r"PartitionFilters: .*order_year#\d+ = 2024", plan)
+
+
+def test_extract_lines_are_numbered_without_shuffling_their_text(spark, executed, tmp_path):
+    (tmp_path / "a.csv").write_text("one\ntwo\n")
+    assert len(read_extract_lines(spark, str(tmp_path)).collect()) == 2
+    assert not re.search(r"\) Exchange\nInput .*raw_line", "".join(executed))
 
 
-def test_any_number_of_scenarios_share_one_scan(analysis, plan_of):
+def test_any_number_of_scenarios_share_one_scan(spark, analysis, plan_of):
     asked = [Scenario(f"s{step}", 0.5, step / 100, ["price", "demand"]) for step in range(40)]
-    assert len(ledger_scans(plan_of(analysis.what_if(asked)))) == 1
+    assert len(ledger_scans(plan_of(analysis.what_if(scenario_table(spark, asked))))) == 1
 
 
 @pytest.mark.parametrize("figures", [CONTRACT_FIGURES, (*LEVER_FIGURES, "item_category")])

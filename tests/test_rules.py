@@ -163,8 +163,8 @@ def test_every_recommendation_rule_can_decide(spark):
     assert reasons[6] == "Minor share in fragmented category (3 suppliers)"
 
 
-def test_invalid_weight_proposals_are_refused_by_name():
+def test_invalid_weight_proposals_are_refused_by_name(spark):
     proposals = [("good", 0.5, 0.5, 0, 0, 0), ("gap", 1, None, 0, 0, 0), ("over", 1, 1, 0, 0, 0)]
-    valid, refused = scorecard.vet_proposals(proposals)
-    assert list(valid) == ["good"]
-    assert list(refused) == ["gap", "over"]
+    refused = scorecard.refused_proposals(frame(spark, proposals, "weight_sets"))
+    reasons = {"gap": "a weight is missing", "over": "weights must sum to 1"}
+    assert dict(refused.collect()) == reasons

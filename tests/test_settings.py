@@ -13,6 +13,7 @@ from outlay.settings import DEFAULTS, SettingsError, load_settings
         {"risk": {"high_from": 10}},
         {"benchmark": {"competitive_quantile": 0.8}},
         {"programmes": {"base": {"capture": "heroic"}}},
+        {"programmes": {"base": {"levers": ["prcie"]}}},
         {"savings": {"minimum": 1}},
         {"savings": {"min_opportunity": "2k"}},
         {"savings": 1},

@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from outlay.distributed import lookup
+from outlay.plans.analysis import Analysis
 from outlay.queries.common import analyse, raw_ledger
 from outlay.queries.definitions import definition
 from outlay.sources.keyed import KeyedTable
@@ -14,7 +16,7 @@ from outlay.streaming.alerts import PriceAlerts
 from outlay.streaming.intake import LedgerIntake, QualityMonitor
 from outlay.streaming.totals import MonthlySpend, SupplierOperations
 from tests.ledgers import arrow_table, awkward_tables, change, frame, ledger
-from tests.support import assert_matches_sql, database
+from tests.support import AS_IF_HUGE, assert_matches_sql, configured, database
 
 # Each job's definition, with its feed, its set-up and the last table that a batch writes.
 JOBS = {
@@ -32,8 +34,8 @@ JOBS = {
     ),
     "stream_price_alerts": (
         "po_line_changes",
-        lambda store, data_dir: PriceAlerts(store, analyse(store.spark, data_dir)),
-        None,
+        lambda store, data_dir: PriceAlerts(store, lambda: analyse(store.spark, data_dir)),
+        "price_alerts",
     ),
 }
 
@@ -62,10 +64,9 @@ def test_a_job_resumes_after_a_crash(spark, store, tmp_path, awkward_dir, monkey
     land(inbox, table, rows[0::3])
     catch_up()
     land(inbox, table, rows[1::3])
-    if last_written:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(KeyedTable, "upsert", crash_before_the_last_write)
-            catch_up()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "upsert", crash_before_the_last_write)
+        catch_up()
     land(inbox, table, rows[2::3])
     assert_matches_sql(catch_up(), database(awkward_dir).sql(definition(name)))
 
@@ -97,3 +98,24 @@ def test_a_delivery_counts_in_three_periods_even_at_the_end_of_the_calendar(stor
     land(tmp_path / "inbox", "po_lines", ledger({"delivery_date": "9999-12-31"}))
     periods = SupplierOperations(store).catch_up(str(tmp_path / "inbox")).collect()
     assert {period.end_month for period in periods} == {"9999-12", "10000-01", "10000-02"}
+
+
+def test_alerts_keep_their_benchmarks_and_spread_an_item_that_is_hot_in_the_feed(
+    spark, store, tmp_path, monkeypatch
+):
+    inbox, hot_keys, salted = tmp_path / "inbox", lookup._hot_keys, []
+    standing = frame(spark, ledger(*[{}] * 19, {"supplier_id": "S2"}))
+    land(inbox, "po_line_changes", [change(0, "L1", unit_price=120.0)])
+    PriceAlerts(store, lambda: Analysis.of_raw(standing)).catch_up(str(inbox))
+
+    def noting_salts(sizes):
+        hot = hot_keys(sizes)
+        salted.extend(row._salts for row in hot.table.collect())
+        return hot
+
+    monkeypatch.setattr(lookup, "_hot_keys", noting_salts)
+    land(inbox, "po_line_changes", [change(n, "L1", unit_price=120.0) for n in range(100)])
+    with configured(spark, AS_IF_HUGE):
+        alerts = PriceAlerts(store, pytest.fail).catch_up(str(inbox))
+    assert alerts.select("reference_price").collect() == [(100.0,)] * 100
+    assert salted == [4]
