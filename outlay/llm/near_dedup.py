@@ -9,6 +9,7 @@ so a large group of near copies costs a few comparisons per member.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -93,11 +94,11 @@ def _with_nodes(texts: DataFrame, similarity: Similarity, forest: Forest) -> Dat
 
 
 def _texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> Lookup:
-    """The `text` of each node in `pairs`."""
+    """The `text` of each node in `pairs`. A task needs few of them, so they are not broadcast."""
     ends = pairs.selectExpr("explode(array(node, other)) AS node").distinct()
     wanted = Lookup.build(nodes.select("row_key", "node").join(ends, "node"), ["row_key"])
     found = wanted.attach(keyed(docs), spread_by=BY_TASK).select("node", "text")
-    return Lookup.build(found.dropDuplicates(["node"]), ["node"])
+    return replace(Lookup.build(found.dropDuplicates(["node"]), ["node"]), may_broadcast=False)
 
 
 def _undirected(pairs: DataFrame) -> DataFrame:
