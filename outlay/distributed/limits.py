@@ -14,3 +14,9 @@ def max_group_rows(spark: SparkSession) -> int:
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """Largest measured, uncompressed size of a table that is sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks to spread `rows` over: the session's usual number, or more if they would overfill."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-rows // max_group_rows(spark)))

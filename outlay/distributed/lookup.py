@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outlay.distributed.limits import max_broadcast_bytes, max_group_rows
-from outlay.distributed.staging import stage_measured
+from outlay.distributed.staging import stage, stage_measured
 from outlay.functions.formulas import named
 
 # Salts go to the hash buckets of hot keys. So every hot key is split, however many there are, and
 # the table of salts never has more rows than this.
 SALT_BUCKETS = 2**20
+# 64-bit words of a Bloom filter that lets one stranger in a hundred pass at ten million keys.
+SIEVE_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,22 @@ class Lookup:
         copies = salted(table, f"explode(sequence(0L, {salts} - 1))")
         return dealt.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
+    def sift(self, facts: DataFrame, *, spread_by: str = "row_no") -> DataFrame:
+        """An inner `attach` for `facts` of which few match, and which are costly to read or move.
+
+        If the table is too large to broadcast, a Bloom filter of bounded size is sent instead, and
+        only the rows that pass it are staged and shuffled.
+        """
+        if not self.is_small:
+            hashed = f"xxhash64({', '.join(self.keys)})"
+            word = f"pmod({hashed}, {SIEVE_WORDS})"
+            bits = (f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (32, 40, 48))
+            mask = f"({' | '.join(bits)})"
+            sieve = self.table.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({mask})"))
+            passes = F.expr(f"{word} = _word AND (_bits & {mask}) = {mask}")
+            facts = stage(facts.join(F.broadcast(sieve), passes, "semi"))
+        return self.attach(facts, spread_by=spread_by)
+
     @property
     def _key_hash(self) -> str:
         return f"pmod(xxhash64({', '.join(self.keys)}), {SALT_BUCKETS})"

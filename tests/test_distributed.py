@@ -201,6 +201,16 @@ def test_lost_measures_are_taken_from_the_staged_table(spark, monkeypatch):
     assert staging.stage_measured(spark.range(5), total="sum(id)")[1] == {"total": 10}
 
 
+def test_sifting_finds_every_match_and_moves_few_other_rows(spark):
+    table = spark.range(0, 50_000, 100).selectExpr("id AS key", "-id AS figure")
+    facts = spark.range(100_000).selectExpr("id AS row_no", "nullif(id % 50000, 0) AS key")
+    with configured(spark, AS_IF_HUGE):
+        lookup = Lookup.build(table, ["key"])
+        with staging.scratch_scope() as staged:
+            assert_same_rows(lookup.sift(facts).collect(), facts.join(table, "key").collect())
+            assert staged[0].count() < 1010
+
+
 def test_a_lookup_measures_nested_columns(spark):
     nested = "array_repeat(struct(map(1, repeat('x', 1000))), 50) AS nested"
     assert Lookup.build(spark.range(2).selectExpr("id", nested), ["id"]).measured["bytes"] > 100_000
