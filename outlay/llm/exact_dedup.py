@@ -6,15 +6,14 @@ others are bucketed by digest and compared by content, so a collision never merg
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from outlay.distributed.limits import max_group_rows
+from outlay.distributed.limits import tasks_for
 from outlay.distributed.lookup import Lookup
 from outlay.distributed.staging import self_contained, stage
 from outlay.functions.formulas import named
@@ -51,10 +50,8 @@ class DigestIndex:
 
     @classmethod
     def empty(cls, spark: SparkSession, expected_rows: int) -> DigestIndex:
-        """An index with enough shards for `expected_rows` to leave each one small."""
-        needed = math.ceil(expected_rows / max_group_rows(spark))
-        n_shards = max(needed, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return cls(literal_table(spark, [], SHARD_COLUMNS), n_shards)
+        """An index whose shards stay small at `expected_rows`, several to a task to even out."""
+        return cls(literal_table(spark, [], SHARD_COLUMNS), 4 * tasks_for(spark, expected_rows))
 
     def insert(self, rows: DataFrame) -> DigestIndex:
         """The index after adding one holder per row."""
@@ -94,7 +91,7 @@ class DigestIndex:
         both = self.shards.groupBy("shard").cogroup(self._routed(rows))
         return replace(self, shards=stage(both.applyInArrow(apply, layout)))
 
-    def _routed(self, rows: DataFrame):
+    def _routed(self, rows: DataFrame) -> GroupedData:
         """Digests grouped by shard. Each task sends one row per digest, however hot it is."""
         return (
             rows.selectExpr("digest", "1L AS copies")

@@ -168,7 +168,7 @@ def _tiles(documents: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     fetched = "transform(wanted, entry -> struct(entry, lines[entry.line_no] AS line))"
     return (
         Lookup.build(wanted, ["row_key"])
-        .attach(documents, spread_by=BY_TASK)
+        .sift(documents, spread_by=BY_TASK)
         # A generator splits each text once; a projection could be inlined into the lambda.
         .selectExpr("row_key", "wanted", f"explode(array({_LINES})) AS lines")
         .selectExpr("row_key", f"inline({fetched})")

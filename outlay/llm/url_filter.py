@@ -15,11 +15,14 @@ from collections.abc import Iterable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from outlay.distributed.limits import tasks_for
 from outlay.distributed.staging import self_contained, stage, stage_measured
 from outlay.functions.formulas import named, quoted
 
 VERDICTS = ("allow", "block")
+# Together these bound the sample of keys that is fetched. Beyond that, ranges just grow longer.
 SAMPLES_PER_RANGE = 64
+MAX_RANGES = 16_384
 # No UTF-8 text holds this byte, so it sorts after every key with the same prefix.
 AFTER_ALL = b"\xff"
 
@@ -102,9 +105,11 @@ def _probes(urls: DataFrame, depths: Sequence[int]) -> DataFrame:
     )
 
 
-def _boundaries(events: DataFrame, ranges: int) -> list[Boundary]:
+def _boundaries(events: DataFrame) -> list[Boundary]:
     """Cuts between ranges of about equal size, from a sample. They never change the result."""
-    share = min(1.0, ranges * SAMPLES_PER_RANGE / max(events.count(), 1))
+    count = events.count()
+    ranges = min(tasks_for(events.sparkSession, count), MAX_RANGES)
+    share = min(1.0, ranges * SAMPLES_PER_RANGE / max(count, 1))
     drawn = events.select("key", "row_no").sample(share, seed=0).collect()
     sample = sorted((bytes(key), row_no) for key, row_no in drawn)
     return sorted({sample[len(sample) * cut // ranges] for cut in range(1, ranges) if sample})
@@ -112,8 +117,7 @@ def _boundaries(events: DataFrame, ranges: int) -> list[Boundary]:
 
 def _swept(events: DataFrame) -> DataFrame:
     """The innermost `ruling` around each probe that lies in an interval, by `row_no`."""
-    ranges = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = _boundaries(events, ranges)
+    cuts = _boundaries(events)
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A probe goes to its range, a rule to every range that its interval touches."""
