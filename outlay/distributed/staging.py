@@ -26,6 +26,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Observed figures arrive through a listener queue that drops events when it is full.
 OBSERVATION_SECONDS = 10.0
 
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _lock = threading.Lock()
 _work_folders: dict[tuple[str, str], str] = {}
 _locations: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
@@ -60,7 +62,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return them as a stored table."""
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**_NO_MARKER).parquet(path)
     staged = spark.read.schema(rows.schema).parquet(escape_glob(path))
     _locations[staged] = SharedPath(spark, path)
     _enlist(staged)

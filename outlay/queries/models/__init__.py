@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.models import archetypes, lateness, price_effects, segments
 from outlay.operators import markets
-from outlay.queries.common import analyse, analyse_prices
+from outlay.queries.common import analyse, analyse_prices, clean_lines
 from outlay.sources.inputs import InputFolder
 from outlay.sources.store import Store
 
@@ -18,7 +18,7 @@ def supplier_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sourcing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's suppliers, grouped by the items they share, as lots for tenders."""
-    return markets.sourcing_clusters(analyse(spark, data_dir).lines)
+    return markets.sourcing_clusters(clean_lines(spark, data_dir))
 
 
 def supplier_archetype_model(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.plans import audit
@@ -24,7 +26,7 @@ def spend_analysis_run(
 ) -> DataFrame:
     """Store the spend, Pareto and concentration tables, and return the headline spend figures."""
     store = Store(spark, output_dir)
-    run_phase("spend", analyse(spark, data_dir), store)
+    run_phase("spend", replace(analyse(spark, data_dir), shared=True), store)
     return store.read("spend_totals")
 
 
@@ -79,5 +81,5 @@ def scenario_run(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def result_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a run, and check that its results reconcile and are plausible."""
+    """Check that the stored run reconciles and is plausible; one is made if there is none."""
     return audit.audit_results(stored_run(spark, data_dir, output_dir, audit.NEEDED_PHASES))

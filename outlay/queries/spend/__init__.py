@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import bridge, spend, suppliers
-from outlay.queries.common import analyse, clean_lines
+from outlay.queries.common import clean_lines
 
 
 def spend_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def spend_concentration_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's change in spend from year to year, split into price, volume and items."""
-    return bridge.spend_bridge(analyse(spark, data_dir).lines)
+    return bridge.spend_bridge(clean_lines(spark, data_dir))

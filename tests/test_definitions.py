@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
@@ -9,7 +10,6 @@ import pytest
 
 from outlay.plans.analysis import Analysis
 from outlay.queries.catalog import all_queries, stores_results
-from outlay.queries.common import analyse
 from outlay.queries.definitions import definition, has_definition
 from tests.support import AS_IF_HUGE, assert_matches_sql, configured, database, sample_dir
 
@@ -24,6 +24,20 @@ def check(spark, name, data_dir):
     return result
 
 
+def remembering(of_raw):
+    """`of_raw`, with one analysis for all callers that hand it the same inputs."""
+    lock, analyses = threading.Lock(), {}
+
+    def analysis_of(raw, *arguments, **options):
+        inputs = repr((raw.inputFiles(), raw.semanticHash(), arguments, options))
+        with lock:
+            if inputs not in analyses:
+                analyses[inputs] = of_raw(raw, *arguments, **options)
+        return analyses[inputs]
+
+    return analysis_of
+
+
 @pytest.fixture(scope="session")
 def ordinary_dir():
     return sample_dir("sf0.01")
@@ -33,14 +47,13 @@ def ordinary_dir():
 def checked(request, spark):
     """The outcome of each selected test of a class.
 
-    To save time the queries run side by side, and all build on one analysis of the class's ledger.
+    To save time the queries run side by side, and share the analyses that they ask for alike.
     """
     data_dir = request.getfixturevalue(request.cls.ledger)
     tests = [test for test in request.session.items if test.cls is request.cls]
     names = [test.callspec.params["name"] for test in tests]
     with configured(spark, request.cls.limits), pytest.MonkeyPatch.context() as patch:
-        analysis = analyse(spark, data_dir)
-        patch.setattr(Analysis, "of_raw", lambda *_, **__: analysis)
+        patch.setattr(Analysis, "of_raw", remembering(Analysis.of_raw))
         patch.setattr(Analysis, "needing_only", cache(Analysis.needing_only))
         with ThreadPoolExecutor(5) as pool:
             return {name: pool.submit(check, spark, name, data_dir) for name in names}
