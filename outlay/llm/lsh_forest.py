@@ -80,7 +80,7 @@ def shared_entries(nodes: DataFrame, forest: Forest) -> DataFrame:
 
 
 def prefix_neighbours(entries: DataFrame, forest: Forest, max_distance: int) -> DataFrame:
-    """`node`, `other` and sketch `distance` of neighbours in the trees' orders.
+    """`node`, `other` and sketch `distance` of neighbours, and whether their region is `sparse`.
 
     Only dense regions are cut between tasks, so none is too large for one.
     """
@@ -96,7 +96,7 @@ def prefix_neighbours(entries: DataFrame, forest: Forest, max_distance: int) ->
     return (
         entries.repartitionByRange("region", F.when(is_dense, F.struct("branch", "node")))
         .sortWithinPartitions("region", "branch", "node")
-        .mapInArrow(sweep, "node long, other long, distance int")
+        .mapInArrow(sweep, "node long, other long, distance int, sparse boolean")
     )
 
 
@@ -169,5 +169,6 @@ def _neighbours(rows: pa.RecordBatch, seen: int, leaf_size: int, limit: int) ->
     earlier = later - gaps - 1
     sketch = np.stack([rows["sketch_0"].to_numpy(), rows["sketch_1"].to_numpy()]).view(np.uint64)
     distance = np.bitwise_count(sketch[:, later] ^ sketch[:, earlier]).sum(axis=0, dtype=np.int32)
-    pairs = pa.record_batch({"node": node[later], "other": node[earlier], "distance": distance})
-    return pairs.filter(distance <= limit)
+    sparse = rows["members"].to_numpy()[later] <= leaf_size
+    pairs = {"node": node[later], "other": node[earlier], "distance": distance, "sparse": sparse}
+    return pa.record_batch(pairs).filter(distance <= limit)

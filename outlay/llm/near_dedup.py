@@ -46,26 +46,21 @@ def near_duplicates(
     nodes = rows.where("node = row_no AND n_shingles > 0")
     entries = lsh_forest.shared_entries(nodes, forest)
     spokes = lsh_forest.spokes(entries, forest)
-    limit = forest.max_distance(similarity)
-    neighbours = lsh_forest.prefix_neighbours(entries, forest, limit).select(
-        *named(node="greatest(node, other)", other="least(node, other)"), "distance"
-    )
-    candidates = stage(
-        neighbours.distinct()
-        .select("*", *named(weight="0L"))
-        .unionByName(spokes.where(f"distance <= {limit}"))
-    )
-    texts = _texts(docs, nodes, candidates.unionByName(spokes))
-
+    candidates = stage(_candidates(entries, spokes, forest, forest.max_distance(similarity)))
     promising = stage(_most_promising(candidates))
+    # Dense regions need no second wave, because the exact search in crowds answers for them.
+    reserve = candidates.where("sparse").select(*PAIR)
+    texts = _texts(docs, nodes, promising.union(reserve).union(spokes.select(*PAIR)))
+
     labels, crowds = concurrently(
         spark,
         lambda: _labelled(_confirmed(promising, texts, similarity)),
-        lambda: connected_components(spokes).withColumnRenamed("component", "crowd"),
+        lambda: _labelled(spokes),
     )
-    hidden = crowd_candidates(_with_component(crowds, labels), texts, similarity)
-    still_open = _across_components(candidates, labels).union(hidden)
-    untested = stage(_undirected(still_open).join(promising, PAIR, "anti"))
+    members = _with_component(crowds.table.withColumnRenamed("component", "crowd"), labels)
+    hidden = crowd_candidates(members, texts, similarity)
+    still_open = _across_components(stage(_across_components(reserve, labels)), crowds)
+    untested = stage(_undirected(still_open.union(hidden)).join(promising, PAIR, "anti"))
     links, measured = stage_measured(_confirmed(untested, texts, similarity), rows="count(*)")
     if measured["rows"]:
         labels = _labelled(links.union(labels.table))
@@ -93,6 +88,16 @@ def _with_nodes(texts: DataFrame, similarity: Similarity, forest: Forest) -> Dat
     )
 
 
+def _candidates(entries: DataFrame, spokes: DataFrame, forest: Forest, limit: int) -> DataFrame:
+    """Neighbours and spokes whose sketches are within `limit`. Only a hub has `weight`."""
+    neighbours = (
+        lsh_forest.prefix_neighbours(entries, forest, limit)
+        .groupBy(*named(node="greatest(node, other)", other="least(node, other)"), "distance")
+        .agg(*named(weight="0L", sparse="bool_or(sparse)"))
+    )
+    return neighbours.unionByName(spokes.where(f"distance <= {limit}"), allowMissingColumns=True)
+
+
 def _texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> Lookup:
     """The `text` of each node in `pairs`. A task needs few of them, so they are not broadcast."""
     ends = pairs.selectExpr("explode(array(node, other)) AS node").distinct()
