@@ -111,27 +111,24 @@ def minimum_slack_patterns(
 def fullest_combination(available: Mapping[int, int], room: int) -> list[int]:
     """Lengths with the largest sum up to `room`, from counts by length, longest first.
 
-    Bit `s` of `sums` says that some combination adds up to `s`. The search ends at the first exact
-    fit, which saves the short pieces for the bins that will need them.
+    Bit `s` of `sums` says that some combination adds up to `s`. Of equally full ones, that with the
+    longest pieces wins, because short ones are easier to place later.
     """
     sums, fitting = 1, (2 << room) - 1
     steps: list[tuple[int, int]] = []
-    for length, count in available.items():
-        if sums >> room:
+    for length, count in reversed(available.items()):
+        if length > room:
             break
         for _ in range(min(count, room // length)):
-            extended = (sums | sums << length) & fitting
-            if extended == sums:
-                break
             steps.append((length, sums))
-            sums = extended
+            sums = (sums | sums << length) & fitting
 
     chosen, missing = [], sums.bit_length() - 1
-    for length, without in reversed(steps):
-        if not without >> missing & 1:
+    for length, of_shorter in reversed(steps):
+        if length <= missing and of_shorter >> (missing - length) & 1:
             chosen.append(length)
             missing -= length
-    return chosen[::-1]
+    return chosen
 
 
 def _runs(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
