@@ -8,10 +8,11 @@ re-parameterises a question. DataFrame functions only.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outlay.distributed.lookup import Lookup
 from outlay.distributed.staging import self_contained
@@ -19,6 +20,7 @@ from outlay.functions.formulas import first_match, named, one_of, quoted
 from outlay.llm.corpus import BY_TASK, keyed
 
 WORD, NUMBER, NAME, UNIT = range(4)
+BLOCK_PLACES = 64
 
 # Units of length, mass, volume, time, temperature and money. Names also count with a final s.
 UNIT_NAMES = (
@@ -68,12 +70,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     items = _items(benchmark, matching)
     documents = keyed(docs)
     passages = Lookup.build(_passages(documents, items, matching), ["row_key"])
-    suspects = passages.attach(documents, "left", spread_by=BY_TASK).selectExpr(
-        "doc_id",
-        "row_key",
-        "coalesce(passages, array()) AS passages",
-        # A generator tokenises each text once; a projection could be inlined into the lambdas.
-        f"explode(array({_tokens('IF(passages IS NULL, NULL, text)')})) AS tokens",
+    joined = passages.attach(documents, "left", spread_by=BY_TASK)
+    suspects = _canonical(joined.withColumn("text", F.expr("IF(passages IS NULL, NULL, text)")))
+    suspects = suspects.selectExpr(
+        *("doc_id", "row_key", "coalesce(passages, array()) AS passages"),
+        # A generator encodes each text once; a projection could be inlined into the lambdas.
+        "explode(array(codes)) AS codes",
     )
     return _judged(suspects).select(
         "doc_id", "row_key", *named(contaminated="size(leaks) > 0"), "leaks"
@@ -86,64 +88,71 @@ def _tokens(text: str) -> str:
 
 
 def _canonical(texts: DataFrame) -> DataFrame:
-    """`texts` with `text` replaced by lowered `values`, their `hashes`, `kinds` and `template`."""
+    """`texts` with `text` replaced by its `codes`: per token, a hash of it above two kind bits."""
     units = [*UNIT_SIGNS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]
     kind = first_match(
         [
-            ("value >= '0' AND value < ':'", str(NUMBER)),
+            ("value < ':' AND value >= '0'", str(NUMBER)),
             (one_of("value", units), str(UNIT)),
             (r"token != value AND token RLIKE r'^\p{Lu}\p{M}*\p{Ll}'", str(NAME)),
         ],
         str(WORD),
     )
-    symbol = f"IF(kind = {WORD}, hash, kind)"
-    return (
-        texts.select("*", *named(tokens=_tokens("text")))
-        .select("*", *named(values="transform(tokens, token -> lower(token))"))
-        .select(
-            "*",
-            *named(
-                hashes="transform(values, value -> xxhash64(value))",
-                kinds=f"zip_with(tokens, values, (token, value) -> {kind})",
-            ),
-        )
-        .select("*", *named(template=f"zip_with(hashes, kinds, (hash, kind) -> {symbol})"))
-        .drop("text", "tokens")
-    )
+    values = "transform(tokens, token -> lower(token))"
+    codes = f"zip_with(tokens, {values}, (token, value) -> shiftleft(xxhash64(value), 2) + {kind})"
+    tokenised = texts.select("*", *named(tokens=_tokens("text")))
+    return tokenised.select("*", *named(codes=codes)).drop("text", "tokens")
 
 
-def _windows(texts: DataFrame, owner: str, widths: Iterable[str], matching: Matching) -> DataFrame:
+def _kind(code: str) -> str:
+    return f"({code} & 3)"
+
+
+def _value(code: str) -> str:
+    return f"shiftright({code}, 2)"
+
+
+def _windows(texts: DataFrame, owner: str, widths: Sequence[int], matching: Matching) -> DataFrame:
     """Per `owner` and `place`, the hash of each `window` as written and, with slots, as a template.
 
-    What looks like a name depends on case. The first hash finds a copy whatever its case.
+    What looks like a name depends on case; the first hash finds a copy whatever its case. A text
+    gets windows of its own `width` or, if that is null, of all `widths`. They are hashed in
+    generated code, one row per place, from overlapping blocks that keep those rows small.
     """
-    series = []
+    hashes = []
     for width in widths:
-        starts = f"IF(size(template) < {width}, array(), sequence(1, size(template) - {width} + 1))"
-        slots = f"size(array_remove(slice(kinds, at, {width}), {WORD}))"
-        is_template = f"{slots} BETWEEN 1 AND {width} - {matching.min_words}"
-        canonical = f"xxhash64(slice(template, at, {width}))"
-        series.append(f"transform({starts}, at -> xxhash64(slice(hashes, at, {width})))")
-        series.append(f"transform({starts}, at -> IF({is_template}, {canonical}, NULL))")
+        codes = [f"code_{step}" for step in range(width)]
+        fits = f"{codes[-1]} IS NOT NULL AND coalesce(width = {width}, true)"
+        words = " + ".join(f"int({_kind(code)} = {WORD})" for code in codes)
+        symbols = (f"IF({_kind(code)} = {WORD}, {_value(code)}, {_kind(code)})" for code in codes)
+        is_template = f"{fits} AND {words} BETWEEN {matching.min_words} AND {width - 1}"
+        hashes.append(f"IF({fits}, xxhash64({', '.join(map(_value, codes))}), NULL)")
+        hashes.append(f"IF({is_template}, xxhash64({', '.join(symbols)}), NULL)")
+
+    block = f"struct(start, slice(codes, start + 1, {BLOCK_PLACES + max(widths) - 1}))"
+    blocks = f"transform(sequence(0, size(codes), {BLOCK_PLACES}), start -> {block})"
+    ahead = {f"code_{step}": f"get(block, at + {step})" for step in range(max(widths))}
     return (
         _canonical(texts)
-        .selectExpr(owner, f"explode(array({', '.join(series)})) AS windows")
-        .selectExpr(owner, "posexplode(windows) AS (place, window)")
+        .selectExpr(owner, "width", f"inline({blocks}) AS (start, block)")
+        .selectExpr("*", f"explode(sequence(0, {BLOCK_PLACES - 1})) AS at")
+        .select(owner, "width", *named(place="start + at", **ahead))
+        .selectExpr(owner, "place", f"explode(array({', '.join(hashes)})) AS window")
         .where("window IS NOT NULL")
     )
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> Lookup:
     texts = benchmark.select("item_id", "text").distinct().select("*", *named(wording="text"))
-    needed = f"least({matching.min_tokens}, ceil({matching.min_share} * size(values)))"
+    needed = f"least({matching.min_tokens}, ceil({matching.min_share} * size(codes)))"
     items = (
         _canonical(texts)
-        .where(f"size(values) >= {matching.min_words}")
+        .where(f"size(codes) >= {matching.min_words}")
         .select(
-            *("item_id", "wording", "values", "kinds"),
+            "*",
             *named(
                 item_no="monotonically_increasing_id()",
-                width=f"least({matching.window}, size(values))",
+                width=f"least({matching.window}, size(codes))",
                 needed=needed,
             ),
         )
@@ -151,24 +160,28 @@ def _items(benchmark: DataFrame, matching: Matching) -> Lookup:
     return Lookup.build(items, ["item_no"], widths="collect_set(width)")
 
 
-def _item_windows(items: DataFrame, matching: Matching) -> Lookup:
+def _item_windows(items: DataFrame, widths: Sequence[int], matching: Matching) -> Lookup:
     """The windows of each item as written, and as it looks where case does not mark names."""
     forms = items.selectExpr("item_no", "width", "explode(array(wording, lower(wording))) AS text")
-    windows = _windows(forms, "item_no", ["width"], matching).distinct()
+    windows = _windows(forms, "item_no", widths, matching).distinct()
     return Lookup.build(windows.withColumnRenamed("place", "item_place"), ["window"])
 
 
 def _passages(documents: DataFrame, items: Lookup, matching: Matching) -> DataFrame:
     """Per `row_key`, the long enough `passages`, each with the item's token at each place."""
-    widths = map(str, sorted(items.measured["widths"]) or [matching.window])
-    hits = _item_windows(items.table, matching).attach(
-        _windows(documents, "row_key", widths, matching), spread_by="row_key, place"
+    widths = sorted(items.measured["widths"]) or [matching.window]
+    texts = documents.select("row_key", "text", *named(width="int(NULL)"))
+    hits = _item_windows(items.table, widths, matching).attach(
+        _windows(texts, "row_key", widths, matching), spread_by="row_key, place"
     )
     aligned = hits.groupBy("row_key", "item_no", *named(shift="place - item_place")).agg(
         *named(starts="sort_array(collect_set(item_place))")
     )
     covered = "array_distinct(flatten(transform(starts, at -> sequence(at, at + width - 1))))"
-    expected = "struct(at + shift AS place, kinds[at] AS kind, values[at] AS expected)"
+    expected = (
+        f"struct(at + shift AS place, {_kind('codes[at]')} AS kind,"
+        f" {_value('codes[at]')} AS expected)"
+    )
     passage = f"struct(item_id, needed, transform(covered, at -> {expected}) AS cells)"
     return (
         items.attach(aligned, spread_by="row_key, shift")
@@ -180,8 +193,8 @@ def _passages(documents: DataFrame, items: Lookup, matching: Matching) -> DataFr
 
 
 def _judged(suspects: DataFrame) -> DataFrame:
-    """`suspects` with the `leaks` among their `passages`, given the document's own `tokens`."""
-    cell = "struct(c.place, c.kind, c.expected, lower(tokens[c.place]) AS found)"
+    """`suspects` with the `leaks` among their `passages`, given the document's own `codes`."""
+    cell = f"struct(c.place, c.kind, c.expected, {_value('codes[c.place]')} AS found)"
     filled = f"struct(p.item_id, p.needed, transform(p.cells, c -> {cell}) AS cells)"
 
     def variety(kinds: tuple[int, ...], value: str) -> str:
