@@ -34,7 +34,7 @@ UNIT_SIGNS = (
 ).split()
 
 # Chinese and Japanese are written without spaces, so each character is a token.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[0-9]++(?:[.,][0-9]++)*+|[{_UNSPACED}\p{{N}}%°$€£¥]"
 
 
@@ -171,7 +171,7 @@ def _passages(documents: DataFrame, items: Lookup, matching: Matching) -> DataFr
     """Per `row_key`, the long enough `passages`, each with the item's token at each place."""
     widths = sorted(items.measured["widths"]) or [matching.window]
     texts = documents.select("row_key", "text", *named(width="int(NULL)"))
-    hits = _item_windows(items.table, widths, matching).attach(
+    hits = _item_windows(items.table, widths, matching).sift(
         _windows(texts, "row_key", widths, matching), spread_by="row_key, place"
     )
     aligned = hits.groupBy("row_key", "item_no", *named(shift="place - item_place")).agg(

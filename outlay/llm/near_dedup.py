@@ -102,7 +102,7 @@ def _texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> Lookup:
     """The `text` of each node in `pairs`. A task needs few of them, so they are not broadcast."""
     ends = pairs.selectExpr("explode(array(node, other)) AS node").distinct()
     wanted = Lookup.build(nodes.select("row_key", "node").join(ends, "node"), ["row_key"])
-    found = wanted.attach(keyed(docs), spread_by=BY_TASK).select("node", "text")
+    found = wanted.sift(keyed(docs), spread_by=BY_TASK).select("node", "text")
     return replace(Lookup.build(found.dropDuplicates(["node"]), ["node"]), may_broadcast=False)
 
 
