@@ -20,6 +20,8 @@ SALT_BUCKETS = 2**20
 # 64-bit words of a Bloom filter that lets one stranger in a hundred pass at ten million keys.
 SIEVE_WORDS = 2**21
 
+_SALTS_BY_KEY = "coalesce(_salts, 1)"
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -49,6 +51,7 @@ class Lookup:
             table,
             rows="count(*)",
             bytes=f"coalesce(sum(16L + {' + '.join(sizes)}), 0)",
+            matches=f"coalesce(sum({frequency or 0}), 0)",
             hottest=f"coalesce(max({frequency or 0}), 0)",
             **measures,
         )
@@ -85,16 +88,16 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(table), list(self.keys), how)
 
-        hot = self._stated_hot_keys() if self.frequency else self._counted_hot_keys(facts)
+        salts, hot = self._stated_salts() if self.frequency else self._counted_salts(facts)
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
             same_key = F.expr(f"{self._key_hash} = _key_hash")
-            marked = side.join(F.broadcast(hot.table), same_key, "left") if hot else side
+            marked = side.join(F.broadcast(hot), same_key, "left") if hot is not None else side
             return marked.select(*side.columns, *named(_salt=salt))
 
         # Rows without a key match nothing, so they may go to any task.
         keyless = " OR ".join(f"{key} IS NULL" for key in self.keys)
-        draw, salts = f"xxhash64({spread_by})", "coalesce(_salts, 1)" if hot else "1"
+        draw = f"xxhash64({spread_by})"
         dealt = salted(facts, f"IF({keyless}, {draw}, pmod({draw}, {salts}))")
         copies = salted(table, f"explode(sequence(0L, {salts} - 1))")
         return dealt.join(copies, [*self.keys, "_salt"], how).drop("_salt")
@@ -119,25 +122,28 @@ class Lookup:
     def _key_hash(self) -> str:
         return f"pmod(xxhash64({', '.join(self.keys)}), {SALT_BUCKETS})"
 
-    def _stated_hot_keys(self) -> Lookup | None:
-        if self.measured["hottest"] <= max_group_rows(self.table.sparkSession):
-            return None
-        return _hot_keys(self.table.select(*named(_key_hash=self._key_hash, count=self.frequency)))
+    def _stated_salts(self) -> tuple[str, DataFrame | None]:
+        """A formula for a key's number of salts, and the table that it needs, if any.
+
+        All keys get the hottest one's number if that makes fewer copies than there are facts.
+        """
+        most = max(-(-self.measured["hottest"] // max_group_rows(self.table.sparkSession)), 1)
+        if (most - 1) * self.measured["rows"] <= self.measured["matches"]:
+            return str(most), None
+        sizes = self.table.select(*named(_key_hash=self._key_hash, count=self.frequency))
+        return _SALTS_BY_KEY, _hot_keys(sizes)
 
-    def _counted_hot_keys(self, facts: DataFrame) -> Lookup | None:
-        return _hot_keys(facts.groupBy(*named(_key_hash=self._key_hash)).count())
+    def _counted_salts(self, facts: DataFrame) -> tuple[str, DataFrame | None]:
+        sizes = facts.groupBy(*named(_key_hash=self._key_hash)).count()
+        hot, measured = stage_measured(_hot_keys(sizes), rows="count(*)")
+        return (_SALTS_BY_KEY, hot) if measured["rows"] else ("1", None)
 
 
-def _hot_keys(sizes: DataFrame) -> Lookup | None:
+def _hot_keys(sizes: DataFrame) -> DataFrame:
     """Number of salts per bucket with a hot key; a collision merely salts one key more."""
     limit = max_group_rows(sizes.sparkSession)
-    salts = (
-        sizes.where(f"count > {limit}")
-        .groupBy("_key_hash")
-        .agg(*named(_salts=f"ceil(max(count) / {limit})"))
-    )
-    hot = Lookup.build(salts, ["_key_hash"])
-    return None if hot.is_empty else hot
+    hot = sizes.where(f"count > {limit}").groupBy("_key_hash")
+    return hot.agg(*named(_salts=f"ceil(max(count) / {limit})"))
 
 
 def _bytes(value: str, kind: T.DataType, depth: int = 0) -> str:

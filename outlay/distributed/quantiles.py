@@ -2,7 +2,7 @@
 
 Spark's `percentile` gathers all distinct values of a group in one task, which a hot item would
 overwhelm. Here only groups within `max_group_rows` are sorted in a task. Larger ones are first
-reduced to a tally of their values, which histograms shrink further until it fits in a task.
+reduced to a tally of their values, which is ranked by range if it is still too long for a task.
 """
 
 from __future__ import annotations
@@ -14,15 +14,12 @@ from pyspark.sql import DataFrame
 
 from outlay.distributed.limits import max_group_rows
 from outlay.distributed.lookup import Lookup
-from outlay.distributed.staging import release, stage_measured
+from outlay.distributed.ranking import with_rank
+from outlay.distributed.staging import stage_measured
 from outlay.functions.formulas import named
 
-# Each histogram narrows the range by this factor; two tell apart the cents of prices up to 160,000.
-HISTOGRAM_BINS = 4096
 SIZE_BUCKETS = 4096
 
-_CLAMPED = "least(greatest(value, low), high)"
-
 
 class Quantile(NamedTuple):
     """The quantile `fraction` of the non-null results of the formula `value`."""
@@ -116,13 +113,13 @@ def median_and_mad(
     if not has_hot:
         return groups
 
-    tally = _tally(marked.where("is_hot").select(*keys, *named(value=value, count="1L")))
-    medians = Lookup.build(_close_in(tally, keys, "0.5D"), keys)
+    tally = _tally(marked.where("is_hot").select(*keys, *named(value=value)))
+    medians = Lookup.build(_tally_quantiles(tally, keys, "0.5D"), keys, "values")
     distances = medians.attach(tally.rows, spread_by="value").select(
         *keys, "count", *named(median="quantile", value="abs(value - quantile)")
     )
-    hot = _close_in(_Tally(distances, tally.size), [*keys, "median"], "0.5D")
-    return _fill(groups, hot.withColumnRenamed("quantile", "mad"), keys)
+    hot = _tally_quantiles(_Tally(distances, tally.size), [*keys, "median"], "0.5D")
+    return _fill(groups, hot.select(*keys, "median", *named(mad="quantile")), keys)
 
 
 def _with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -170,94 +167,33 @@ def _hot_quantiles(
     """The `quantiles` of oversized groups, all from one tally."""
     series = ", ".join(f"'{name}', {q.fraction}D, {q.value}" for name, q in quantiles.items())
     values = hot.selectExpr(
-        *keys, f"stack({len(quantiles)}, {series}) AS (series, fraction, value)", "1L AS count"
+        *keys, f"stack({len(quantiles)}, {series}) AS (series, fraction, value)"
     )
-    found = _close_in(_tally(values), [*keys, "series", "fraction"], "fraction")
+    found = _tally_quantiles(_tally(values), [*keys, "series", "fraction"], "fraction")
     by_name = {name: f"max(quantile) FILTER (WHERE series = '{name}')" for name in quantiles}
     return found.groupBy(*keys).agg(*named(**by_name))
 
 
-def _tally(counts: DataFrame) -> _Tally:
-    distinct = counts.where("value IS NOT NULL").groupBy(*counts.drop("count").columns)
-    rows, measured = stage_measured(distinct.agg(*named(count="sum(count)")), size="count(*)")
+def _tally(values: DataFrame) -> _Tally:
+    counted = values.where("value IS NOT NULL").groupBy(*values.columns).count()
+    rows, measured = stage_measured(counted, size="count(*)")
     return _Tally(rows, measured["size"])
 
 
-def _close_in(tally: _Tally, keys: Sequence[str], fraction: str) -> DataFrame:
-    """The `quantile` of each key in `tally`.
-
-    While a key has too many values for one task, those outside a bracket around its quantile are
-    merged into the bracket's ends. That keeps every rank and leaves little for the next round.
-    """
-    limit, remaining = max(max_group_rows(tally.rows.sparkSession), 2), tally
-    while remaining.size > limit:
-        ranges = remaining.rows.groupBy(*keys).agg(
-            *named(
-                position=f"{fraction} * (sum(count) - 1)",
-                low="min(value)",
-                high="max(value)",
-                tally_rows="count(*)",
-            )
-        )
-        ranges = Lookup.build(ranges.where(f"tally_rows > {limit}"), keys, "tally_rows")
-        if ranges.is_empty:
-            break
-        narrowed = _narrow(ranges.attach(remaining.rows, spread_by="value"), keys)
-        brackets = Lookup.build(narrowed, keys, "tally_rows")
-        merged = brackets.attach(remaining.rows, "left", spread_by="value")
-        previous = remaining
-        remaining = _tally(merged.select(*keys, "count", *named(value=_CLAMPED)))
-        release(ranges.table, brackets.table, *([] if previous is tally else [previous.rows]))
-    return _sorted_pick(remaining.rows, keys, fraction)
-
-
-def _sorted_pick(tally: DataFrame, keys: Sequence[str], fraction: str) -> DataFrame:
-    group = f"PARTITION BY {', '.join(keys)}"
-    low, high = (f"min(IF(up_to > {side}(position), value, NULL))" for side in ("floor", "ceil"))
-    return (
-        tally.select(
-            "*",
-            *named(
-                up_to=f"sum(count) OVER ({group} ORDER BY value)",
-                position=f"{fraction} * (sum(count) OVER ({group}) - 1)",
-            ),
-        )
-        .groupBy(*keys)
-        .agg(*named(quantile=_between(low, high, "first(position)")))
-    )
-
-
-def _narrow(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shrink each bracket to the histogram bin that holds its position.
-
-    The bracket's ends have bins of their own, so every round makes progress.
-    """
-    inside = f"floor((value - low) / (high - low) * {HISTOGRAM_BINS})"
-    bin_no = (
-        f"CASE WHEN value <= low THEN -1 WHEN value >= high THEN {HISTOGRAM_BINS + 1} "
-        f"ELSE {inside} END"
-    )
-    bins = bracketed.groupBy(*keys, "position", *named(bin_no=bin_no)).agg(
-        *named(size="sum(count)", tally_rows="count(*)"),
-        *named(smallest="min(value)", largest="max(value)"),
-    )
-    running = f"sum(size) OVER (PARTITION BY {', '.join(keys)} ORDER BY bin_no)"
-    ranked = bins.select(
-        "*",
-        *named(
-            first_rank=f"{running} - size",
-            last_rank=f"{running} - 1",
-            below="floor(position)",
-            above="ceil(position)",
-        ),
-    )
-    return ranked.groupBy(*keys, "position").agg(
-        *named(
-            low="max(IF(last_rank <= below, largest, IF(first_rank <= below, smallest, NULL)))",
-            high="min(IF(first_rank >= above, smallest, IF(last_rank >= above, largest, NULL)))",
-            tally_rows="sum(tally_rows)",
-        )
+def _tally_quantiles(tally: _Tally, keys: Sequence[str], fraction: str) -> DataFrame:
+    """The `quantile` of each key in `tally`, and its number of distinct `values`."""
+    if tally.size > max_group_rows(tally.rows.sparkSession):
+        counted = with_rank(tally.rows, ["value"], keys, amount="count")
+    else:
+        over_key = f"sum(count) OVER (PARTITION BY {', '.join(keys)}"
+        totals = named(running_total=f"{over_key} ORDER BY value)", grand_total=f"{over_key})")
+        counted = tally.rows.select("*", *totals)
+    position = f"({fraction} * (grand_total - 1))"
+    low, high = (
+        f"min(IF(running_total > {side}({position}), value, NULL))" for side in ("floor", "ceil")
     )
+    quantile = _between(low, high, f"first({position})")
+    return counted.groupBy(*keys).agg(*named(quantile=quantile, values="count(*)"))
 
 
 def _fill(groups: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

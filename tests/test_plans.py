@@ -5,6 +5,7 @@ import re
 import pytest
 
 from outlay.distributed import staging
+from outlay.distributed.lookup import Lookup
 from outlay.operators.benchmarks import CONTRACT_FIGURES, LEVER_FIGURES
 from outlay.operators.scenarios import Scenario, scenario_table
 from outlay.queries.common import analyse
@@ -103,10 +104,13 @@ def test_any_peer_figures_cost_one_scan(analysis, plan_of, monkeypatch, figures)
     assert ("supplier_id" in ledger_scans(plans[0])[0]) == ("n_suppliers" in figures)
 
 
-def test_a_large_lookup_broadcasts_only_its_bounded_list_of_hot_keys(spark, analysis, plan_of):
-    groups = analysis.peer_groups
+@pytest.mark.parametrize("frequency", ["count", None])
+def test_a_large_lookup_broadcasts_only_its_bounded_list_of_hot_keys(spark, plan_of, frequency):
+    facts = spark.range(3000).selectExpr("id AS row_no", "IF(id < 1000, 0, id) AS key")
     with configured(spark, AS_IF_HUGE):
-        plan = plan_of(groups.attach(staging.stage(analysis.tiered_lines)))
+        joined = Lookup.build(facts.groupBy("key").count(), ["key"], frequency).attach(facts)
+        plan = plan_of(joined)
+        assert joined.count() == 3000
     broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan)
     assert broadcast
     assert all(re.findall(r"(\w+)#", columns) == ["_key_hash", "_salts"] for columns in broadcast)

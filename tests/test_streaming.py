@@ -110,7 +110,7 @@ def test_alerts_keep_their_benchmarks_and_spread_an_item_that_is_hot_in_the_feed
 
     def noting_salts(sizes):
         hot = hot_keys(sizes)
-        salted.extend(row._salts for row in hot.table.collect())
+        salted.extend(row._salts for row in hot.collect())
         return hot
 
     monkeypatch.setattr(lookup, "_hot_keys", noting_salts)
