@@ -31,8 +31,21 @@ def scenario_table(spark: SparkSession, scenarios: Sequence[Scenario]) -> DataFr
     return literal_table(spark, scenarios, dict(zip(Scenario._fields, kinds)))
 
 
+def lever_claims(scenarios: DataFrame) -> Lookup:
+    """Each scenario once per cost `lever` that it pulls."""
+    lever = first_match((f"chosen = '{short}'", f"'{name}'") for short, name in LEVERS.items())
+    return Lookup.build(
+        scenarios.select("*", *named(chosen="explode(array_distinct(levers))"))
+        .where(one_of("chosen", LEVERS))
+        .select("scenario", "premium_threshold", *named(lever=lever)),
+        ["lever"],
+        thresholds="collect_set(premium_threshold)",
+    )
+
+
 def evaluate(
     scenarios: DataFrame,
+    claims: Lookup,
     priced: DataFrame,
     payment_terms: DataFrame,
     span: LedgerSpan,
@@ -40,7 +53,7 @@ def evaluate(
 ) -> DataFrame:
     """One row per scenario with what it would save, in the ledger's period and per year."""
     totals = (
-        _registers(scenarios, priced, rules)
+        _registers(claims, priced, rules)
         .groupBy("scenario")
         .agg(
             *named(
@@ -72,21 +85,13 @@ def evaluate(
     )
 
 
-def _registers(scenarios: DataFrame, priced: DataFrame, rules: SavingsRules) -> DataFrame:
+def _registers(claims: Lookup, priced: DataFrame, rules: SavingsRules) -> DataFrame:
     """Every scenario's own savings register.
 
     Only the price lever depends on the threshold, and a price above one threshold is above all
     lower ones. Gaps are therefore summed by the highest threshold they clear, and it is these
     sums, not the lines, that are handed to each scenario.
     """
-    lever = first_match((f"chosen = '{short}'", f"'{name}'") for short, name in LEVERS.items())
-    claims = Lookup.build(
-        scenarios.select("*", *named(chosen="explode(array_distinct(levers))"))
-        .where(one_of("chosen", LEVERS))
-        .select("scenario", "premium_threshold", *named(lever=lever)),
-        ["lever"],
-        thresholds="collect_set(premium_threshold)",
-    )
     thresholds = sorted(claims.measured["thresholds"]) or [0.0]
     cleared = f"IF(lever = '{LEVERS['price']}', {_highest_cleared(thresholds)}, double('inf'))"
     gaps = savings.lever_gaps(priced, rules, thresholds[0]).select("*", *named(cleared=cleared))

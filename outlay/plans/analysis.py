@@ -232,8 +232,12 @@ class Analysis:
 
     def what_if(self, asked: DataFrame) -> DataFrame:
         """What each scenario would save; `asked` has the columns of `scenarios.Scenario`."""
-        priced, payment_terms = self.prepare("priced_lines", "payment_terms")
-        return scenarios.evaluate(asked, priced, payment_terms, self.span, self.settings.savings)
+        claims, basis = concurrently(
+            self.spark,
+            lambda: scenarios.lever_claims(asked),
+            lambda: self.prepare("priced_lines", "payment_terms", "span"),
+        )
+        return scenarios.evaluate(asked, claims, *basis, self.settings.savings)
 
     @once
     def programmes(self) -> DataFrame:
