@@ -57,6 +57,7 @@ def prefix_examples(
 
     Turns are ordered by number, null last, then by role and text. Null roles and texts are empty.
     Repeated rows are repeated turns, null ids form one conversation, and no rows give no rows.
+    Other columns are ignored.
     """
     turns = turns.select(
         "turn",

@@ -65,7 +65,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Texts of any length are searched whole. Null and empty texts, on either side, match nothing.
     Every input row is answered, also with a null or repeated id; repeated items count once. An
-    empty benchmark leaves all rows clean, and no documents give no rows.
+    empty benchmark leaves all rows clean, and no documents give no rows. Other columns are ignored.
     """
     items = _items(benchmark, matching)
     documents = keyed(docs)

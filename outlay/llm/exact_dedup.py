@@ -118,7 +118,8 @@ def exact_duplicates(
     Returns a row per input row: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` (of the
     content) and `row_key`. The row with the most code points stays, then the smallest id, with
     null ids last. Of rows that repeat both id and text, one is kept. Null texts are empty, and
-    equal to each other. Texts of any length are compared whole; no rows give no rows.
+    equal to each other. Texts of any length are compared whole; no rows give no rows. Other
+    columns are ignored.
     """
     rows = with_digests(docs, content, digest_bits)
     index = DigestIndex.empty(docs.sparkSession, docs.count()).insert(rows)

@@ -56,7 +56,8 @@ def deduplicate_lines(
     Returns `doc_id`, the new `text`, `n_lines`, `n_exact` and `n_near` (lines removed as repeats,
     and as first occurrences that resemble an earlier line). Blank lines always stay. A null text
     becomes empty, with one line. Lines of any length are compared whole. Rows that repeat both id
-    and text are one document and get the same result; no rows give no rows.
+    and text are one document and get the same result; no rows give no rows. Other columns are
+    ignored.
     """
     if not 0 <= max_edits < min_length:
         raise ValueError("min_length must exceed max_edits, which must not be negative")

@@ -40,6 +40,7 @@ def near_duplicates(
 
     Null, empty and blank texts are classes of their own. Texts of any length count whole. Rows with
     null or repeated ids are documents like any other; null ids sort last. No rows give no rows.
+    Other columns are ignored.
     """
     spark = docs.sparkSession
     rows = _with_nodes(keyed(docs), similarity, forest)

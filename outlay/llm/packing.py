@@ -44,7 +44,7 @@ def pack_documents(
 
     A null or empty text is the end token alone. Every input row is packed, also with a null or
     repeated id. Pieces of equal length are dealt in the order of a hash, which mixes sources and
-    does not depend on the partitioning. No rows give no rows.
+    does not depend on the partitioning. No rows give no rows. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

@@ -151,7 +151,8 @@ def quality_scores(
     `labels` has `doc_id` and `label` (0 or 1); the trees learn from `max_training_rows` of them at
     most. A score depends on the whole text and nothing else, so repeated rows score alike and null
     texts score as empty ones. Null labels and null ids teach nothing, and repeated labels are
-    averaged. Without labels every score is 0.5; no documents give no rows.
+    averaged. Without labels every score is 0.5; no documents give no rows. Other columns are
+    ignored.
     """
     statistics = stage(document_statistics(docs))
     return classify(statistics, fit_classifier(statistics, labels, max_training_rows, boosting))

@@ -90,7 +90,8 @@ def find_secrets(
     strong span in the same place.
 
     Texts of any length are read whole. Null and empty ones have no spans. Each input row is
-    answered by itself, whether or not its id is null or repeated; no rows give no rows.
+    answered by itself, whether or not its id is null or repeated; no rows give no rows. Other
+    columns are ignored.
     """
     if reach < 1:
         raise ValueError("reach must be positive")

@@ -52,9 +52,9 @@ def assign_shards(
     first one. `figures` names formulas over `text` to return as well, from the same scan. Slots
     count from 0 without gaps. The result does not depend on the order or partitioning of the rows.
 
-    A group larger than a shard is split. Null texts equal empty ones. Rows with null or repeated
-    ids each get a place; a link means the first row with its id, and is ignored if there is none.
-    No rows give no rows.
+    A group larger than a shard is split. Texts of any length are compared whole, and null texts
+    equal empty ones. Rows with null or repeated ids each get a place; a link means the first row
+    with its id, and is ignored if there is none. No rows give no rows. Other columns are ignored.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -42,6 +42,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     The host is everything between `://` and the path, with A-Z lowered. A URL that is null or has
     no `://` gets an empty host and path. Every input row is answered, also with a null or repeated
     id. A rule without a path covers its host; one without a host or a known verdict is ignored.
+    URLs may have any length, no pages give no rows, and other columns play no part.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
