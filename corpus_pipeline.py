@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the input
-folder with `labels` and `benchmark`. All but the last return documents with their columns intact.
+folder with `labels` and `benchmark`. All but the last return documents with their columns intact,
+whatever their names. Every stage reads whole texts, takes a null text as empty, judges a row with a
+null or repeated id by its own text, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -21,29 +23,35 @@ from outlay.sources.inputs import InputFolder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts."""
+    """The documents that the classifier accepts: repeated rows alike, and all without labels."""
     scores = quality_scores(docs, training_labels(spark, sf_dir))
     return retain(docs, scores, f"score >= {MIN_QUALITY}D")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that differs only in whitespace."""
+    """One row of each group that differs only in whitespace: the longest, then the smallest id.
+
+    All empty texts are one group, and a repeated row stays once.
+    """
     return retain(docs, exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class that shares 80 percent of its five-word shingles."""
+    """The row with the smallest id in each class that shares 80 percent of five-word shingles.
+
+    Texts without words are linked with nothing and stay.
+    """
     return retain(docs, near_duplicates(docs, Similarity(words=5, percent=80)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
+    """The documents that hold no benchmark item, empty ones too; repeated rows fare alike."""
     leaks = find_leaks(docs, InputFolder(spark, sf_dir).table("benchmark"))
     return retain(docs, leaks, "NOT contaminated")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """Where each piece of each row lies in the sequences; an empty text is one end token."""
     return pack_documents(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
@@ -57,11 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result in the shared checkpoint folder.
-
-    Null texts count as empty, rows with null or repeated ids are judged by their own text, and of
-    wholly repeated rows one survives deduplication. No documents give no pieces.
-    """
+    """Apply all stages to `documents`, storing each result in the shared checkpoint folder."""
     docs = InputFolder(spark, sf_dir).table("documents")
     for _, step in STAGES:
         previous, docs = docs, self_contained(step)(spark, docs, sf_dir)
