@@ -27,9 +27,14 @@ def raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return InputFolder(spark, data_dir).table("po_lines")
 
 
+def screened(spark: SparkSession, data_dir: str) -> Screening:
+    """The folder's ledger under the default quality checks."""
+    return Screening(raw_ledger(spark, data_dir), DEFAULTS.quality)
+
+
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ledger, for results that take a single pass over it; nothing of it is staged."""
-    return Screening(raw_ledger(spark, data_dir), DEFAULTS.quality).clean
+    return screened(spark, data_dir).clean
 
 
 def analyse(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> Analysis:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import outliers, quality
 from outlay.plans.phases import run_cleaning
-from outlay.queries.common import raw_ledger
+from outlay.queries.common import raw_ledger, screened
 from outlay.settings import DEFAULTS
 from outlay.sources.extracts import load_extracts
 from outlay.sources.inputs import InputFolder
@@ -26,17 +26,17 @@ def clean_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def dq_row_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the twelve checks each raw row fails, and whether cleaning removes it."""
-    return _screening(spark, data_dir).flags
+    return screened(spark, data_dir).flags
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows each check flags, and what cleaning does about them."""
-    return quality.quality_report(_screening(spark, data_dir).counts)
+    return quality.quality_report(screened(spark, data_dir).counts)
 
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cleaning run in row counts and one quality score."""
-    return quality.quality_summary(_screening(spark, data_dir).counts)
+    return quality.quality_summary(screened(spark, data_dir).counts)
 
 
 def dq_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,3 @@ def iterated_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price outliers, including those that show only once grosser ones are gone."""
     ledger = typed_ledger(raw_ledger(spark, data_dir))
     return outliers.iterated_price_outliers(ledger, DEFAULTS.quality)
-
-
-def _screening(spark: SparkSession, data_dir: str) -> quality.Screening:
-    return quality.Screening(raw_ledger(spark, data_dir), DEFAULTS.quality)
