@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from outlay.llm.corpus import retain
 from outlay.llm.cuckoo import CuckooFilter, DigestShard
 from outlay.llm.exact_dedup import (
+    HASHED_WITHOUT_WHITESPACE,
     VERBATIM,
     DigestIndex,
     already_present,
@@ -56,6 +57,11 @@ def test_colliding_digests_merge_no_texts(spark):
     assert_same_rows(result.collect(), brute_force(documents()))
 
 
+def test_hashed_content_gives_the_same_groups(spark):
+    result = exact_duplicates(corpus(spark, documents()), HASHED_WITHOUT_WHITESPACE).collect()
+    assert_same_rows([row[:4] for row in result], [row[:4] for row in brute_force(documents())])
+
+
 def test_no_documents_give_no_rows(spark):
     docs = corpus(spark, [])
     assert retain(docs, exact_duplicates(docs)).count() == 0
