@@ -8,15 +8,17 @@ effects, which leaves one linear equation per supplier:
     (1 + observations) * effect - sum of its groups' mean effects = sum of its centred log prices
 
 These are solved by conjugate gradients, scaled by `1 + observations`. All vectors stay in Spark
-tables; each step is two joins and two aggregations, and yields only a few numbers.
+tables; each step is three joins and two aggregations, and yields only a few numbers. The joins are
+shuffled at any size, because a broadcast would take every step's vectors through the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from outlay.distributed.limits import max_group_rows
 from outlay.distributed.lookup import Lookup
-from outlay.distributed.staging import release, stage
+from outlay.distributed.staging import release, stage, stage_measured
 from outlay.functions.formulas import named, total
 from outlay.functions.literals import literal
 from outlay.operators.benchmarks import PEER_GROUP
@@ -25,40 +27,32 @@ from outlay.operators.benchmarks import PEER_GROUP
 # further from the optimum than the largest residual, and this is a bound on the factors' error.
 TOLERANCE = 9e-4
 
+_NEW_NUMBER = "monotonically_increasing_id()"
+
 
 def supplier_price_effects(premiums: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per supplier of `item_premiums`, the `price_factor` by which it is dearer than its peers."""
-    observed = stage(
-        premiums.select("supplier_id", *PEER_GROUP, *named(log_price="ln(supplier_price)"))
-    )
-    state = _state(
-        _with_group_mean(_group_means(observed, "log_price"), observed)
-        .groupBy("supplier_id")
-        .agg(
-            *named(
-                observations="count(*)",
-                effect="0D",
-                residual="sum(log_price - group_mean)",
-                direction="0D",
-            )
-        )
-    )
+    state, groups_of, suppliers_of = _equations(premiums)
     momentum = diagonal_energy = 0.0
     while state.measured["largest_residual"] > tolerance:
         norm = state.measured["residual_norm"]
         heading = f"(residual / (1 + observations) + {literal(momentum)} * direction)"
-        means = _group_means(state.attach(observed, spread_by="item"), heading)
+        means, measured = stage_measured(
+            _passed_on(state.table, heading, groups_of)
+            .groupBy("node")
+            .agg(*named(group_mean="avg(value)", observations="count(*)")),
+            energy=total("observations * group_mean * group_mean"),
+        )
 
         # The residual is orthogonal to the last direction, which spares a pass for this sum.
         diagonal_energy = norm + momentum**2 * diagonal_energy
-        stride = literal(norm / (diagonal_energy - means.measured["energy"]))
-        pulled = _with_group_mean(means, observed)
-        pulls = pulled.groupBy("supplier_id").agg(*named(pull="sum(group_mean)"))
+        stride = literal(norm / (diagonal_energy - measured["energy"]))
+        pulled = _passed_on(means, "group_mean", suppliers_of)
+        pulls = pulled.groupBy("node").agg(*named(pull="sum(value)"))
         previous = state
         state = _state(
-            state.table.join(pulls, "supplier_id").select(
-                "supplier_id",
-                "observations",
+            state.table.join(pulls.hint("merge"), "node").select(
+                *("supplier_id", "node", "observations"),
                 *named(
                     effect=f"effect + {stride} * {heading}",
                     residual=f"residual - {stride} * ((1 + observations) * {heading} - pull)",
@@ -66,12 +60,50 @@ def supplier_price_effects(premiums: DataFrame, tolerance: float = TOLERANCE) ->
                 ),
             )
         )
-        release(previous.table, means.table)
+        release(previous.table, means)
         momentum = state.measured["residual_norm"] / norm
-    release(observed)
+    release(groups_of, suppliers_of)
     return state.table.select("supplier_id", "observations", *named(price_factor="exp(effect)"))
 
 
+def _equations(premiums: DataFrame) -> tuple[Lookup, DataFrame, DataFrame]:
+    """The state at effects of 0, the groups of each supplier and the suppliers of each group.
+
+    Suppliers and groups each get a `node` number, so that the steps move no item texts.
+    """
+    observed = stage(
+        premiums.where("supplier_id IS NOT NULL").select(
+            "supplier_id", *PEER_GROUP, *named(log_price="ln(supplier_price)")
+        )
+    )
+    groups = Lookup.build(
+        observed.groupBy(*PEER_GROUP)
+        .agg(*named(group_mean="avg(log_price)", members="count(*)"))
+        .select("*", *named(group_node=_NEW_NUMBER)),
+        PEER_GROUP,
+        "members",
+    )
+    centred = stage(
+        groups.attach(observed, spread_by="supplier_id").select(
+            "supplier_id", "group_node", "members", *named(deviation="log_price - group_mean")
+        )
+    )
+    state = _state(
+        centred.groupBy("supplier_id")
+        .agg(*named(observations="count(*)", residual="sum(deviation)"))
+        .select("*", *named(node=_NEW_NUMBER, effect="0D", direction="0D"))
+    )
+    links = stage(
+        state.attach(centred, columns=["node", "observations"], spread_by="group_node").select(
+            "node", "observations", "group_node", "members"
+        )
+    )
+    groups_of = _neighbours(links, "node", "observations", "group_node")
+    suppliers_of = _neighbours(links, "group_node", "members", "node")
+    release(observed, groups.table, centred, links)
+    return state, groups_of, suppliers_of
+
+
 def _state(suppliers: DataFrame) -> Lookup:
     return Lookup.build(
         suppliers,
@@ -82,12 +114,21 @@ def _state(suppliers: DataFrame) -> Lookup:
     )
 
 
-def _group_means(rows: DataFrame, value: str) -> Lookup:
-    means = rows.groupBy(*PEER_GROUP).agg(*named(group_mean=f"avg({value})", members="count(*)"))
-    return Lookup.build(
-        means, PEER_GROUP, "members", energy=total("members * group_mean * group_mean")
-    )
+def _parts(rows: DataFrame, observations: str) -> str:
+    """A formula for the number of lists that a node with so many `observations` is split into."""
+    return f"ceil({observations} / {max_group_rows(rows.sparkSession)})"
+
+
+def _neighbours(links: DataFrame, node: str, observations: str, other: str) -> DataFrame:
+    """The `others` that each `node` is linked to, in lists that are short enough for a task."""
+    part = f"pmod(xxhash64({other}), {_parts(links, observations)})"
+    ends = links.select(*named(other=other, part=part, node=node))
+    return stage(ends.groupBy("node", "part").agg(*named(others="collect_list(other)")))
 
 
-def _with_group_mean(means: Lookup, observed: DataFrame) -> DataFrame:
-    return means.attach(observed, columns=["group_mean"], spread_by="supplier_id")
+def _passed_on(nodes: DataFrame, value: str, neighbours: DataFrame) -> DataFrame:
+    """The `value` of each of `nodes`, once per observation, under the `node` at its other end."""
+    part = f"explode(sequence(0L, {_parts(nodes, 'observations')} - 1))"
+    sent = nodes.select("node", *named(value=value, part=part))
+    received = neighbours.join(sent.hint("merge"), ["node", "part"])
+    return received.select("value", *named(node="explode(others)"))

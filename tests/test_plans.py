@@ -6,6 +6,7 @@ import pytest
 
 from outlay.distributed import staging
 from outlay.distributed.lookup import Lookup
+from outlay.models.price_effects import supplier_price_effects
 from outlay.operators.benchmarks import CONTRACT_FIGURES, LEVER_FIGURES
 from outlay.operators.scenarios import Scenario, scenario_table
 from outlay.queries.common import analyse
@@ -114,3 +115,14 @@ def test_a_large_lookup_broadcasts_only_its_bounded_list_of_hot_keys(spark, plan
     broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan)
     assert broadcast
     assert all(re.findall(r"(\w+)#", columns) == ["_key_hash", "_salts"] for columns in broadcast)
+
+
+def test_further_steps_towards_the_price_effects_broadcast_nothing(analysis, executed):
+    premiums, jobs, broadcasts = staging.stage(analysis.item_premiums), [], []
+    for tolerance in (float("inf"), 0.1):
+        executed.clear()
+        supplier_price_effects(premiums, tolerance)
+        jobs.append(len(executed))
+        broadcasts.append("".join(executed).count(") BroadcastExchange"))
+    assert jobs[1] > jobs[0]
+    assert broadcasts[1] == broadcasts[0]
