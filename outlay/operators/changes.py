@@ -22,7 +22,7 @@ LARGEST_ROW_NO = 2**63 - 1
 def first_versions(raw: DataFrame) -> DataFrame:
     """The first row of each line in a raw ledger, unparsed."""
     rows = as_delivered(raw, row_no="bigint")
-    marked = repeated_line_ids(rows).attach(rows, "left")
+    marked = repeated_line_ids(rows).attach_to_few(rows)
     return marked.where("first_row_no IS NULL OR row_no = first_row_no").select(*rows.columns)
 
 
@@ -42,7 +42,7 @@ def restated(raw: DataFrame, changes: DataFrame) -> DataFrame:
         *named(versions="count(*)", first_row_no="min(row_no)", changed="any(row_no IS NULL)")
     )
     contested = Lookup.build(lines.where("versions > 1"), LINE_ID, "versions")
-    unchanged = contested.attach(raw, "left").where(
+    unchanged = contested.attach_to_few(raw).where(
         "versions IS NULL OR (row_no = first_row_no AND NOT changed)"
     )
     changed = latest_changes(changes).where("NOT cancelled").join(contested.table, *LINE_ID, "left")

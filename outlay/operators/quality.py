@@ -116,14 +116,14 @@ class Screening:
     def judged(self) -> DataFrame:
         """The typed rows with a column per check but `EXACT_COPY`, and whether they are `removed`.
 
-        If a lookup is too large to broadcast, only narrow columns are shuffled to it. Whole rows
-        are then joined just once, on their number, which cannot be skewed.
+        If a lookup is too large to broadcast, only narrow columns are shuffled to it. The few whole
+        rows that may be affected are then joined on their number, which cannot be skewed.
         """
         if self._suspects.is_small and self._repeats.is_small:
             return self._flagged(self._compared())
         marks = self._compared().select("row_no", "is_outlier", "is_later_copy")
-        findings = Lookup.build(marks.where("is_outlier OR is_later_copy"), ["row_no"])
-        return self._flagged(self.ledger.join(findings.join_side, "row_no", "left"))
+        findings = Lookup.build(marks.where("is_outlier OR is_later_copy"), ["row_no"], "1")
+        return self._flagged(findings.attach_to_few(self.ledger))
 
     @property
     def clean(self) -> DataFrame:
@@ -133,8 +133,8 @@ class Screening:
     def clean_for_reuse(self, columns: Sequence[str] = ("*",)) -> DataFrame:
         """`columns` of `clean`, prepared so that each use costs no more than a scan of its own."""
         removed = self._flagged(self._compared()).where("removed").select("row_no")
-        removed = Lookup.build(removed, ["row_no"])
-        lines = as_clean_lines(self.ledger.join(removed.join_side, "row_no", "left_anti"))
+        removed = Lookup.build(removed, ["row_no"], "1")
+        lines = as_clean_lines(removed.attach_to_few(self.ledger, "anti"))
         return lines.select(*columns) if removed.is_small else stage(lines.select(*columns))
 
     @once
@@ -162,11 +162,11 @@ class Screening:
         return both.selectExpr("*", f"duplicate_po_line_id - amended AS {EXACT_COPY}")
 
     def _compared(self) -> DataFrame:
-        priced = self._suspects.attach(self.ledger, "left").select(
-            *self.ledger.columns, *named(is_outlier=is_outlier(self.rules))
+        copies = self._repeats.attach_to_few(self.ledger).select(
+            *self.ledger.columns, *named(is_later_copy="row_no > first_row_no")
         )
-        return self._repeats.attach(priced, "left").select(
-            *priced.columns, *named(is_later_copy="row_no > first_row_no")
+        return self._suspects.attach(copies, "left").select(
+            *copies.columns, *named(is_outlier=is_outlier(self.rules))
         )
 
     def _flagged(self, compared: DataFrame) -> DataFrame:

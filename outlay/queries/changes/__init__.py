@@ -12,6 +12,13 @@ from outlay.plans.maintenance import StoredBenchmarks, StoredLedger
 from outlay.sources.inputs import InputFolder
 from outlay.sources.store import Store
 
+# The columns of the clean ledger that recommendations are made of.
+_DECISIVE = (
+    *("row_no", "supplier_id", "supplier_name", "supplier_country", "item", "category"),
+    *("business_unit", "contract_status", "quantity", "unit_price", "line_spend", "order_date"),
+    *("on_time", "is_defect", "delay_days", "lead_time_days"),
+)
+
 
 def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ledger, then merge new, restated and cancelled lines into it."""
@@ -39,7 +46,8 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, feed = inputs.table("po_lines"), inputs.table("po_line_changes")
 
     def recommended(ledger: DataFrame) -> DataFrame:
-        return Analysis.of_raw(ledger, inputs=inputs).recommended
+        analysis = Analysis.of_raw(ledger, inputs=inputs, columns=_DECISIVE)
+        return analysis.needing_only(*benchmarks.LEVER_FIGURES).recommended
 
     old, new = concurrently(
         spark,

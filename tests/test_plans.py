@@ -1,5 +1,6 @@
 """Properties of the physical plans that keep the jobs cheap at scale."""
 
+import random
 import re
 
 import pytest
@@ -8,13 +9,18 @@ from outlay.distributed import staging
 from outlay.distributed.lookup import Lookup
 from outlay.models.price_effects import supplier_price_effects
 from outlay.operators.benchmarks import CONTRACT_FIGURES, LEVER_FIGURES
+from outlay.operators.changes import restated
+from outlay.operators.quality import Screening
 from outlay.operators.scenarios import Scenario, scenario_table
 from outlay.queries.common import analyse
 from outlay.queries.quality import clean_ledger, dq_report
 from outlay.queries.runs import full_analysis_run
 from outlay.queries.spend import spend_by_item
+from outlay.settings import DEFAULTS
 from outlay.sources.extracts import read_extract_lines
-from tests.support import AS_IF_HUGE, configured, sample_dir
+from outlay.sources.inputs import InputFolder
+from tests.ledgers import change, ledger, write_folder
+from tests.support import AS_IF_HUGE, assert_same_rows, configured, sample_dir
 
 
 @pytest.fixture
@@ -53,6 +59,29 @@ def executed(spark, monkeypatch):
     return plans
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Tells how many bytes have been shuffled since the test began."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    return lambda: so_far() - before
+
+
+@pytest.fixture(scope="module")
+def bulky(spark, tmp_path_factory):
+    """A thousand lines with 4 MB of made-up order ids that do not compress, and two changes."""
+    chance = random.Random(3)
+    lines = ledger(*({"po_id": chance.randbytes(2000).hex()} for _ in range(1000)))
+    feed = [change(1, "L1", cancelled=True), change(2, "L2", quantity=5.0)]
+    folder = write_folder(tmp_path_factory.mktemp("bulky"), po_lines=lines, po_line_changes=feed)
+    return InputFolder(spark, folder)
+
+
 def ledger_scans(plan):
     """The columns that each scan of the raw ledger reads."""
     schemas = re.findall(r"po_lines\.parquet\]\n(?:.+\n)*?ReadSchema: struct<(.*)>", plan)
@@ -126,3 +155,20 @@ def test_further_steps_towards_the_price_effects_broadcast_nothing(analysis, exe
         broadcasts.append("".join(executed).count(") BroadcastExchange"))
     assert jobs[1] > jobs[0]
     assert broadcasts[1] == broadcasts[0]
+
+
+def test_merging_and_cleaning_a_huge_ledger_shuffle_few_whole_rows(spark, bulky, shuffled_bytes):
+    with configured(spark, AS_IF_HUGE):
+        merged = staging.stage(restated(bulky.table("po_lines"), bulky.table("po_line_changes")))
+        screening = Screening(merged, DEFAULTS.quality)
+        assert len(screening.clean.collect()) == screening.clean_for_reuse().count() == 999
+    assert 0 < shuffled_bytes() < 1_000_000
+
+
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_rows_that_bypass_a_lookup_are_neither_lost_nor_repeated(spark, how):
+    table = spark.range(0, 5000, 10).selectExpr("nullif(id, 0) AS key", "-id AS figure")
+    facts = spark.range(10_000).selectExpr("id AS row_no", "nullif(id % 5000, 0) AS key")
+    with configured(spark, AS_IF_HUGE):
+        joined = Lookup.build(table, ["key"]).attach_to_few(facts, how)
+        assert_same_rows(joined.collect(), facts.join(table, "key", how).collect())
