@@ -95,7 +95,8 @@ class StoredBenchmarks:
         old = items.attach(self.read(), columns=[], spread_by="region_tier")
         if items.is_empty:
             return feed.moved_benchmarks(old, old)
-        new = self._benchmarks_of(stage(items.attach(ledger, columns=[])))
+        redone = self._benchmarks_of(stage(items.candidates(ledger)))
+        new = items.attach(redone, columns=[], spread_by="region_tier")
         groups = new.join(old.select(*PEER_GROUP), list(PEER_GROUP), "full")
         self.table.upsert(
             groups.unionByName(items.table, allowMissingColumns=True),

@@ -12,6 +12,7 @@ from outlay.operators.benchmarks import CONTRACT_FIGURES, LEVER_FIGURES
 from outlay.operators.changes import restated
 from outlay.operators.quality import Screening
 from outlay.operators.scenarios import Scenario, scenario_table
+from outlay.queries.changes import benchmark_refresh
 from outlay.queries.common import analyse
 from outlay.queries.quality import clean_ledger, dq_report
 from outlay.queries.runs import full_analysis_run
@@ -172,3 +173,10 @@ def test_rows_that_bypass_a_lookup_are_neither_lost_nor_repeated(spark, how):
     with configured(spark, AS_IF_HUGE):
         joined = Lookup.build(table, ["key"]).attach_to_few(facts, how)
         assert_same_rows(joined.collect(), facts.join(table, "key", how).collect())
+
+
+def test_a_refresh_picks_its_items_without_shuffling_their_rows(spark, bulky, shuffled_bytes):
+    with configured(spark, AS_IF_HUGE):
+        (moved,) = benchmark_refresh(spark, bulky.root).collect()
+    assert (moved.status, moved.old_n_txns, moved.new_n_txns) == ("changed", 1000, 999)
+    assert 0 < shuffled_bytes() < 1_000_000
