@@ -110,3 +110,16 @@ def test_a_few_keys_read_a_small_part_of_a_clustered_table(spark, store):
         assert sorted(found.collect()) == sorted(sought.collect())
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 10 <= scan.metrics().apply("numOutputRows").value() <= 10_000
+
+
+@pytest.mark.parametrize("years", [5, 20])
+def test_a_partitioned_write_plans_no_sort_and_keeps_every_row(spark, store, years):
+    rows = spark.range(0, 2000, 1, 1).selectExpr("id", f"nullif(id % {years}, 0) AS year")
+    context = spark.sparkContext._jsc.sc()
+    stored = store.write("dated", rows, partition_by=["year"])
+    context.listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    assert "InsertIntoHadoopFsRelationCommand" in write.physicalPlanDescription()
+    assert ") Sort" not in write.physicalPlanDescription()
+    assert sorted(stored.collect()) == rows.collect()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
