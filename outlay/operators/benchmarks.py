@@ -34,8 +34,10 @@ BENCHMARK_FIGURES = ("reference_price", "competitive_price", "benchmarkable")
 CONTRACT_FIGURES = ("on_contract_ref_price",)
 LEVER_FIGURES = (*BENCHMARK_FIGURES, *CONTRACT_FIGURES, "n_suppliers", "item_business_units")
 
-_BENCHMARKED_LINE = (
-    "po_line_id",
+# What tells a reader which line is meant. No total needs it, and it hardly compresses.
+LINE_LABELS = ("row_no", "supplier_name", "po_line_id")
+
+_PURCHASE = (
     "supplier_id",
     *PEER_GROUP,
     "category",
@@ -101,17 +103,24 @@ def peer_groups(
     return Lookup.build(groups, PEER_GROUP, "n_txns")
 
 
-def priced_lines(tiered: DataFrame, groups: Lookup) -> DataFrame:
+def priced_lines(
+    tiered: DataFrame, groups: Lookup, labels: Sequence[str] = LINE_LABELS
+) -> DataFrame:
     """The lines that have an item, beside the prices and counts of their peer group.
 
     Where the join takes a shuffle its outcome is staged, since every price analysis starts here.
     """
-    lines = tiered.select("row_no", "supplier_name", *_BENCHMARKED_LINE)
+    lines = tiered.select(*dict.fromkeys(("row_no", *labels)), *_PURCHASE)
     figures = [name for name in LEVER_FIGURES if name in groups.table.columns]
-    priced = groups.attach(lines, columns=figures)
+    priced = groups.attach(lines, columns=figures).drop(*set(LINE_LABELS) - set(labels))
     return priced if groups.is_small else stage(priced)
 
 
+def line_id(priced: DataFrame) -> list[str]:
+    """The column that identifies `priced_lines`, unless they were priced without labels."""
+    return [name for name in priced.columns if name == "po_line_id"]
+
+
 def benchmark_reference(groups: Lookup) -> DataFrame:
     """The reference and best-in-class price of every peer group, with their supporting figures."""
     return groups.table.select(
@@ -133,7 +142,7 @@ def benchmark_reference(groups: Lookup) -> DataFrame:
 def benchmark_lines(priced: DataFrame) -> DataFrame:
     """The `priced_lines` whose peer group is large and varied enough to judge them by."""
     prices = ("reference_price", "competitive_price")
-    return priced.where("benchmarkable").select(*_BENCHMARKED_LINE, *prices)
+    return priced.where("benchmarkable").select(*line_id(priced), *_PURCHASE, *prices)
 
 
 def item_premiums(benchmarked: DataFrame, rules: BenchmarkRules) -> DataFrame:

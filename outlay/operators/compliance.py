@@ -15,7 +15,7 @@ from outlay.functions.formulas import (
     total,
 )
 from outlay.functions.summaries import side_by_side
-from outlay.operators.benchmarks import PEER_GROUP
+from outlay.operators.benchmarks import PEER_GROUP, line_id
 from outlay.operators.spend import CELL_SPEND, SPEND, by_member
 from outlay.settings import ComplianceRules
 from outlay.sources.schema import IS_OFF_CONTRACT, IS_ON_CONTRACT
@@ -34,7 +34,7 @@ def on_contract_reference(groups: Lookup) -> DataFrame:
 def maverick_lines(priced: DataFrame) -> DataFrame:
     """Off-contract lines whose peer group is also bought on contract, with the premium paid."""
     return priced.where(IS_MAVERICK).select(
-        "po_line_id",
+        *line_id(priced),
         "supplier_id",
         *PEER_GROUP,
         "category",

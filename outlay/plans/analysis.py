@@ -146,6 +146,15 @@ class Analysis:
     def priced_lines(self) -> DataFrame:
         return benchmarks.priced_lines(self.tiered_lines, self.peer_groups)
 
+    @once
+    def purchases(self) -> DataFrame:
+        """`priced_lines` without their labels, for results that only add them up."""
+        return benchmarks.priced_lines(self.tiered_lines, self.peer_groups, labels=())
+
+    @once
+    def benchmarked_purchases(self) -> DataFrame:
+        return benchmarks.benchmark_lines(self.purchases)
+
     @once
     def benchmark_reference(self) -> DataFrame:
         return benchmarks.benchmark_reference(self.peer_groups)
@@ -156,7 +165,7 @@ class Analysis:
 
     @once
     def item_premiums(self) -> DataFrame:
-        premiums = benchmarks.item_premiums(self.benchmark_lines, self.settings.benchmark)
+        premiums = benchmarks.item_premiums(self.benchmarked_purchases, self.settings.benchmark)
         return stage(premiums) if self.shared else premiums
 
     @once
@@ -205,16 +214,21 @@ class Analysis:
         self, threshold: float | None = None, levers: Collection[str] = savings.ALL_LEVERS
     ) -> DataFrame:
         """The lines' gaps under `levers`; `threshold` defaults to the overpricing premium."""
+        return self._gaps(self.priced_lines, threshold, levers)
+
+    def _gaps(
+        self, priced: DataFrame, threshold: float | None, levers: Collection[str]
+    ) -> DataFrame:
         if threshold is None:
             threshold = self.settings.benchmark.overpriced_premium
-        return savings.lever_gaps(self.priced_lines, self.settings.savings, threshold, levers)
+        return savings.lever_gaps(priced, self.settings.savings, threshold, levers)
 
     def register_for(
         self, threshold: float | None = None, levers: Collection[str] = savings.ALL_LEVERS
     ) -> DataFrame:
         """The savings register for a premium threshold and a set of levers."""
-        profiles, _ = self.prepare("profiles", "priced_lines")
-        found = savings.opportunities(self.lever_gaps(threshold, levers))
+        profiles, purchases = self.prepare("profiles", "purchases")
+        found = savings.opportunities(self._gaps(purchases, threshold, levers))
         return savings.savings_register(found, profiles, self.settings.savings)
 
     @once
@@ -235,7 +249,7 @@ class Analysis:
         claims, basis = concurrently(
             self.spark,
             lambda: scenarios.lever_claims(asked),
-            lambda: self.prepare("priced_lines", "payment_terms", "span"),
+            lambda: self.prepare("purchases", "payment_terms", "span"),
         )
         return scenarios.evaluate(asked, claims, *basis, self.settings.savings)
 

@@ -124,7 +124,9 @@ def _benchmarking(analysis: Analysis, store: Store) -> DataFrame:
     reference, premiums, _ = store.write_all(
         benchmark_reference=lambda: analysis.benchmark_reference,
         supplier_item_premium=lambda: benchmarks.named_item_premiums(unnamed, profiles),
-        bu_price_position=lambda: benchmarks.business_unit_price_position(analysis.benchmark_lines),
+        bu_price_position=lambda: benchmarks.business_unit_price_position(
+            analysis.benchmarked_purchases
+        ),
     ).values()
     positions, _ = store.write_all(
         supplier_price_position=lambda: suppliers.with_names(
@@ -136,9 +138,9 @@ def _benchmarking(analysis: Analysis, store: Store) -> DataFrame:
 
 
 def _compliance(analysis: Analysis, store: Store) -> DataFrame:
-    mavericks, profiles = analysis.prepare("maverick_lines", "profiles")
+    purchases, profiles = analysis.prepare("purchases", "profiles")
     cells = analysis.cells(*compliance.DIMENSION_KEYS)
-    exposure = stage(compliance.maverick_exposure(mavericks))
+    exposure = stage(compliance.maverick_exposure(compliance.maverick_lines(purchases)))
     by_supplier, _ = store.write_all(
         supplier_compliance=lambda: compliance.supplier_compliance(profiles, exposure),
         compliance_by_dimension=lambda: compliance.compliance_by_dimension(cells, exposure),

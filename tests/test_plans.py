@@ -6,6 +6,7 @@ import re
 import pytest
 
 from outlay.distributed import staging
+from outlay.distributed.limits import BROADCAST_BYTES
 from outlay.distributed.lookup import Lookup
 from outlay.models.price_effects import supplier_price_effects
 from outlay.operators.benchmarks import CONTRACT_FIGURES, LEVER_FIGURES
@@ -180,3 +181,21 @@ def test_a_refresh_picks_its_items_without_shuffling_their_rows(spark, bulky, sh
         (moved,) = benchmark_refresh(spark, bulky.root).collect()
     assert (moved.status, moved.old_n_txns, moved.new_n_txns) == ("changed", 1000, 999)
     assert 0 < shuffled_bytes() < 1_000_000
+
+
+def test_totals_price_a_huge_ledger_once_and_without_its_labels(spark, analysis, executed):
+    fresh = analysis.needing_only(*LEVER_FIGURES)
+    with configured(spark, AS_IF_HUGE):
+        fresh.prepare("scores", "register", "programmes")
+    shuffles = re.findall(r"\) Exchange\nInput .*line_spend#.*", "".join(executed))
+    assert len(shuffles) == 1
+    assert not re.search("po_line_id|supplier_name|row_no", shuffles[0])
+
+
+def test_a_lookup_that_fits_by_partition_sorts_no_facts(spark, plan_of):
+    facts = spark.range(3000).selectExpr("id AS row_no", "IF(id < 1000, 0, id) AS key")
+    sizes = facts.groupBy("key").count()
+    with configured(spark, AS_IF_HUGE | {BROADCAST_BYTES: "20000"}):
+        joined = Lookup.build(sizes, ["key"], "count").attach(facts)
+        assert "ShuffledHashJoin" in plan_of(joined)
+        assert_same_rows(joined.collect(), facts.join(sizes, "key").collect())
