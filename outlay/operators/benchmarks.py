@@ -108,11 +108,11 @@ def priced_lines(
 ) -> DataFrame:
     """The lines that have an item, beside the prices and counts of their peer group.
 
-    Where the join takes a shuffle its outcome is staged, since every price analysis starts here.
+    Where the groups are many the outcome is staged, since every price analysis starts here.
     """
     lines = tiered.select(*dict.fromkeys(("row_no", *labels)), *_PURCHASE)
     figures = [name for name in LEVER_FIGURES if name in groups.table.columns]
-    priced = groups.attach(lines, columns=figures).drop(*set(LINE_LABELS) - set(labels))
+    priced = groups.attach_by_frequency(lines, figures).drop(*set(LINE_LABELS) - set(labels))
     return priced if groups.is_small else stage(priced)
 
 

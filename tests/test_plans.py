@@ -199,3 +199,16 @@ def test_a_lookup_that_fits_by_partition_sorts_no_facts(spark, plan_of):
         joined = Lookup.build(sizes, ["key"], "count").attach(facts)
         assert "ShuffledHashJoin" in plan_of(joined)
         assert_same_rows(joined.collect(), facts.join(sizes, "key").collect())
+
+
+@pytest.mark.parametrize("limit", [0, 1000, 10_000])
+def test_facts_of_the_most_frequent_keys_are_not_shuffled(spark, shuffled_bytes, limit):
+    facts = spark.range(10_000).selectExpr(
+        "id AS row_no", "nullif(IF(id < 100, id, -1), 7) AS key", "sha2(string(id), 512) AS load"
+    )
+    table = facts.groupBy("key").count().selectExpr("*", "repeat('x', 1000) AS note")
+    with configured(spark, AS_IF_HUGE | {BROADCAST_BYTES: str(limit)}):
+        lookup = Lookup.build(table, ["key"], "count")
+        joined = lookup.attach_by_frequency(facts, ["count"]).collect()
+    assert (shuffled_bytes() < 300_000) == (limit > 0)
+    assert_same_rows(joined, facts.join(table.drop("note"), "key").collect())
