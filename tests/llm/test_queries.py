@@ -77,6 +77,26 @@ def test_secret_spans_are_counted_and_digested(spark, tmp_path, in_the_jvm):
     assert_same_rows(queries.secret_spans(spark, str(tmp_path)).collect(), expected)
 
 
+def test_base_spans_are_counted_in_code_points_on_awkward_texts(spark, tmp_path):
+    # All of these credentials are made up for the test.
+    access, digits = "AKIA" + "MADEUP00" * 2, "0a" * 12
+    cases = {
+        f"😀\0\r\nAPI_KEY': '{access}": "assign:15:35,access:15:35",
+        f"{access[:19]} {digits[:23]} passwd=abcde": "",
+        f"AKIA{'0' * 24}": "access:0:28,hex:4:28",
+        "token=token: abcdefg": "",
+        "secret=token=abcdef": "assign:7:19",
+        "ſecret=abcdef token\t=abcdef": "",
+        f"{'😀' * 100_000}{digits}": "hex:100000:100024",
+    }
+    corpus(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *map(base.count, ("assign", "access", "hex")), sha256(base.encode()).hexdigest())
+        for doc_id, base in enumerate(cases.values())
+    ]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)).drop("spans").collect(), expected)
+
+
 def leaking(small):
     holds_item = "contains(upper(documents.text), upper(benchmark.text))"
     found = small.sql(f"SELECT doc_id FROM documents JOIN benchmark ON {holds_item}").fetchall()
